@@ -19,11 +19,6 @@ def number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
-def number_or_zero(text: Column) -> Column:
-    """Like `number`, with 0 for anything unreadable. Sums agree with `number`; means do not."""
-    return F.coalesce(number(text), F.lit(0.0))
-
-
 def integer(text: Column, data_type: str = "bigint") -> Column:
     """An optionally signed whole number that fits ``data_type``, else null."""
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 LOG2_SKETCH_SIZE = 14
 
 
+def distinct_sketch(value: Column | str) -> Column:
+    """A sketch of the non-null values. They are hashed first because the sketch skips empty text."""
+    return F.theta_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), LOG2_SKETCH_SIZE)
+
+
 def estimated_distinct(value: Column | str) -> Column:
-    """The number of distinct non-null values. They are hashed first because the sketch skips empty text."""
-    hashed = F.when(F.isnotnull(value), F.xxhash64(value))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, LOG2_SKETCH_SIZE))
+    """The number of distinct non-null values."""
+    return F.theta_sketch_estimate(distinct_sketch(value))
+
+
+def estimated_union(sketch: Column | str) -> Column:
+    """The number of distinct values that any of several sketches has seen."""
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, LOG2_SKETCH_SIZE))

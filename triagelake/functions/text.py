@@ -16,6 +16,11 @@ def normalised_label(text: Column | str) -> Column:
     return F.btrim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), F.lit("_"))
 
 
+def has_words(text: Column | str) -> Column:
+    """Whether `normalised_label` would leave anything, at a fraction of its cost."""
+    return F.lower(text).rlike("[a-z0-9]")
+
+
 def canonical_code(code: Column | str) -> Column:
     """An organisation code without outer spaces, in upper case."""
     return F.upper(F.trim(code))

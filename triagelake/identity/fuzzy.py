@@ -1,13 +1,15 @@
 """Proposing providers for organisations whose name was shortened or misspelt.
 
-Names are never compared all against all. Two names meet only if they share a key, of one of two kinds:
+Matching has two steps:
 
-* a distinctive word, usually the place, give or take one letter;
-* the whole name with its abbreviations spelt out, give or take one letter, which also serves names that
-  consist of common words alone.
+1. Every word is put right against the words of the providers' names. A word may have been cut off, or have one
+   letter wrong, missing, added or swapped with its neighbour.
+2. The corrected name fits a provider's name if the two are equal, or if one is the other without its last
+   words or without any one word.
 
-"Give or take one letter" is an equi-join on the texts that deleting one letter leaves. Only a bounded number
-of different provider names can share a key of either kind, so pairs grow in step with the names.
+Names are never compared pair by pair. Each step lists the forms that an alteration can leave, reduces the
+providers to one row per form, and looks forms up by an equi-join. Work therefore grows in step with the number
+of names, and a form that a third of all providers share costs one row like any other.
 """
 
 from itertools import chain
@@ -19,71 +21,46 @@ from triagelake.identity.aliases import detail_names, provider_names
 from triagelake.operators.joins import join_groups
 from triagelake.sources.scratch import materialise
 
-# Usual short forms in hospital names, and words that carry no identity.
+# Usual short forms in hospital names that are not the start of a word, and words that carry no identity.
 ABBREVIATIONS = {
     "ctr": "centre",
-    "gen": "general",
-    "hosp": "hospital",
     "hosps": "hospitals",
     "miu": "minor_injury_unit",
-    "univ": "university",
     "utc": "urgent_treatment_centre",
     "wic": "walk_in_centre",
 }
 FILLER_WORDS = ("and", "foundation", "of", "the", "trust")
 
-# A word in more provider names than this, like "hospital", does not say which of them is meant.
-DISTINCTIVE_WORD_NAMES = 20
-SHORTEST_DISTINCTIVE_WORD = 4
+# Fewer letters than this are no recognisable remainder of a word.
+SHORTEST_REMAINDER = 3
 
-# What leaving a character out costs, where a wrong character costs 1.
-OMISSION_COST = 0.25
 
+def propose_providers(aliases: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The provider that fits best, for every name of the codes that the crosswalk could not link.
 
-def propose_providers(aliases: DataFrame, crosswalk: DataFrame, min_similarity: float = 0.75) -> DataFrame:
-    """The closest provider for every name of the codes that the crosswalk could not link.
-
-    ``status`` is ``proposed`` for a single best provider, ``ambiguous`` if ``candidates`` providers tie, in
-    which case one of them is shown, and ``none`` if no name reaches ``min_similarity``.
+    An equal name fits best, then the one that has the most in common. ``status`` is ``proposed`` for a single
+    provider, ``ambiguous`` if ``candidates`` providers fit, of which one is shown, and else ``none``.
+    ``similarity`` goes from 0 to 1 by edit distance, once abbreviations are spelt out.
     """
     unlinked = crosswalk.where(F.col("matched_by") == "none").select("detail_code")
     wanted = materialise(_spelt_out(detail_names(aliases).join(unlinked, "detail_code", "left_semi")))
-    known = materialise(
-        _spelt_out(provider_names(aliases))
-        .groupBy(F.col("full_name").alias("known_name"))
-        .agg(
-            F.min(F.struct("provider_code", F.col("name").alias("provider_name"))).alias("provider"),
-            F.count_distinct("provider_code").alias("providers"),
-        )
-    )
-    scored = (
-        _candidate_pairs(wanted.select("full_name").distinct(), known.select("known_name"))
-        .withColumn("similarity", name_similarity(F.col("full_name"), F.col("known_name")))
-        .where(F.col("similarity") >= min_similarity)
-    )
-    best = (
-        scored.join(known, "known_name")
-        .groupBy("full_name", "similarity")
-        .agg(F.sum("providers").alias("candidates"), F.min("provider").alias("provider"))
-        .groupBy("full_name")
-        .agg(F.max(F.struct("similarity", "candidates", "provider")).alias("best"))
-    )
-    candidates = F.zeroifnull("best.candidates")
-    return join_groups(wanted, best, ["full_name"]).select(
+    known = _spelt_out(provider_names(aliases))
+    fits = _best_fits(_corrected(wanted.select("full_name").distinct(), known), known)
+
+    candidates = F.zeroifnull("fit.candidates")
+    return join_groups(wanted, fits, ["full_name"]).select(
         "detail_code",
         F.col("name").alias("detail_name"),
-        "best.provider.*",
-        "best.similarity",
+        "fit.provider.provider_code",
+        F.col("fit.provider.name").alias("provider_name"),
+        _similarity(F.col("full_name"), F.col("fit.provider.full_name")).alias("similarity"),
         candidates.alias("candidates"),
         F.when(candidates == 1, "proposed").when(candidates > 1, "ambiguous").otherwise("none").alias("status"),
     )
 
 
-def name_similarity(one: Column, other: Column) -> Column:
-    """From 0 to 1, by edit distance over the whole names; being shorter costs less than being different."""
-    omitted = F.abs(F.length(one) - F.length(other))
-    cost = F.levenshtein(one, other) - omitted * (1 - OMISSION_COST)
-    return F.round(1 - cost / F.greatest(F.length(one), F.length(other)), 6)
+def _similarity(one: Column, other: Column) -> Column:
+    return F.round(1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other)), 6)
 
 
 def _spelt_out(names: DataFrame) -> DataFrame:
@@ -95,21 +72,67 @@ def _spelt_out(names: DataFrame) -> DataFrame:
     return names.where(F.isnotnull("name")).withColumn("full_name", full_name)
 
 
-def _candidate_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    known_words = _words(known, "known_name")
-    distinctive = known_words.groupBy("text").count().where(F.col("count") <= DISTINCTIVE_WORD_NAMES).select("text")
-    known_keys = _keys(known, join_groups(known_words, distinctive, ["text"], "left_semi"), "known_name")
-    wanted_keys = _keys(wanted, _words(wanted, "full_name"), "full_name")
-    return wanted_keys.join(known_keys, "key").select("full_name", "known_name").distinct()
+def _corrected(names: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``words``, each replaced by the known word that needs the fewest alterations, the commonest first."""
+    words = names.select("full_name", F.posexplode(F.split("full_name", "_")).alias("position", "word"))
+    vocabulary = known.select(F.explode(F.split("full_name", "_")).alias("word")).groupBy("word").count()
+    meanings = (
+        _word_forms(vocabulary, cut_off=True)
+        .groupBy("form")
+        .agg(F.min(F.struct("altered", (-F.col("count")).alias("rarity"), "word")).alias("meant"))
+    )
+    precedence = F.struct(F.col("altered") + F.col("meant.altered"), "meant.rarity", "meant.word")
+    corrections = (
+        join_groups(_word_forms(words.select("word").distinct(), cut_off=False), meanings, ["form"], "inner")
+        .groupBy("word")
+        .agg(F.min(precedence)["word"].alias("correction"))
+    )
+    placed = F.struct("position", F.coalesce("correction", "word").alias("word"))
+    return (
+        join_groups(words, corrections, ["word"])
+        .groupBy("full_name")
+        .agg(F.array_sort(F.collect_list(placed))["word"].alias("words"))
+    )
+
 
+def _word_forms(words: DataFrame, cut_off: bool) -> DataFrame:
+    """Each ``word`` as it is and without any one letter, and with ``cut_off`` also without its end."""
+    word, place = F.col("word"), F.col("place")
+    remainders = [F.overlay(word, F.lit(""), place, 1), *([F.left(word, place)] if cut_off else [])]
+    return (
+        words.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word) + 1)))
+        .withColumn("form", F.explode(F.array(*remainders)))
+        .withColumn("altered", (F.col("form") != word).cast("int"))
+        .where((F.col("altered") == 0) | (F.length("form") >= SHORTEST_REMAINDER))
+    )
 
-def _words(names: DataFrame, name: str) -> DataFrame:
-    words = names.select(name, F.explode(F.array_distinct(F.split(name, "_"))).alias("text"))
-    return words.where(F.length("text") >= SHORTEST_DISTINCTIVE_WORD)
+
+def _best_fits(corrected: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ``full_name`` that fits any provider, its best ``fit``."""
+    providers = (
+        _name_forms(known.withColumn("words", F.split("full_name", "_")))
+        .groupBy("form", F.col("is_whole").alias("provider_is_whole"))
+        .agg(
+            F.count_distinct("provider_code").alias("candidates"),
+            F.min(F.struct("provider_code", "name", "full_name")).alias("provider"),
+        )
+    )
+    is_whole, provider_is_whole = F.col("is_whole"), F.col("provider_is_whole")
+    precedence = F.struct(~(is_whole & provider_is_whole), -F.length("form"), "candidates", "provider")
+    return (
+        join_groups(_name_forms(corrected), providers, ["form"], "inner")
+        .where(is_whole | provider_is_whole)
+        .groupBy("full_name")
+        .agg(F.min(precedence).alias("fit"))
+    )
 
 
-def _keys(names: DataFrame, words: DataFrame, name: str) -> DataFrame:
-    """Hashes of each word and of the whole name, as they are and with each single character deleted."""
-    texts = words.unionByName(names.withColumn("text", F.col(name)))
-    places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-    return places.select(name, F.xxhash64(F.overlay("text", F.lit(""), "place", 1)).alias("key"))
+def _name_forms(names: DataFrame) -> DataFrame:
+    """Each list of ``words`` whole, without its last ones and without any one, run together to ignore spacing."""
+    words, place = F.col("words"), F.col("place")
+    without_one = F.concat(F.slice(words, 1, place - 1), F.slice(words, place + 1, F.size(words)))
+    return (
+        names.withColumn("place", F.explode(F.sequence(F.lit(1), F.size(words))))
+        .withColumn("kept", F.explode(F.array(F.slice(words, 1, place), without_one)))
+        .withColumns({"form": F.array_join("kept", ""), "is_whole": F.size("kept") == F.size(words)})
+    )

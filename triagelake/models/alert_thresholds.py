@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagelake.functions.dates import utc_hour
+from triagelake.functions.dates import utc_date, utc_hour
 from triagelake.operators.events import left_before_treatment, shift_start
 from triagelake.sources.scratch import materialise
 
@@ -29,7 +29,11 @@ def shift_counts(events: DataFrame) -> DataFrame:
     return (
         events.where(F.isnotnull("org_code"))
         .groupBy("org_code", shift_start().alias("shift_start"))
-        .agg(F.count("*").alias("events"), F.count_if(left_before_treatment()).alias("left_before"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(left_before_treatment()).alias("left_before"),
+            F.max("ingested_at").alias("last_capture"),
+        )
     )
 
 
@@ -69,8 +73,16 @@ def raise_alerts(shifts: DataFrame, thresholds: DataFrame, false_alarm_rate: flo
     )
 
 
+def judge_last_day(shifts: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
+    """`raise_alerts` for the shifts from the last day of capture on, with thresholds from the days before."""
+    stored = materialise(shifts)
+    is_current = utc_date("shift_start") >= stored.agg(utc_date(F.max("last_capture"))).scalar()
+    thresholds = learn_thresholds(stored.where(~is_current), false_alarm_rate)
+    return raise_alerts(stored.where(is_current).drop("last_capture"), thresholds, false_alarm_rate)
+
+
 def _priors(observed: DataFrame) -> DataFrame:
-    """One row per shift of the day: the rate of all trusts, and how many events' worth of weight it gets."""
+    """Three rows, one per shift of the day: the rate of all trusts, and its weight in events."""
     events, leavers = F.col("events").cast("double"), F.col("left_before").cast("double")
     all_events, other_trusts = F.sum(events), F.count("*") - 1
     # Half a leaver keeps the rate off 0 and 1, where any deviation at all would look impossible.

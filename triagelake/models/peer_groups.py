@@ -5,12 +5,12 @@ from operator import add
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.functions.measures import total
-from triagelake.functions.numbers import number
 from triagelake.operators.eras import counted_once
+from triagelake.operators.metrics import spelling_totals
 from triagelake.session import run_together
 from triagelake.sources.scratch import materialise
 
@@ -26,17 +26,17 @@ SHARE_COLUMNS = [f"share_{stage}" for stage in LIFE_STAGES]
 
 def age_mix(breakdown_rows: DataFrame) -> DataFrame:
     """Each organisation's attendances as shares of the four stages of life."""
-    sums = {
-        stage: total(F.when(F.col("metric").isin([f"attendances_{band}_years" for band in bands]), F.col("value")))
-        for stage, bands in LIFE_STAGES.items()
-    }
+
+    def attendances(stage: str) -> Column:
+        metrics = [f"attendances_{band}_years" for band in LIFE_STAGES[stage]]
+        return total(F.when(F.col("metric").isin(metrics), F.col("total_value"))).alias(stage)
+
+    ages = counted_once(breakdown_rows).where((F.col("breakdown_type") == "age") & F.isnotnull("org_code"))
     everyone = reduce(add, map(F.col, LIFE_STAGES))
     return (
-        counted_once(breakdown_rows)
-        .where((F.col("breakdown_type") == "age") & F.isnotnull("org_code"))
-        .withColumn("value", number(F.col("value")))
+        spelling_totals(ages, "org_code")
         .groupBy("org_code")
-        .agg(*(attendances.alias(stage) for stage, attendances in sums.items()))
+        .agg(*map(attendances, LIFE_STAGES))
         .where(everyone > 0)
         .select("org_code", *((F.col(stage) / everyone).alias(f"share_{stage}") for stage in LIFE_STAGES))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from triagelake.functions.dates import readable_date
+from triagelake.functions.evaluation import computed_once
 from triagelake.functions.measures import total
 from triagelake.functions.names import standard_names
 from triagelake.functions.text import is_footer_code
@@ -21,6 +22,7 @@ LOAD_TIME_COLUMN = "_ingested_at"
 
 
 def standardise_columns(rows: DataFrame) -> DataFrame:
+    """Give every column a short, unique name in lower case."""
     return rows.toDF(*standard_names(rows.columns))
 
 
@@ -47,7 +49,7 @@ def parse_report_date(rows: DataFrame) -> DataFrame:
     """Make ``report_date`` a date, if the table has one. An unreadable date is null and its row stays."""
     if "report_date" not in rows.columns:
         return rows
-    return rows.withColumn("report_date", readable_date(F.col("report_date").cast("string")))
+    return rows.withColumn("report_date", computed_once(readable_date(F.col("report_date").cast("string"))))
 
 
 def conform(raw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions import csv_text
 from triagelake.functions.dates import readable_date
+from triagelake.functions.evaluation import computed_once
 from triagelake.functions.names import standard_name, unique_name_array
 from triagelake.functions.numbers import integer, number
 from triagelake.functions.text import is_footer_code, normalised_label
@@ -46,8 +47,7 @@ def _data_lines(files: DataFrame, *carried: Column | str) -> DataFrame:
         .select(*about_file, "block_no", F.posexplode("block").alias("offset", "line"))
         .select(*about_file, line_no.alias("line_no"), "line")
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
-        # A generator is evaluated once per row. A plain column would be split again for each later filter.
-        .withColumn("cells", F.explode(F.array(csv_text.cells(F.col("line")))))
+        .withColumn("cells", computed_once(csv_text.cells(F.col("line"))))
         .withColumn("reason", reason)
     )
 
@@ -87,6 +87,7 @@ def accepted_lines(parsed: DataFrame, *lineage: str) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The unreadable lines as they were delivered, with their place and the reason."""
     return parsed.where(F.isnotnull("reason")).select("file_id", "source_file", "line_no", "reason", "line")
 
 
@@ -125,9 +126,13 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 
 def _cell_type(cell: Column) -> Column:
-    """The index in ``_CELL_TYPES`` of the first type that a trimmed cell fits; null if it is empty."""
+    """The index in ``_CELL_TYPES`` of the first type that a trimmed cell fits; null if it is empty.
+
+    Text that starts with a letter is settled at once, without trying the patterns of the other types.
+    """
     return (
         F.when(cell == "", None)
+        .when(cell >= "A", _CELL_TYPES.index("string"))
         .when(integer(cell, "int").isNotNull(), _CELL_TYPES.index("int"))
         .when(integer(cell, "bigint").isNotNull(), _CELL_TYPES.index("bigint"))
         .when(number(cell).isNotNull(), _CELL_TYPES.index("double"))

@@ -6,7 +6,6 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagelake.functions.text import normalised_label
 from triagelake.operators.reshape import stack
 from triagelake.sources.datasets import NEWER_REPORT, REPORT_ERAS
 from triagelake.sources.sheet_catalog import Sheet
@@ -33,7 +32,7 @@ def department_basis(sheet: Column | str) -> Column:
 def merge_eras(reports: Mapping[str, DataFrame], sheets: Sequence[Sheet]) -> DataFrame:
     """The given sheets of the cleaned reports as one long table, with one scan per era.
 
-    Metric labels are normalised so that the eras meet. Values stay text, markers included.
+    Sheets, metric labels and values stay as they were published, markers included.
     """
     return stack(
         _harmonised(rows, report, {s.sheet: s.breakdown_type for s in sheets if s.source_report == report})
@@ -48,12 +47,13 @@ def _harmonised(rows: DataFrame, report: str, breakdown_of_sheet: Mapping[str, s
         F.lit(report).alias("source_report"),
         breakdowns[F.col("sheet")].alias("breakdown_type"),
         department_basis("sheet").alias("basis"),
+        "sheet",
         "period_label",
         "report_date",
         F.col(dataset.region_column).alias("org_region"),
         F.col(dataset.name_column).alias("org_name"),
         F.col(dataset.code_column).alias("org_code"),
-        normalised_label("metric").alias("metric"),
+        "metric",
         F.col("value").cast("string").alias("value"),
     )
 

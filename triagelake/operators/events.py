@@ -1,15 +1,20 @@
 """Arrival events: which captured rows are usable, and which copy of a redelivered event counts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.functions.dates import SECONDS_PER_HOUR, readable_time
+from triagelake.functions.evaluation import computed_once
 from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, EVENT_FIELDS
 
 ALLOWED_LATENESS_SECONDS = 600
 LEFT_BEFORE_TREATMENT = "Left before treatment"
 SHIFT_HOURS = 8
 
+_CAPTURE_ORDER = ("ingested_at", *(column for column in EVENT_FIELDS if column != "event_id"))
+
 
 def event_defect() -> Column:
     """Why a captured row cannot become an event; null if it can."""
@@ -21,19 +26,20 @@ def valid_events(captured: DataFrame) -> DataFrame:
     """The rows with an id and a readable time, that time as an instant. Redeliveries stay."""
     return (
         captured.select(*CAPTURED_EVENT_COLUMNS)
-        .withColumn("arrival_time", readable_time(F.col("arrival_time")))
+        .withColumn("arrival_time", computed_once(readable_time(F.col("arrival_time"))))
         .where(F.isnotnull("event_id") & F.isnotnull("arrival_time"))
     )
 
 
-def first_captures(events: DataFrame) -> DataFrame:
-    """One row per id: the earliest capture, with every other column settling ties.
+def first_captures(events: DataFrame, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
+    """Some columns of one row per id: the earliest capture, with every other column in turn settling ties.
 
-    Spark keeps only the first row per id before the shuffle too, so a flood of copies stays where it was read.
+    This is an aggregation, so a flood of copies is reduced where it is read. Columns that come after the last
+    wanted one in that order cannot change the answer, and are not read at all.
     """
-    tie_breakers = [column for column in EVENT_FIELDS if column != "event_id"]
-    capture_order = Window.partitionBy("event_id").orderBy("ingested_at", *tie_breakers)
-    return events.withColumn("_copy", F.row_number().over(capture_order)).where(F.col("_copy") == 1).drop("_copy")
+    last_wanted = max((index for index, column in enumerate(_CAPTURE_ORDER) if column in columns), default=0)
+    first = F.min(F.struct(*_CAPTURE_ORDER[: last_wanted + 1]))
+    return events.groupBy("event_id").agg(first.alias("first")).select("event_id", "first.*").select(*columns)
 
 
 def left_before_treatment() -> Column:

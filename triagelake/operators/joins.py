@@ -26,18 +26,22 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
 
 
 def attach_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """`join_groups` for a large table, which is not shuffled at all if the summary is small.
 
-    The summary is computed and measured first. Within ``max_broadcast_bytes`` it is broadcast; beyond
-    that the join is a shuffle join whose hot keys adaptive execution splits.
+    The summary is computed and measured first, uncompressed. Within ``max_broadcast_bytes`` it is broadcast;
+    beyond that the join is a shuffle join whose hot keys adaptive execution splits.
     """
-    size = Observation()
     cell_bytes = (
         F.coalesce(F.octet_length(F.col(column).cast("string")), F.lit(0)).cast("bigint") + _BYTES_PER_CELL
         for column in summary.columns
     )
+    size = Observation()
     stored = materialise(summary.observe(size, total(reduce(add, cell_bytes)).alias("bytes")))
     side = F.broadcast(stored) if size.get["bytes"] <= max_broadcast_bytes else stored.hint("merge")
-    return join_groups(rows, side, keys)
+    return join_groups(rows, side, keys, how)

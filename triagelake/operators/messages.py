@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triagelake.functions.evaluation import computed_once
 from triagelake.functions.text import is_blank
 from triagelake.sources.datasets import EVENT_FIELDS, schema_of
 
@@ -27,8 +28,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit('{"items":['), "body", F.lit(',{"event_id":"'), seal, F.lit('"}]}'))
-    # A generator is evaluated once per row. A plain column would be parsed again for each later filter.
-    opened = messages.select("*", F.inline_outer(F.array(F.from_json(sealed, _ENVELOPE_SCHEMA, _STANDARD_JSON))))
+    envelope = computed_once(F.from_json(sealed, _ENVELOPE_SCHEMA, _STANDARD_JSON))
+    opened = messages.withColumn("envelope", envelope).select(*messages.columns, "envelope.*")
 
     event, last_item = F.get("items", 0), F.get("items", 1)
     one_object = F.isnull("malformed") & (F.size("items") == 2) & (last_item["event_id"] == seal) & event.isNotNull()

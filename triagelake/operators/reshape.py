@@ -1,14 +1,11 @@
-"""Stacking tables, and turning long metric tables into wide ones."""
+"""Stacking tables, and choosing their columns by type."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from triagelake.functions.names import unique_names
-
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null."""
@@ -16,33 +13,5 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
+    """The columns of any numeric type, decimals included."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-
-
-def metrics_by_group(long_rows: DataFrame, group: str) -> dict[str, list[str]]:
-    """The non-empty metrics of each group, in order: the columns that its wide table needs.
-
-    One pass serves all groups. More metrics than ``spark.sql.pivotMaxValues`` are refused.
-    """
-    most = int(long_rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = long_rows.select(group, "metric").distinct().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"more than {most} metrics would become columns; see spark.sql.pivotMaxValues")
-    metrics: dict[str, list[str]] = {}
-    for name, metric in sorted(row for row in found if row.metric):
-        metrics.setdefault(name, []).append(metric)
-    return metrics
-
-
-def widen(long_rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """One row per key with a text column per metric, in one shuffle.
-
-    Of several values for a cell the greatest stays, so row order cannot change the result. A metric
-    named like a key column gets a numbered column.
-    """
-    columns = unique_names([*keys, *metrics])[len(keys) :]
-    cells = [
-        F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(column)
-        for metric, column in zip(metrics, columns)
-    ]
-    return long_rows.groupBy(*keys).agg(*cells) if cells else long_rows.select(*keys).distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions.names import standard_name, unique_name_array
 from triagelake.functions.text import is_blank
+from triagelake.operators.joins import attach_summary
 
 # What the first cells of every row hold. The figures follow.
 ORGANISATION_CELLS = ("org_region", "org_name", "org_code")
@@ -54,8 +55,7 @@ def combine_long(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     )
     metric = F.get("headers", F.col("index"))
     return (
-        rows.where(~is_blank(code))
-        .join(layouts, "sheet_id")
+        attach_summary(rows.where(~is_blank(code)), layouts, ["sheet_id"], "inner")
         .where(~code.eqNullSafe(F.col("code_label")))
         .withColumns({name: F.get("cells", index) for index, name in enumerate(ORGANISATION_CELLS)})
         .select("*", F.posexplode("cells").alias("index", "value"))

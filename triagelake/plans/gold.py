@@ -5,19 +5,21 @@ Three names occur in both with different contents, so a team that wants both giv
 """
 
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from triagelake.operators.eras import BREAKDOWN_KEYS
-from triagelake.operators.reshape import metrics_by_group, widen
+from triagelake.operators.metrics import widen
 from triagelake.reports import demographics, growth, national, organisations, performance, trusts
 from triagelake.session import run_together
 from triagelake.sources.datasets import GROWTH_RATES, MONTHLY_SUMMARY, PERFORMANCE, PROVIDERS
 from triagelake.sources.lakehouse import Layer
 from triagelake.sources.sheet_catalog import DEMOGRAPHIC_BREAKDOWNS, ORGANISATION_BREAKDOWN
-from triagelake.sources.tables import Statistics
+from triagelake.sources.tables import CleanedTables
 
-Recipes = Mapping[str, Callable[[Statistics], DataFrame]]
+Recipes = Mapping[str, Callable[[CleanedTables], DataFrame]]
 
 SUMMARY_TABLES: Recipes = {
     "national_monthly_trend": lambda silver: national.monthly_trend(silver.cleaned(MONTHLY_SUMMARY)),
@@ -47,21 +49,17 @@ BREAKDOWN_TABLES = {
 REPORT_TABLES = (*DIRECT_REPORT_TABLES, *BREAKDOWN_TABLES.values())
 
 
-def build_breakdowns(silver: Statistics, gold: Layer, breakdowns: Collection[str]) -> list[DataFrame]:
+def build_breakdowns(silver: CleanedTables, gold: Layer, breakdowns: Collection[str]) -> list[DataFrame]:
     """Replace the wide tables of some breakdown types, with a column for every metric found in the data."""
-    metrics = metrics_by_group(silver.breakdown_rows(breakdowns, repeats_ok=True), "breakdown_type")
+    tables = widen(silver.breakdown_rows(breakdowns, repeats_ok=True), "breakdown_type", breakdowns, BREAKDOWN_KEYS)
+    return run_together(gold.spark, lambda name: gold.replace(BREAKDOWN_TABLES[name], tables[name]), breakdowns)
 
-    def build(breakdown: str) -> DataFrame:
-        rows = silver.breakdown_rows([breakdown], repeats_ok=True)
-        return gold.replace(BREAKDOWN_TABLES[breakdown], widen(rows, BREAKDOWN_KEYS, metrics.get(breakdown, [])))
 
-    return run_together(gold.spark, build, breakdowns)
-
-
-def build_report_tables(silver: Statistics, gold: Layer) -> None:
+def build_report_tables(silver: CleanedTables, gold: Layer) -> None:
     """Replace the eleven report tables."""
-    _build(DIRECT_REPORT_TABLES, silver, gold)
-    build_breakdowns(silver, gold, BREAKDOWN_TABLES)
+    direct = partial(_build, DIRECT_REPORT_TABLES, silver, gold)
+    wide = partial(build_breakdowns, silver, gold, BREAKDOWN_TABLES)
+    run_together(gold.spark, call, [wide, direct])
 
 
 def clear_summary_tables(gold: Layer) -> None:
@@ -73,10 +71,10 @@ def clear_summary_tables(gold: Layer) -> None:
         gold.unregister(table)
 
 
-def build_summary_tables(silver: Statistics, gold: Layer) -> None:
+def build_summary_tables(silver: CleanedTables, gold: Layer) -> None:
     """Replace the eight summary tables, whatever their folders held."""
     _build(SUMMARY_TABLES, silver, gold)
 
 
-def _build(recipes: Recipes, silver: Statistics, gold: Layer) -> None:
+def _build(recipes: Recipes, silver: CleanedTables, gold: Layer) -> None:
     run_together(gold.spark, lambda table: gold.replace(table, recipes[table](silver)), recipes)

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 
 from triagelake.plans.inventory import row_counts
 from triagelake.plans.run_log import run_stages
-from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, EVENTS_TABLE, schema_of
+from triagelake.reports.trusts import latest_status
+from triagelake.session import run_together
+from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, EVENTS_TABLE, PROVIDERS, schema_of
 from triagelake.sources.lakehouse import Lakehouse, Layer
+from triagelake.sources.tables import StoredSilver
+from triagelake.streaming import monitors
 from triagelake.streaming.capture import REJECTED_MESSAGES_TABLE, capture_messages
 from triagelake.streaming.silver_events import REJECTED_EVENTS_TABLE, refresh_silver_events
 
@@ -30,8 +34,7 @@ def refresh_live(messages: DataFrame, lakehouse: Lakehouse, history: DataFrame |
         capture_messages(messages, lakehouse, history)
 
     def deduplicate() -> int:
-        captured = bronze.read_stream(EVENTS_TABLE, schema_of(CAPTURED_EVENT_COLUMNS))
-        return refresh_silver_events(captured, lakehouse).added_rows
+        return refresh_silver_events(_captured(bronze), lakehouse).added_rows
 
     def publish() -> None:
         publish_snapshot(silver.table(EVENTS_TABLE), gold)
@@ -46,3 +49,23 @@ def refresh_live(messages: DataFrame, lakehouse: Lakehouse, history: DataFrame |
             SNAPSHOT_TABLE: gold.table(SNAPSHOT_TABLE),
         }
     )
+
+
+def refresh_monitors(lakehouse: Lakehouse) -> DataFrame:
+    """Bring every monitor up to date with the Bronze events, side by side, and count their rows.
+
+    The trust board also reads the provider statistics, so a batch refresh must have filled Silver.
+    """
+    captured, gold = _captured(lakehouse.bronze), lakehouse.gold
+    statuses = latest_status(StoredSilver(lakehouse.silver).cleaned(PROVIDERS))
+    jobs = {
+        monitors.EVENTS_OVER_TIME_TABLE: lambda: monitors.refresh_events_over_time(captured, gold),
+        monitors.SHARP_RISES_TABLE: lambda: monitors.refresh_sharp_rises(captured, gold),
+        monitors.TRUST_BOARD_TABLE: lambda: monitors.refresh_trust_board(captured, statuses, gold),
+        monitors.DAILY_ESTIMATES_TABLE: lambda: monitors.refresh_daily_estimates(captured, gold),
+    }
+    return row_counts(dict(run_together(gold.spark, lambda table: (table, jobs[table]()), jobs)))
+
+
+def _captured(bronze: Layer) -> DataFrame:
+    return bronze.read_stream(EVENTS_TABLE, schema_of(CAPTURED_EVENT_COLUMNS))

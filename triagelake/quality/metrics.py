@@ -5,10 +5,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagelake.functions.numbers import is_withheld, number, number_or_zero
+from triagelake.functions.evaluation import computed_once
 from triagelake.functions.text import normalised_label
 from triagelake.operators.eras import department_basis
-from triagelake.operators.joins import join_groups
+from triagelake.operators.joins import attach_summary, join_groups
+from triagelake.operators.metrics import normalise_metrics, spelling_totals
 from triagelake.operators.reshape import stack
 from triagelake.sources.datasets import NEWER_REPORT, OLDER_REPORT, Dataset
 
@@ -42,29 +43,40 @@ def sheet_coverage(reports: Mapping[str, DataFrame], catalog: DataFrame) -> Data
 
 
 def era_overlaps(breakdown_rows: DataFrame) -> DataFrame:
-    """The organisations and dates that both eras report on one basis, which the merged series counts twice."""
-    return (
-        breakdown_rows.where(F.isnotnull("org_code") & F.isnotnull("report_date"))
-        .groupBy("breakdown_type", "basis", "org_code", "report_date")
-        .agg(
+    """The organisations and dates that both eras report on one basis, which the merged series counts twice.
+
+    The rows may still have exact repeats. Those are removed only within the overlaps, which a first pass finds.
+    """
+    keys = ["breakdown_type", "basis", "org_code", "report_date"]
+
+    def in_both_eras(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(*keys).agg(
             F.count_if(F.col("source_report") == NEWER_REPORT).alias("activity_rows"),
             F.count_if(F.col("source_report") == OLDER_REPORT).alias("supplementary_rows"),
         )
-        .where((F.col("activity_rows") > 0) & (F.col("supplementary_rows") > 0))
-    )
+        return counts.where((F.col("activity_rows") > 0) & (F.col("supplementary_rows") > 0))
+
+    dated = breakdown_rows.where(F.isnotnull("org_code") & F.isnotnull("report_date"))
+    return in_both_eras(attach_summary(dated, in_both_eras(dated).select(*keys), keys, "inner").distinct())
 
 
 def cell_collisions(breakdown_rows: DataFrame) -> DataFrame:
-    """The cells of the wide tables that were given different values, and the one that the table keeps."""
-    cell = [column for column in breakdown_rows.columns if column != "value"]
+    """The cells of the wide tables that were given different values, and the one that the table keeps.
+
+    Nearly every cell has a single row. So a first pass shuffles only a hash of each row's cell, and just the rows
+    whose hash recurs are compared in full. They may still have exact repeats.
+    """
+    cell = [column for column in breakdown_rows.columns if column not in ("sheet", "value")]
+    cell_hash = F.xxhash64(*(normalised_label(column) if column == "metric" else column for column in cell))
+    hashed = breakdown_rows.withColumn("_cell_hash", computed_once(cell_hash))
+    recurring = hashed.groupBy("_cell_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        breakdown_rows.where(F.col("metric") != "")
-        .groupBy(*cell, "value")
-        .agg(F.count("*").alias("row_count"))
+        normalise_metrics(attach_summary(hashed, recurring, ["_cell_hash"], "inner").distinct())
+        .where(F.col("metric") != "")
         .groupBy(*cell)
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("value").alias("distinct_values"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("value").alias("distinct_values"),
             F.max("value").alias("kept_value"),
             F.min("value").alias("least_value"),
         )
@@ -73,19 +85,26 @@ def cell_collisions(breakdown_rows: DataFrame) -> DataFrame:
 
 
 def suppression_totals(cleaned: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Per dataset and metric, how many cells are withheld and what taking them as 0 does to the figures."""
+    """Per dataset and metric, how many cells are withheld and what taking them as 0 does to the figures.
+
+    The two sums differ only where a metric has no number at all; the two means wherever a cell has none.
+    """
     cells = stack(
         rows.select(F.lit(dataset.name).alias("dataset"), "metric", "value") for dataset, rows in cleaned.items()
     )
-    value = F.col("value")
-    numeric, suppressed = F.count(number(value)), F.count_if(is_withheld(value))
-    return cells.groupBy("dataset", normalised_label("metric").alias("metric")).agg(
-        F.count("*").alias("cells"),
-        numeric.alias("numeric_cells"),
-        suppressed.alias("suppressed_cells"),
-        (F.count("*") - numeric - suppressed).alias("other_cells"),
-        F.sum(number(value)).alias("sum_ignoring"),
-        F.avg(number(value)).alias("avg_ignoring"),
-        F.sum(number_or_zero(value)).alias("sum_as_zero"),
-        F.avg(number_or_zero(value)).alias("avg_as_zero"),
+    all_cells, numeric, suppressed = F.sum("cells"), F.sum("value_count"), F.sum("suppressed_cells")
+    total_value = F.sum("total_value")
+    return (
+        spelling_totals(cells, "dataset")
+        .groupBy("dataset", "metric")
+        .agg(
+            all_cells.alias("cells"),
+            numeric.alias("numeric_cells"),
+            suppressed.alias("suppressed_cells"),
+            (all_cells - numeric - suppressed).alias("other_cells"),
+            total_value.alias("sum_ignoring"),
+            F.try_divide(total_value, numeric).alias("avg_ignoring"),
+            F.zeroifnull(total_value).alias("sum_as_zero"),
+            (F.zeroifnull(total_value) / all_cells).alias("avg_as_zero"),
+        )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.functions.dates import month_number, month_start
-from triagelake.functions.sketches import estimated_distinct
+from triagelake.functions.sketches import distinct_sketch, estimated_union
 from triagelake.functions.text import is_footer_code
 from triagelake.operators.cleaning import conform
 from triagelake.operators.reshape import stack
@@ -98,6 +98,8 @@ def estimated_trusts(cleaned: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
     return (
         codes.where(F.isnotnull("report_year") & F.isnotnull("code"))
+        .groupBy("dataset", "report_year")
+        .agg(distinct_sketch("code").alias("sketch"))
         .groupingSets([["dataset", "report_year"], ["dataset"]], "dataset", "report_year")
-        .agg(estimated_distinct("code").alias("trusts"))
+        .agg(estimated_union("sketch").alias("trusts"))
     )

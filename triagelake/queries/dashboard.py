@@ -15,99 +15,99 @@ from triagelake.sources.datasets import (
     PROVIDERS,
 )
 from triagelake.sources.sheet_catalog import DEMOGRAPHIC_BREAKDOWNS, ORGANISATION_BREAKDOWN
-from triagelake.sources.tables import SourceTables
+from triagelake.sources.tables import Source, cleaned_tables
 
 
-def headline_cards(spark: SparkSession, source: str) -> DataFrame:
+def headline_cards(spark: SparkSession, source: Source) -> DataFrame:
     """Attendances, trusts tracked, share over four hours, average improvement and twelve-hour waits."""
-    tables = SourceTables(spark, source)
+    tables = cleaned_tables(spark, source)
     periods = trusts.trust_periods(tables.cleaned(PROVIDERS, repeats_ok=True))
     return national.headline(tables.cleaned(MONTHLY_SUMMARY), periods)
 
 
 def trend_with_target(
-    spark: SparkSession, source: str, first_day: date = FIRST_PUBLISHED_DAY, last_day: date = LAST_PUBLISHED_DAY
+    spark: SparkSession, source: Source, first_day: date = FIRST_PUBLISHED_DAY, last_day: date = LAST_PUBLISHED_DAY
 ) -> DataFrame:
     """National four-hour performance and twelve-hour waits per month, against the 95 percent target."""
-    return national.trend_against_target(SourceTables(spark, source).cleaned(MONTHLY_SUMMARY), first_day, last_day)
+    return national.trend_against_target(cleaned_tables(spark, source).cleaned(MONTHLY_SUMMARY), first_day, last_day)
 
 
-def seasonal_profile(spark: SparkSession, source: str) -> DataFrame:
+def seasonal_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Winter pressure: each region's performance and twelve-hour waits by month of the year."""
-    return national.seasonal_profile(SourceTables(spark, source).cleaned(MONTHLY_SUMMARY))
+    return national.seasonal_profile(cleaned_tables(spark, source).cleaned(MONTHLY_SUMMARY))
 
 
-def long_waits_year_over_year(spark: SparkSession, source: str) -> DataFrame:
+def long_waits_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the longest waits are getting worse: per region and month, against a year before."""
-    return national.long_waits_year_over_year(SourceTables(spark, source).cleaned(MONTHLY_SUMMARY))
+    return national.long_waits_year_over_year(cleaned_tables(spark, source).cleaned(MONTHLY_SUMMARY))
 
 
-def worst_performers(spark: SparkSession, source: str) -> DataFrame:
+def worst_performers(spark: SparkSession, source: Source) -> DataFrame:
     """The ten large trusts with the worst four-hour performance, with their colour band."""
-    return trusts.worst_performers(SourceTables(spark, source).cleaned(PROVIDERS))
+    return trusts.worst_performers(cleaned_tables(spark, source).cleaned(PROVIDERS))
 
 
-def biggest_improvers(spark: SparkSession, source: str) -> DataFrame:
+def biggest_improvers(spark: SparkSession, source: Source) -> DataFrame:
     """The ten trusts whose four-hour performance rose most from month to month."""
-    return trusts.biggest_improvers(SourceTables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
+    return trusts.biggest_improvers(cleaned_tables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
 
 
-def rag_status(spark: SparkSession, source: str) -> DataFrame:
+def rag_status(spark: SparkSession, source: Source) -> DataFrame:
     """Red, amber or green for every trust in every period."""
-    return trusts.rag_status(SourceTables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
+    return trusts.rag_status(cleaned_tables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
 
 
-def red_streaks(spark: SparkSession, source: str) -> DataFrame:
+def red_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of red months of each trust, which tell lasting failure from a bad month."""
-    return trusts.red_streaks(SourceTables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
+    return trusts.red_streaks(cleaned_tables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
 
 
-def peer_learning_pairs(spark: SparkSession, source: str) -> DataFrame:
+def peer_learning_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """An improving trust of similar size in the same region for every struggling one to learn from."""
-    return trusts.peer_pairs(SourceTables(spark, source).cleaned(PROVIDERS))
+    return trusts.peer_pairs(cleaned_tables(spark, source).cleaned(PROVIDERS))
 
 
-def growth_pressure(spark: SparkSession, source: str) -> DataFrame:
+def growth_pressure(spark: SparkSession, source: Source) -> DataFrame:
     """The trusts whose latest admission growth is above their region's average."""
-    return growth.under_pressure(SourceTables(spark, source).cleaned(GROWTH_RATES))
+    return growth.under_pressure(cleaned_tables(spark, source).cleaned(GROWTH_RATES))
 
 
-def growth_as_leading_indicator(spark: SparkSession, source: str) -> DataFrame:
+def growth_as_leading_indicator(spark: SparkSession, source: Source) -> DataFrame:
     """How admission growth correlates with four-hour performance up to six months later."""
-    tables = SourceTables(spark, source)
+    tables = cleaned_tables(spark, source)
     return growth.lagged_correlations(
         tables.cleaned(GROWTH_RATES, repeats_ok=True), tables.cleaned(PROVIDERS, repeats_ok=True)
     )
 
 
 def demographic_shares(
-    spark: SparkSession, source: str, breakdowns: Collection[str] = tuple(DEMOGRAPHIC_BREAKDOWNS)
+    spark: SparkSession, source: Source, breakdowns: Collection[str] = tuple(DEMOGRAPHIC_BREAKDOWNS)
 ) -> DataFrame:
     """Who attends: each category's share and rank within the chosen breakdowns."""
-    summary = demographics.category_summary(SourceTables(spark, source).breakdown_rows(breakdowns))
+    summary = demographics.category_summary(cleaned_tables(spark, source).breakdown_rows(breakdowns))
     return demographics.category_shares(summary, breakdowns)
 
 
-def demographic_mix_over_time(spark: SparkSession, source: str) -> DataFrame:
+def demographic_mix_over_time(spark: SparkSession, source: Source) -> DataFrame:
     """How the patient mix of the major departments changes from month to month, across both eras."""
-    return demographics.mix_over_time(SourceTables(spark, source).breakdown_rows())
+    return demographics.mix_over_time(cleaned_tables(spark, source).breakdown_rows())
 
 
-def complaint_hotspots(spark: SparkSession, source: str) -> DataFrame:
+def complaint_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     """The trusts where a chief complaint is disproportionately common, to target prevention."""
-    return demographics.complaint_hotspots(SourceTables(spark, source).breakdown_rows(["chief_complaint"]))
+    return demographics.complaint_hotspots(cleaned_tables(spark, source).breakdown_rows(["chief_complaint"]))
 
 
-def activity_consistency(spark: SparkSession, source: str) -> DataFrame:
+def activity_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Which organisations are steadily busy, and which only spike now and then."""
-    return organisations.activity_consistency(SourceTables(spark, source).breakdown_rows([ORGANISATION_BREAKDOWN]))
+    return organisations.activity_consistency(cleaned_tables(spark, source).breakdown_rows([ORGANISATION_BREAKDOWN]))
 
 
-def performance_outliers(spark: SparkSession, source: str) -> DataFrame:
+def performance_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The units whose value for a metric is far outside that month's usual range, in either direction."""
-    return performance.outliers(SourceTables(spark, source).cleaned(PERFORMANCE))
+    return performance.outliers(cleaned_tables(spark, source).cleaned(PERFORMANCE))
 
 
-def performance_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def performance_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated low, typical and high values of each performance metric."""
-    return performance.estimated_quantiles(SourceTables(spark, source).cleaned(PERFORMANCE))
+    return performance.estimated_quantiles(cleaned_tables(spark, source).cleaned(PERFORMANCE))

@@ -9,7 +9,7 @@ from triagelake.plans import live_refresh
 from triagelake.reports import live, trusts
 from triagelake.sources.datasets import EVENTS_TABLE, PROVIDERS
 from triagelake.sources.lakehouse import Lakehouse
-from triagelake.sources.tables import SourceTables
+from triagelake.sources.tables import Source, SourceTables, cleaned_tables
 from triagelake.streaming import capture, monitors
 from triagelake.streaming.silver_events import refresh_silver_events
 
@@ -46,39 +46,39 @@ def snapshot(spark: SparkSession, source: str, lakehouse: Lakehouse | None = Non
     return live_refresh.publish_snapshot(SourceTables(spark, source).events(), gold)
 
 
-def freshness(spark: SparkSession, source: str) -> DataFrame:
+def freshness(spark: SparkSession, source: Source) -> DataFrame:
     """How fresh the live table is."""
-    return live.freshness(SourceTables(spark, source).events())
+    return live.freshness(cleaned_tables(spark, source).events(["arrival_time", "ingested_at"]))
 
 
-def recent_events(spark: SparkSession, source: str) -> DataFrame:
-    """The hundred most recent arrivals, newest first."""
-    return live.most_recent(SourceTables(spark, source).events())
+def recent_events(spark: SparkSession, source: Source, count: int = 100) -> DataFrame:
+    """The most recent arrivals, newest first."""
+    return live.most_recent(cleaned_tables(spark, source).events(), count)
 
 
-def disposition_counts(spark: SparkSession, source: str) -> DataFrame:
+def disposition_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Events by outcome, so that patients leaving before treatment stand out."""
-    return live.counts_by(SourceTables(spark, source).events(), "disposition")
+    return live.counts_by(cleaned_tables(spark, source).events(["disposition"]), "disposition")
 
 
-def attendance_type_counts(spark: SparkSession, source: str) -> DataFrame:
+def attendance_type_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Events by type of department."""
-    return live.counts_by(SourceTables(spark, source).events(), "attendance_type")
+    return live.counts_by(cleaned_tables(spark, source).events(["attendance_type"]), "attendance_type")
 
 
 def incident_slice(
     spark: SparkSession,
-    source: str,
+    source: Source,
     org_names: Collection[str] = ("Orrenvale Urgent Care Group",),
     dispositions: Collection[str] = ("Admitted", LEFT_BEFORE_TREATMENT),
 ) -> DataFrame:
     """The events of chosen hospitals and outcomes, for drilling down during an incident."""
-    return live.narrowed(SourceTables(spark, source).events(), org_names, dispositions)
+    return live.narrowed(cleaned_tables(spark, source).events(), org_names, dispositions)
 
 
-def demand_by_hour(spark: SparkSession, source: str) -> DataFrame:
+def demand_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Arrivals by age band, weekday and hour, to see which demand falls outside office hours."""
-    return live.demand_by_hour(SourceTables(spark, source).events())
+    return live.demand_by_hour(cleaned_tables(spark, source).events(["arrival_time", "age_band"]))
 
 
 def events_over_time(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:

@@ -5,46 +5,39 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.functions.dates import utc_date
 from triagelake.models import alert_thresholds, forecast, peer_groups, red_risk, trend
-from triagelake.sources.datasets import EVENTS_TABLE, FIRST_PUBLISHED_DAY, GROWTH_RATES, MONTHLY_SUMMARY, PROVIDERS
-from triagelake.sources.scratch import materialise
-from triagelake.sources.tables import SourceTables
+from triagelake.sources.datasets import FIRST_PUBLISHED_DAY, GROWTH_RATES, MONTHLY_SUMMARY, PROVIDERS
+from triagelake.sources.tables import Source, cleaned_tables
 
 
-def trust_trends(spark: SparkSession, source: str) -> DataFrame:
+def trust_trends(spark: SparkSession, source: Source) -> DataFrame:
     """The straight line through each trust's monthly four-hour performance."""
-    return trend.fit_trends(SourceTables(spark, source).cleaned(PROVIDERS, repeats_ok=True), FIRST_PUBLISHED_DAY)
+    return trend.fit_trends(cleaned_tables(spark, source).cleaned(PROVIDERS, repeats_ok=True), FIRST_PUBLISHED_DAY)
 
 
-def winter_wait_forecast(spark: SparkSession, source: str, first_month: date = date(2025, 10, 1)) -> DataFrame:
+def winter_wait_forecast(spark: SparkSession, source: Source, first_month: date = date(2025, 10, 1)) -> DataFrame:
     """Each trust's twelve-hour waits for the six months from ``first_month``."""
-    summary = SourceTables(spark, source).cleaned(MONTHLY_SUMMARY, repeats_ok=True)
+    summary = cleaned_tables(spark, source).cleaned(MONTHLY_SUMMARY, repeats_ok=True)
     return forecast.forecast_long_waits(summary, first_month)
 
 
-def red_band_risks(spark: SparkSession, source: str, first_month: date = date(2025, 7, 1)) -> DataFrame:
+def red_band_risks(spark: SparkSession, source: Source, first_month: date = date(2025, 7, 1)) -> DataFrame:
     """Each trust's risk of being red three months on, for the months whose outcome is known."""
-    tables = SourceTables(spark, source)
+    tables = cleaned_tables(spark, source)
     providers, growth = (tables.cleaned(dataset, repeats_ok=True) for dataset in (PROVIDERS, GROWTH_RATES))
     return red_risk.red_risks(providers, growth, first_month).where(F.isnotnull("red_later"))
 
 
-def age_mix_peer_groups(spark: SparkSession, source: str) -> DataFrame:
+def age_mix_peer_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Four groups of organisations with a similar age mix, so that like is compared with like."""
-    return peer_groups.assign_peer_groups(peer_groups.age_mix(SourceTables(spark, source).breakdown_rows(["age"])))
+    return peer_groups.assign_peer_groups(peer_groups.age_mix(cleaned_tables(spark, source).breakdown_rows(["age"])))
 
 
-def left_before_thresholds(spark: SparkSession, source: str) -> DataFrame:
+def left_before_thresholds(spark: SparkSession, source: Source) -> DataFrame:
     """Per trust and time of day, the rate of leaving before treatment that marks a real alert."""
-    return alert_thresholds.learn_thresholds(alert_thresholds.shift_counts(SourceTables(spark, source).events()))
+    return alert_thresholds.learn_thresholds(alert_thresholds.shift_counts(cleaned_tables(spark, source).events()))
 
 
-def left_before_alerts(spark: SparkSession, source: str) -> DataFrame:
+def left_before_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """The shifts since the start of the last day of capture, judged by thresholds learnt from the days before."""
-    tables = SourceTables(spark, source)
-    last_day = tables.read(EVENTS_TABLE).agg(utc_date(F.max("ingested_at"))).scalar()
-    shifts = alert_thresholds.shift_counts(tables.events())
-    stored = materialise(shifts.withColumn("is_current", utc_date("shift_start") >= last_day))
-    thresholds = alert_thresholds.learn_thresholds(stored.where(~F.col("is_current")))
-    return alert_thresholds.raise_alerts(stored.where("is_current").drop("is_current"), thresholds)
+    return alert_thresholds.judge_last_day(alert_thresholds.shift_counts(cleaned_tables(spark, source).events()))

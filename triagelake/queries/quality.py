@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triagelake.operators.metrics import normalise_metrics
 from triagelake.plans.silver import run_quality_gate
 from triagelake.quality import feed, gate, metrics, returns
 from triagelake.sources.datasets import DATASETS, EVENTS_TABLE, METRIC_DATASETS, MONTHLY_SUMMARY, PROVIDERS, REPORT_ERAS
@@ -55,17 +56,17 @@ def sheet_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def merged_eras(spark: SparkSession, source: str) -> DataFrame:
     """The older and the newer detailed report as one long table, tagged by report, breakdown and basis."""
-    return SourceTables(spark, source).breakdown_rows()
+    return normalise_metrics(SourceTables(spark, source).breakdown_rows()).drop("sheet")
 
 
 def era_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """The organisations and months that both eras report."""
-    return metrics.era_overlaps(merged_eras(spark, source))
+    return metrics.era_overlaps(SourceTables(spark, source).breakdown_rows(repeats_ok=True))
 
 
 def cell_collisions(spark: SparkSession, source: str) -> DataFrame:
     """The cells of the wide breakdown tables that have conflicting values."""
-    return metrics.cell_collisions(merged_eras(spark, source))
+    return metrics.cell_collisions(SourceTables(spark, source).breakdown_rows(repeats_ok=True))
 
 
 def suppression_totals(spark: SparkSession, source: str) -> DataFrame:

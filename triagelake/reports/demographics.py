@@ -9,10 +9,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagelake.functions.numbers import number
 from triagelake.functions.text import canonical_code
 from triagelake.operators.eras import MAJOR_DEPARTMENTS, counted_once
 from triagelake.operators.joins import join_groups
+from triagelake.operators.metrics import spelling_totals
 from triagelake.reports.trusts import is_monthly, trust_periods
 from triagelake.sources.sheet_catalog import ORGANISATION_BREAKDOWN
 
@@ -20,22 +20,17 @@ from triagelake.sources.sheet_catalog import ORGANISATION_BREAKDOWN
 ATTENDANCE_PREFIX = "attendances_"
 
 
-def _category_cells(breakdown_rows: DataFrame) -> DataFrame:
-    return (
-        breakdown_rows.where(F.col("breakdown_type") != ORGANISATION_BREAKDOWN)
-        .withColumn("value", number(F.col("value")))
-        .withColumnRenamed("metric", "category")
-    )
+def _category_subtotals(breakdown_rows: DataFrame, *keys: str) -> DataFrame:
+    demographic = breakdown_rows.where(F.col("breakdown_type") != ORGANISATION_BREAKDOWN)
+    return spelling_totals(demographic, "breakdown_type", *keys).withColumnRenamed("metric", "category")
 
 
-def attendance_totals(breakdown_rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """``total_value`` per keys and attendance category, for the groups that have a number."""
+def _attendance_totals(subtotals: DataFrame, key: str) -> DataFrame:
+    """``total_value`` per key and attendance category, for the groups that have a number."""
     return (
-        _category_cells(breakdown_rows)
-        .where(F.col("category").startswith(ATTENDANCE_PREFIX))
-        .groupBy(*keys, "category")
-        .agg(F.sum("value").alias("total_value"))
-        .where(F.isnotnull("total_value"))
+        subtotals.where(F.col("category").startswith(ATTENDANCE_PREFIX) & F.isnotnull("total_value"))
+        .groupBy(key, "breakdown_type", "category")
+        .agg(F.sum("total_value").alias("total_value"))
     )
 
 
@@ -46,14 +41,11 @@ def _share_within(*keys: str) -> Column:
 def category_summary(breakdown_rows: DataFrame) -> DataFrame:
     """Count, sum and mean per category over all organisations, periods, eras and bases."""
     return (
-        _category_cells(breakdown_rows)
+        _category_subtotals(breakdown_rows)
         .where(F.col("category") != "")
         .groupBy("breakdown_type", "category")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.sum("value").alias("total_value"),
-            F.avg("value").alias("avg_value"),
-        )
+        .agg(F.sum("value_count").alias("value_count"), F.sum("total_value").alias("total_value"))
+        .withColumn("avg_value", F.try_divide("total_value", "value_count"))
     )
 
 
@@ -79,7 +71,7 @@ def mix_over_time(breakdown_rows: DataFrame) -> DataFrame:
         .rangeBetween(-1, -1)
     )
     return (
-        attendance_totals(comparable, "breakdown_type", "report_date")
+        _attendance_totals(_category_subtotals(comparable, "report_date"), "report_date")
         .select("breakdown_type", "category", "report_date", "total_value")
         .withColumn("share", _share_within("breakdown_type", "report_date"))
         .withColumn("share_year_before", F.max("share").over(same_day_last_year))
@@ -93,13 +85,13 @@ def trust_drilldown(breakdown_rows: DataFrame, crosswalk: DataFrame, providers:
     neither skews the join nor multiplies a value.
     """
     links = crosswalk.where(F.isnotnull("provider_code")).select("detail_code", "provider_code")
-    mix = (
-        attendance_totals(counted_once(breakdown_rows), canonical_code("org_code").alias("detail_code"), "breakdown_type")
+    linked = (
+        _category_subtotals(counted_once(breakdown_rows), "org_code")
+        .withColumn("detail_code", canonical_code("org_code"))
         .join(links, "detail_code")
-        .groupBy("provider_code", "breakdown_type", "category")
-        .agg(F.sum("total_value").alias("total_value"))
-        .withColumn("share", _share_within("provider_code", "breakdown_type"))
     )
+    share = _share_within("provider_code", "breakdown_type")
+    mix = _attendance_totals(linked, "provider_code").withColumn("share", share)
     performance = (
         trust_periods(providers.where(is_monthly()))
         .groupBy(canonical_code("org_code").alias("provider_code"))
@@ -113,7 +105,7 @@ def complaint_hotspots(breakdown_rows: DataFrame, min_attendances: float = 100,
     complaints = counted_once(breakdown_rows).where(
         (F.col("breakdown_type") == "chief_complaint") & F.isnotnull("org_code")
     )
-    local = attendance_totals(complaints, "breakdown_type", "org_code")
+    local = _attendance_totals(_category_subtotals(complaints, "org_code"), "org_code")
     national = (
         local.groupBy("breakdown_type", "category")
         .agg(F.sum("total_value").alias("total_value"))

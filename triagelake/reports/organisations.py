@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.functions.numbers import number
+from triagelake.functions.text import has_words, normalised_label
 from triagelake.operators.joins import join_groups
+from triagelake.operators.metrics import spelling_totals
 from triagelake.sources.sheet_catalog import ORGANISATION_BREAKDOWN
 
 
 def _summary_cells(breakdown_rows: DataFrame) -> DataFrame:
-    labelled = (F.col("breakdown_type") == ORGANISATION_BREAKDOWN) & (F.col("metric") != "")
-    return breakdown_rows.where(labelled).withColumn("value", number(F.col("value")))
+    return breakdown_rows.where(F.col("breakdown_type") == ORGANISATION_BREAKDOWN)
 
 
 def lifetime_totals(breakdown_rows: DataFrame) -> DataFrame:
     """Sum and mean of every metric per code, with the organisation's name and number of periods."""
-    cells = _summary_cells(breakdown_rows)
-    metrics = cells.groupBy("org_code", "metric").agg(
-        F.sum("value").alias("total_value"), F.avg("value").alias("avg_value")
+    cells = _summary_cells(breakdown_rows).where(has_words("metric"))
+    metrics = (
+        spelling_totals(cells, "org_code")
+        .groupBy("org_code", "metric")
+        .agg(F.sum("total_value").alias("total_value"), F.sum("value_count").alias("value_count"))
+        .withColumn("avg_value", F.try_divide("total_value", "value_count"))
     )
     organisations = cells.groupBy("org_code").agg(
         F.max("org_name").alias("org_name"), F.count_distinct("report_date").alias("period_count")
@@ -34,9 +38,10 @@ def activity_consistency(breakdown_rows: DataFrame, spike_factor: float = 1.5) -
     """
     volumes = (
         _summary_cells(breakdown_rows)
-        .where((F.col("metric") == "total_attendances") & F.isnotnull("org_code") & F.isnotnull("report_date"))
+        .where(F.isnotnull("org_code") & F.isnotnull("report_date"))
+        .where(normalised_label("metric") == "total_attendances")
         .groupBy("org_code", "report_date")
-        .agg(F.sum("value").alias("volume"))
+        .agg(F.sum(number(F.col("value"))).alias("volume"))
         .where(F.isnotnull("volume"))
     )
     return (

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.functions.numbers import number
-from triagelake.functions.text import normalised_label
 from triagelake.operators.joins import attach_summary
+from triagelake.operators.metrics import normalise_metrics
 from triagelake.operators.ordering import exact_quantiles
+from triagelake.sources.scratch import materialise
 
 # A value this close to a fence is on it, whatever rounding did to the fence.
 _FENCE_TOLERANCE = 1e-9
@@ -14,13 +15,7 @@ _FENCE_TOLERANCE = 1e-9
 
 def _labelled_cells(performance: DataFrame) -> DataFrame:
     """Rows with a normalised metric; a withheld or unreadable value is null."""
-    return performance.withColumns({"metric": normalised_label("metric"), "value": number(F.col("value"))}).where(
-        F.col("metric") != ""
-    )
-
-
-def _numbers(performance: DataFrame) -> DataFrame:
-    return _labelled_cells(performance).where(F.isnotnull("value"))
+    return normalise_metrics(performance).where(F.col("metric") != "").withColumn("value", number(F.col("value")))
 
 
 def spread(performance: DataFrame) -> DataFrame:
@@ -40,7 +35,8 @@ def spread(performance: DataFrame) -> DataFrame:
 def outliers(performance: DataFrame, fence_factor: float = 1.5) -> DataFrame:
     """The values beyond Tukey's fences, which are set by the exact quartiles of their metric and month."""
     month = ["metric", "report_date"]
-    values = _numbers(performance).where(F.isnotnull("report_date")).select(*month, "org_code", "org_name", "value")
+    dated = _labelled_cells(performance).where(F.isnotnull("report_date"))
+    values = materialise(dated.select(*month, "org_code", "org_name", "value"))
     quartiles = exact_quantiles(values, month, "value", {"q1": 0.25, "q3": 0.75})
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * fence_factor
@@ -52,10 +48,11 @@ def estimated_quantiles(performance: DataFrame, accuracy: int = 1000) -> DataFra
     """Low, typical and high value per metric, each within ``1 / accuracy`` of its true position."""
     estimates = F.percentile_approx("value", [0.1, 0.5, 0.9], accuracy)
     return (
-        _numbers(performance)
+        _labelled_cells(performance)
         .groupBy("metric")
         .agg(
-            F.count("*").alias("value_count"),
+            F.count("value").alias("value_count"),
             *(estimates[index].alias(name) for index, name in enumerate(("p10", "p50", "p90"))),
         )
+        .where(F.col("value_count") > 0)
     )

@@ -99,6 +99,7 @@ EVENT_FIELDS = {
     "disposition": "string",
 }
 CAPTURED_EVENT_COLUMNS = EVENT_FIELDS | {"ingested_at": "timestamp"}
+CLEANED_EVENT_COLUMNS = CAPTURED_EVENT_COLUMNS | {"arrival_time": "timestamp"}
 MESSAGE_COLUMNS = {"message_id": "bigint", "shard_no": "int", "enqueued_at": "timestamp", "body": "string"}
 DELIVERY_COLUMNS = {"file_id": "bigint", "file_name": "string", "delivered_at": "timestamp", "content": "string"}
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -83,7 +84,11 @@ class Layer:
         self.unregister(table)
         writer = clustered(rows, partition_column).write.option("partitionOverwriteMode", "static")
         writer.save(self.folder(table), self.table_format, "overwrite", partition_column)
-        return self.register(table, rows.schema, partition_column)
+        stored = self.register(table, rows.schema, partition_column)
+        if partition_column and stored.isEmpty():
+            # No rows make no partitions, and without any file the folder would not tell the table's columns.
+            self.append(table, stored)
+        return stored
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.save(self.folder(table), self.table_format, "append")
@@ -101,10 +106,9 @@ class Layer:
             f"CREATE TABLE {name} ({columns}) USING {self.table_format} {partitioning} LOCATION {{location}}",
             location=location or self.folder(table),
         )
-        if not partition_column:
-            return self.table(table)
-        self.spark.catalog.recoverPartitions(name)
-        return self.table(table).select(*schema.names)
+        if partition_column and self.holds(table):
+            self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name).select(*schema.names) if partition_column else self.spark.table(name)
 
     def unregister(self, table: str) -> None:
         """Drop a catalog entry if there is one. Files stay where they are."""
@@ -116,6 +120,13 @@ class Layer:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _require_apart(*layers: Layer) -> None:
+    """Replacing a table of one layer must never be able to overwrite another layer."""
+    for outer, inner in permutations(layers, 2):
+        if f"{inner.root}/".startswith(f"{outer.root}/"):
+            raise ValueError(f"the {inner.name} layer lies within the {outer.name} layer")
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """Bronze holds data as delivered, Silver cleaned and Gold ready for dashboards.
@@ -129,23 +140,32 @@ class Lakehouse:
     audit: Layer
 
     def __post_init__(self) -> None:
-        for outer, inner in permutations((self.bronze, self.silver, self.gold, self.audit), 2):
-            if f"{inner.root}/".startswith(f"{outer.root}/"):
-                raise ValueError(f"the {inner.name} layer lies within the {outer.name} layer")
+        _require_apart(self.bronze, self.silver, self.gold, self.audit)
 
     @property
     def spark(self) -> SparkSession:
         return self.bronze.spark
 
+    def extra_layer(self, name: str, root: str) -> Layer:
+        """A further layer like Gold, for tables whose names Gold already uses."""
+        layer = Layer(self.spark, name, root, self.gold.schema_prefix, self.gold.table_format)
+        _require_apart(self.bronze, self.silver, self.gold, self.audit, layer)
+        return layer
+
     @classmethod
     def under(
-        cls, spark: SparkSession, root: str, schema_prefix: str = "", table_format: str = "parquet"
+        cls,
+        spark: SparkSession,
+        root: str,
+        schema_prefix: str = "",
+        table_format: str = "parquet",
+        elsewhere: Mapping[str, str] | None = None,
     ) -> "Lakehouse":
-        """All layers as folders of one root."""
+        """All layers as folders of one root, except those to which ``elsewhere`` gives another location."""
         if not (root or "").strip():
             raise ValueError("the location of the lakehouse is blank")
-        root = root.rstrip("/")
-        return cls(*(Layer(spark, name, f"{root}/{name}", schema_prefix, table_format) for name in LAYER_NAMES))
+        roots = {**{name: f"{root.rstrip('/')}/{name}" for name in LAYER_NAMES}, **(elsewhere or {})}
+        return cls(**{name: Layer(spark, name, roots[name], schema_prefix, table_format) for name in roots})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":

@@ -1,7 +1,8 @@
-"""Read-only questions about folders on any file system that Spark can reach."""
+"""Questions about folders on any file system that Spark can reach."""
 
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,29 +11,30 @@ class FolderSize(NamedTuple):
     bytes: int
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.isFile(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def folder_size(spark: SparkSession, location: str) -> FolderSize:
     """Everything stored under a folder, bookkeeping files included."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     summary = file_system.getContentSummary(path)
     return FolderSize(summary.getFileCount(), summary.getLength())

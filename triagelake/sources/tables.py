@@ -1,16 +1,18 @@
-"""The two places that cleaned statistics are read from: raw Parquet tables, or the Silver layer."""
+"""The two places that cleaned data is read from: raw Parquet tables, or the Silver layer."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triagelake.operators import cleaning, eras
 from triagelake.operators.events import first_captures, valid_events
 from triagelake.sources import storage
 from triagelake.sources.datasets import (
     CAPTURED_EVENT_COLUMNS,
+    CLEANED_EVENT_COLUMNS,
     DELIVERIES_TABLE,
     DELIVERY_COLUMNS,
     EVENTS_TABLE,
@@ -20,12 +22,14 @@ from triagelake.sources.datasets import (
     Dataset,
     schema_of,
 )
-from triagelake.sources.lakehouse import Layer, stream_files
+from triagelake.sources.lakehouse import Lakehouse, Layer, stream_files
 from triagelake.sources.sheet_catalog import PUBLISHED_SHEETS, Sheet, load_sheets
 
+Source = str | Lakehouse
 
-class Statistics(ABC):
-    """The six statistics tables, cleaned, and the catalog of their sheets."""
+
+class CleanedTables(ABC):
+    """The six statistics tables and the arrival events, cleaned, and the catalog of sheets."""
 
     sheets: Sequence[Sheet]
 
@@ -37,6 +41,10 @@ class Statistics(ABC):
         repeats, which spares it the shuffle that removes them.
         """
 
+    @abstractmethod
+    def events(self, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
+        """Some columns of one row per valid event."""
+
     def breakdown_rows(self, breakdowns: Collection[str] | None = None, repeats_ok: bool = False) -> DataFrame:
         """Both eras of the detailed report as one long table, for some breakdown types or all."""
         sheets = [sheet for sheet in self.sheets if breakdowns is None or sheet.breakdown_type in breakdowns]
@@ -44,7 +52,7 @@ class Statistics(ABC):
         return eras.merge_eras(reports, sheets)
 
 
-class SourceTables(Statistics):
+class SourceTables(CleanedTables):
     """A folder with one raw table ``<name>.parquet`` per input. Cleaning is part of each query's plan."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -67,9 +75,8 @@ class SourceTables(Statistics):
     def sheets(self) -> Sequence[Sheet]:
         return load_sheets(self.read("sheet_catalog"))
 
-    def events(self) -> DataFrame:
-        """The first capture of every valid event."""
-        return first_captures(valid_events(self.read(EVENTS_TABLE)))
+    def events(self, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
+        return first_captures(valid_events(self.read(EVENTS_TABLE)), columns)
 
     def event_stream(self) -> DataFrame:
         return stream_files(self.spark, self.location(EVENTS_TABLE), schema_of(CAPTURED_EVENT_COLUMNS))
@@ -81,7 +88,7 @@ class SourceTables(Statistics):
         return stream_files(self.spark, self.location(DELIVERIES_TABLE), schema_of(DELIVERY_COLUMNS))
 
 
-class StoredSilver(Statistics):
+class StoredSilver(CleanedTables):
     """The Silver layer of a lakehouse, which was cleaned when it was written."""
 
     def __init__(self, silver: Layer, sheets: Sequence[Sheet] = PUBLISHED_SHEETS) -> None:
@@ -89,4 +96,13 @@ class StoredSilver(Statistics):
         self.sheets = sheets
 
     def cleaned(self, dataset: Dataset, repeats_ok: bool = False) -> DataFrame:
-        return self.silver.read(dataset.name)
+        # Where dates name the folders, Spark guesses their type, and cannot if all of them are null.
+        return self.silver.read(dataset.name).withColumn("report_date", F.col("report_date").cast("date"))
+
+    def events(self, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
+        return self.silver.read(EVENTS_TABLE, schema_of(CLEANED_EVENT_COLUMNS)).select(*columns)
+
+
+def cleaned_tables(spark: SparkSession, source: Source) -> CleanedTables:
+    """The Silver layer of a lakehouse, or the raw tables of a folder."""
+    return StoredSilver(source.silver) if isinstance(source, Lakehouse) else SourceTables(spark, source)

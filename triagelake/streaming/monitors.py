@@ -18,6 +18,13 @@ from triagelake.streaming.repeats import distinct_rows
 from triagelake.streaming.runner import apply_available
 from triagelake.streaming.upsert import replacing, upsert
 
+EVENTS_OVER_TIME_TABLE = "live_events_over_time"
+LEFT_BEFORE_RATES_TABLE = "live_left_before_rates"
+SHARP_RISES_TABLE = "live_left_before_rises"
+TRUST_ACTIVITY_TABLE = "live_trust_activity"
+TRUST_BOARD_TABLE = "live_trust_board"
+DAILY_ESTIMATES_TABLE = "live_daily_estimates"
+
 
 def refresh_events_over_time(captured: DataFrame, gold: Layer, window: str = "1 hour") -> DataFrame:
     """Distinct events per tumbling window of arrival time."""
@@ -27,7 +34,7 @@ def refresh_events_over_time(captured: DataFrame, gold: Layer, window: str = "1
         .select("event_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
     )
     counts = distinct_rows(sightings).groupBy("window_start", "window_end").agg(F.count("*").alias("events"))
-    return _keep_current(counts, gold, "live_events_over_time", ["window_start"], utc_date("window_start"))
+    return _keep_current(counts, gold, EVENTS_OVER_TIME_TABLE, ["window_start"], utc_date("window_start"))
 
 
 def refresh_left_before_rates(captured: DataFrame, gold: Layer) -> DataFrame:
@@ -43,7 +50,7 @@ def refresh_left_before_rates(captured: DataFrame, gold: Layer) -> DataFrame:
         .agg(F.count_if(~F.col("as_leaver")).alias("events"), F.count_if("as_leaver").alias("left_before"))
         .withColumn("left_rate", F.col("left_before") / F.col("events"))
     )
-    return _keep_current(rates, gold, "live_left_before_rates", ["org_code", "shift_start"], utc_date("shift_start"))
+    return _keep_current(rates, gold, LEFT_BEFORE_RATES_TABLE, ["org_code", "shift_start"], utc_date("shift_start"))
 
 
 def sharp_rises(rates: DataFrame, min_leavers: int = 2, factor: int = 2) -> DataFrame:
@@ -69,7 +76,7 @@ def sharp_rises(rates: DataFrame, min_leavers: int = 2, factor: int = 2) -> Data
 
 def refresh_sharp_rises(captured: DataFrame, gold: Layer) -> DataFrame:
     """The flagged shifts are derived afresh from the rates, so a rise that late rows undo disappears."""
-    return gold.replace("live_left_before_rises", sharp_rises(refresh_left_before_rates(captured, gold)))
+    return gold.replace(SHARP_RISES_TABLE, sharp_rises(refresh_left_before_rates(captured, gold)))
 
 
 def refresh_trust_board(captured: DataFrame, statuses: DataFrame, gold: Layer) -> DataFrame:
@@ -84,12 +91,12 @@ def refresh_trust_board(captured: DataFrame, statuses: DataFrame, gold: Layer) -
     totals = sightings.groupBy("org_code").agg(
         F.count("event_id").alias("events"), F.max("arrival_time").alias("latest_arrival_time")
     )
-    activity = _keep_current(totals, gold, "live_trust_activity", ["org_code"])
+    activity = _keep_current(totals, gold, TRUST_ACTIVITY_TABLE, ["org_code"])
 
     newest = activity.agg(F.max("latest_arrival_time")).scalar()
     silence = F.floor((F.unix_micros(newest) - F.unix_micros("latest_arrival_time")) / 60_000_000)
     board = activity.withColumn("silent_minutes", silence).join(statuses, "org_code", "left")
-    return gold.replace("live_trust_board", board)
+    return gold.replace(TRUST_BOARD_TABLE, board)
 
 
 def refresh_daily_estimates(captured: DataFrame, gold: Layer) -> DataFrame:
@@ -100,7 +107,7 @@ def refresh_daily_estimates(captured: DataFrame, gold: Layer) -> DataFrame:
         .agg(F.count("*").alias("deliveries"), estimated_distinct("event_id").alias("events"))
     )
     keys = ["arrival_date", "disposition"]
-    return _keep_current(estimates, gold, "live_daily_estimates", keys, F.col("arrival_date"))
+    return _keep_current(estimates, gold, DAILY_ESTIMATES_TABLE, keys, F.col("arrival_date"))
 
 
 def _keep_current(

@@ -1,9 +1,13 @@
 """Merging delivered monthly files into the Silver summary, instead of reloading all of it."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+from operator import call
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.operators.deliveries import parse_summary_lines, rejected_lines
+from triagelake.session import run_together
 from triagelake.sources.datasets import MONTHLY_SUMMARY
 from triagelake.sources.lakehouse import Lakehouse
 from triagelake.streaming.runner import append_available, apply_available
@@ -35,14 +39,14 @@ def merge_deliveries(files: DataFrame, lakehouse: Lakehouse) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(_last_delivered(batch), batch_id, silver, table, _unless_superseded, day_column)
 
-    append_available(rejected_lines(lines), lakehouse.audit, REJECTED_LINES_TABLE)
-    apply_available(usable, silver, table, apply)
+    merging = partial(apply_available, usable, silver, table, apply)
+    rejecting = partial(append_available, rejected_lines(lines), lakehouse.audit, REJECTED_LINES_TABLE)
+    run_together(lakehouse.spark, call, [merging, rejecting])
     return silver.register(table, usable.schema, day_column)
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:
-    latest_first = Window.partitionBy(*SUMMARY_KEY).orderBy(F.desc("delivery"))
-    return lines.withColumn("_place", F.row_number().over(latest_first)).where(F.col("_place") == 1).drop("_place")
+    return lines.groupBy(*SUMMARY_KEY).agg(F.max_by(F.struct(*lines.columns), "delivery").alias("last")).select("last.*")
 
 
 def _unless_superseded(stored: DataFrame, changes: DataFrame) -> DataFrame:

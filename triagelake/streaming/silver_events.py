@@ -71,8 +71,9 @@ def start_silver_events(
 def refresh_silver_events(captured: DataFrame, lakehouse: Lakehouse, forget_ids: bool = False) -> RunReport:
     """Run once over the new rows: append new events to Silver, and set invalid and late rows aside.
 
-    Bronze should not be appended to meanwhile. Both queries count in the stage that writes, so the report
-    stays exact when tasks are retried.
+    Two queries read the same rows, so capture must not append to Bronze meanwhile. After a crash between them
+    the next run may set aside rows that Silver already has, but it misses none. Both count in the stage that
+    writes, so the report stays exact when tasks are retried.
     """
     admitting = start_silver_events(captured, lakehouse.silver, forget_ids)
     admitting.awaitTermination()

@@ -26,6 +26,16 @@ def upsert(
     and a batch that is given again after a crash publishes that copy instead of merging into a table that
     may be half replaced.
     """
+
+    def publish(rows: DataFrame) -> None:
+        writer = clustered(rows, day_column).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(layer.folder(table), layer.table_format, "overwrite", day_column)
+
+    if not layer.holds(table):
+        # The first batch has no stored rows to merge with or to lose.
+        publish(changes)
+        return
+
     spark = changes.sparkSession
     pending = f"{layer.checkpoint_folder(table)}/pending"
     saved = f"{pending}/batch_id={batch_id}"
@@ -34,16 +44,15 @@ def upsert(
     if not (storage.exists(spark, saved) and storage.exists(spark, f"{pending}/_SUCCESS")):
         changes.persist()
         try:
-            stored = reader.load(layer.folder(table)) if layer.holds(table) else changes.limit(0)
-            merged = merge(_touched(stored, changes, day_column), changes).withColumn("batch_id", F.lit(batch_id))
+            stored = _touched(reader.load(layer.folder(table)), changes, day_column)
+            merged = merge(stored, changes).withColumn("batch_id", F.lit(batch_id))
             writer = merged.write.option("partitionOverwriteMode", "static")
             writer.save(pending, layer.table_format, "overwrite", "batch_id")
         finally:
             changes.unpersist()
 
     if storage.exists(spark, saved):
-        writer = clustered(reader.load(saved), day_column).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(layer.folder(table), layer.table_format, "overwrite", day_column)
+        publish(reader.load(saved))
 
 
 def _touched(stored: DataFrame, changes: DataFrame, day_column: str | None) -> DataFrame:
