@@ -1,30 +1,41 @@
-"""Fixtures: one Spark session, a lakehouse per test, and the folders of sample tables."""
+"""Fixtures: one Spark session, a lakehouse per test, and folders of tables."""
 
 import os
 from pathlib import Path
 
 import pytest
 
+from tests.sample_tables import write_empty_tables, write_odd_tables
+from tests.support import arrow_table
 from triagelake.session import build_session
 from triagelake.sources.lakehouse import Lakehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC on purpose, because no result may depend on it."""
-    session = build_session(
-        "local[*]",
+    """The time zone is far from UTC on purpose, because no result may depend on it. A task may fail once."""
+    return build_session(
+        "local[*,2]",
         {
+            "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
+            "spark.log.level": "OFF",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Makes a DataFrame of tuples, or of dicts that name only some of the columns."""
+    return lambda rows, schema: spark.createDataFrame(arrow_table(rows, schema))
 
 
 @pytest.fixture
@@ -32,11 +43,21 @@ def lakehouse(spark, tmp_path):
     return Lakehouse.under(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(scope="session")
+def tiny_tables():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def odd_tables(sample_tables, tmp_path_factory):
+    return write_odd_tables(sample_tables, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tiny_tables, tmp_path_factory):
+    return write_empty_tables(tiny_tables, tmp_path_factory.mktemp("empty"))

@@ -1,32 +1,72 @@
-"""Running DuckDB over a folder of tables, and comparing results as bags of rows."""
+"""Building small tables, running DuckDB over a folder of tables, and comparing results as bags of rows."""
 
+import csv
 import math
+import uuid
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from triagelake.sources.datasets import DATASETS, schema_of
+from triagelake.sources.lakehouse import stream_files
+
+
+def arrow_table(rows: list, schema: str | Mapping[str, str]) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema if isinstance(schema, str) else schema_of(schema)))
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
+
+
+class Inbox:
+    """A folder read as a stream, into which a test drops files between runs."""
+
+    def __init__(self, spark: SparkSession, folder: Path, columns: Mapping[str, str]) -> None:
+        folder.mkdir()
+        self.folder, self.columns = folder, columns
+        self.stream = stream_files(spark, str(folder), schema_of(columns))
+
+    def deliver(self, rows: list | pa.Table) -> None:
+        table = rows if isinstance(rows, pa.Table) else arrow_table(rows, self.columns)
+        pq.write_table(table, self.folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def write_published_files(tables: str, folder: Path) -> str:
+    """The six statistics tables as CSV files with headers like ``Org_Code``, written without Spark."""
+    for dataset in DATASETS:
+        table = pq.read_table(f"{tables}/{dataset.name}.parquet")
+        with open(folder / dataset.file_name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, quoting=csv.QUOTE_STRINGS, lineterminator="\n")
+            writer.writerows([map(str.title, table.column_names), *records(table)])
+    return str(folder)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
 def records(table: pa.Table | DataFrame) -> list[tuple]:
     """Rows as tuples, with instants in UTC."""
     columns = (table.toArrow() if isinstance(table, DataFrame) else table).columns
-    return [tuple(map(_in_utc, row)) for row in zip(*(column.to_pylist() for column in columns))]
+    return list(zip(*map(_values, columns)))
 
 
 def assert_rows(actual: pa.Table | DataFrame, expected: list[tuple]) -> None:
     """The same rows in any order, with doubles equal up to the order in which they were added."""
     found, wanted = sorted(records(actual), key=_order), sorted(expected, key=_order)
     for one, other in zip(found, wanted):
-        assert len(one) == len(other) and all(map(_same, one, other)), f"found {one}, expected {other}"
+        same = one == other or (len(one) == len(other) and all(map(_same, one, other)))
+        assert same, f"found {one}, expected {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
@@ -36,12 +76,18 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_rows(result, records(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def _in_utc(value):
-    return value.astimezone(UTC) if isinstance(value, datetime) else value
+def _values(column: pa.ChunkedArray) -> list:
+    if pa.types.is_timestamp(column.type):
+        return [value and value.replace(tzinfo=UTC) for value in column.cast(pa.timestamp("us")).to_pylist()]
+    return column.to_pylist()
 
 
 def _same(one, other) -> bool:
@@ -50,7 +96,7 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    doubles = [repr(round(value, 9) + 0.0) if isinstance(value, float) else "" for value in row]
-    return exact, doubles
+def _order(row: tuple) -> tuple[str, str]:
+    exact = [value for value in row if not isinstance(value, float)]
+    doubles = [round(value, 9) + 0.0 if isinstance(value, float) else None for value in row]
+    return repr(exact), repr(doubles)

@@ -1,27 +1,43 @@
 """Every query with a fixed result returns what its SQL returns in DuckDB."""
 
 import importlib
-import inspect
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
+from triagelake.cli import QUERIES
+
+# The queries that store, measure or stream something on the way, which is where having no rows can hurt.
+MULTI_STEP_QUERIES = (
+    "dashboard.growth_as_leading_indicator",
+    "dashboard.headline_cards",
+    "gold.build_report_tables",
+    "gold.rebuild_summary_tables",
+    "identity.identity_groups",
+    "ingestion.clean_datasets",
+    "ingestion.combine_workbooks",
+    "ingestion.merge_monthly_files",
+    "live.freshness",
+    "live.left_before_rises",
+    "live.refresh",
+    "quality.gate_checks",
+)
+
+
+def sql_of(name: str) -> str | None:
+    """A query's SQL is the constant of the same name in the module beside it."""
+    module, function = name.split(".")
+    return getattr(importlib.import_module(f"triagelake.queries.{module}_sql"), function.upper(), None)
 
-QUERY_MODULES = ("dashboard", "gold", "identity", "ingestion", "live", "models", "quality")
 
+@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
+def test_on_odd_tables(spark, odd_tables, name):
+    result = QUERIES[name](spark, odd_tables)
+    assert_matches_sql(result, sql_of(name), odd_tables)
+    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert slow_step not in physical_plan(result)
 
-def queries_with_sql():
-    """A query's SQL is the constant of the same name in the module beside it."""
-    for module_name in QUERY_MODULES:
-        module = importlib.import_module(f"triagelake.queries.{module_name}")
-        statements = vars(importlib.import_module(f"triagelake.queries.{module_name}_sql"))
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=f"{module_name}.{name}")
-
-
-@pytest.mark.parametrize("tables", ["sample_tables"])
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+
+@pytest.mark.parametrize("name", MULTI_STEP_QUERIES)
+def test_on_empty_tables(spark, empty_tables, name):
+    assert_matches_sql(QUERIES[name](spark, empty_tables), sql_of(name), empty_tables)

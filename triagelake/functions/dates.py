@@ -22,7 +22,9 @@ def readable_date(text: Column) -> Column:
 
     Anything else is null. Spellings such as ``10-01-25`` are ambiguous and are never guessed at.
     """
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    # Nearly every date reads 20yy-MM-01. The cast alone judges those rightly, which spares them the pattern.
+    is_usual = (F.octet_length(text) == 10) & text.startswith("20") & (text.substr(5, 1) == "-") & text.endswith("-01")
+    return F.when(is_usual | text.rlike(_DATE), text.try_cast("date"))
 
 
 def readable_time(text: Column) -> Column:

@@ -22,6 +22,11 @@ KEPT_NAME_LENGTH = 90
 DIGEST_LENGTH = 6
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it when it may hold spaces, dots or any other symbols."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def standard_names(headers: Iterable[str]) -> list[str]:
     """One column name per header, in order."""
     return unique_names(_short_name(header, position) for position, header in enumerate(headers, start=1))

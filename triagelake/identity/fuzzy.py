@@ -4,35 +4,36 @@ Matching has two steps:
 
 1. Every word is put right against the words of the providers' names. A word may have been cut off, or have one
    letter wrong, missing, added or swapped with its neighbour.
-2. The corrected name fits a provider's name if the two are equal, or if one is the other without its last
-   words or without any one word.
+2. With abbreviations spelt out, and plurals and filler words ignored, the corrected name fits a provider's name
+   if the two are equal, or if one is the other without its last words or without any one word.
 
 Names are never compared pair by pair. Each step lists the forms that an alteration can leave, reduces the
 providers to one row per form, and looks forms up by an equi-join. Work therefore grows in step with the number
 of names, and a form that a third of all providers share costs one row like any other.
 """
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.identity.aliases import detail_names, provider_names
 from triagelake.operators.joins import join_groups
+from triagelake.session import local_rows
 from triagelake.sources.scratch import materialise
 
-# Usual short forms in hospital names that are not the start of a word, and words that carry no identity.
+# Usual short forms in hospital names, and words that carry no identity.
 ABBREVIATIONS = {
     "ctr": "centre",
-    "hosps": "hospitals",
-    "miu": "minor_injury_unit",
-    "utc": "urgent_treatment_centre",
-    "wic": "walk_in_centre",
+    "gen": "general",
+    "hosp": "hospital",
+    "miu": "minor injury unit",
+    "univ": "university",
+    "utc": "urgent treatment centre",
+    "wic": "walk in centre",
 }
 FILLER_WORDS = ("and", "foundation", "of", "the", "trust")
 
-# Fewer letters than this are no recognisable remainder of a word.
-SHORTEST_REMAINDER = 3
+# Fewer letters than this are no recognisable start of a word.
+SHORTEST_START = 3
 
 
 def propose_providers(aliases: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -43,39 +44,42 @@ def propose_providers(aliases: DataFrame, crosswalk: DataFrame) -> DataFrame:
     ``similarity`` goes from 0 to 1 by edit distance, once abbreviations are spelt out.
     """
     unlinked = crosswalk.where(F.col("matched_by") == "none").select("detail_code")
-    wanted = materialise(_spelt_out(detail_names(aliases).join(unlinked, "detail_code", "left_semi")))
-    known = _spelt_out(provider_names(aliases))
-    fits = _best_fits(_corrected(wanted.select("full_name").distinct(), known), known)
+    wanted = materialise(detail_names(aliases).dropna().join(unlinked, "detail_code", "left_semi"))
+    known = provider_names(aliases).dropna()
+    fits = _best_fits(_corrected(wanted.select("name").distinct(), known), known)
 
     candidates = F.zeroifnull("fit.candidates")
-    return join_groups(wanted, fits, ["full_name"]).select(
+    return join_groups(wanted, fits, ["name"]).select(
         "detail_code",
         F.col("name").alias("detail_name"),
         "fit.provider.provider_code",
         F.col("fit.provider.name").alias("provider_name"),
-        _similarity(F.col("full_name"), F.col("fit.provider.full_name")).alias("similarity"),
+        _similarity("name", "fit.provider.name").alias("similarity"),
         candidates.alias("candidates"),
         F.when(candidates == 1, "proposed").when(candidates > 1, "ambiguous").otherwise("none").alias("status"),
     )
 
 
-def _similarity(one: Column, other: Column) -> Column:
+def _similarity(*names: str) -> Column:
+    one, other = (F.array_join(_spelt_out(F.split(name, "_")), "_") for name in names)
     return F.round(1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other)), 6)
 
 
-def _spelt_out(names: DataFrame) -> DataFrame:
-    """Add ``full_name``: the name with abbreviations expanded and, unless nothing else is left, no filler."""
-    expansions = F.create_map(*map(F.lit, chain(*ABBREVIATIONS.items())))
-    words = F.filter(F.split("name", "_"), lambda word: ~word.isin(*FILLER_WORDS))
-    expanded = F.array_join(F.transform(words, lambda word: F.coalesce(expansions[word], word)), "_")
-    full_name = F.coalesce(F.nullif(expanded, F.lit("")), "name")
-    return names.where(F.isnotnull("name")).withColumn("full_name", full_name)
+def _spelt_out(words: Column) -> Column:
+    """Words in the singular, with abbreviations expanded and, unless nothing else is left, without filler."""
+    expansions = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit([long.split() for long in ABBREVIATIONS.values()]))
+    telling = F.filter(words, lambda word: ~word.isin(*FILLER_WORDS))
+    singular = F.transform(
+        F.when(F.size(telling) > 0, telling).otherwise(words), lambda word: F.regexp_replace(word, r"\Bs$", "")
+    )
+    return F.flatten(F.transform(singular, lambda word: F.coalesce(expansions[word], F.array(word))))
 
 
 def _corrected(names: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``words``, each replaced by the known word that needs the fewest alterations, the commonest first."""
-    words = names.select("full_name", F.posexplode(F.split("full_name", "_")).alias("position", "word"))
-    vocabulary = known.select(F.explode(F.split("full_name", "_")).alias("word")).groupBy("word").count()
+    words = names.select("name", F.posexplode(F.split("name", "_")).alias("position", "word"))
+    listed = local_rows(names.sparkSession, [(word,) for word in (*ABBREVIATIONS, *FILLER_WORDS)], {"word": "string"})
+    vocabulary = known.select(F.explode(F.split("name", "_")).alias("word")).union(listed).groupBy("word").count()
     meanings = (
         _word_forms(vocabulary, cut_off=True)
         .groupBy("form")
@@ -90,7 +94,7 @@ def _corrected(names: DataFrame, known: DataFrame) -> DataFrame:
     placed = F.struct("position", F.coalesce("correction", "word").alias("word"))
     return (
         join_groups(words, corrections, ["word"])
-        .groupBy("full_name")
+        .groupBy("name")
         .agg(F.array_sort(F.collect_list(placed))["word"].alias("words"))
     )
 
@@ -98,41 +102,43 @@ def _corrected(names: DataFrame, known: DataFrame) -> DataFrame:
 def _word_forms(words: DataFrame, cut_off: bool) -> DataFrame:
     """Each ``word`` as it is and without any one letter, and with ``cut_off`` also without its end."""
     word, place = F.col("word"), F.col("place")
-    remainders = [F.overlay(word, F.lit(""), place, 1), *([F.left(word, place)] if cut_off else [])]
+    forms = [F.overlay(word, F.lit(""), place, 1)]
+    if cut_off:
+        forms.append(F.left(word, F.greatest(place, F.lit(SHORTEST_START))))
     return (
         words.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word) + 1)))
-        .withColumn("form", F.explode(F.array(*remainders)))
+        .withColumn("form", F.explode(F.array(*forms)))
         .withColumn("altered", (F.col("form") != word).cast("int"))
-        .where((F.col("altered") == 0) | (F.length("form") >= SHORTEST_REMAINDER))
     )
 
 
 def _best_fits(corrected: DataFrame, known: DataFrame) -> DataFrame:
-    """Per ``full_name`` that fits any provider, its best ``fit``."""
+    """Per ``name`` that fits any provider, its best ``fit``."""
     providers = (
-        _name_forms(known.withColumn("words", F.split("full_name", "_")))
+        _name_forms(known, F.split("name", "_"))
         .groupBy("form", F.col("is_whole").alias("provider_is_whole"))
         .agg(
             F.count_distinct("provider_code").alias("candidates"),
-            F.min(F.struct("provider_code", "name", "full_name")).alias("provider"),
+            F.min(F.struct("provider_code", "name")).alias("provider"),
         )
     )
     is_whole, provider_is_whole = F.col("is_whole"), F.col("provider_is_whole")
     precedence = F.struct(~(is_whole & provider_is_whole), -F.length("form"), "candidates", "provider")
     return (
-        join_groups(_name_forms(corrected), providers, ["form"], "inner")
+        join_groups(_name_forms(corrected, F.col("words")), providers, ["form"], "inner")
         .where(is_whole | provider_is_whole)
-        .groupBy("full_name")
+        .groupBy("name")
         .agg(F.min(precedence).alias("fit"))
     )
 
 
-def _name_forms(names: DataFrame) -> DataFrame:
-    """Each list of ``words`` whole, without its last ones and without any one, run together to ignore spacing."""
+def _name_forms(names: DataFrame, written_words: Column) -> DataFrame:
+    """Each name whole, without its last words and without any one word, run together to ignore spacing."""
     words, place = F.col("words"), F.col("place")
     without_one = F.concat(F.slice(words, 1, place - 1), F.slice(words, place + 1, F.size(words)))
     return (
-        names.withColumn("place", F.explode(F.sequence(F.lit(1), F.size(words))))
+        names.withColumn("words", _spelt_out(written_words))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.size(words))))
         .withColumn("kept", F.explode(F.array(F.slice(words, 1, place), without_one)))
         .withColumns({"form": F.array_join("kept", ""), "is_whole": F.size("kept") == F.size(words)})
     )

@@ -49,7 +49,7 @@ def assign_peer_groups(mix: DataFrame, groups: int = 4, attempts: int = 4) -> Da
     the order of the rows, which is therefore fixed, and reruns agree.
     """
     points = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(materialise(mix))
-    if points.isEmpty():
+    if len(points.select(*SHARE_COLUMNS).distinct().take(2)) < 2:
         return points.drop("features").withColumn("peer_group", F.lit(1))
 
     partitions = int(mix.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,7 @@ No other value changes. Markers stay text, and restatements, which share a key b
 all stay.
 """
 
+from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
@@ -64,6 +65,17 @@ def clean(raw: DataFrame, dataset: Dataset, repeats_ok: bool = False) -> DataFra
     return rows if repeats_ok else rows.distinct()
 
 
+def clean_sheets(raw: DataFrame, sheets: Collection[str], repeats_ok: bool = False) -> DataFrame:
+    """`clean` for some sheets of a long table.
+
+    A header row lies on a sheet called "sheet", so choosing any others drops it. The other cells then need no
+    comparing, and a job reads only the columns that it uses.
+    """
+    rows = drop_header_rows(raw) if "sheet" in standard_names(sheets) else standardise_columns(raw)
+    rows = parse_report_date(rows.where(F.col("sheet").isin(list(sheets))))
+    return rows if repeats_ok else rows.distinct()
+
+
 def clean_and_count(raw: DataFrame, dataset: Dataset, counts: Observation) -> DataFrame:
     """The rows of `clean`. Writing them also fills ``counts`` with what each step dropped.
 

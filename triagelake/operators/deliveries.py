@@ -114,14 +114,16 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     headers = _headers(files).select("file_id", F.posexplode("headers").alias("index", "raw_header"))
     narrowest, widest = F.min("cell_type"), F.max("cell_type")
     compatible = (widest < len(_NUMERIC_TYPES)) | (narrowest == widest)
-    return (
-        cells.unionByName(headers, allowMissingColumns=True)
-        .groupBy("file_id", (F.col("index") + 1).alias("position"))
-        .agg(
-            F.max("raw_header").alias("raw_header"),
-            F.count("cell_type").alias("filled_cells"),
-            F.when(compatible, F.get(F.lit(list(_CELL_TYPES)), widest)).otherwise("string").alias("inferred_type"),
-        )
+    found = cells.groupBy("file_id", "index").agg(
+        F.count("cell_type").alias("filled_cells"),
+        F.when(compatible, F.get(F.lit(list(_CELL_TYPES)), widest)).alias("inferred_type"),
+    )
+    return headers.join(found, ["file_id", "index"], "left").select(
+        "file_id",
+        (F.col("index") + 1).alias("position"),
+        "raw_header",
+        F.zeroifnull("filled_cells").alias("filled_cells"),
+        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
     )
 
 

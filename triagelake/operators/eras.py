@@ -29,15 +29,17 @@ def department_basis(sheet: Column | str) -> Column:
     )
 
 
+def breakdowns_by_sheet(sheets: Sequence[Sheet], report: str) -> dict[str, str]:
+    """The breakdown type that each sheet of one report feeds."""
+    return {sheet.sheet: sheet.breakdown_type for sheet in sheets if sheet.source_report == report}
+
+
 def merge_eras(reports: Mapping[str, DataFrame], sheets: Sequence[Sheet]) -> DataFrame:
     """The given sheets of the cleaned reports as one long table, with one scan per era.
 
     Sheets, metric labels and values stay as they were published, markers included.
     """
-    return stack(
-        _harmonised(rows, report, {s.sheet: s.breakdown_type for s in sheets if s.source_report == report})
-        for report, rows in reports.items()
-    )
+    return stack(_harmonised(rows, report, breakdowns_by_sheet(sheets, report)) for report, rows in reports.items())
 
 
 def _harmonised(rows: DataFrame, report: str, breakdown_of_sheet: Mapping[str, str]) -> DataFrame:

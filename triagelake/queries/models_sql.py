@@ -2,6 +2,7 @@
 
 from triagelake.queries.common_sql import COUNTED_ONCE, ERA_NUMBERS, PROVIDERS, SUMMARY
 from triagelake.queries.dashboard_sql import MONTHLY_RANKING
+from triagelake.queries.live_sql import SNAPSHOT
 
 TRUST_TRENDS = f"""
 WITH points AS (
@@ -46,3 +47,17 @@ FROM (
         children + young + working + older AS everyone
     FROM {ERA_NUMBERS} WHERE breakdown_type = 'age' AND org_code IS NOT NULL AND {COUNTED_ONCE} GROUP BY 1)
 WHERE everyone > 0"""
+
+_SHIFTS = f"""(
+SELECT org_code, time_bucket(INTERVAL 8 HOUR, timezone('UTC', arrival_time)) AS start, count(*) AS events,
+    count(*) FILTER (disposition = 'Left before treatment') AS left_before, max(ingested_at) AS last_capture
+FROM ({SNAPSHOT}) WHERE org_code IS NOT NULL GROUP BY 1, 2)"""
+
+LEAVERS_BY_TIME_OF_DAY = f"""
+SELECT org_code, hour(start) AS shift_hour, count(*) AS shifts, sum(events)::BIGINT AS events,
+    sum(left_before)::BIGINT AS left_before
+FROM {_SHIFTS} GROUP BY 1, 2"""
+
+SHIFTS_OF_LAST_DAY = f"""
+SELECT org_code, timezone('UTC', start) AS shift_start, events, left_before FROM {_SHIFTS}
+QUALIFY start::DATE >= timezone('UTC', max(last_capture) OVER ())::DATE"""

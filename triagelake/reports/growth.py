@@ -71,16 +71,18 @@ def lagged_correlations(growth: DataFrame, providers: DataFrame, max_lag_months:
 
     Every lag has its row, even without pairs. All lags come from one pass and no join.
     """
-    lags = range(max_lag_months + 1)
-    months = trust_months(growth, providers).select(
-        "growth", *(over_months(F.max("share"), lag, lag).alias(f"share_{lag}") for lag in lags)
+    later_shares = F.array(*(over_months(F.max("share"), lag, lag) for lag in range(max_lag_months + 1)))
+    pairs = (
+        trust_months(growth, providers)
+        .select("growth", later_shares.alias("shares"))
+        .select("growth", F.posexplode("shares").alias("lag_months", "share"))
+        .where(F.isnotnull("growth") & F.isnotnull("share"))
+    )
+    every_lag = growth.sparkSession.range(0, max_lag_months + 1, numPartitions=1)
+    both_vary = (F.min("growth") < F.max("growth")) & (F.min("share") < F.max("share"))
+    correlation = F.try_divide(F.covar_pop("growth", "share"), F.stddev_pop("growth") * F.stddev_pop("share"))
+    return (
+        stack([pairs, every_lag.select(F.col("id").cast("int").alias("lag_months"))])
+        .groupBy("lag_months")
+        .agg(F.count("share").alias("pairs"), F.when(both_vary, correlation).alias("correlation"))
     )
-
-    def correlation_at(lag: int) -> Column:
-        paired = F.isnotnull("growth") & F.isnotnull(f"share_{lag}")
-        x, y = F.when(paired, F.col("growth")), F.when(paired, F.col(f"share_{lag}"))
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-        return F.struct(F.lit(lag).alias("lag_months"), F.count(x).alias("pairs"), correlation.alias("correlation"))
-
-    return months.agg(F.array(*map(correlation_at, lags)).alias("lags")).select(F.inline("lags"))

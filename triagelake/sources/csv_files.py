@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.functions.names import standard_names
+from triagelake.functions.names import quoted, standard_names
 from triagelake.sources.datasets import schema_of
 from triagelake.sources.lakehouse import stream_files
 
@@ -30,7 +30,7 @@ def write_csv(rows: DataFrame, location: str) -> bool:
     Returns whether a cell holds a line break, which is the ``multiline`` of `read_csv`.
     """
     written = Observation()
-    text = F.concat_ws("", *(rows[index] for index, (_, data_type) in enumerate(rows.dtypes) if data_type == "string"))
+    text = F.concat_ws("", *(quoted(name) for name, data_type in rows.dtypes if data_type == "string"))
     observed = rows.observe(written, F.count_if(text.contains("\n") | text.contains("\r")).alias("multiline_rows"))
     observed.write.options(**_DIALECT).csv(location, mode="overwrite")
     return written.get["multiline_rows"] > 0

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+from triagelake.functions.names import quoted
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -106,4 +108,4 @@ DELIVERY_COLUMNS = {"file_id": "bigint", "file_name": "string", "delivered_at":
 
 def schema_of(column_types: Mapping[str, str]) -> str:
     """A DDL schema for columns of any name."""
-    return ", ".join(f"`{name.replace('`', '``')}` {data_type}" for name, data_type in column_types.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in column_types.items())

@@ -27,6 +27,9 @@ from triagelake.sources.sheet_catalog import PUBLISHED_SHEETS, Sheet, load_sheet
 
 Source = str | Lakehouse
 
+# What Silver knows about where a row came from. It is no part of the statistics, so reports do not see it.
+_LINEAGE_COLUMNS = ("source_file", "ingested_at", "delivery")
+
 
 class CleanedTables(ABC):
     """The six statistics tables and the arrival events, cleaned, and the catalog of sheets."""
@@ -45,10 +48,17 @@ class CleanedTables(ABC):
     def events(self, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
         """Some columns of one row per valid event."""
 
+    def cleaned_sheets(self, dataset: Dataset, sheets: Collection[str], repeats_ok: bool = False) -> DataFrame:
+        """The cleaned rows of some sheets of a long table."""
+        return self.cleaned(dataset, repeats_ok).where(F.col("sheet").isin(list(sheets)))
+
     def breakdown_rows(self, breakdowns: Collection[str] | None = None, repeats_ok: bool = False) -> DataFrame:
         """Both eras of the detailed report as one long table, for some breakdown types or all."""
         sheets = [sheet for sheet in self.sheets if breakdowns is None or sheet.breakdown_type in breakdowns]
-        reports = {report: self.cleaned(dataset, repeats_ok) for report, dataset in REPORT_ERAS.items()}
+        reports = {
+            report: self.cleaned_sheets(dataset, eras.breakdowns_by_sheet(sheets, report), repeats_ok)
+            for report, dataset in REPORT_ERAS.items()
+        }
         return eras.merge_eras(reports, sheets)
 
 
@@ -71,6 +81,9 @@ class SourceTables(CleanedTables):
     def cleaned(self, dataset: Dataset, repeats_ok: bool = False) -> DataFrame:
         return cleaning.clean(self.read(dataset.name), dataset, repeats_ok)
 
+    def cleaned_sheets(self, dataset: Dataset, sheets: Collection[str], repeats_ok: bool = False) -> DataFrame:
+        return cleaning.clean_sheets(self.read(dataset.name), sheets, repeats_ok)
+
     @cached_property
     def sheets(self) -> Sequence[Sheet]:
         return load_sheets(self.read("sheet_catalog"))
@@ -96,8 +109,9 @@ class StoredSilver(CleanedTables):
         self.sheets = sheets
 
     def cleaned(self, dataset: Dataset, repeats_ok: bool = False) -> DataFrame:
+        rows = self.silver.read(dataset.name).drop(*_LINEAGE_COLUMNS)
         # Where dates name the folders, Spark guesses their type, and cannot if all of them are null.
-        return self.silver.read(dataset.name).withColumn("report_date", F.col("report_date").cast("date"))
+        return rows.withColumn("report_date", F.col("report_date").cast("date"))
 
     def events(self, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
         return self.silver.read(EVENTS_TABLE, schema_of(CLEANED_EVENT_COLUMNS)).select(*columns)

@@ -4,24 +4,30 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def thin_repeats(rows: DataFrame, keys: Sequence[str], keep_greatest: str | None = None) -> DataFrame:
     """Keep one row per key within each Arrow batch, without a shuffle or any state.
 
     Streaming ``dropDuplicates`` sends every copy of a key to one task, so a sender stuck in a retry loop
-    could hand that task a third of the batch. After this step it gets one copy per Arrow batch.
+    could hand that task a third of the batch. After this step it gets one copy per Arrow batch: the one with
+    the greatest value in column ``keep_greatest``, or else the first.
     """
     keys = list(keys)
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def one_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_of_each, rows.schema)
+            if keep_greatest:
+                order = pc.array_sort_indices(batch[keep_greatest], order="descending")
+            else:
+                order = pa.array(np.arange(batch.num_rows))
+            ranked = pa.table(batch.select(keys).take(order)).append_column("_row", order)
+            kept = ranked.group_by(keys, use_threads=False).aggregate([("_row", "first")])
+            yield batch.take(kept["_row_first"].combine_chunks())
+
+    return rows.mapInArrow(one_of_each, rows.schema)
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:

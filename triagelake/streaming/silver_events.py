@@ -48,14 +48,13 @@ def deduplicated(captured: DataFrame, forget_ids: bool = False) -> DataFrame:
     By default every id is remembered for ever, which is exact but lets state grow. With ``forget_ids`` an id
     is forgotten once its grace has passed; a copy that claims a much later arrival then counts again.
     """
+    # The copy that claims the latest arrival is on time if any copy is, and it alone can move the watermark.
+    thinned = thin_repeats(valid_events(captured), ["event_id"], keep_greatest="arrival_time")
     # The first watermark is the start of 1970, which would make an arrival from a reset clock late at once.
     # Such a time is lifted just above it, and put back afterwards.
     arrival, earliest = F.col("arrival_time"), F.timestamp_millis(F.lit(1))
-    events = (
-        thin_repeats(valid_events(captured), ["event_id", "arrival_time"])
-        .withColumns({"_lifted": F.when(arrival < earliest, arrival), "arrival_time": F.greatest(arrival, earliest)})
-        .withWatermark("arrival_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
-    )
+    lifted = {"_lifted": F.when(arrival < earliest, arrival), "arrival_time": F.greatest(arrival, earliest)}
+    events = thinned.withColumns(lifted).withWatermark("arrival_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
     once = events.dropDuplicatesWithinWatermark(["event_id"]) if forget_ids else events.dropDuplicates(["event_id"])
     return once.withColumn("arrival_time", F.coalesce("_lifted", arrival)).drop("_lifted")
 
