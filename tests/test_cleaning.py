@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 
 from tests.support import assert_rows, records
-from triagelake.operators.cleaning import clean, clean_sheets
+from triagelake.operators.cleaning import clean, dated_rows, sheet_rows
 from triagelake.plans.silver import CHECK_REPORT_TABLE, FAILING_ROWS_TABLE, clean_datasets, run_quality_gate
 from triagelake.sources.datasets import MONTHLY_SUMMARY, PROVIDERS
 from triagelake.sources.tables import StoredSilver
@@ -51,12 +51,17 @@ def test_cleaning_drops_only_headers_repeats_and_footers(raw):
     assert_rows(cleaned.drop("source_file"), CLEANED_ROWS)
 
 
+def test_dated_rows_differ_from_cleaned_ones_only_by_repeats(raw):
+    dated = dated_rows(raw, MONTHLY_SUMMARY).drop("source_file")
+    assert set(records(dated)) == {row for row in CLEANED_ROWS if row[0]}
+
+
 def test_only_the_monthly_summary_has_footers(raw):
     assert clean(raw, PROVIDERS).count() == len(CLEANED_ROWS) + 3
 
 
 def test_storing_accounts_for_every_row(raw, lakehouse):
-    assert_rows(clean_datasets({MONTHLY_SUMMARY: raw}, lakehouse.silver), ACCOUNT)
+    assert_rows(clean_datasets({MONTHLY_SUMMARY: raw}, lakehouse), ACCOUNT)
     stored = lakehouse.spark.table("silver.monthly_ae_summary")
     assert_rows(stored.select("report_date", "org_code", "over_4h_all"), CLEANED_ROWS)
 
@@ -68,12 +73,12 @@ def test_the_account_stays_exact_when_tasks_are_retried(raw, lakehouse):
             raise OSError("lost on purpose")
 
     flaky = raw.repartition(2).mapInArrow(fail_first_attempt, raw.schema)
-    assert_rows(clean_datasets({MONTHLY_SUMMARY: flaky}, lakehouse.silver), ACCOUNT)
+    assert_rows(clean_datasets({MONTHLY_SUMMARY: flaky}, lakehouse), ACCOUNT)
 
 
 @pytest.mark.parametrize("rows", [[], [("n/a", "A", 1, "summary.csv")]], ids=["no rows", "no dates"])
 def test_a_summary_without_dates_can_be_read_back(frame, lakehouse, rows):
-    clean_datasets({MONTHLY_SUMMARY: frame(rows, RAW_COLUMNS)}, lakehouse.silver)
+    clean_datasets({MONTHLY_SUMMARY: frame(rows, RAW_COLUMNS)}, lakehouse)
     stored = StoredSilver(lakehouse.silver).cleaned(MONTHLY_SUMMARY)
     assert ("report_date", "date") in stored.dtypes
     assert stored.count() == len(rows)
@@ -81,7 +86,7 @@ def test_a_summary_without_dates_can_be_read_back(frame, lakehouse, rows):
 
 def test_a_sheet_called_sheet_still_loses_its_header_rows(frame):
     rows = [("Sheet", "Report_Date"), ("Sheet", "2025-10"), ("Age", "2025-10"), ("Notes", "2025-10")]
-    cleaned = clean_sheets(frame(rows, "sheet string, report_date string"), ["Sheet", "Age"])
+    cleaned = sheet_rows(frame(rows, "sheet string, report_date string"), ["Sheet", "Age"])
     assert_rows(cleaned, [("Sheet", OCTOBER), ("Age", OCTOBER)])
 
 

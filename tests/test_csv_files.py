@@ -9,9 +9,10 @@ from triagelake.session import session_settings
 from triagelake.sources.csv_files import read_csv, write_csv
 
 TEXTS = ["plain", "", None, " outer ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", "#1", "null", "é🏥", "\t"]
+LINE_BREAKS = ["two\nlines", "cr\rhere", "crlf\r\nhere", "\n"]
 
 
-@pytest.mark.parametrize("line_breaks", [[], ["two\nlines", "cr\rhere", "crlf\r\nhere", "\n"]], ids=["flat", "multiline"])
+@pytest.mark.parametrize("line_breaks", [[], LINE_BREAKS], ids=["flat", "multiline"])
 def test_every_value_survives_a_round_trip(spark, frame, tmp_path, line_breaks):
     shares = [0.1 + 0.2, None, float("nan"), float("inf"), -1e-300]
     rows = [(text, -number or None, shares[number % 5], text) for number, text in enumerate(TEXTS + line_breaks)]
@@ -28,7 +29,7 @@ def test_every_value_survives_a_round_trip(spark, frame, tmp_path, line_breaks):
 
 def test_a_marker_makes_an_inferred_column_text_and_a_declared_cell_null(spark, tmp_path):
     file = tmp_path / "file.csv"
-    file.write_text("﻿Day,Count,Small Count\r\n2025-10-01,7,12\r\n2025-11-01,8,*\r\n", encoding="utf-8")
+    file.write_text("\ufeffDay,Count,Small Count\r\n2025-10-01,7,12\r\n2025-11-01,8,*\r\n", encoding="utf-8")
     assert read_csv(spark, str(file)).dtypes == [("Day", "date"), ("Count", "int"), ("Small Count", "string")]
     declared = read_csv(spark, str(file), {"day": "date", "small_count": "bigint"})
     assert_rows(declared, [(date(2025, 10, 1), "7", 12), (date(2025, 11, 1), "8", None)])

@@ -21,7 +21,7 @@ def test_files_stack_by_header_and_bad_lines_are_quarantined(frame, lakehouse):
     files = [
         delivery(
             1,
-            '﻿Over 4H,"Org, Code",ORG_CODE,Report Date,Notes\r',
+            '\ufeffOver 4H,"Org, Code",ORG_CODE,Report Date,Notes\r',
             '7,"A ""1""",ignored,2026-1,x\r',
             "\r",
             'Over 4H,"Org, Code",ORG_CODE,Report Date,Notes\r',
@@ -72,8 +72,9 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_its_cells(frame):
 
 
 def test_group_labels_reach_right_until_the_next_one(frame):
+    group_labels = [None, "", None, " In ", " ", None, "Out"]
     sheets = frame(
-        [(1, "Age", None, None, [None, "", None, " In ", " ", None, "Out"], ["R", "N", "Code", "a", "", "A", "a", "b "])],
+        [(1, "Age", None, None, group_labels, ["R", "N", "Code", "a", "", "A", "a", "b "])],
         "sheet_id bigint, sheet string, period_label string, report_date date, "
         "group_labels array<string>, child_labels array<string>",
     )
@@ -116,9 +117,7 @@ def test_the_last_delivery_wins_in_whatever_order_files_arrive(spark, frame, lak
         inbox.deliver(files)
         merged = merge_deliveries(inbox.stream, lakehouse)
 
-    untouched = [(*row, None) for row in stored[2:]]
-    assert_rows(
-        merged.select(*HEADER.split(","), "delivery.file_id"), [("A", JANUARY, None, 2), ("C", MARCH, 31, 9), *untouched]
-    )
+    delivered, untouched = [("A", JANUARY, None, 2), ("C", MARCH, 31, 9)], [(*row, None) for row in stored[2:]]
+    assert_rows(merged.select(*HEADER.split(","), "delivery.file_id"), delivered + untouched)
     assert_rows(lakehouse.audit.table(REJECTED_LINES_TABLE).select("reason"), [("no_org_code",), ("no_report_date",)])
     assert set(february.iterdir()) == february_files

@@ -75,7 +75,7 @@ def test_period_labels(results):
 
 def test_only_plain_finite_decimals_are_numbers(results):
     cases = {"12": 12.0, " -12.5 ": -12.5, "1.20E+03": 1200.0, "+.5": 0.5, "5.": 5.0}
-    cases |= dict.fromkeys(["-", "*", "", "1,234", "12%", "5d", "NaN", "Infinity", "1e999", "0x1p3", "\t1", "١٢", None])
+    cases |= dict.fromkeys(["-", "*", "", "1,234", "12%", "5d", "NaN", "Infinity", "1e999", "0x1p3", "\t1", "١", None])
     assert results(numbers.number, cases) == cases
 
 
@@ -124,7 +124,7 @@ def test_standard_names_are_short_plain_and_unique(headers):
 
 def test_names_of_headers_held_as_data_follow_the_same_rule(frame):
     chance = random.Random(1)
-    spellings = ["a", "A", "a 1", "a_2", "a 1 1", "", "%", "col 2", "K", "İ", "long " * 40, "long " * 41]
+    spellings = ["a", "A", "a 1", "a_2", "a 1 1", "", "%", "col 2", "\u212a", "İ", "long " * 40, "long " * 41]
     files = [(chance.choices(spellings, k=chance.randrange(9)),) for _ in range(200)]
     named = F.transform("headers", lambda header, index: names.standard_name(header, index + 1))
     rows = frame(files, "headers array<string>").withColumn("names", names.unique_name_array(named))

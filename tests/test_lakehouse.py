@@ -1,6 +1,5 @@
 """Stored tables, and the shared folder for intermediate results."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -9,7 +8,7 @@ from tests.support import assert_rows
 from triagelake.plans.live_refresh import SNAPSHOT_TABLE, publish_snapshot
 from triagelake.session import run_together, session_settings
 from triagelake.sources.lakehouse import Lakehouse
-from triagelake.sources.scratch import materialise, scratch_folder, temporary_folder
+from triagelake.sources.scratch import materialise, scratch_folder
 
 
 def test_replacing_accepts_other_columns_and_raw_headers(spark, frame, lakehouse):
@@ -49,7 +48,8 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, frame, tmp_path):
 def test_another_file_format_and_an_awkward_root(spark, frame, tmp_path):
     root = tmp_path / "the team's lake"
     gold = Lakehouse.under(spark, str(root), "orc_", "orc").gold
-    assert_rows(gold.replace("totals", frame([(1, "a"), (2, None)], "value int, kind string"), "kind"), [(1, "a"), (2, None)])
+    rows = [(1, "a"), (2, None)]
+    assert_rows(gold.replace("totals", frame(rows, "value int, kind string"), "kind"), rows)
     assert list(root.glob("gold/totals/kind=a/*.orc"))
 
 
@@ -77,13 +77,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster, "rows")
 
 
-def test_a_temporary_folder_takes_nothing_else_with_it(spark):
-    with temporary_folder(spark, "outer") as outer:
-        with temporary_folder(spark, "inner") as inner:
-            Path(inner, "file").touch()
-        assert Path(outer).exists() and not Path(inner).exists()
-
-
 def test_settings_are_put_back_and_defaults_yield(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     with session_settings(spark, {"test.forced": "1"}, {"spark.sql.session.timeZone": "UTC", "test.default": "2"}):

@@ -84,9 +84,9 @@ def test_peer_groups_are_tight(spark, sample_tables):
 
 @pytest.mark.parametrize("groups", ["", "1", "1121", "123412344321"])
 def test_equal_mixes_share_a_group_however_few_there_are(frame, groups):
-    rows = [(f"{number:02}", *np.eye(4)[-int(group)], int(group)) for number, group in enumerate(groups)]
+    rows = [(f"{number:02}", *np.eye(4)[-int(group)].tolist(), int(group)) for number, group in enumerate(groups)]
     mix = frame([row[:-1] for row in rows], {"org_code": "string"} | dict.fromkeys(peer_groups.SHARE_COLUMNS, "double"))
-    assert_rows(peer_groups.assign_peer_groups(mix), [(code, *map(float, shares), group) for code, *shares, group in rows])
+    assert_rows(peer_groups.assign_peer_groups(mix), rows)
 
 
 def test_thresholds_keep_false_alarms_rare_and_catch_real_rises(frame):

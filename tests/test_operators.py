@@ -20,7 +20,7 @@ def scattered_values(count: int) -> list[tuple]:
     chance = random.Random(3)
     odd = [None, 0.0, -0.0, 1e-300, -1e300, math.inf, -math.inf]
     values = [
-        chance.choice([chance.choice(odd), round(chance.random(), 1), 0.7 + chance.random() / 500, chance.gauss(0, 1e4)])
+        chance.choice([chance.choice(odd), round(chance.random(), 1), chance.uniform(0.7, 0.702), chance.gauss(0, 1e4)])
         for _ in range(count)
     ]
     return [(chance.choice(["hot", "hot", "hot", "", None]), value) for value in values] + [("single", 1.0)]

@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_rows, records, run_sql, write_published_files
 from triagelake import cli
 from triagelake.plans import batch_refresh, live_refresh, run_log
+from triagelake.plans.silver import GateFailed
 from triagelake.queries import common_sql, dashboard, dashboard_sql, gold_sql, live, live_sql
 from triagelake.sources.datasets import DATASETS
 from triagelake.sources.lakehouse import Lakehouse
@@ -53,7 +54,8 @@ def refreshed(spark, command, raw_folder, root):
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_bronze_holds_the_files_unchanged_with_their_lineage(refreshed, tiny_tables, dataset):
-    given, stored = pq.read_table(f"{tiny_tables}/{dataset.name}.parquet"), refreshed.bronze.table(dataset.name).toArrow()
+    given = pq.read_table(f"{tiny_tables}/{dataset.name}.parquet")
+    stored = refreshed.bronze.table(dataset.name).toArrow()
     assert stored.column_names == [*map(str.title, given.column_names), "_source_file", "_ingested_at"]
     assert_rows(stored.select(range(given.num_columns)), records(given))
     ((file_name, load_time),) = set(records(stored.select(["_source_file", "_ingested_at"])))
@@ -90,9 +92,16 @@ def test_the_gate_tells_a_scheduler_when_a_check_fails(refreshed, command):
     assert command("check-bronze", "--max-failing-percent", 0) == 1
 
 
+def test_a_gated_refresh_stops_before_silver(raw_folder, lakehouse):
+    with pytest.raises(run_log.StageFailed, match="stage gate") as failure:
+        batch_refresh.refresh_batch(raw_folder, lakehouse, max_failing_percent=0)
+    assert isinstance(failure.value.__cause__, GateFailed)
+    assert not any(lakehouse.silver.holds(dataset.name) for dataset in DATASETS)
+
+
 def test_a_failed_refresh_leaves_gold_readable_and_resumes_from_bronze(refreshed, raw_folder, tiny_tables, monkeypatch):
-    def fail_half_way(tables, silver):
-        silver.replace("ae_by_provider", silver.spark.range(3))
+    def fail_half_way(tables, lakehouse):
+        lakehouse.silver.replace("ae_by_provider", lakehouse.spark.range(3))
         raise OSError("storage went away")
 
     with monkeypatch.context() as patched, pytest.raises(run_log.StageFailed, match="stage silver"):

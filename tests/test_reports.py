@@ -12,6 +12,7 @@ from triagelake.queries import dashboard, dashboard_sql, live, quality, quality_
 from triagelake.reports import growth, national, performance, trusts
 from triagelake.session import session_settings
 from triagelake.sources.datasets import GROWTH_RATES, MONTHLY_SUMMARY, PERFORMANCE, PROVIDERS
+from triagelake.sources.sheet_catalog import PUBLISHED_SHEETS
 from triagelake.sources.tables import SourceTables
 
 
@@ -51,9 +52,9 @@ def test_ranks_and_changes_keep_period_types_apart(cleaned):
 def test_a_missing_or_amber_month_ends_a_red_streak(cleaned):
     shares = {1: 0.6, 2: 0.5, 3: 0.7, 4: 0.6, 6: 0.6, 7: None, 8: 0.4}
     rows = [(month(number), share) for number, share in shares.items()]
-    streaks = trusts.red_streaks(cleaned(PROVIDERS, "report_date pct_within_4h", rows, period_type="Monthly", org_code="A"))
+    providers = cleaned(PROVIDERS, "report_date pct_within_4h", rows, period_type="Monthly", org_code="A")
     assert_rows(
-        streaks.select("streak_start", "months", "worst_pct", "ongoing"),
+        trusts.red_streaks(providers).select("streak_start", "months", "worst_pct", "ongoing"),
         [(month(1), 2, 0.5, False), (month(4), 1, 0.6, False), (month(6), 1, 0.6, False), (month(8), 1, 0.4, True)],
     )
 
@@ -66,7 +67,8 @@ def test_small_units_are_left_out_before_the_worst_are_chosen(cleaned):
 
 
 def test_yearly_shares_are_ratios_of_sums_in_calendar_or_financial_years(cleaned):
-    summary = cleaned(MONTHLY_SUMMARY, "report_date attendances_type_1 over_4h", [(month(3), 900, 90), (month(4), 100, 50)])
+    rows = [(month(3), 900, 90), (month(4), 100, 50)]
+    summary = cleaned(MONTHLY_SUMMARY, "report_date attendances_type_1 over_4h", rows)
     columns = ("report_year", "periods", "pct_over4hrs")
     assert_rows(national.yearly_trend(summary).select(*columns), [(2025, 2, 14.0)])
     assert_rows(national.yearly_trend(summary, year_start_month=4).select(*columns), [(2024, 1, 10.0), (2025, 1, 50.0)])
@@ -107,6 +109,10 @@ def test_estimated_trusts_lie_close_to_the_exact_counts(spark, odd_tables):
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_the_built_in_sheets_are_those_of_the_sample_catalog(spark, tiny_tables):
+    assert sorted(PUBLISHED_SHEETS) == list(SourceTables(spark, tiny_tables).sheets)
+
+
 def scans(spark, build) -> list[str]:
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         return [line for line in physical_plan(build()).splitlines() if "FileScan" in line]
@@ -122,5 +128,7 @@ def test_each_era_is_scanned_once_for_the_chosen_sheets_and_columns(spark, tiny_
 def test_filters_and_projections_reach_the_files(spark, tiny_tables):
     (providers,) = scans(spark, lambda: dashboard.worst_performers(spark, tiny_tables))
     assert "EqualTo(period_type,Monthly)" in providers
+    (returns,) = scans(spark, lambda: quality.reporting_gaps(spark, tiny_tables))
+    assert returns.endswith("struct<period_type:string,report_date:string,org_code:string>")
     (events,) = scans(spark, lambda: live.freshness(spark, tiny_tables))
     assert re.findall(r"(\w+):", events.partition("ReadSchema:")[2]) == ["event_id", "arrival_time", "ingested_at"]

@@ -51,7 +51,8 @@ def test_runs_remember_ids_and_the_cutoff_and_account_for_every_row(inbox, lakeh
     once_late = run(event("b", "09:00:00"), event("b", "10:01:00"))
     assert once_late == RunReport(cutoff, rows_read=2, invalid_rows=0, late_rows=1, added_rows=1)
 
-    silver = dict(stored := records(lakehouse.spark.table("silver.ae_events_stream").select("event_id", "arrival_time")))
+    stored = records(lakehouse.spark.table("silver.ae_events_stream").select("event_id", "arrival_time"))
+    silver = dict(stored)
     assert len(stored) == 4 and set(silver) == {"a", "b", "c", "reset"}
     assert (silver["b"], silver["reset"]) == (utc("2026-07-01 10:01"), utc("1969-12-31 23:00"))
     assert_rows(

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.plans import batch_refresh, inventory, live_refresh
+from triagelake.plans.bronze import stored_datasets
 from triagelake.plans.gold import REPORT_TABLES, build_report_tables
 from triagelake.plans.silver import run_quality_gate
 from triagelake.queries import dashboard, gold, identity, ingestion, live, models, quality
 from triagelake.session import build_session
 from triagelake.sources.broker import stream_topic
 from triagelake.sources.csv_files import stream_delivered_files
-from triagelake.sources.datasets import DATASETS, MESSAGE_COLUMNS, MONTHLY_SUMMARY, schema_of
+from triagelake.sources.datasets import MESSAGE_COLUMNS, MONTHLY_SUMMARY, schema_of
 from triagelake.sources.lakehouse import LAYER_NAMES, Lakehouse, stream_files
 from triagelake.sources.tables import Source, StoredSilver
 from triagelake.streaming.monthly_merge import merge_deliveries
@@ -34,14 +35,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def refresh_batch(options: Namespace) -> None:
     """Load the six CSV files into Bronze, clean them into Silver and rebuild the Gold summary tables."""
-    _show(batch_refresh.refresh_batch(options.raw, _lakehouse(options), resume=options.resume), options)
+    counts = batch_refresh.refresh_batch(
+        options.raw, _lakehouse(options), resume=options.resume, max_failing_percent=options.max_failing_percent
+    )
+    _show(counts, options)
 
 
 def check_bronze(options: Namespace) -> int:
     """Check the Bronze tables, store the failing rows, and exit with 1 if any check fails."""
     lakehouse = _lakehouse(options)
-    tables = {dataset: lakehouse.bronze.read(dataset.name) for dataset in DATASETS}
-    report = run_quality_gate(tables, lakehouse.audit, options.max_failing_percent)
+    report = run_quality_gate(stored_datasets(lakehouse.bronze), lakehouse.audit, options.max_failing_percent)
     _show(report.orderBy("passed", "dataset", "check_name"), options)
     return 0 if report.where(~F.col("passed")).isEmpty() else 1
 
@@ -130,9 +133,10 @@ def _parser() -> ArgumentParser:
     batch = add_job(refresh_batch)
     batch.add_argument("--raw", required=True, help="the folder of the six published CSV files")
     batch.add_argument("--resume", action="store_true", help="reuse the stages that a failed run completed")
+    batch.add_argument("--max-failing-percent", type=float, help="stop after Bronze if more rows fail any check")
 
     check = add_job(check_bronze)
-    check.add_argument("--max-failing-percent", type=float, default=1, help="the rows that may fail a check")
+    check.add_argument("--max-failing-percent", type=float, default=1, help="the share of rows that may fail a check")
 
     add_job(build_reports).add_argument("--reports", required=True, help="the location of the report tables")
     add_job(merge_files).add_argument("--inbox", required=True, help="the folder that monthly files are put in")

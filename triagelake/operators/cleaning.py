@@ -58,22 +58,28 @@ def conform(raw: DataFrame) -> DataFrame:
     return parse_report_date(drop_header_rows(raw))
 
 
-def clean(raw: DataFrame, dataset: Dataset, repeats_ok: bool = False) -> DataFrame:
+def clean(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """A dataset's Silver rows. Repeats are judged once the date is parsed, with nulls equal."""
     rows = conform(raw)
-    rows = rows.where(~_is_footer(rows, dataset))
-    return rows if repeats_ok else rows.distinct()
+    return rows.where(~_is_footer(rows, dataset)).distinct()
 
 
-def clean_sheets(raw: DataFrame, sheets: Collection[str], repeats_ok: bool = False) -> DataFrame:
-    """`clean` for some sheets of a long table.
+def dated_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows of `clean` that have a date, but with their exact repeats.
 
-    A header row lies on a sheet called "sheet", so choosing any others drops it. The other cells then need no
-    comparing, and a job reads only the columns that it uses.
+    A header row has no date, so no other cell needs comparing and a job reads only the columns that it uses.
+    """
+    rows = parse_report_date(standardise_columns(raw))
+    return rows.where(F.isnotnull("report_date") & ~_is_footer(rows, dataset))
+
+
+def sheet_rows(raw: DataFrame, sheets: Collection[str]) -> DataFrame:
+    """The rows of `clean` on some sheets of a long table, but with their exact repeats.
+
+    A header row lies on a sheet called "sheet", so choosing any others drops it as cheaply as in `dated_rows`.
     """
     rows = drop_header_rows(raw) if "sheet" in standard_names(sheets) else standardise_columns(raw)
-    rows = parse_report_date(rows.where(F.col("sheet").isin(list(sheets))))
-    return rows if repeats_ok else rows.distinct()
+    return parse_report_date(rows.where(F.col("sheet").isin(list(sheets))))
 
 
 def clean_and_count(raw: DataFrame, dataset: Dataset, counts: Observation) -> DataFrame:

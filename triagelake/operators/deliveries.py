@@ -17,19 +17,18 @@ _NUMERIC_TYPES = ("int", "bigint", "double")
 _CELL_TYPES = (*_NUMERIC_TYPES, "date", "string")
 
 
-def _headers(files: DataFrame) -> DataFrame:
-    return files.withColumn("header_line", csv_text.header_line("content")).withColumn(
-        "headers", csv_text.cells(F.col("header_line"))
-    )
+def _with_headers(files: DataFrame) -> DataFrame:
+    with_line = files.withColumn("header_line", csv_text.header_line("content"))
+    return with_line.withColumn("headers", csv_text.cells(F.col("header_line")))
 
 
-def _data_lines(files: DataFrame, *carried: Column | str) -> DataFrame:
+def _data_lines(headed_files: DataFrame, *carried: Column | str) -> DataFrame:
     """Every non-empty line below a header, with its number, its cells and ``reason`` if it is unusable.
 
     Files differ greatly in size, so their lines are dealt out in blocks before they are parsed. What a line
     needs to know about its file travels with the block, which saves a join that a large file would skew.
     """
-    split = _headers(files).select(
+    split = headed_files.select(
         "file_id", *carried, F.array_size("headers").alias("width"), csv_text.lines("content").alias("lines")
     )
     about_file = split.columns[:-1]
@@ -60,10 +59,10 @@ def parse_summary_lines(files: DataFrame) -> DataFrame:
     header and footers are skipped.
     """
     columns = MONTHLY_SUMMARY.column_types
-    names = F.transform("headers", normalised_label)
-    positions = F.transform(F.lit(list(columns)), lambda column: F.array_position(names, column).cast("int"))
+    named = _with_headers(files).withColumn("names", computed_once(F.transform("headers", normalised_label)))
+    positions = F.transform(F.lit(list(columns)), lambda column: F.array_position("names", column).cast("int"))
     lines = _data_lines(
-        files, F.col("file_name").alias("source_file"), "delivered_at", "header_line", positions.alias("positions")
+        named, F.col("file_name").alias("source_file"), "delivered_at", "header_line", positions.alias("positions")
     )
 
     def figure(index: int, column: str) -> Column:
@@ -94,7 +93,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Every raw header of every file beside its column name. An empty or broken first line gives no rows."""
     names = unique_name_array(F.transform("headers", lambda header, index: standard_name(header, index + 1)))
-    named = _headers(files).select("file_id", F.col("headers").alias("raw_header"), names.alias("column_name"))
+    named = _with_headers(files).select("file_id", F.col("headers").alias("raw_header"), names.alias("column_name"))
     return named.select("file_id", F.posexplode(F.arrays_zip("raw_header", "column_name"))).select(
         "file_id", (F.col("pos") + 1).alias("position"), "col.*"
     )
@@ -106,12 +105,12 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     A single marker or spoilt date makes a column text, and so does having no cells.
     """
     cells = (
-        _data_lines(files)
+        _data_lines(_with_headers(files))
         .where(F.isnull("reason"))
         .select("file_id", F.posexplode("cells").alias("index", "cell"))
         .select("file_id", "index", _cell_type(F.trim("cell")).alias("cell_type"))
     )
-    headers = _headers(files).select("file_id", F.posexplode("headers").alias("index", "raw_header"))
+    headers = _with_headers(files).select("file_id", F.posexplode("headers").alias("index", "raw_header"))
     narrowest, widest = F.min("cell_type"), F.max("cell_type")
     compatible = (widest < len(_NUMERIC_TYPES)) | (narrowest == widest)
     found = cells.groupBy("file_id", "index").agg(

@@ -7,6 +7,7 @@ sampled and a retried task gives the same answer.
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,12 +67,12 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles
     """One row per group, with a column per quantile q: the value at position ``ceil(q * n)`` of n."""
     positions = value_positions(rows.where(F.isnotnull(value)), group, value)
     rows_so_far = F.col("rows_before") + F.col("rows_equal")
-    return positions.groupBy(*group).agg(
-        *(
-            F.min(F.when(rows_so_far >= F.col("rows_in_group") * quantile, F.col(value))).alias(name)
-            for name, quantile in quantiles.items()
-        )
-    )
+
+    def value_at(quantile: float) -> Column:
+        # As doubles, 0.07 * 100 is just above 7, which would pick the next value.
+        return F.min(F.when(rows_so_far >= F.col("rows_in_group") * Decimal(str(quantile)), F.col(value)))
+
+    return positions.groupBy(*group).agg(*(value_at(quantile).alias(name) for name, quantile in quantiles.items()))
 
 
 def with_nearest(rows: DataFrame, candidates: DataFrame, group: Sequence[str], value: str, nearest: str) -> DataFrame:

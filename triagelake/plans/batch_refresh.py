@@ -5,11 +5,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from triagelake.operators.reshape import stack
-from triagelake.plans.bronze import ingest_datasets
+from triagelake.plans.bronze import ingest_datasets, stored_datasets
 from triagelake.plans.gold import SUMMARY_TABLES, build_summary_tables, clear_summary_tables
 from triagelake.plans.inventory import layer_row_counts
 from triagelake.plans.run_log import run_stages
-from triagelake.plans.silver import clean_datasets
+from triagelake.plans.silver import clean_datasets, require_passed, run_quality_gate
 from triagelake.sources.datasets import DATASETS
 from triagelake.sources.lakehouse import Lakehouse, Layer
 from triagelake.sources.sheet_catalog import PUBLISHED_SHEETS, Sheet
@@ -21,12 +21,17 @@ _DATASET_TABLES = tuple(dataset.name for dataset in DATASETS)
 
 
 def refresh_batch(
-    raw_folder: str, lakehouse: Lakehouse, sheets: Sequence[Sheet] = PUBLISHED_SHEETS, resume: bool = False
+    raw_folder: str,
+    lakehouse: Lakehouse,
+    sheets: Sequence[Sheet] = PUBLISHED_SHEETS,
+    resume: bool = False,
+    max_failing_percent: float | None = None,
 ) -> DataFrame:
     """Refresh Bronze, Silver and Gold, each from what the stage before stored, and count every table's rows.
 
     A failure stops the run with `StageFailed`, before Gold is touched if it comes earlier. ``resume`` then
-    carries on from the last good layer.
+    carries on from the last good layer. With ``max_failing_percent``, Bronze must pass the quality gate
+    before Silver is touched.
     """
     bronze, silver, gold = lakehouse.bronze, lakehouse.silver, lakehouse.gold
 
@@ -34,8 +39,11 @@ def refresh_batch(
         ingest_datasets(raw_folder, bronze)
         return _total_rows(bronze, _DATASET_TABLES)
 
+    def check_bronze() -> None:
+        require_passed(run_quality_gate(stored_datasets(bronze), lakehouse.audit, max_failing_percent))
+
     def clean_silver() -> int:
-        clean_datasets({dataset: bronze.read(dataset.name) for dataset in DATASETS}, silver)
+        clean_datasets(stored_datasets(bronze), lakehouse)
         return _total_rows(silver, _DATASET_TABLES)
 
     def clear_gold() -> int:
@@ -48,7 +56,8 @@ def refresh_batch(
 
     for layer in (bronze, silver, gold):
         layer.create_schema()
-    stages = {"bronze": load_bronze, "silver": clean_silver, "clear_gold": clear_gold, "gold": build_gold}
+    gate = {} if max_failing_percent is None else {"gate": check_bronze}
+    stages = {"bronze": load_bronze, **gate, "silver": clean_silver, "clear_gold": clear_gold, "gold": build_gold}
     run_stages(JOB_NAME, stages, lakehouse.audit, resume)
     stored = ((bronze, _DATASET_TABLES), (silver, _DATASET_TABLES), (gold, SUMMARY_TABLES))
     return stack(layer_row_counts(layer, tables) for layer, tables in stored)

@@ -30,6 +30,11 @@ def ingest_datasets(
     run_together(bronze.spark, ingest, datasets)
 
 
+def stored_datasets(bronze: Layer) -> dict[Dataset, DataFrame]:
+    """The Bronze table of every dataset."""
+    return {dataset: bronze.read(dataset.name) for dataset in DATASETS}
+
+
 def stack_deliveries(files: DataFrame, lakehouse: Lakehouse) -> DataFrame:
     """Replace the stacked table with every readable line of the delivered files, and quarantine the rest."""
     lines = parse_summary_lines(files)

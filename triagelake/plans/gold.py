@@ -24,7 +24,7 @@ Recipes = Mapping[str, Callable[[CleanedTables], DataFrame]]
 SUMMARY_TABLES: Recipes = {
     "national_monthly_trend": lambda silver: national.monthly_trend(silver.cleaned(MONTHLY_SUMMARY)),
     "national_yearly_trend": lambda silver: national.yearly_trend(silver.cleaned(MONTHLY_SUMMARY)),
-    "trust_performance_ranking": lambda silver: trusts.performance_ranking(silver.cleaned(PROVIDERS, repeats_ok=True)),
+    "trust_performance_ranking": lambda silver: trusts.performance_ranking(silver.dated(PROVIDERS)),
     "regional_summary": lambda silver: trusts.regional_summary(silver.cleaned(PROVIDERS)),
     "nel_ytd_growth_rates": lambda silver: growth.region_benchmark(silver.cleaned(GROWTH_RATES)),
     "ecds_demographic_summary": lambda silver: demographics.category_summary(silver.breakdown_rows()),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.functions.measures import total
-from triagelake.operators.cleaning import LOAD_TIME_COLUMN, SOURCE_FILE_COLUMN, standardise_columns
+from triagelake.functions.names import quoted
+from triagelake.operators.cleaning import LOAD_TIME_COLUMN, SOURCE_FILE_COLUMN
 from triagelake.operators.reshape import stack
 from triagelake.sources import storage
 from triagelake.sources.datasets import DATASETS, Dataset
@@ -63,12 +64,12 @@ def load_profile(bronze: Layer, datasets: Sequence[Dataset] = DATASETS) -> DataF
 
     def profile(dataset: Dataset) -> DataFrame:
         stored = bronze.table(dataset.name)
-        cells = standardise_columns(stored.drop(SOURCE_FILE_COLUMN, LOAD_TIME_COLUMN))
-        nulls = (F.count_if(F.isnull(column)) for column in cells.columns)
-        characters = (total(F.length(column)) for column, data_type in cells.dtypes if data_type == "string")
-        return cells.agg(
+        published = stored.drop(SOURCE_FILE_COLUMN, LOAD_TIME_COLUMN).dtypes
+        nulls = (F.count_if(F.isnull(quoted(header))) for header, _ in published)
+        characters = (total(F.length(quoted(header))) for header, data_type in published if data_type == "string")
+        return stored.agg(
             F.lit(dataset.name).alias("dataset"),
-            F.lit(dataset.file_name).alias("source_file"),
+            F.coalesce(F.max(SOURCE_FILE_COLUMN), F.lit(dataset.file_name)).alias("source_file"),
             F.count("*").alias("row_count"),
             F.lit(len(stored.columns)).alias("column_count"),
             reduce(add, nulls, F.lit(0).cast("bigint")).alias("null_cells"),

@@ -3,32 +3,48 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from triagelake.operators.cleaning import clean_and_count
 from triagelake.quality.gate import check_report, failing_rows
 from triagelake.session import local_rows, run_together
 from triagelake.sources.datasets import Dataset
-from triagelake.sources.lakehouse import Layer
+from triagelake.sources.lakehouse import Lakehouse, Layer
 
+CLEANING_REPORT_TABLE = "cleaning_report"
 FAILING_ROWS_TABLE = "quality_failures"
 CHECK_REPORT_TABLE = "quality_report"
 
 _COUNTS = ("rows_in", "header_rows", "repeated_rows", "footer_rows", "rows_out", "null_dates")
 
 
-def clean_datasets(tables: Mapping[Dataset, DataFrame], silver: Layer) -> DataFrame:
-    """Replace each dataset's Silver table, and report what cleaning dropped, in one pass per table."""
+class GateFailed(RuntimeError):
+    """Too many rows failed a check. The report and the rows have been stored."""
+
+
+def clean_datasets(tables: Mapping[Dataset, DataFrame], lakehouse: Lakehouse) -> DataFrame:
+    """Replace each dataset's Silver table and store a report of what cleaning dropped, in one pass per table."""
 
     def clean(dataset: Dataset) -> tuple:
-        counts = Observation()
-        silver.replace(dataset.name, clean_and_count(tables[dataset], dataset, counts), dataset.partition_column)
-        return (dataset.name, *map(counts.get.get, _COUNTS))
+        observed = Observation()
+        rows = clean_and_count(tables[dataset], dataset, observed)
+        lakehouse.silver.replace(dataset.name, rows, dataset.partition_column)
+        counts = observed.get
+        return dataset.name, *(counts[name] for name in _COUNTS)
 
     columns = {"dataset": "string"} | dict.fromkeys(_COUNTS, "bigint")
-    return local_rows(silver.spark, run_together(silver.spark, clean, tables), columns)
+    report = local_rows(lakehouse.spark, run_together(lakehouse.spark, clean, tables), columns)
+    return lakehouse.audit.replace(CLEANING_REPORT_TABLE, report)
 
 
 def run_quality_gate(tables: Mapping[Dataset, DataFrame], audit: Layer, max_failing_percent: float = 1) -> DataFrame:
     """Run every check on the raw tables, and store the failing rows and the report."""
     failures = audit.replace(FAILING_ROWS_TABLE, failing_rows(tables))
     return audit.replace(CHECK_REPORT_TABLE, check_report(tables, failures, max_failing_percent))
+
+
+def require_passed(report: DataFrame) -> None:
+    """Raise `GateFailed` unless every check in a report of `run_quality_gate` passed."""
+    worst = report.where(~F.col("passed")).orderBy(F.desc("rows_failed"), "dataset", "check_name").first()
+    if worst:
+        raise GateFailed(f"{worst.rows_failed} of {worst.rows_checked} rows of {worst.dataset} fail {worst.check_name}")

@@ -9,7 +9,7 @@ from triagelake.functions.dates import period_start, readable_date
 from triagelake.functions.measures import total
 from triagelake.functions.numbers import is_withheld, number
 from triagelake.functions.text import is_blank
-from triagelake.operators.cleaning import drop_header_rows, standardise_columns
+from triagelake.operators.cleaning import flag_header_rows, standardise_columns
 from triagelake.operators.reshape import stack
 from triagelake.sources.datasets import METRIC_DATASETS, MONTHLY_SUMMARY, PROVIDERS, Dataset
 
@@ -85,8 +85,8 @@ def check_report(tables: Mapping[Dataset, DataFrame], failures: DataFrame, max_f
 def date_repairs(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Every unreadable date with its number of rows, and the date that its period label gives instead."""
     spoilt = stack(
-        drop_header_rows(raw)
-        .where(_has_unreadable_date())
+        flag_header_rows(raw)
+        .where(_has_unreadable_date() & ~F.col("_is_header"))
         .select(F.lit(dataset.name).alias("dataset"), F.col("report_date").alias("raw_date"), "period_label")
         for dataset, raw in tables.items()
     )

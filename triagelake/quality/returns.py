@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.functions.dates import month_number, month_start
+from triagelake.functions.measures import total
 from triagelake.functions.sketches import distinct_sketch, estimated_union
 from triagelake.functions.text import is_footer_code
 from triagelake.operators.cleaning import conform
@@ -70,6 +71,31 @@ def quarters_against_months(providers: DataFrame) -> DataFrame:
     )
 
 
+def restatement_overcounts(summary: DataFrame) -> DataFrame:
+    """Per date and count, the sum over all cleaned rows against that over each trust's greatest figure."""
+    trusts = (
+        summary.where(F.isnotnull("report_date"))
+        .groupBy("report_date", "org_code")
+        .agg(
+            F.count("*").alias("versions"),
+            *(F.sum(count).alias(f"all_{count}") for count in SUMMARY_COUNTS),
+            *(F.max(count).alias(count) for count in SUMMARY_COUNTS),
+        )
+    )
+    totals = (
+        F.struct(
+            F.lit(count).alias("metric"), total(f"all_{count}").alias("all_versions"), total(count).alias("one_version")
+        )
+        for count in SUMMARY_COUNTS
+    )
+    return (
+        trusts.groupBy("report_date")
+        .agg(F.count_if(F.col("versions") > 1).alias("restating_trusts"), F.array(*totals).alias("totals"))
+        .select("report_date", "restating_trusts", F.inline("totals"))
+        .withColumn("overcount", F.col("all_versions") - F.col("one_version"))
+    )
+
+
 def reporting_gaps(providers: DataFrame) -> DataFrame:
     """Each run of months without a return between two months that a trust did report."""
     previous = F.lag("report_month").over(Window.partitionBy("org_code").orderBy("report_month"))

@@ -72,7 +72,7 @@ def sum_or_zero(count: str) -> str:
 
 
 def rag(share: str) -> str:
-    return f"CASE WHEN {share} >= 0.95 THEN 'Green' WHEN {share} >= 0.70 THEN 'Amber' WHEN {share} < 0.70 THEN 'Red' END"
+    return f"CASE WHEN {share} >= 0.95 THEN 'Green' WHEN {share} >= 0.7 THEN 'Amber' WHEN {share} < 0.7 THEN 'Red' END"
 
 
 def is_header(table: str) -> str:

@@ -21,7 +21,7 @@ from triagelake.sources.tables import Source, cleaned_tables
 def headline_cards(spark: SparkSession, source: Source) -> DataFrame:
     """Attendances, trusts tracked, share over four hours, average improvement and twelve-hour waits."""
     tables = cleaned_tables(spark, source)
-    periods = trusts.trust_periods(tables.cleaned(PROVIDERS, repeats_ok=True))
+    periods = trusts.trust_periods(tables.dated(PROVIDERS))
     return national.headline(tables.cleaned(MONTHLY_SUMMARY), periods)
 
 
@@ -49,17 +49,22 @@ def worst_performers(spark: SparkSession, source: Source) -> DataFrame:
 
 def biggest_improvers(spark: SparkSession, source: Source) -> DataFrame:
     """The ten trusts whose four-hour performance rose most from month to month."""
-    return trusts.biggest_improvers(cleaned_tables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
+    return trusts.biggest_improvers(cleaned_tables(spark, source).dated(PROVIDERS))
 
 
 def rag_status(spark: SparkSession, source: Source) -> DataFrame:
     """Red, amber or green for every trust in every period."""
-    return trusts.rag_status(cleaned_tables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
+    return trusts.rag_status(cleaned_tables(spark, source).dated(PROVIDERS))
+
+
+def performance_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """How far apart the weak and the strong trusts are in each period, which the national share hides."""
+    return trusts.performance_gap(cleaned_tables(spark, source).dated(PROVIDERS))
 
 
 def red_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of red months of each trust, which tell lasting failure from a bad month."""
-    return trusts.red_streaks(cleaned_tables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
+    return trusts.red_streaks(cleaned_tables(spark, source).dated(PROVIDERS))
 
 
 def peer_learning_pairs(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,13 +80,11 @@ def growth_pressure(spark: SparkSession, source: Source) -> DataFrame:
 def growth_as_leading_indicator(spark: SparkSession, source: Source) -> DataFrame:
     """How admission growth correlates with four-hour performance up to six months later."""
     tables = cleaned_tables(spark, source)
-    return growth.lagged_correlations(
-        tables.cleaned(GROWTH_RATES, repeats_ok=True), tables.cleaned(PROVIDERS, repeats_ok=True)
-    )
+    return growth.lagged_correlations(tables.dated(GROWTH_RATES), tables.dated(PROVIDERS))
 
 
 def demographic_shares(
-    spark: SparkSession, source: Source, breakdowns: Collection[str] = tuple(DEMOGRAPHIC_BREAKDOWNS)
+    spark: SparkSession, source: Source, breakdowns: Collection[str] = DEMOGRAPHIC_BREAKDOWNS
 ) -> DataFrame:
     """Who attends: each category's share and rank within the chosen breakdowns."""
     summary = demographics.category_summary(cleaned_tables(spark, source).breakdown_rows(breakdowns))
@@ -93,6 +96,12 @@ def demographic_mix_over_time(spark: SparkSession, source: Source) -> DataFrame:
     return demographics.mix_over_time(cleaned_tables(spark, source).breakdown_rows())
 
 
+def admission_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of attendances that end in admission per patient group, which tells who needs the beds."""
+    rows = cleaned_tables(spark, source).breakdown_rows(DEMOGRAPHIC_BREAKDOWNS, repeats_ok=True)
+    return demographics.admission_rates(rows)
+
+
 def complaint_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     """The trusts where a chief complaint is disproportionately common, to target prevention."""
     return demographics.complaint_hotspots(cleaned_tables(spark, source).breakdown_rows(["chief_complaint"]))

@@ -81,6 +81,14 @@ FROM (
         0.95 - pct_within_4h AS gap_to_target
     FROM ({TRUST_PERFORMANCE_RANKING}))"""
 
+PERFORMANCE_GAP = f"""
+SELECT period_type, report_date, shares[(len(shares) + 9) // 10] AS weak_pct,
+    shares[(len(shares) + 1) // 2] AS median_pct, shares[(9 * len(shares) + 9) // 10] AS strong_pct,
+    strong_pct - weak_pct AS gap
+FROM (
+    SELECT period_type, report_date, list(pct_within_4h ORDER BY pct_within_4h) AS shares
+    FROM ({TRUST_PERFORMANCE_RANKING}) WHERE pct_within_4h IS NOT NULL GROUP BY 1, 2)"""
+
 RED_STREAKS = f"""
 WITH months AS (SELECT org_code, {_MONTH} AS month, max(pct_within_4h) AS share FROM {MONTHLY_RANKING} GROUP BY 1, 2),
 red AS (
@@ -148,6 +156,19 @@ FROM mix this LEFT JOIN mix earlier
     AND year(this.report_date) = year(earlier.report_date) + 1
     AND strftime(this.report_date, '%m-%d') = strftime(earlier.report_date, '%m-%d')"""
 
+ADMISSION_RATES = f"""
+WITH cells AS (
+    SELECT breakdown_type, metric, max(value) AS value,
+        to_json([basis, period_label, report_date::VARCHAR, org_region, org_name, org_code]) AS unit_month
+    FROM {ERA_NUMBERS}
+    WHERE source_report = 'ECDS_Activity' AND {COUNTED_ONCE} AND breakdown_type <> 'org' AND value IS NOT NULL
+    GROUP BY ALL)
+SELECT breakdown_type, came.metric[13:] AS patient_group, sum(came.value) AS attendances, sum(stayed.value) AS admitted,
+    {ratio("sum(stayed.value)", "sum(came.value)")} AS admission_rate
+FROM cells came JOIN cells stayed USING (breakdown_type, unit_month)
+WHERE starts_with(came.metric, 'attendances_') AND stayed.metric = 'admitted_' || came.metric[13:]
+GROUP BY 1, 2"""
+
 COMPLAINT_HOTSPOTS = f"""
 WITH shares AS (
     SELECT org_code, metric AS category, sum(value) AS attendances,

@@ -32,7 +32,7 @@ def trust_patient_mix(spark: SparkSession, source: str) -> DataFrame:
     """Each provider's patient mix beside its performance, so that choosing a trust can filter both charts."""
     tables = SourceTables(spark, source)
     links = crosswalk.code_crosswalk(_code_names(tables))
-    return demographics.trust_drilldown(tables.breakdown_rows(), links, tables.cleaned(PROVIDERS, repeats_ok=True))
+    return demographics.trust_drilldown(tables.breakdown_rows(), links, tables.dated(PROVIDERS))
 
 
 def _code_names(tables: SourceTables) -> DataFrame:

@@ -21,8 +21,7 @@ COMBINED_WORKBOOKS_FILE = "workbooks_combined.csv"
 
 def clean_datasets(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Clean the six statistics tables into Silver, and account for every row that was dropped."""
-    layer = (lakehouse or Lakehouse.scratch(spark)).silver
-    return silver.clean_datasets(SourceTables(spark, source).raw(DATASETS), layer)
+    return silver.clean_datasets(SourceTables(spark, source).raw(DATASETS), lakehouse or Lakehouse.scratch(spark))
 
 
 def clean_monthly_summary(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
@@ -48,7 +47,7 @@ def merge_monthly_files(spark: SparkSession, source: str, lakehouse: Lakehouse |
     lakehouse = lakehouse or Lakehouse.scratch(spark)
     if not lakehouse.silver.holds(MONTHLY_SUMMARY.name):
         clean_monthly_summary(spark, source, lakehouse)
-    merged = merge_deliveries(SourceTables(spark, source).delivery_stream(), lakehouse)
+    merged = merge_deliveries(SourceTables(spark, source).stream(DELIVERIES_TABLE), lakehouse)
     return merged.select(*MONTHLY_SUMMARY.column_types, "delivery.file_id")
 
 

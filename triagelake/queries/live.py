@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triagelake.operators.events import LEFT_BEFORE_TREATMENT
 from triagelake.plans import live_refresh
 from triagelake.reports import live, trusts
-from triagelake.sources.datasets import EVENTS_TABLE, PROVIDERS
+from triagelake.sources.datasets import EVENTS_TABLE, MESSAGES_TABLE, PROVIDERS
 from triagelake.sources.lakehouse import Lakehouse
 from triagelake.sources.tables import Source, SourceTables, cleaned_tables
 from triagelake.streaming import capture, monitors
@@ -18,25 +18,25 @@ def refresh(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None
     """Take the earlier events and the new messages through Bronze and Silver to the Gold snapshot."""
     tables = SourceTables(spark, source)
     lakehouse = lakehouse or Lakehouse.scratch(spark)
-    return live_refresh.refresh_live(tables.message_stream(), lakehouse, history=tables.event_stream())
+    return live_refresh.refresh_live(tables.stream(MESSAGES_TABLE), lakehouse, history=tables.stream(EVENTS_TABLE))
 
 
 def bronze_events(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Capture the well-formed broker messages into the Bronze event table."""
-    messages = SourceTables(spark, source).message_stream()
+    messages = SourceTables(spark, source).stream(MESSAGES_TABLE)
     return capture.capture_messages(messages, lakehouse or Lakehouse.scratch(spark)).drop("ingested_at")
 
 
 def quarantined_messages(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Keep every broker message that cannot become a Silver event, with the reason."""
-    messages = SourceTables(spark, source).message_stream()
+    messages = SourceTables(spark, source).stream(MESSAGES_TABLE)
     return capture.quarantine_messages(messages, lakehouse or Lakehouse.scratch(spark))
 
 
 def silver_events(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Stream the captured events into Silver, with real timestamps and each event once."""
     lakehouse = lakehouse or Lakehouse.scratch(spark)
-    refresh_silver_events(SourceTables(spark, source).event_stream(), lakehouse)
+    refresh_silver_events(SourceTables(spark, source).stream(EVENTS_TABLE), lakehouse)
     return lakehouse.silver.table(EVENTS_TABLE)
 
 
@@ -84,29 +84,29 @@ def demand_by_hour(spark: SparkSession, source: Source) -> DataFrame:
 def events_over_time(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Keep the table of arrivals per hour current."""
     gold = (lakehouse or Lakehouse.scratch(spark)).gold
-    return monitors.refresh_events_over_time(SourceTables(spark, source).event_stream(), gold)
+    return monitors.refresh_events_over_time(SourceTables(spark, source).stream(EVENTS_TABLE), gold)
 
 
 def left_before_rates(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Keep the share of patients leaving before treatment current, per trust and shift."""
     gold = (lakehouse or Lakehouse.scratch(spark)).gold
-    return monitors.refresh_left_before_rates(SourceTables(spark, source).event_stream(), gold)
+    return monitors.refresh_left_before_rates(SourceTables(spark, source).stream(EVENTS_TABLE), gold)
 
 
 def left_before_rises(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Keep current the list of shifts in which a trust's rate of leavers at least doubled."""
     gold = (lakehouse or Lakehouse.scratch(spark)).gold
-    return monitors.refresh_sharp_rises(SourceTables(spark, source).event_stream(), gold)
+    return monitors.refresh_sharp_rises(SourceTables(spark, source).stream(EVENTS_TABLE), gold)
 
 
 def trust_board(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Keep one live row per trust: its events, its silence and its last published four-hour status."""
     tables, gold = SourceTables(spark, source), (lakehouse or Lakehouse.scratch(spark)).gold
-    statuses = trusts.latest_status(tables.cleaned(PROVIDERS, repeats_ok=True))
-    return monitors.refresh_trust_board(tables.event_stream(), statuses, gold)
+    statuses = trusts.latest_status(tables.dated(PROVIDERS))
+    return monitors.refresh_trust_board(tables.stream(EVENTS_TABLE), statuses, gold)
 
 
 def daily_estimates(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Keep estimates of distinct arrivals per day and outcome current, without remembering event ids."""
     gold = (lakehouse or Lakehouse.scratch(spark)).gold
-    return monitors.refresh_daily_estimates(SourceTables(spark, source).event_stream(), gold)
+    return monitors.refresh_daily_estimates(SourceTables(spark, source).stream(EVENTS_TABLE), gold)

@@ -12,19 +12,19 @@ from triagelake.sources.tables import Source, cleaned_tables
 
 def trust_trends(spark: SparkSession, source: Source) -> DataFrame:
     """The straight line through each trust's monthly four-hour performance."""
-    return trend.fit_trends(cleaned_tables(spark, source).cleaned(PROVIDERS, repeats_ok=True), FIRST_PUBLISHED_DAY)
+    return trend.fit_trends(cleaned_tables(spark, source).dated(PROVIDERS), FIRST_PUBLISHED_DAY)
 
 
 def winter_wait_forecast(spark: SparkSession, source: Source, first_month: date = date(2025, 10, 1)) -> DataFrame:
     """Each trust's twelve-hour waits for the six months from ``first_month``."""
-    summary = cleaned_tables(spark, source).cleaned(MONTHLY_SUMMARY, repeats_ok=True)
+    summary = cleaned_tables(spark, source).dated(MONTHLY_SUMMARY)
     return forecast.forecast_long_waits(summary, first_month)
 
 
 def red_band_risks(spark: SparkSession, source: Source, first_month: date = date(2025, 7, 1)) -> DataFrame:
     """Each trust's risk of being red three months on, for the months whose outcome is known."""
     tables = cleaned_tables(spark, source)
-    providers, growth = (tables.cleaned(dataset, repeats_ok=True) for dataset in (PROVIDERS, GROWTH_RATES))
+    providers, growth = (tables.dated(dataset) for dataset in (PROVIDERS, GROWTH_RATES))
     return red_risk.red_risks(providers, growth, first_month).where(F.isnotnull("red_later"))
 
 

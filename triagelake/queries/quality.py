@@ -7,6 +7,7 @@ from triagelake.plans.silver import run_quality_gate
 from triagelake.quality import feed, gate, metrics, returns
 from triagelake.sources.datasets import DATASETS, EVENTS_TABLE, METRIC_DATASETS, MONTHLY_SUMMARY, PROVIDERS, REPORT_ERAS
 from triagelake.sources.lakehouse import Lakehouse
+from triagelake.sources.sheet_catalog import SHEET_CATALOG_TABLE
 from triagelake.sources.tables import SourceTables
 
 
@@ -28,18 +29,23 @@ def footer_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def quarters_against_months(spark: SparkSession, source: str) -> DataFrame:
     """Each trust's quarterly attendances against the sum of its monthly ones."""
-    return returns.quarters_against_months(SourceTables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
+    return returns.quarters_against_months(SourceTables(spark, source).dated(PROVIDERS))
+
+
+def restatement_overcounts(spark: SparkSession, source: str) -> DataFrame:
+    """How far restated returns inflate the national totals, in which every version of a return counts."""
+    return returns.restatement_overcounts(SourceTables(spark, source).cleaned(MONTHLY_SUMMARY))
 
 
 def reporting_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The months for which a trust filed no return, which distort totals and changes."""
-    return returns.reporting_gaps(SourceTables(spark, source).cleaned(PROVIDERS, repeats_ok=True))
+    return returns.reporting_gaps(SourceTables(spark, source).dated(PROVIDERS))
 
 
 def estimated_trusts(spark: SparkSession, source: str) -> DataFrame:
     """A cheap estimate of how many organisations each dataset tracks, per year and overall."""
     tables = SourceTables(spark, source)
-    return returns.estimated_trusts({dataset: tables.cleaned(dataset, repeats_ok=True) for dataset in DATASETS})
+    return returns.estimated_trusts({dataset: tables.dated(dataset) for dataset in DATASETS})
 
 
 def label_variants(spark: SparkSession, source: str) -> DataFrame:
@@ -51,7 +57,7 @@ def sheet_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Every sheet with its department basis, including those that the breakdowns would miss or find empty."""
     tables = SourceTables(spark, source)
     reports = {report: tables.read(dataset.name) for report, dataset in REPORT_ERAS.items()}
-    return metrics.sheet_coverage(reports, tables.read("sheet_catalog"))
+    return metrics.sheet_coverage(reports, tables.read(SHEET_CATALOG_TABLE))
 
 
 def merged_eras(spark: SparkSession, source: str) -> DataFrame:

@@ -6,6 +6,7 @@ from triagelake.queries.common_sql import (
     ERAS,
     METRIC_TABLES,
     PROVIDERS,
+    SUMMARY,
     TABLES,
     TIMED_EVENTS,
     as_date,
@@ -15,6 +16,7 @@ from triagelake.queries.common_sql import (
     is_header,
     label,
     silver,
+    sum_or_zero,
     trimmed,
     union_all,
 )
@@ -99,6 +101,15 @@ SELECT org_code, quarter_start, quarterly_attendances, monthly_attendances, coal
         WHEN difference <> 0 THEN 'mismatch' ELSE 'ok' END AS status
 FROM quarters FULL JOIN months USING (org_code, quarter_start)"""
 
+RESTATEMENT_OVERCOUNTS = f"""
+SELECT report_date, count(*) FILTER (versions > 1) AS restating_trusts, metric, {sum_or_zero("summed")} AS all_versions,
+    {sum_or_zero("highest")} AS one_version, all_versions - one_version AS overcount
+FROM (
+    SELECT report_date, org_code, metric, count(*) AS versions, sum(value) AS summed, max(value) AS highest
+    FROM {SUMMARY} UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(COUNTS)}))
+    WHERE report_date IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY report_date, metric"""
+
 REPORTING_GAPS = f"""
 SELECT org_code, (month + INTERVAL 1 MONTH)::DATE AS gap_start, (following - INTERVAL 1 MONTH)::DATE AS gap_end,
     (date_diff('month', month, following) - 1)::INT AS months_missing

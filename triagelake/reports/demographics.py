@@ -9,15 +9,18 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triagelake.functions.numbers import number
 from triagelake.functions.text import canonical_code
-from triagelake.operators.eras import MAJOR_DEPARTMENTS, counted_once
+from triagelake.operators.eras import BREAKDOWN_KEYS, MAJOR_DEPARTMENTS, counted_once
 from triagelake.operators.joins import join_groups
-from triagelake.operators.metrics import spelling_totals
+from triagelake.operators.metrics import normalise_metrics, spelling_totals
 from triagelake.reports.trusts import is_monthly, trust_periods
+from triagelake.sources.datasets import NEWER_REPORT
 from triagelake.sources.sheet_catalog import ORGANISATION_BREAKDOWN
 
-# The categories that count attendances. The others count the admissions among them.
+# How the categories start that count attendances, and those that count the admissions among them.
 ATTENDANCE_PREFIX = "attendances_"
+ADMISSION_PREFIX = "admitted_"
 
 
 def _category_subtotals(breakdown_rows: DataFrame, *keys: str) -> DataFrame:
@@ -78,6 +81,28 @@ def mix_over_time(breakdown_rows: DataFrame) -> DataFrame:
     )
 
 
+def admission_rates(breakdown_rows: DataFrame) -> DataFrame:
+    """Admissions per attendance for each patient group, from the newer era, which alone counts them.
+
+    Admissions are the smaller figure and so more often withheld. A unit's month therefore counts only if it has
+    both figures, and of restated ones the greatest stands.
+    """
+    measured = rf"^({ATTENDANCE_PREFIX}|{ADMISSION_PREFIX})(.+)"
+
+    def figure(prefix: str) -> Column:
+        return F.max(F.when(F.col("metric").startswith(prefix), number(F.col("value"))))
+
+    return (
+        normalise_metrics(counted_once(breakdown_rows).where(F.col("source_report") == NEWER_REPORT))
+        .groupBy("breakdown_type", F.regexp_extract("metric", measured, 2).alias("patient_group"), *BREAKDOWN_KEYS)
+        .agg(figure(ATTENDANCE_PREFIX).alias("attendances"), figure(ADMISSION_PREFIX).alias("admitted"))
+        .dropna(subset=["attendances", "admitted"])
+        .groupBy("breakdown_type", "patient_group")
+        .agg(F.sum("attendances").alias("attendances"), F.sum("admitted").alias("admitted"))
+        .withColumn("admission_rate", F.try_divide("admitted", "attendances"))
+    )
+
+
 def trust_drilldown(breakdown_rows: DataFrame, crosswalk: DataFrame, providers: DataFrame) -> DataFrame:
     """Each provider trust's patient mix beside its mean monthly four-hour share.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions.dates import month_number, month_start
 from triagelake.functions.measures import RED_BELOW, gap_to_target, rag_band, share_within_4h
-from triagelake.operators.ordering import top_rows, with_descending_rank, with_nearest
+from triagelake.operators.ordering import exact_quantiles, top_rows, with_descending_rank, with_nearest
 
 MONTHLY = "Monthly"
 QUARTERLY = "Quarterly"
@@ -69,6 +69,13 @@ def performance_ranking(providers: DataFrame) -> DataFrame:
     )
 
 
+def performance_gap(providers: DataFrame) -> DataFrame:
+    """Per period, the exact shares that a tenth, half and nine tenths of the trusts stay within."""
+    deciles = {"weak_pct": 0.1, "median_pct": 0.5, "strong_pct": 0.9}
+    spread = exact_quantiles(trust_periods(providers), ["period_type", "report_date"], "pct_within_4h", deciles)
+    return spread.withColumn("gap", F.col("strong_pct") - F.col("weak_pct"))
+
+
 def rag_status(providers: DataFrame) -> DataFrame:
     """Every trust's colour band in every period, its gap to the target, and its band the time before."""
     share = F.col("pct_within_4h")

@@ -19,19 +19,11 @@ _SETTINGS_LOCK = RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Whatever is not given here comes from spark-submit or spark-defaults.conf.
-
-    Spark's defaults suit a cluster. On a single machine, and unless they are set, shuffles get one partition
-    per core and files are split finely enough to keep every core busy.
-    """
+    """Start a session. Whatever is not given here comes from spark-submit or spark-defaults.conf."""
     builder = SparkSession.builder.appName("triagelake").config(map={"spark.ui.enabled": "false", **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = {"spark.sql.session.timeZone": "UTC"}
-    if is_single_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.files.openCostInBytes"] = "256k"
-    for key, value in defaults.items():
-        spark.conf.set(key, spark.conf.get(key, value))
+    for key, default in {"spark.sql.session.timeZone": "UTC", **single_machine_defaults(spark)}.items():
+        spark.conf.set(key, spark.conf.get(key, default))
     return spark
 
 
@@ -39,6 +31,14 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
+def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, and files split finely enough to keep each busy. None for a cluster."""
+    if not is_single_machine(spark):
+        return {}
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.openCostInBytes": "256k"}
+
+
 @contextmanager
 def session_settings(
     spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None

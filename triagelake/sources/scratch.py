@@ -2,15 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from triagelake.session import is_single_machine
-from triagelake.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,18 +20,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/triagelake-{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A `scratch_folder` that is made for one block and removed when the block ends."""
-    folder = scratch_folder(spark, purpose)
-    file_system, path = storage.locate(spark, folder)
-    file_system.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        file_system.delete(path, True)
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage."""
     spark = rows.sparkSession

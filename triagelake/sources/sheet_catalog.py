@@ -6,41 +6,46 @@ from pyspark.sql import DataFrame
 
 from triagelake.sources.datasets import NEWER_REPORT, OLDER_REPORT
 
+SHEET_CATALOG_TABLE = "sheet_catalog"
 MAX_SHEETS = 10_000
 
 ORGANISATION_BREAKDOWN = "org"
-
-# The patient breakdowns, with the title that their sheets have in the workbooks.
-DEMOGRAPHIC_BREAKDOWNS = {
-    "age": "Age",
-    "gender": "Gender",
-    "ethnicity": "Ethnicity",
-    "chief_complaint": "Chief Complaint",
-    "frailty": "Frailty",
-}
+DEMOGRAPHIC_BREAKDOWNS = ("age", "gender", "ethnicity", "chief_complaint", "frailty")
 
 
 class Sheet(NamedTuple):
+    """A tab of one report's workbooks, and the breakdown that it feeds."""
+
     source_report: str
     sheet: str
     breakdown_type: str
 
 
-# How each era names its organisation summary, and the endings of its sheets for one breakdown.
-_SUMMARY_SHEETS = {
-    NEWER_REPORT: ("Summary",),
-    OLDER_REPORT: ("System & Provider Summary - T1", "System & Provider Summary - UTC"),
+# The tabs of the published workbooks as they are titled, by report and breakdown.
+_SHEET_TITLES = {
+    OLDER_REPORT: {
+        "org": ("System & Provider Summary - T1", "System & Provider Summary - UTC"),
+        "age": ("Age - T1", "Age - UTC"),
+        "gender": ("Gender - T1", "Gender - UTC"),
+        "ethnicity": ("Ethnicity - T1", "Ethnicity - UTC"),
+        "chief_complaint": ("Chief Complaint - T1", "Chief Complaint - UTC"),
+        "frailty": ("Frailty - T1", "Frailty - UTC"),
+    },
+    NEWER_REPORT: {
+        "org": ("Summary",),
+        "age": ("Age", "Age T1"),
+        "gender": ("Gender", "Gender T1"),
+        "ethnicity": ("Ethnicity", "Ethnicity T1"),
+        "chief_complaint": ("Chief Complaint", "Chief Complaint T1"),
+        "frailty": ("Frailty", "Frailty T1"),
+    },
 }
-_SHEET_ENDINGS = {NEWER_REPORT: ("", " T1"), OLDER_REPORT: (" - T1", " - UTC")}
-
-PUBLISHED_SHEETS = (
-    *(Sheet(report, name, ORGANISATION_BREAKDOWN) for report, names in _SUMMARY_SHEETS.items() for name in names),
-    *(
-        Sheet(report, title + ending, breakdown)
-        for report, endings in _SHEET_ENDINGS.items()
-        for breakdown, title in DEMOGRAPHIC_BREAKDOWNS.items()
-        for ending in endings
-    ),
+
+PUBLISHED_SHEETS = tuple(
+    Sheet(report, title, breakdown)
+    for report, breakdowns in _SHEET_TITLES.items()
+    for breakdown, titles in breakdowns.items()
+    for title in titles
 )
 
 

@@ -23,10 +23,18 @@ from triagelake.sources.datasets import (
     schema_of,
 )
 from triagelake.sources.lakehouse import Lakehouse, Layer, stream_files
-from triagelake.sources.sheet_catalog import PUBLISHED_SHEETS, Sheet, load_sheets
+from triagelake.sources.sheet_catalog import PUBLISHED_SHEETS, SHEET_CATALOG_TABLE, Sheet, load_sheets
 
 Source = str | Lakehouse
 
+# The raw tables whose columns never change. Those of the others are taken from their files.
+_FIXED_SCHEMAS = {
+    DELIVERIES_TABLE: schema_of(DELIVERY_COLUMNS),
+    EVENTS_TABLE: schema_of(CAPTURED_EVENT_COLUMNS),
+    MESSAGES_TABLE: schema_of(MESSAGE_COLUMNS),
+    SHEET_CATALOG_TABLE: schema_of(dict.fromkeys(Sheet._fields, "string")),
+}
+
 # What Silver knows about where a row came from. It is no part of the statistics, so reports do not see it.
 _LINEAGE_COLUMNS = ("source_file", "ingested_at", "delivery")
 
@@ -37,30 +45,35 @@ class CleanedTables(ABC):
     sheets: Sequence[Sheet]
 
     @abstractmethod
-    def cleaned(self, dataset: Dataset, repeats_ok: bool = False) -> DataFrame:
-        """A dataset's cleaned rows.
-
-        A job that takes only maxima or distinct values passes ``repeats_ok`` and may then get exact
-        repeats, which spares it the shuffle that removes them.
-        """
+    def cleaned(self, dataset: Dataset) -> DataFrame:
+        """A dataset's cleaned rows."""
 
     @abstractmethod
-    def events(self, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
+    def events(self, columns: Collection[str] = tuple(CLEANED_EVENT_COLUMNS)) -> DataFrame:
         """Some columns of one row per valid event."""
 
-    def cleaned_sheets(self, dataset: Dataset, sheets: Collection[str], repeats_ok: bool = False) -> DataFrame:
-        """The cleaned rows of some sheets of a long table."""
-        return self.cleaned(dataset, repeats_ok).where(F.col("sheet").isin(list(sheets)))
+    def dated(self, dataset: Dataset) -> DataFrame:
+        """The cleaned rows that have a date, for jobs that take only maxima or distinct values.
+
+        Exact repeats do no harm there and may remain, which spares the shuffle that removes them.
+        """
+        return self.cleaned(dataset).where(F.isnotnull("report_date"))
 
     def breakdown_rows(self, breakdowns: Collection[str] | None = None, repeats_ok: bool = False) -> DataFrame:
-        """Both eras of the detailed report as one long table, for some breakdown types or all."""
+        """Both eras of the detailed report as one long table, for some breakdown types or all.
+
+        With ``repeats_ok`` exact repeats may remain, as in `dated`.
+        """
         sheets = [sheet for sheet in self.sheets if breakdowns is None or sheet.breakdown_type in breakdowns]
         reports = {
-            report: self.cleaned_sheets(dataset, eras.breakdowns_by_sheet(sheets, report), repeats_ok)
+            report: self._cleaned_sheets(dataset, eras.breakdowns_by_sheet(sheets, report), repeats_ok)
             for report, dataset in REPORT_ERAS.items()
         }
         return eras.merge_eras(reports, sheets)
 
+    def _cleaned_sheets(self, dataset: Dataset, sheets: Collection[str], repeats_ok: bool) -> DataFrame:
+        return self.cleaned(dataset).where(F.col("sheet").isin(list(sheets)))
+
 
 class SourceTables(CleanedTables):
     """A folder with one raw table ``<name>.parquet`` per input. Cleaning is part of each query's plan."""
@@ -73,32 +86,33 @@ class SourceTables(CleanedTables):
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(table))
+        """A table as it was given."""
+        return self.spark.read.load(self.location(table), "parquet", _FIXED_SCHEMAS.get(table))
+
+    def stream(self, table: str) -> DataFrame:
+        """The events, messages or deliveries as a stream."""
+        return stream_files(self.spark, self.location(table), _FIXED_SCHEMAS[table])
 
     def raw(self, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
+        """Some statistics tables as they were given."""
         return {dataset: self.read(dataset.name) for dataset in datasets}
 
-    def cleaned(self, dataset: Dataset, repeats_ok: bool = False) -> DataFrame:
-        return cleaning.clean(self.read(dataset.name), dataset, repeats_ok)
-
-    def cleaned_sheets(self, dataset: Dataset, sheets: Collection[str], repeats_ok: bool = False) -> DataFrame:
-        return cleaning.clean_sheets(self.read(dataset.name), sheets, repeats_ok)
-
     @cached_property
     def sheets(self) -> Sequence[Sheet]:
-        return load_sheets(self.read("sheet_catalog"))
+        return load_sheets(self.read(SHEET_CATALOG_TABLE))
 
-    def events(self, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
-        return first_captures(valid_events(self.read(EVENTS_TABLE)), columns)
+    def cleaned(self, dataset: Dataset) -> DataFrame:
+        return cleaning.clean(self.read(dataset.name), dataset)
 
-    def event_stream(self) -> DataFrame:
-        return stream_files(self.spark, self.location(EVENTS_TABLE), schema_of(CAPTURED_EVENT_COLUMNS))
+    def events(self, columns: Collection[str] = tuple(CLEANED_EVENT_COLUMNS)) -> DataFrame:
+        return first_captures(valid_events(self.read(EVENTS_TABLE)), columns)
 
-    def message_stream(self) -> DataFrame:
-        return stream_files(self.spark, self.location(MESSAGES_TABLE), schema_of(MESSAGE_COLUMNS))
+    def dated(self, dataset: Dataset) -> DataFrame:
+        return cleaning.dated_rows(self.read(dataset.name), dataset)
 
-    def delivery_stream(self) -> DataFrame:
-        return stream_files(self.spark, self.location(DELIVERIES_TABLE), schema_of(DELIVERY_COLUMNS))
+    def _cleaned_sheets(self, dataset: Dataset, sheets: Collection[str], repeats_ok: bool) -> DataFrame:
+        rows = cleaning.sheet_rows(self.read(dataset.name), sheets)
+        return rows if repeats_ok else rows.distinct()
 
 
 class StoredSilver(CleanedTables):
@@ -108,12 +122,12 @@ class StoredSilver(CleanedTables):
         self.silver = silver
         self.sheets = sheets
 
-    def cleaned(self, dataset: Dataset, repeats_ok: bool = False) -> DataFrame:
+    def cleaned(self, dataset: Dataset) -> DataFrame:
         rows = self.silver.read(dataset.name).drop(*_LINEAGE_COLUMNS)
         # Where dates name the folders, Spark guesses their type, and cannot if all of them are null.
         return rows.withColumn("report_date", F.col("report_date").cast("date"))
 
-    def events(self, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
+    def events(self, columns: Collection[str] = tuple(CLEANED_EVENT_COLUMNS)) -> DataFrame:
         return self.silver.read(EVENTS_TABLE, schema_of(CLEANED_EVENT_COLUMNS)).select(*columns)
 
 

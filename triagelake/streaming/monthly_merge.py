@@ -46,7 +46,8 @@ def merge_deliveries(files: DataFrame, lakehouse: Lakehouse) -> DataFrame:
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*SUMMARY_KEY).agg(F.max_by(F.struct(*lines.columns), "delivery").alias("last")).select("last.*")
+    last = F.max_by(F.struct(*lines.columns), "delivery")
+    return lines.groupBy(*SUMMARY_KEY).agg(last.alias("last")).select("last.*")
 
 
 def _unless_superseded(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from triagelake.session import session_settings
+from triagelake.session import session_settings, single_machine_defaults
 from triagelake.sources.lakehouse import Layer
 
 # Remembered event ids soon outgrow an executor's heap, so state goes to RocksDB unless the session says
@@ -59,5 +59,5 @@ def _start(
 ) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so they can be put back at once.
-    with session_settings(layer.spark, settings, _STATE_DEFAULTS):
+    with session_settings(layer.spark, settings, _STATE_DEFAULTS | single_machine_defaults(layer.spark)):
         return writer.option("checkpointLocation", layer.checkpoint_folder(table)).start()
