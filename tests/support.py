@@ -34,7 +34,9 @@ class Inbox:
 
     def deliver(self, rows: list | pa.Table) -> None:
         table = rows if isinstance(rows, pa.Table) else arrow_table(rows, self.columns)
-        pq.write_table(table, self.folder / f"{uuid.uuid4().hex}.parquet")
+        unfinished = self.folder / ".unfinished"
+        pq.write_table(table, unfinished)
+        unfinished.rename(self.folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_published_files(tables: str, folder: Path) -> str:

@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 
-from tests.support import assert_rows, records
-from triagelake.operators.cleaning import clean, dated_rows, sheet_rows
+from tests.support import assert_rows, physical_plan, records
+from triagelake.operators.cleaning import clean, clean_and_count, dated_rows, sheet_rows
 from triagelake.plans.silver import CHECK_REPORT_TABLE, FAILING_ROWS_TABLE, clean_datasets, run_quality_gate
 from triagelake.sources.datasets import MONTHLY_SUMMARY, PROVIDERS
 from triagelake.sources.tables import StoredSilver
@@ -76,6 +77,11 @@ def test_the_account_stays_exact_when_tasks_are_retried(raw, lakehouse):
     assert_rows(clean_datasets({MONTHLY_SUMMARY: flaky}, lakehouse), ACCOUNT)
 
 
+def test_no_shuffle_follows_the_counting_so_a_lost_executor_cannot_repeat_it(raw):
+    after_counting, found, _ = physical_plan(clean_and_count(raw, MONTHLY_SUMMARY, Observation())).partition("Metrics")
+    assert found and "Exchange" not in after_counting
+
+
 @pytest.mark.parametrize("rows", [[], [("n/a", "A", 1, "summary.csv")]], ids=["no rows", "no dates"])
 def test_a_summary_without_dates_can_be_read_back(frame, lakehouse, rows):
     clean_datasets({MONTHLY_SUMMARY: frame(rows, RAW_COLUMNS)}, lakehouse)

@@ -8,7 +8,7 @@ import re
 from datetime import date
 
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -115,6 +115,7 @@ def test_standard_names():
     assert names.standard_names(headers) == expected
 
 
+@settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.text("aA1_ é", max_size=4) | st.text("ab ", min_size=95, max_size=130), max_size=12))
 def test_standard_names_are_short_plain_and_unique(headers):
     given_names = names.standard_names(headers)

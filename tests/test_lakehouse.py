@@ -9,6 +9,7 @@ from triagelake.plans.live_refresh import SNAPSHOT_TABLE, publish_snapshot
 from triagelake.session import run_together, session_settings
 from triagelake.sources.lakehouse import Lakehouse
 from triagelake.sources.scratch import materialise, scratch_folder
+from triagelake.streaming.runner import append_available
 
 
 def test_replacing_accepts_other_columns_and_raw_headers(spark, frame, lakehouse):
@@ -45,6 +46,13 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, frame, tmp_path):
     assert_rows(spark.table("guarded_gold.theirs"), [(1,)])
 
 
+def test_a_table_that_a_stream_appends_to_cannot_be_replaced(frame, lakehouse):
+    rows = lakehouse.bronze.replace("events", frame([(1,)], "value int"))
+    append_available(lakehouse.bronze.read_stream("events", rows.schema), lakehouse.silver, "events")
+    with pytest.raises(ValueError, match="a stream appends"):
+        lakehouse.silver.replace("events", rows)
+
+
 def test_another_file_format_and_an_awkward_root(spark, frame, tmp_path):
     root = tmp_path / "the team's lake"
     gold = Lakehouse.under(spark, str(root), "orc_", "orc").gold

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Inbox, assert_matches_sql, assert_rows, records, run_sql
-from triagelake.queries import live_sql
+from triagelake.queries import live, live_sql
 from triagelake.reports.trusts import latest_status
 from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, EVENTS_TABLE, PROVIDERS
 from triagelake.sources.tables import SourceTables
@@ -50,10 +50,11 @@ def test_trust_board(spark, in_two_runs, lakehouse, odd_tables):
     assert_matches_sql(board, live_sql.TRUST_BOARD, odd_tables)
 
 
-def test_daily_estimates(in_two_runs, lakehouse, odd_tables):
-    estimated = {row[:3]: row[3] for row in records(in_two_runs(monitors.refresh_daily_estimates, lakehouse.gold))}
+def test_daily_estimates(spark, in_two_runs, lakehouse, odd_tables):
+    estimates = records(in_two_runs(monitors.refresh_daily_estimates, lakehouse.gold))
     exact = {row[:3]: row[3] for row in records(run_sql(live_sql.EXACT_DAILY_EVENTS, odd_tables))}
-    assert estimated == pytest.approx(exact, rel=0.05, abs=2)
+    assert {row[:3]: row[3] for row in estimates} == pytest.approx(exact, rel=0.05, abs=2)
+    assert_rows(live.daily_estimates(spark, odd_tables), estimates)
 
 
 def test_a_batch_given_again_repairs_a_half_replaced_table(frame, lakehouse, tmp_path):

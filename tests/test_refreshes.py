@@ -1,15 +1,17 @@
 """The batch and live refreshes from end to end, run from the command line as a scheduler would."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, records, run_sql, write_published_files
 from triagelake import cli
+from triagelake.operators.eras import BREAKDOWN_KEYS
 from triagelake.plans import batch_refresh, live_refresh, run_log
 from triagelake.plans.silver import GateFailed
-from triagelake.queries import common_sql, dashboard, dashboard_sql, gold_sql, live, live_sql
+from triagelake.queries import common_sql, dashboard, dashboard_sql, gold, gold_sql, live, live_sql
 from triagelake.sources.datasets import DATASETS
 from triagelake.sources.lakehouse import Lakehouse
 
@@ -77,15 +79,21 @@ def test_reports_read_silver_without_cleaning_again(spark, refreshed, command, t
     assert_matches_sql(spark.read.parquet(str(tmp_path / "cards")), dashboard_sql.HEADLINE_CARDS, tiny_tables)
 
 
-def test_report_tables_get_a_layer_of_their_own(spark, refreshed, command, tiny_tables, tmp_path, capsys):
+def test_report_tables_get_a_layer_of_their_own(spark, refreshed, command, tiny_tables, tmp_path):
     assert command("build-reports", "--reports", tmp_path / "reports") == 0
-    listed = [[cell.strip() for cell in line.split("|")[1:-1]] for line in capsys.readouterr().out.splitlines()[3:14]]
-    expected = records(run_sql(gold_sql.BUILD_REPORT_TABLES, tiny_tables))
-    assert {(name, int(rows)) for name, rows, *_ in listed} == {row[:2] for row in expected}
-    for name, _, columns, _, size in listed:
-        assert int(columns) == len(spark.table(f"{PREFIX}reports.{name}").columns)
-        assert int(size) == sum(file.stat().st_size for file in Path(tmp_path, "reports", name).glob("*.parquet"))
-    assert "avg_value" in refreshed.gold.table("ecds_performance").columns
+    ages = spark.table(f"{PREFIX}reports.ecds_age_breakdown").select(*BREAKDOWN_KEYS, *gold.EXPECTED_METRICS["age"])
+    assert_matches_sql(ages, gold_sql.AGE_BREAKDOWN, tiny_tables)
+    assert_matches_sql(spark.table(f"{PREFIX}reports.ecds_performance"), gold_sql.PERFORMANCE_LONG, tiny_tables)
+    assert_matches_sql(spark.table(f"{PREFIX}gold.ecds_performance"), gold_sql.PERFORMANCE_SPREAD, tiny_tables)
+
+
+def test_listed_sizes_are_those_of_the_files(spark, lakehouse, tiny_tables, tmp_path):
+    def measured(folder: Path) -> tuple:
+        table, files = pq.read_table(folder), list(folder.glob("[!.]*"))
+        return folder.name, table.num_rows, table.num_columns, len(files), sum(file.stat().st_size for file in files)
+
+    sizes = gold.report_table_sizes(spark, tiny_tables, lakehouse)
+    assert_rows(sizes, [measured(folder) for folder in (tmp_path / "lake" / "gold").iterdir()])
 
 
 def test_the_gate_tells_a_scheduler_when_a_check_fails(refreshed, command):
@@ -147,6 +155,19 @@ def test_the_run_log_records_failures_and_what_a_resumed_run_reuses(lakehouse):
     assert ran == ["first", "second", "second", "third", "first", "second", "third"]
 
 
+def test_nothing_is_reused_after_a_run_that_was_killed_in_its_first_stage(lakehouse):
+    def run(first: Mock, second: Mock, resume: bool) -> None:
+        run_log.run_stages("job", {"first": first, "second": second}, lakehouse.audit, resume)
+
+    working = Mock(return_value=0)
+    with pytest.raises(run_log.StageFailed):
+        run(working, Mock(side_effect=OSError), resume=False)
+    with pytest.raises(KeyboardInterrupt):
+        run(Mock(side_effect=KeyboardInterrupt), working, resume=False)
+    run(working, working, resume=True)
+    assert working.call_count == 3
+
+
 def test_a_second_live_refresh_without_new_messages_changes_nothing(spark, lakehouse, tiny_tables):
     for _ in range(2):
         assert_matches_sql(live.refresh(spark, tiny_tables, lakehouse), live_sql.REFRESH, tiny_tables)

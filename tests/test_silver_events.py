@@ -68,6 +68,8 @@ def test_an_endless_stream_forgets_old_ids_but_not_recent_ones(inbox, lakehouse)
         for hour in range(10, 15):
             sent += [event(f"{hour}-{number}", f"{hour}:00:00") for number in range(10)]
             inbox.deliver(sent)
+            # The first wait can end with a poll that began just before the file landed.
+            query.processAllAvailable()
             query.processAllAvailable()
         remembered = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress if batch.numInputRows]
     finally:

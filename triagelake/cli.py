@@ -29,6 +29,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and return its exit status."""
     options = _parser().parse_args(arguments)
     return options.command(options) or 0
 

@@ -35,10 +35,12 @@ def code_names(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 
 def provider_names(aliases: DataFrame) -> DataFrame:
+    """The rows of `code_names` that come from the provider statistics."""
     return aliases.where("is_provider").select(F.col("code").alias("provider_code"), "name")
 
 
 def detail_names(aliases: DataFrame) -> DataFrame:
+    """The rows of `code_names` that come from the detailed reports."""
     return aliases.where(~F.col("is_provider")).select(F.col("code").alias("detail_code"), "name")
 
 

@@ -16,6 +16,7 @@ from triagelake.functions.evaluation import computed_once
 from triagelake.functions.measures import total
 from triagelake.functions.names import standard_names
 from triagelake.functions.text import is_footer_code
+from triagelake.operators.reshape import clustered
 from triagelake.sources.datasets import Dataset
 
 SOURCE_FILE_COLUMN = "_source_file"
@@ -83,16 +84,16 @@ def sheet_rows(raw: DataFrame, sheets: Collection[str]) -> DataFrame:
 
 
 def clean_and_count(raw: DataFrame, dataset: Dataset, counts: Observation) -> DataFrame:
-    """The rows of `clean`. Writing them also fills ``counts`` with what each step dropped.
+    """The rows of `clean`, laid out for Silver. Writing them also fills ``counts`` with what each step dropped.
 
-    Every row is counted after the shuffle, in the stage that writes. Spark reports that stage once per
+    Every row is counted after the last shuffle, in the stage that writes. Spark reports that stage once per
     partition, so the counts stay exact when lost executors make it repeat earlier work.
     """
     flagged = parse_report_date(flag_header_rows(raw))
     distinct = flagged.groupBy(*flagged.columns).agg(F.count("*").alias("_copies"))
     header, copies, footer = F.col("_is_header"), F.col("_copies"), _is_footer(flagged, dataset)
     kept = ~header & ~footer
-    counted = distinct.observe(
+    counted = clustered(distinct, dataset.partition_column).observe(
         counts,
         total(copies).alias("rows_in"),
         total(F.when(header, copies)).alias("header_rows"),

@@ -1,4 +1,4 @@
-"""Stacking tables, and choosing their columns by type."""
+"""Stacking tables, choosing their columns by type, and laying them out for writing."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -15,3 +15,8 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The columns of any numeric type, decimals included."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def clustered(rows: DataFrame, partition_column: str | None) -> DataFrame:
+    """Gather the rows of each partition so that they make few files. Spark splits one too large for a task."""
+    return rows.hint("rebalance", partition_column) if partition_column else rows

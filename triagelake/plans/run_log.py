@@ -15,7 +15,7 @@ from triagelake.sources.lakehouse import Layer
 RUN_LOG_TABLE = "run_log"
 FAILURE_NOTICES_TABLE = "failure_notices"
 
-SUCCEEDED, REUSED, FAILED, SKIPPED = "succeeded", "reused", "failed", "skipped"
+STARTED, SUCCEEDED, REUSED, FAILED, SKIPPED = "started", "succeeded", "reused", "failed", "skipped"
 
 _RUN_COLUMNS = {"job_name": "string", "run_id": "string", "started_at": "timestamp"}
 _LOG_COLUMNS = _RUN_COLUMNS | {"stage": "string", "status": "string", "rows_stored": "bigint"}
@@ -23,6 +23,8 @@ _NOTICE_COLUMNS = _RUN_COLUMNS | {"stage": "string", "status": "string", "error"
 
 
 class Outcome(NamedTuple):
+    """How one stage of a run ended."""
+
     stage: str
     status: str
     rows_stored: int | None = None
@@ -45,6 +47,9 @@ def run_stages(job_name: str, stages: Mapping[str, Callable[[], int | None]], au
 
     names = list(stages)
     reusable = _completed_by_unfinished_run(job_name, names, audit) if resume else set()
+    if not reusable:
+        # A run that is killed in its first stage must leave a trace, or an older run's would pass for the last.
+        log(Outcome(names[0], STARTED))
     for index, name in enumerate(names):
         if name in reusable:
             log(Outcome(name, REUSED))
@@ -62,13 +67,19 @@ def run_stages(job_name: str, stages: Mapping[str, Callable[[], int | None]], au
 
 def run_history(job_name: str, audit: Layer) -> DataFrame:
     """The outcome of every stage of every run of a job."""
+    return _log_entries(job_name, audit).where(F.col("status") != STARTED)
+
+
+def _log_entries(job_name: str, audit: Layer) -> DataFrame:
     if not audit.holds(RUN_LOG_TABLE):
         return local_rows(audit.spark, [], _LOG_COLUMNS)
     return audit.read(RUN_LOG_TABLE, schema_of(_LOG_COLUMNS)).where(F.col("job_name") == job_name)
 
 
 def _completed_by_unfinished_run(job_name: str, stages: list[str], audit: Layer) -> set[str]:
-    latest = run_history(job_name, audit).orderBy(F.desc("started_at")).take(len(stages))
-    last_run = [outcome for outcome in latest if outcome.run_id == latest[0].run_id]
-    completed = {outcome.stage for outcome in last_run if outcome.status in (SUCCEEDED, REUSED)}
+    latest = _log_entries(job_name, audit).orderBy(F.desc("started_at")).first()
+    if latest is None:
+        return set()
+    is_done = (F.col("run_id") == latest.run_id) & F.col("stage").isin(stages) & F.col("status").isin(SUCCEEDED, REUSED)
+    completed = {outcome.stage for outcome in run_history(job_name, audit).where(is_done).take(len(stages))}
     return set() if completed.issuperset(stages) else completed

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triagelake.operators import deliveries, workbooks
 from triagelake.operators.cleaning import clean
 from triagelake.operators.events import first_captures, valid_events
-from triagelake.operators.reshape import stack
+from triagelake.operators.reshape import clustered, stack
 from triagelake.plans import bronze, inventory, silver
 from triagelake.reports import national
 from triagelake.session import run_together
@@ -27,7 +27,7 @@ def clean_datasets(spark: SparkSession, source: str, lakehouse: Lakehouse | None
 def clean_monthly_summary(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Replace the Silver monthly summary, and return it row by row."""
     layer = (lakehouse or Lakehouse.scratch(spark)).silver
-    rows = SourceTables(spark, source).cleaned(MONTHLY_SUMMARY)
+    rows = clustered(SourceTables(spark, source).cleaned(MONTHLY_SUMMARY), MONTHLY_SUMMARY.partition_column)
     return layer.replace(MONTHLY_SUMMARY.name, rows, MONTHLY_SUMMARY.partition_column)
 
 

@@ -24,6 +24,7 @@ def freshness(events: DataFrame) -> DataFrame:
 
 
 def most_recent(events: DataFrame, count: int = 100) -> DataFrame:
+    """The latest arrivals, numbered from the newest."""
     return top_rows(events.select(*EVENT_FIELDS), [F.desc("arrival_time"), F.asc("event_id")], count)
 
 

@@ -21,6 +21,7 @@ LARGE_TRUST_ATTENDANCES = 100_000
 
 
 def is_monthly() -> Column:
+    """True for rows whose period type is spelt exactly so."""
     return F.col("period_type") == MONTHLY
 
 

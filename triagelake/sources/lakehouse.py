@@ -24,14 +24,9 @@ def _plain(name: str) -> str:
     return name
 
 
-def clustered(rows: DataFrame, partition_column: str | None) -> DataFrame:
-    """Gather each partition's rows into few files; Spark splits a partition that is too large for one task."""
-    return rows.hint("rebalance", partition_column) if partition_column else rows
-
-
 @dataclass(frozen=True)
 class Layer:
-    """Tables are external and written once: the catalog entry points at the table's own folder."""
+    """Tables in a file format such as Parquet or ORC. Each is written once, and its catalog entry points at it."""
 
     spark: SparkSession
     name: str
@@ -61,6 +56,7 @@ class Layer:
         return f"{self.root}/_checkpoints/{_plain(table)}"
 
     def holds(self, table: str) -> bool:
+        """Whether the table has a folder, whatever the catalog says."""
         return storage.exists(self.spark, self.folder(table))
 
     def create_schema(self) -> None:
@@ -81,8 +77,10 @@ class Layer:
 
     def replace(self, table: str, rows: DataFrame, partition_column: str | None = None) -> DataFrame:
         """Overwrite one table, whatever its folder or columns were, and return it as stored."""
+        if storage.exists(self.spark, f"{self.folder(table)}/_spark_metadata"):
+            raise ValueError(f"a stream appends to {self.full_name(table)}, and would not write its rows again")
         self.unregister(table)
-        writer = clustered(rows, partition_column).write.option("partitionOverwriteMode", "static")
+        writer = rows.write.option("partitionOverwriteMode", "static")
         writer.save(self.folder(table), self.table_format, "overwrite", partition_column)
         stored = self.register(table, rows.schema, partition_column)
         if partition_column and stored.isEmpty():

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.operators.joins import join_groups
+from triagelake.operators.reshape import clustered
 from triagelake.sources import storage
-from triagelake.sources.lakehouse import Layer, clustered
+from triagelake.sources.lakehouse import Layer
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -36,7 +37,8 @@ def upsert(
         publish(changes)
         return
 
-    spark = changes.sparkSession
+    # The stream's own session may have adaptive execution off, and the merge relies on it to split hot keys.
+    spark = layer.spark
     pending = f"{layer.checkpoint_folder(table)}/pending"
     saved = f"{pending}/batch_id={batch_id}"
     reader = spark.read.schema(changes.schema).format(layer.table_format)
