@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,6 +3,7 @@
 import csv
 import math
 import uuid
+from collections import Counter
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from pathlib import Path
@@ -65,11 +66,12 @@ def records(table: pa.Table | DataFrame) -> list[tuple]:
 
 def assert_rows(actual: pa.Table | DataFrame, expected: list[tuple]) -> None:
     """The same rows in any order, with doubles equal up to the order in which they were added."""
-    found, wanted = sorted(records(actual), key=_order), sorted(expected, key=_order)
+    all_found, all_wanted = Counter(records(actual)), Counter(expected)
+    found = sorted((all_found - all_wanted).elements(), key=_order)
+    wanted = sorted((all_wanted - all_found).elements(), key=_order)
     for one, other in zip(found, wanted):
-        same = one == other or (len(one) == len(other) and all(map(_same, one, other)))
-        assert same, f"found {one}, expected {other}"
-    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+        assert len(one) == len(other) and all(map(_same, one, other)), f"found {one}, expected {other}"
+    assert len(found) == len(wanted), f"surplus {found[len(wanted) :][:5]}, missing {wanted[len(found) :][:5]}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:

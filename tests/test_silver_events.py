@@ -9,6 +9,7 @@ from tests.support import Inbox, assert_rows, records, run_sql, utc
 from triagelake.operators.events import first_captures, valid_events
 from triagelake.queries import live
 from triagelake.queries.common_sql import VALID_EVENTS
+from triagelake.session import session_settings
 from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, EVENTS_TABLE
 from triagelake.streaming.repeats import thin_repeats
 from triagelake.streaming.silver_events import (
@@ -61,8 +62,9 @@ def test_runs_remember_ids_and_the_cutoff_and_account_for_every_row(inbox, lakeh
     )
 
 
-def test_an_endless_stream_forgets_old_ids_but_not_recent_ones(inbox, lakehouse):
-    query = start_silver_events(inbox.stream, lakehouse.silver, forget_ids=True, every="100 milliseconds")
+def test_an_endless_stream_forgets_old_ids_but_not_recent_ones(spark, inbox, lakehouse):
+    with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = start_silver_events(inbox.stream, lakehouse.silver, forget_ids=True, every="100 milliseconds")
     sent = []
     try:
         for hour in range(10, 15):
@@ -74,7 +76,7 @@ def test_an_endless_stream_forgets_old_ids_but_not_recent_ones(inbox, lakehouse)
         remembered = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress if batch.numInputRows]
     finally:
         query.stop()
-    assert max(remembered) <= 20
+    assert 10 <= max(remembered) <= 20
     assert_rows(lakehouse.silver.read(EVENTS_TABLE).select("event_id"), [(row["event_id"],) for row in sent])
 
 

@@ -9,7 +9,8 @@ from triagelake.functions.evaluation import computed_once
 from triagelake.functions.names import standard_name, unique_name_array
 from triagelake.functions.numbers import integer, number
 from triagelake.functions.text import is_footer_code, normalised_label
-from triagelake.sources.datasets import MONTHLY_SUMMARY
+from triagelake.operators.cleaning import parse_report_date
+from triagelake.sources.datasets import MONTHLY_SUMMARY, SUMMARY_COUNTS
 
 LINES_PER_BLOCK = 1000
 
@@ -65,18 +66,16 @@ def parse_summary_lines(files: DataFrame) -> DataFrame:
         named, F.col("file_name").alias("source_file"), "delivered_at", "header_line", positions.alias("positions")
     )
 
-    def figure(index: int, column: str) -> Column:
+    def text(index: int) -> Column:
         cell = F.get("cells", F.col("positions")[index] - 1)
-        text = F.when(F.isnull("reason") & (cell != ""), cell)
-        if column == "report_date":
-            return readable_date(text)
-        return text if columns[column] == "string" else integer(text, columns[column])
+        return F.when(F.isnull("reason") & (cell != ""), cell)
 
-    figures = (figure(index, column).alias(column) for index, column in enumerate(columns))
-    return (
+    texts = (text(index).alias(column) for index, column in enumerate(columns))
+    return parse_report_date(
         lines.where(F.col("line") != F.col("header_line"))
-        .select("file_id", "line_no", "source_file", "delivered_at", "line", "reason", *figures)
+        .select("file_id", "line_no", "source_file", "delivered_at", "line", "reason", *texts)
         .where(~is_footer_code("org_code"))
+        .withColumns({count: integer(F.col(count)) for count in SUMMARY_COUNTS})
     )
 
 

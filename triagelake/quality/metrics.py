@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.functions.evaluation import computed_once
+from triagelake.functions.measures import total
 from triagelake.functions.text import normalised_label
 from triagelake.operators.eras import department_basis
 from triagelake.operators.joins import attach_summary, join_groups
@@ -30,14 +31,11 @@ def sheet_coverage(reports: Mapping[str, DataFrame], catalog: DataFrame) -> Data
 
     One without a ``breakdown_type`` never reaches Gold, and one without rows is catalogued in vain.
     """
-    sightings = (
-        rows.select(F.lit(report).alias("source_report"), "sheet", F.lit(True).alias("is_data"))
-        for report, rows in reports.items()
-    )
+    found = (rows.groupBy(F.lit(report).alias("source_report"), "sheet").count() for report, rows in reports.items())
     return (
-        stack([*sightings, catalog])
+        stack([*found, catalog])
         .groupBy("source_report", "sheet")
-        .agg(F.max("breakdown_type").alias("breakdown_type"), F.count("is_data").alias("row_count"))
+        .agg(F.max("breakdown_type").alias("breakdown_type"), total("count").alias("row_count"))
         .select("source_report", "sheet", department_basis("sheet").alias("basis"), "breakdown_type", "row_count")
     )
 

@@ -9,12 +9,13 @@ from triagelake.session import session_settings, single_machine_defaults
 from triagelake.sources.lakehouse import Layer
 
 # Remembered event ids soon outgrow an executor's heap, so state goes to RocksDB unless the session says
-# otherwise.
+# otherwise. Counting its rows would cost a second lookup for every new id.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
