@@ -32,6 +32,12 @@ def in_two_runs(spark, odd_tables, tmp_path):
     return run
 
 
+def test_a_backfill_writes_one_file_per_small_day(spark, lakehouse, tiny_tables, tmp_path):
+    live.events_over_time(spark, tiny_tables, lakehouse)
+    days = (tmp_path / "lake" / "gold" / monitors.EVENTS_OVER_TIME_TABLE).glob("day=*")
+    assert {len(list(day.glob("*.parquet"))) for day in days} == {1}
+
+
 def test_hourly_counts(in_two_runs, lakehouse, odd_tables):
     counts = in_two_runs(monitors.refresh_events_over_time, lakehouse.gold)
     assert_matches_sql(counts, live_sql.EVENTS_OVER_TIME, odd_tables)

@@ -7,6 +7,21 @@ import pytest
 from tests.support import assert_matches_sql, physical_plan
 from triagelake.cli import QUERIES
 
+# Estimates, models and results with an open choice. Other tests hold them to what they promise.
+OPEN_QUERIES = {
+    "dashboard.performance_quantiles",
+    "gold.report_table_sizes",
+    "identity.proposed_providers",
+    "live.daily_estimates",
+    "live.silver_events",
+    "models.age_mix_peer_groups",
+    "models.left_before_alerts",
+    "models.left_before_thresholds",
+    "models.red_band_risks",
+    "models.winter_wait_forecast",
+    "quality.estimated_trusts",
+}
+
 # The queries that store, measure or stream something on the way, which is where having no rows can hurt.
 MULTI_STEP_QUERIES = (
     "dashboard.growth_as_leading_indicator",
@@ -24,13 +39,13 @@ MULTI_STEP_QUERIES = (
 )
 
 
-def sql_of(name: str) -> str | None:
+def sql_of(name: str) -> str:
     """A query's SQL is the constant of the same name in the module beside it."""
     module, function = name.split(".")
-    return getattr(importlib.import_module(f"triagelake.queries.{module}_sql"), function.upper(), None)
+    return getattr(importlib.import_module(f"triagelake.queries.{module}_sql"), function.upper())
 
 
-@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_QUERIES])
 def test_on_odd_tables(spark, odd_tables, name):
     result = QUERIES[name](spark, odd_tables)
     assert_matches_sql(result, sql_of(name), odd_tables)

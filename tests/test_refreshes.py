@@ -10,9 +10,10 @@ from tests.support import assert_matches_sql, assert_rows, records, run_sql, wri
 from triagelake import cli
 from triagelake.operators.eras import BREAKDOWN_KEYS
 from triagelake.plans import batch_refresh, live_refresh, run_log
+from triagelake.plans.bronze import ingest_datasets
 from triagelake.plans.silver import GateFailed
 from triagelake.queries import common_sql, dashboard, dashboard_sql, gold, gold_sql, live, live_sql
-from triagelake.sources.datasets import DATASETS
+from triagelake.sources.datasets import DATASETS, GROWTH_RATES
 from triagelake.sources.lakehouse import Lakehouse
 
 SUMMARY_SQL = {
@@ -64,6 +65,12 @@ def test_bronze_holds_the_files_unchanged_with_their_lineage(refreshed, tiny_tab
     assert file_name == dataset.file_name and load_time
 
 
+def test_inferred_types_agree_with_the_registry(raw_folder, lakehouse):
+    ingest_datasets(raw_folder, lakehouse.bronze, [GROWTH_RATES], infer_types=True)
+    inferred = [data_type for _, data_type in lakehouse.bronze.table(GROWTH_RATES.name).dtypes]
+    assert inferred[:-2] == [data_type.replace("bigint", "int") for data_type in GROWTH_RATES.column_types.values()]
+
+
 @pytest.mark.parametrize("table", SUMMARY_SQL)
 def test_gold_is_right_when_built_from_stored_silver(spark, refreshed, tiny_tables, table):
     assert_matches_sql(spark.table(f"{PREFIX}gold.{table}"), SUMMARY_SQL[table], tiny_tables)
@@ -175,7 +182,7 @@ def test_a_second_live_refresh_without_new_messages_changes_nothing(spark, lakeh
 
 
 def test_monitors_follow_the_live_refresh(spark, refreshed, command, tiny_tables):
-    assert command("refresh-live", "--messages", f"{tiny_tables}/ae_event_messages.parquet") == 0
+    assert command("refresh-live", "--messages", f"{tiny_tables}/ae_event_messages.parquet", "--forget-ids") == 0
     assert command("refresh-monitors") == 0
     snapshot = refreshed.gold.table(live_refresh.SNAPSHOT_TABLE).dropna(subset="org_code")
     board = refreshed.gold.table("live_trust_board").select("org_code", "events")

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import Inbox, assert_rows, records, run_sql, utc
@@ -12,6 +13,7 @@ from triagelake.queries.common_sql import VALID_EVENTS
 from triagelake.session import session_settings
 from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, EVENTS_TABLE
 from triagelake.streaming.repeats import thin_repeats
+from triagelake.streaming.runner import start_appending
 from triagelake.streaming.silver_events import (
     REJECTED_EVENTS_TABLE,
     RunReport,
@@ -42,10 +44,9 @@ def test_runs_remember_ids_and_the_cutoff_and_account_for_every_row(inbox, lakeh
     )
     assert (first, first.repeated_rows) == (RunReport(None, rows_read=5, invalid_rows=2, late_rows=0, added_rows=2), 1)
 
-    idle = run()
-    assert (idle.rows_read, idle.added_rows) == (0, 0)
-
     cutoff = utc("2026-07-01 10:00")
+    assert run() == RunReport(cutoff, rows_read=0, invalid_rows=0, late_rows=0, added_rows=0)
+
     second = run(event("a", "10:05:00"), event("a", "09:00:00"), event("b", "10:00:00"), event("c", "10:00:00.000001"))
     assert second == RunReport(cutoff, rows_read=4, invalid_rows=0, late_rows=2, added_rows=1)
 
@@ -62,6 +63,42 @@ def test_runs_remember_ids_and_the_cutoff_and_account_for_every_row(inbox, lakeh
     )
 
 
+def test_a_late_row_that_silver_already_dropped_is_still_set_aside(inbox, lakehouse):
+    inbox.deliver([event("first", "11:00:00")])
+    refresh_silver_events(inbox.stream, lakehouse)
+    inbox.deliver([event("late", "10:00:00"), event("on time", "11:00:00")])
+    start_silver_events(inbox.stream, lakehouse.silver).awaitTermination()
+
+    refresh_silver_events(inbox.stream, lakehouse)
+
+    assert_rows(lakehouse.silver.table(EVENTS_TABLE).select("event_id"), [("first",), ("on time",)])
+    assert_rows(lakehouse.audit.table(REJECTED_EVENTS_TABLE).select("event_id", "reason"), [("late", "late")])
+
+
+@pytest.mark.parametrize("crashing_table", [REJECTED_EVENTS_TABLE, EVENTS_TABLE])
+def test_after_a_crash_every_row_is_either_in_silver_or_set_aside(inbox, lakehouse, monkeypatch, crashing_table):
+    def start_and_crash(stream, layer, table, *options):
+        if table == crashing_table:
+            stream = stream.withColumn("gender", F.raise_error("event_id").cast("string"))
+        return start_appending(stream, layer, table, *options)
+
+    inbox.deliver([event("first", "10:00:00")])
+    refresh_silver_events(inbox.stream, lakehouse)
+
+    inbox.deliver([event("late", "09:00:00"), event("on time", "10:30:00"), event("newest", "11:30:00")])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr("triagelake.streaming.silver_events.start_appending", start_and_crash)
+        refresh_silver_events(inbox.stream, lakehouse)
+
+    inbox.deliver([event("borderline", "11:00:00")])
+    refresh_silver_events(inbox.stream, lakehouse)
+
+    admitted = records(lakehouse.silver.table(EVENTS_TABLE).select("event_id"))
+    set_aside = records(lakehouse.audit.table(REJECTED_EVENTS_TABLE).select("event_id"))
+    assert sorted(admitted + set_aside) == [("borderline",), ("first",), ("late",), ("newest",), ("on time",)]
+    assert ("late",) in set_aside and ("on time",) in admitted
+
+
 def test_an_endless_stream_forgets_old_ids_but_not_recent_ones(spark, inbox, lakehouse):
     with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
         query = start_silver_events(inbox.stream, lakehouse.silver, forget_ids=True, every="100 milliseconds")

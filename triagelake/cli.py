@@ -72,7 +72,7 @@ def refresh_live(options: Namespace) -> None:
         messages = stream_topic(lakehouse.spark, options.brokers, options.topic)
     else:
         messages = stream_files(lakehouse.spark, options.messages, schema_of(MESSAGE_COLUMNS))
-    _show(live_refresh.refresh_live(messages, lakehouse), options)
+    _show(live_refresh.refresh_live(messages, lakehouse, forget_ids=options.forget_ids), options)
 
 
 def refresh_monitors(options: Namespace) -> None:
@@ -147,6 +147,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--messages", help="a folder of Parquet files of messages")
     origin.add_argument("--brokers", help="the Kafka bootstrap servers")
     feed.add_argument("--topic", default="arrivals", help="the topic to read from the brokers")
+    feed.add_argument("--forget-ids", action="store_true", help="remember ids for ten minutes only; give it every run")
 
     add_job(refresh_monitors)
     add(list_queries)

@@ -25,7 +25,7 @@ def department_basis(sheet: Column | str) -> Column:
     return (
         F.when(name.contains("t1"), MAJOR_DEPARTMENTS)
         .when(name.contains("utc"), URGENT_TREATMENT_CENTRES)
-        .when(name.isNotNull(), ALL_DEPARTMENTS)
+        .when(F.isnotnull(sheet), ALL_DEPARTMENTS)
     )
 
 

@@ -22,11 +22,13 @@ def publish_snapshot(events: DataFrame, gold: Layer) -> DataFrame:
     return gold.replace(SNAPSHOT_TABLE, events)
 
 
-def refresh_live(messages: DataFrame, lakehouse: Lakehouse, history: DataFrame | None = None) -> DataFrame:
+def refresh_live(
+    messages: DataFrame, lakehouse: Lakehouse, history: DataFrame | None = None, forget_ids: bool = False
+) -> DataFrame:
     """Capture new messages, deduplicate them, republish the snapshot, and count every table's rows.
 
-    ``history`` is as in `capture_messages`. Both streams keep their own progress, so after a failure the
-    job is simply run again.
+    ``history`` is as in `capture_messages` and ``forget_ids`` as in `deduplicated`; neither can change between
+    runs. Both streams keep their own progress, so after a failure the job is simply run again.
     """
     bronze, silver, gold, audit = lakehouse.bronze, lakehouse.silver, lakehouse.gold, lakehouse.audit
 
@@ -34,7 +36,7 @@ def refresh_live(messages: DataFrame, lakehouse: Lakehouse, history: DataFrame |
         capture_messages(messages, lakehouse, history)
 
     def deduplicate() -> int:
-        return refresh_silver_events(_captured(bronze), lakehouse).added_rows
+        return refresh_silver_events(_captured(bronze), lakehouse, forget_ids).added_rows
 
     def publish() -> None:
         publish_snapshot(silver.table(EVENTS_TABLE), gold)

@@ -19,7 +19,7 @@ _SETTINGS_LOCK = RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Whatever is not given here comes from spark-submit or spark-defaults.conf."""
+    """Start a session without a web UI. What is not given here comes from spark-submit or spark-defaults.conf."""
     builder = SparkSession.builder.appName("triagelake").config(map={"spark.ui.enabled": "false", **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, default in {"spark.sql.session.timeZone": "UTC", **single_machine_defaults(spark)}.items():
@@ -28,6 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
     return spark.conf.get("spark.master").startswith("local")
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 
 class FolderSize(NamedTuple):
+    """How much a folder holds."""
+
     files: int
     bytes: int
 

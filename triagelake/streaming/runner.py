@@ -1,11 +1,14 @@
 """Starting streaming queries that feed a table of a layer."""
 
 from collections.abc import Callable, Mapping
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triagelake.session import session_settings, single_machine_defaults
+from triagelake.sources import storage
 from triagelake.sources.lakehouse import Layer
 
 # Remembered event ids soon outgrow an executor's heap, so state goes to RocksDB unless the session says
@@ -55,6 +58,18 @@ def observed_total(query: StreamingQuery, observation: str, metric: str) -> int:
     return sum(observed[observation][metric] for observed in batches if observation in observed)
 
 
+def committed_watermark(layer: Layer, table: str) -> datetime | None:
+    """The watermark that the stream feeding a table will start its next run with, if it has one yet.
+
+    A stopped query reports nothing, so this is read from the commits in its checkpoint.
+    """
+    commits = f"{layer.checkpoint_folder(table)}/commits"
+    if not storage.exists(layer.spark, commits):
+        return None
+    (millis,) = layer.spark.read.json(commits, "nextBatchWatermarkMs bigint").agg(F.max("nextBatchWatermarkMs")).first()
+    return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis) if millis else None
+
+
 def _start(
     writer: DataStreamWriter, layer: Layer, table: str, every: str | None, settings: Mapping[str, str]
 ) -> StreamingQuery:

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triagelake.functions.dates import readable_time
+from triagelake.functions.evaluation import computed_once
 from triagelake.operators.events import ALLOWED_LATENESS_SECONDS, event_defect, valid_events
 from triagelake.sources.datasets import EVENTS_TABLE
 from triagelake.sources.lakehouse import Lakehouse, Layer
 from triagelake.streaming.repeats import thin_repeats
-from triagelake.streaming.runner import observed_total, start_appending
+from triagelake.streaming.runner import committed_watermark, observed_total, start_appending
 
 REJECTED_EVENTS_TABLE = "rejected_events"
 
+_GRACE = f"{ALLOWED_LATENESS_SECONDS} seconds"
+
 # With a single stateful operator, Spark judges lateness by the current watermark instead of the one before.
 # The cutoff then holds from the first batch of the next run, and no empty batch is needed to advance it.
 _EXACT_CUTOFF = {
@@ -54,7 +57,7 @@ def deduplicated(captured: DataFrame, forget_ids: bool = False) -> DataFrame:
     # Such a time is lifted just above it, and put back afterwards.
     arrival, earliest = F.col("arrival_time"), F.timestamp_millis(F.lit(1))
     lifted = {"_lifted": F.when(arrival < earliest, arrival), "arrival_time": F.greatest(arrival, earliest)}
-    events = thinned.withColumns(lifted).withWatermark("arrival_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
+    events = thinned.withColumns(lifted).withWatermark("arrival_time", _GRACE)
     once = events.dropDuplicatesWithinWatermark(["event_id"]) if forget_ids else events.dropDuplicates(["event_id"])
     return once.withColumn("arrival_time", F.coalesce("_lifted", arrival)).drop("_lifted")
 
@@ -68,20 +71,20 @@ def start_silver_events(
 
 
 def refresh_silver_events(captured: DataFrame, lakehouse: Lakehouse, forget_ids: bool = False) -> RunReport:
-    """Run once over the new rows: append new events to Silver, and set invalid and late rows aside.
+    """Run once over the new rows: set invalid and late rows aside, and append new events to Silver.
 
-    Two queries read the same rows, so capture must not append to Bronze meanwhile. After a crash between them
-    the next run may set aside rows that Silver already has, but it misses none. Both count in the stage that
-    writes, so the report stays exact when tasks are retried.
+    Two queries read the same rows, each in one batch, so capture must not append to Bronze meanwhile. Rows are
+    set aside first, so wherever a run crashes, none is dropped without a record. Both queries count in the
+    stage that writes, so the report stays exact when tasks are retried.
     """
-    admitting = start_silver_events(captured, lakehouse.silver, forget_ids)
-    admitting.awaitTermination()
-    cutoff = _cutoff_used(admitting)
-
+    cutoff = committed_watermark(lakehouse.audit, REJECTED_EVENTS_TABLE)
     rejected = _rejected(captured, cutoff)
     screening = start_appending(rejected, lakehouse.audit, REJECTED_EVENTS_TABLE)
     screening.awaitTermination()
 
+    admitting = start_silver_events(captured, lakehouse.silver, forget_ids)
+    admitting.awaitTermination()
+
     lakehouse.silver.register(EVENTS_TABLE, valid_events(captured).schema)
     lakehouse.audit.register(REJECTED_EVENTS_TABLE, rejected.schema)
     return RunReport(
@@ -93,19 +96,14 @@ def refresh_silver_events(captured: DataFrame, lakehouse: Lakehouse, forget_ids:
     )
 
 
-def _cutoff_used(query: StreamingQuery) -> datetime | None:
-    progress = query.lastProgress
-    if not progress or "watermark" not in progress.eventTime:
-        return None
-    watermark = datetime.fromisoformat(progress.eventTime["watermark"])
-    return watermark if watermark.timestamp() > 0 else None
-
-
 def _rejected(captured: DataFrame, cutoff: datetime | None) -> DataFrame:
-    is_late = readable_time(F.col("arrival_time")) <= F.lit(cutoff)
-    reason = F.col("reason")
+    """The watermark here drops nothing. It follows Silver's, and carries the cutoff to the next run."""
+    arrival, reason = F.col("_arrival"), F.col("reason")
+    valid_arrival = F.when(F.isnotnull("event_id"), readable_time(F.col("arrival_time")))
     return (
-        captured.withColumn("reason", F.coalesce(event_defect(), F.when(is_late, "late")))
+        captured.withColumn("_arrival", computed_once(valid_arrival))
+        .withWatermark("_arrival", _GRACE)
+        .withColumn("reason", F.when(arrival.isNull(), event_defect()).when(arrival <= F.lit(cutoff), "late"))
         .observe(
             "screened",
             F.count("*").alias("rows"),
@@ -113,4 +111,5 @@ def _rejected(captured: DataFrame, cutoff: datetime | None) -> DataFrame:
             F.count_if(reason == "late").alias("late"),
         )
         .where(reason.isNotNull())
+        .drop("_arrival")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triagelake.operators.joins import join_groups
 from triagelake.operators.reshape import clustered
+from triagelake.session import local_rows
 from triagelake.sources import storage
 from triagelake.sources.lakehouse import Layer
 
@@ -27,17 +28,21 @@ def upsert(
     and a batch that is given again after a crash publishes that copy instead of merging into a table that
     may be half replaced.
     """
-
-    def publish(rows: DataFrame) -> None:
-        writer = clustered(rows, day_column).write.option("partitionOverwriteMode", "dynamic")
+    # Adaptive execution splits hot keys and days, but the stream's own session has it off. So every plan here
+    # starts from the stored rows, in the layer's session, even when there are none.
+    if layer.holds(table):
+        merged = _saved_merge(changes, batch_id, layer, table, merge, day_column)
+    else:
+        merged = local_rows(layer.spark, [], dict(changes.dtypes)).unionByName(changes)
+    if merged is not None:
+        writer = clustered(merged, day_column).write.option("partitionOverwriteMode", "dynamic")
         writer.save(layer.folder(table), layer.table_format, "overwrite", day_column)
 
-    if not layer.holds(table):
-        # The first batch has no stored rows to merge with or to lose.
-        publish(changes)
-        return
 
-    # The stream's own session may have adaptive execution off, and the merge relies on it to split hot keys.
+def _saved_merge(
+    changes: DataFrame, batch_id: int, layer: Layer, table: str, merge: Merge, day_column: str | None
+) -> DataFrame | None:
+    """The touched partitions with the changes merged in, computed once per batch; None if they have no rows."""
     spark = layer.spark
     pending = f"{layer.checkpoint_folder(table)}/pending"
     saved = f"{pending}/batch_id={batch_id}"
@@ -52,9 +57,7 @@ def upsert(
             writer.save(pending, layer.table_format, "overwrite", "batch_id")
         finally:
             changes.unpersist()
-
-    if storage.exists(spark, saved):
-        publish(reader.load(saved))
+    return reader.load(saved) if storage.exists(spark, saved) else None
 
 
 def _touched(stored: DataFrame, changes: DataFrame, day_column: str | None) -> DataFrame:
