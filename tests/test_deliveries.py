@@ -8,6 +8,7 @@ from tests.support import Inbox, assert_rows, utc
 from triagelake.operators import deliveries, workbooks
 from triagelake.plans.bronze import QUARANTINED_LINES_TABLE, stack_deliveries
 from triagelake.sources.datasets import DELIVERY_COLUMNS, MONTHLY_SUMMARY
+from triagelake.sources.tables import StoredSilver
 from triagelake.streaming.monthly_merge import REJECTED_LINES_TABLE, merge_deliveries
 
 JANUARY, FEBRUARY, MARCH = date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1)
@@ -98,17 +99,17 @@ def test_group_labels_reach_right_until_the_next_one(frame):
     )
 
 
+SILVER_COLUMNS = MONTHLY_SUMMARY.column_types | {"report_date": "date"}
 HEADER = "org_code,report_date,over_4h"
 EARLY = delivery(9, HEADER, "A,2026-01-01,10", "C,2026-03-01,30", "C,2026-03,31", ",2026-01-01,1", day=1)
 REVISED = delivery(2, HEADER, "A,2026-01-01,", "D,never,1", day=2)
 
 
-@pytest.mark.parametrize("runs", [[[EARLY, REVISED], []], [[REVISED], [EARLY]]], ids=["together", "out of order"])
+@pytest.mark.parametrize("runs", [[[EARLY, REVISED], [EARLY]], [[REVISED], [EARLY]]], ids=["twice", "out of order"])
 def test_the_last_delivery_wins_in_whatever_order_files_arrive(spark, frame, lakehouse, tmp_path, runs):
     stored = [("A", JANUARY, 1), ("A", JANUARY, 2), ("B", JANUARY, 3), ("A", FEBRUARY, 4), ("A", None, 5)]
     summary = [dict(zip(HEADER.split(","), row)) for row in stored]
-    silver_columns = MONTHLY_SUMMARY.column_types | {"report_date": "date"}
-    lakehouse.silver.replace(MONTHLY_SUMMARY.name, frame(summary, silver_columns), "report_date")
+    lakehouse.silver.replace(MONTHLY_SUMMARY.name, frame(summary, SILVER_COLUMNS), "report_date")
     february = tmp_path / "lake" / "silver" / MONTHLY_SUMMARY.name / f"report_date={FEBRUARY}"
     february_files = set(february.iterdir())
 
@@ -119,5 +120,16 @@ def test_the_last_delivery_wins_in_whatever_order_files_arrive(spark, frame, lak
 
     delivered, untouched = [("A", JANUARY, None, 2), ("C", MARCH, 31, 9)], [(*row, None) for row in stored[2:]]
     assert_rows(merged.select(*HEADER.split(","), "delivery.file_id"), delivered + untouched)
-    assert_rows(lakehouse.audit.table(REJECTED_LINES_TABLE).select("reason"), [("no_org_code",), ("no_report_date",)])
+    reasons = [("no_org_code" if file == EARLY else "no_report_date",) for files in runs for file in files]
+    assert_rows(lakehouse.audit.table(REJECTED_LINES_TABLE).select("reason"), reasons)
     assert set(february.iterdir()) == february_files
+
+
+def test_deliveries_can_fill_an_empty_summary(spark, frame, lakehouse, tmp_path):
+    lakehouse.silver.replace(MONTHLY_SUMMARY.name, frame([], SILVER_COLUMNS), "report_date")
+    inbox = Inbox(spark, tmp_path / "inbox", DELIVERY_COLUMNS)
+    for files in ([delivery(1, HEADER)], [EARLY]):
+        inbox.deliver(files)
+        merge_deliveries(inbox.stream, lakehouse)
+    summary = StoredSilver(lakehouse.silver).cleaned(MONTHLY_SUMMARY)
+    assert_rows(summary.select(*HEADER.split(",")), [("A", JANUARY, 10), ("C", MARCH, 31)])

@@ -15,6 +15,7 @@ from triagelake.sources.datasets import GROWTH_RATES, PROVIDERS
 from triagelake.sources.tables import SourceTables
 
 JULY, OCTOBER = date(2025, 7, 1), date(2025, 10, 1)
+MIX_COLUMNS = {"org_code": "string"} | dict.fromkeys(peer_groups.SHARE_COLUMNS, "double")
 
 
 def test_the_winter_forecast_beats_the_plain_mean(spark, odd_tables):
@@ -82,10 +83,17 @@ def test_peer_groups_are_tight(spark, sample_tables):
     assert sum(map(scatter, members.values())) <= 0.3 * scatter(np.concatenate(list(members.values())))
 
 
+def test_peer_groups_do_not_depend_on_row_order_even_without_natural_clusters(frame):
+    shares = np.random.default_rng(10).dirichlet(np.ones(4), 60).tolist()
+    rows = [(f"{number:02}", *mix) for number, mix in enumerate(shares)]
+    grouped = records(peer_groups.assign_peer_groups(frame(rows, MIX_COLUMNS), attempts=1))
+    assert_rows(peer_groups.assign_peer_groups(frame(rows[::-1], MIX_COLUMNS).repartition(3), attempts=1), grouped)
+
+
 @pytest.mark.parametrize("groups", ["", "1", "1121", "123412344321"])
 def test_equal_mixes_share_a_group_however_few_there_are(frame, groups):
     rows = [(f"{number:02}", *np.eye(4)[-int(group)].tolist(), int(group)) for number, group in enumerate(groups)]
-    mix = frame([row[:-1] for row in rows], {"org_code": "string"} | dict.fromkeys(peer_groups.SHARE_COLUMNS, "double"))
+    mix = frame([row[:-1] for row in rows], MIX_COLUMNS)
     assert_rows(peer_groups.assign_peer_groups(mix), rows)
 
 

@@ -12,8 +12,8 @@ _WELL_QUOTED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
 
 def lines(content: Column | str) -> Column:
-    """All lines of a file, whether they end in LF or CRLF."""
-    return F.split(content, r"\r?\n")
+    """All lines of a file, whether they end in LF or CRLF. Splitting at one plain character needs no pattern."""
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def header_line(content: Column | str) -> Column:
