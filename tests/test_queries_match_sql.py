@@ -1,11 +1,14 @@
 """Every query with a fixed result returns what its SQL returns in DuckDB."""
 
 import importlib
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan
 from triagelake.cli import QUERIES
+from triagelake.sources.lakehouse import Lakehouse
 
 # Estimates, models and results with an open choice. Other tests hold them to what they promise.
 OPEN_QUERIES = {
@@ -45,12 +48,29 @@ def sql_of(name: str) -> str:
     return getattr(importlib.import_module(f"triagelake.queries.{module}_sql"), function.upper())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_tables, tmp_path_factory):
+    """The selected comparisons on the odd tables, started side by side because one leaves most cores idle."""
+    root = tmp_path_factory.mktemp("lakehouses")
+
+    def compare(name: str) -> None:
+        query, own_name = QUERIES[name], name.replace(".", "_") + "_"
+        stores_tables = "lakehouse" in inspect.signature(query).parameters
+        target = {"lakehouse": Lakehouse.under(spark, str(root / own_name), own_name)} if stores_tables else {}
+        result = query(spark, odd_tables, **target)
+        assert_matches_sql(result, sql_of(name), odd_tables)
+        for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+            assert slow_step not in physical_plan(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_on_odd_tables]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_QUERIES])
-def test_on_odd_tables(spark, odd_tables, name):
-    result = QUERIES[name](spark, odd_tables)
-    assert_matches_sql(result, sql_of(name), odd_tables)
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_step not in physical_plan(result)
+def test_on_odd_tables(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", MULTI_STEP_QUERIES)

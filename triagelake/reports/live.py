@@ -41,7 +41,7 @@ def narrowed(events: DataFrame, org_names: Collection[str], dispositions: Collec
 
 
 def demand_by_hour(events: DataFrame) -> DataFrame:
-    """Arrivals per age band and UTC hour of the week, with each hour's share of its band."""
+    """Arrivals per age band and UTC hour of the week, and each of those 168 hours' share of its band."""
     weekday = F.weekday(utc_date("arrival_time")) + 1
     in_office_hours = F.col("weekday").between(*OFFICE_WEEKDAYS) & F.col("arrival_hour").between(*OFFICE_HOURS)
     return (

@@ -1,6 +1,7 @@
 """National and regional figures from the cleaned monthly summary.
 
 Shares are ratios of sums, never means of shares, so that a large trust weighs more than a small one.
+Windows by region run on monthly totals, so they hold one row per month however many trusts a region has.
 """
 
 from datetime import date

@@ -56,7 +56,8 @@ def refresh_left_before_rates(captured: DataFrame, gold: Layer) -> DataFrame:
 def sharp_rises(rates: DataFrame, min_leavers: int = 2, factor: int = 2) -> DataFrame:
     """The shifts whose rate is at least ``factor`` times that of the trust's shift just before.
 
-    Rates are compared by cross-multiplying the counts, so rounding cannot hide an exact doubling.
+    Rates are compared by cross-multiplying the counts, so rounding cannot hide an exact doubling. The window
+    holds one row per shift, however many events a trust sends.
     """
     in_order = Window.partitionBy("org_code").orderBy("shift_start")
     before = F.col("before")
