@@ -1,0 +1,53 @@
+"""Reading CSV files with line breaks inside cells in many tasks. The awkward text is made up for the tests."""
+
+import csv
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_rows, records
+from triagelake.session import session_settings
+from triagelake.sources.csv_files import read_csv
+
+TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.maxPartitionNum": "8"}
+
+
+def read_in_parts(spark, location, column_types=None):
+    with session_settings(spark, TINY_BLOCKS):
+        return read_csv(spark, str(location), column_types, max_unsplit_bytes=0)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_cell_survives_and_no_part_holds_much(spark, tmp_path, line_end):
+    chance = random.Random(7)
+
+    def text() -> str:
+        return "".join(chance.choices(["a", "é", " ", ",", '"', "\n", '",\n"'], k=chance.randint(1, 8)))
+
+    rows = [(number, text(), text() if number % 5 else None) for number in range(1200)]
+    rows[300] = (300, "looks,like,records\n" * 300, "after a cell longer than three blocks")
+    for name, share in (("large.csv", rows[:1100]), ("small.csv", rows[1100:]), ("bare.csv", [])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, quoting=csv.QUOTE_STRINGS, lineterminator=line_end)
+            writer.writerows([("Row No", "Name, full", "Note"), *share])
+
+    found = read_in_parts(spark, tmp_path, {"row_no": "int"})
+
+    assert found.dtypes == [("Row No", "int"), ("Name, full", "string"), ("Note", "string")]
+    assert_rows(found, rows)
+    part_sizes = found.groupBy(F.col("_metadata.file_path")).count()
+    assert max(size for _, size in records(part_sizes)) < len(rows) / 10
+
+
+def test_stray_quotes_and_a_header_of_two_lines_read_as_in_one_task(spark, tmp_path):
+    lines = ['5" nail,plain', '"two\nlines",6" nail', '7" nail,"two\nlines"', ',""', '"\n","\n\n"', "short"]
+    body = "".join(f"{number},{lines[number % len(lines)]}\n" for number in range(900))
+    path = tmp_path / "strays.csv"
+    path.write_text(f'\nid,"first\nname",note\n{body}\n900,last,without a line end')
+
+    whole, found = read_csv(spark, str(path)), read_in_parts(spark, path)
+
+    assert found.dtypes == whole.dtypes == [("id", "int"), ("first\nname", "string"), ("note", "string")]
+    assert len(found.inputFiles()) > 5 and whole.count() == 901
+    assert_rows(found, records(whole))

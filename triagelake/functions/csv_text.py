@@ -7,8 +7,10 @@ The patterns are possessive, which keeps matching linear and off the stack on ve
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPEN_CELL}"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_OPEN_LINE = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
 
 
 def lines(content: Column | str) -> Column:
@@ -31,6 +33,11 @@ def cells(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record goes on after this line. A quote that does not begin its cell, as in ``5" nail``, is text."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)
+
+
 def _unquoted(cell: Column) -> Column:
     inside = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triagelake.functions.names import quoted, standard_names
+from triagelake.sources.csv_parts import cut_into_parts
 from triagelake.sources.datasets import schema_of
 from triagelake.sources.lakehouse import stream_files
 
+MAX_UNSPLIT_BYTES = 1024 * 1024 * 1024
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -41,6 +44,7 @@ def read_csv(
     location: str,
     column_types: Mapping[str, str] | None = None,
     multiline: bool | None = None,
+    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts with one layout, keeping the headers as they are spelt.
 
@@ -48,19 +52,27 @@ def read_csv(
     not fit its declared type, such as a marker among counts, is null. Without it Spark infers the types
     in an extra pass.
 
-    A file with line breaks inside cells cannot be split among tasks, so it is read that way only if
-    it has to be. Pass ``multiline`` to skip the scan that finds out.
+    Spark cannot split a file with line breaks inside cells among tasks, so it is read that way only if it has
+    to be, and is first cut into parts if it is too large for one task. Pass ``multiline`` to skip the scan that
+    looks for such cells.
     """
     if multiline is None:
         multiline = _has_open_quotes(spark, location)
     reader = spark.read.options(**_DIALECT, nullValue=_NULL_CELL, multiLine=multiline)
-    if column_types is None:
-        return reader.csv(location, inferSchema=True)
     headers = reader.csv(location).columns
+    if multiline and _has_larger_file(spark, location, max_unsplit_bytes):
+        location = cut_into_parts(spark, location, len(headers))
+        reader = reader.option("recursiveFileLookup", True)
+    if column_types is None:
+        return reader.csv(location, inferSchema=True).toDF(*headers)
     types = [column_types.get(name, "string") for name in standard_names(headers)]
     return reader.csv(location, schema=schema_of(dict(zip(headers, types))))
 
 
+def _has_larger_file(spark: SparkSession, location: str, size: int) -> bool:
+    return not spark.read.load(location, "binaryFile").where(F.col("length") > size).isEmpty()
+
+
 def _has_open_quotes(spark: SparkSession, location: str) -> bool:
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return not spark.read.text(location).where(quotes.bitwiseAND(1) == 1).isEmpty()

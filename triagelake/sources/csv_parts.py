@@ -1,0 +1,88 @@
+"""Cutting large CSV files whose cells hold line breaks into parts of whole records.
+
+Spark gives such a file to one task, because a task that starts in the middle cannot know whether it is inside
+a quoted cell. Here that is worked out first: within each block of a file by one window, and from block to block
+by another that has one row per block.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from triagelake.functions.csv_text import ends_inside_quotes
+from triagelake.operators.joins import attach_summary
+from triagelake.sources.scratch import materialise, scratch_folder
+
+_BLOCK = ("file", "block")
+
+
+def cut_into_parts(spark: SparkSession, location: str, width: int) -> str:
+    """Copy the records to parts of about one block each in the shared folder, and return where they are.
+
+    Every part starts with a header that numbers its ``width`` columns.
+    """
+    # Blocks depend on how many executors there are at the time of a scan, so there is only one scan.
+    lines = materialise(
+        spark.read.text(location, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_id"),
+            "value",
+        )
+    )
+    cuts = materialise(_cuts(lines))
+
+    # A part is named for the line after which it begins. Lines before a file's first cut are its header.
+    part = F.when(F.col("line_id") > F.col("cut"), F.col("cut")).otherwise(F.col("earlier_cut"))
+    records = attach_summary(lines, cuts, _BLOCK).select(part.alias("part"), "block", "line_id", "value")
+    header = F.concat(F.lit(",".join(map(str, range(width)))), "line_end")
+    headers = cuts.select(F.col("cut").alias("part"), "block", F.col("cut").alias("line_id"), header.alias("value"))
+
+    folder = scratch_folder(spark, "csv-parts")
+    parts = records.unionByName(headers).where(F.isnotnull("part")).repartition("part")
+    in_order = parts.sortWithinPartitions("part", "block", "line_id").select("part", "value")
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy("part").text(folder)
+    return folder
+
+
+def _cuts(lines: DataFrame) -> DataFrame:
+    """Per block: ``cut``, the first line that ends a record, and ``earlier_cut``, that of the last block with one."""
+    line = F.col("value")
+    each_line = lines.where(~F.trim(line).isin("", "\r")).select(
+        *_BLOCK,
+        F.struct("line_id", F.when(line.endswith("\r"), "\r").otherwise("").alias("line_end")).alias("line"),
+        ends_inside_quotes(line).alias("opens"),
+        ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+    )
+    blocks = (
+        _chained(each_line, Window.partitionBy(*_BLOCK).orderBy("line.line_id"))
+        .groupBy(*_BLOCK)
+        .agg(
+            *(F.max_by(outcome, "line.line_id").alias(outcome) for outcome in ("opens", "stays_open")),
+            F.min(F.when(~F.col("opens"), F.col("line"))).alias("cut_from_outside"),
+            F.min(F.when(~F.col("stays_open"), F.col("line"))).alias("cut_from_inside"),
+        )
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    cut = F.when(F.lag("opens").over(in_file), F.col("cut_from_inside")).otherwise(F.col("cut_from_outside"))
+    return (
+        _chained(blocks, in_file)
+        .select(*_BLOCK, cut["line_id"].alias("cut"), cut["line_end"].alias("line_end"))
+        .withColumn("earlier_cut", F.last("cut", True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+
+
+def _chained(stretches: DataFrame, order: WindowSpec) -> DataFrame:
+    """Extend what each stretch of text does to the quoting over all the stretches up to it.
+
+    A stretch ``opens`` if it ends inside quotes when begun outside, and ``stays_open`` if it does so when begun
+    inside. One for which both agree settles the matter whatever came before; any other keeps or flips it.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    return (
+        stretches.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far).bitwiseAND(1) == 1)
+        .withColumn("settled", F.last(F.when(opens == stays_open, opens != flipped), True).over(so_far))
+        .withColumn("opens", F.coalesce("settled", F.lit(False)) != flipped)
+        .withColumn("stays_open", F.coalesce("settled", F.lit(True)) != flipped)
+        .drop("flipped", "settled")
+    )
