@@ -1,15 +1,20 @@
 """Delivered CSV files and workbook sheets. The broken files are made up for the tests."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import Inbox, assert_rows, utc
+from tests.support import Inbox, assert_rows, records, utc
 from triagelake.operators import deliveries, workbooks
 from triagelake.plans.bronze import QUARANTINED_LINES_TABLE, stack_deliveries
+from triagelake.session import session_settings
+from triagelake.sources.csv_files import stream_delivered_lines
 from triagelake.sources.datasets import DELIVERY_COLUMNS, MONTHLY_SUMMARY
 from triagelake.sources.tables import StoredSilver
 from triagelake.streaming.monthly_merge import REJECTED_LINES_TABLE, merge_deliveries
+from triagelake.streaming.runner import apply_available
 
 JANUARY, FEBRUARY, MARCH = date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1)
 
@@ -133,3 +138,45 @@ def test_deliveries_can_fill_an_empty_summary(spark, frame, lakehouse, tmp_path)
         merge_deliveries(inbox.stream, lakehouse)
     summary = StoredSilver(lakehouse.silver).cleaned(MONTHLY_SUMMARY)
     assert_rows(summary.select(*HEADER.split(",")), [("A", JANUARY, 10), ("C", MARCH, 31)])
+
+
+def test_a_merge_that_crashed_repeats_no_rejected_line(spark, frame, lakehouse, tmp_path, monkeypatch):
+    lakehouse.silver.replace(MONTHLY_SUMMARY.name, frame([], SILVER_COLUMNS), "report_date")
+    inbox = Inbox(spark, tmp_path / "inbox", DELIVERY_COLUMNS)
+    assert merge_deliveries(inbox.stream, lakehouse).isEmpty()
+
+    inbox.deliver([EARLY])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr("triagelake.streaming.monthly_merge.upsert", Mock(side_effect=OSError))
+        merge_deliveries(inbox.stream, lakehouse)
+
+    assert_rows(merge_deliveries(inbox.stream, lakehouse).select("org_code", "over_4h"), [("A", 10), ("C", 31)])
+    assert_rows(lakehouse.audit.table(REJECTED_LINES_TABLE).select("line_no", "reason"), [(5, "no_org_code")])
+
+
+def test_files_read_in_blocks_parse_like_whole_files(spark, frame, lakehouse, tmp_path):
+    odd_lines = ["", "cut off", 'B"roken,2026-01,1', " Total ,2026-01,9", HEADER, '"A, é",never,*']
+    contents = {
+        "large 100% + more.csv": "\n".join([HEADER, *(f"A{number},2026-01,{number}" for number in range(500))]),
+        "windows.csv": "\r\n".join([f"\ufeff{HEADER}", *odd_lines * 30, ""]),
+        "other order.csv": f"Over 4H,Notes,Org Code\n1,{'long ' * 900},X\n2,,Y",
+        "broken header.csv": '"org_code\nC',
+        "blank first line.csv": f"\n{HEADER}",
+        "header only.csv": HEADER,
+        "empty.csv": "",
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "inbox" / name).write_bytes(content.encode())
+    found, blocks = [], set()
+
+    def parse(batch, batch_id: int) -> None:
+        blocks.update(records(batch.select("file_name", "block")))
+        found.extend(records(deliveries.parse_summary_blocks(batch).drop("file_id", "delivered_at")))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.maxPartitionNum": "4"}):
+        apply_available(stream_delivered_lines(spark, str(tmp_path / "inbox")), lakehouse.silver, "lines", parse)
+
+    files = [{"file_id": number, "file_name": name, "content": contents[name]} for number, name in enumerate(contents)]
+    assert len(blocks) > 2 * len(contents)
+    assert_rows(deliveries.parse_summary_lines(frame(files, DELIVERY_COLUMNS)).drop("file_id", "delivered_at"), found)

@@ -71,6 +71,22 @@ def test_inferred_types_agree_with_the_registry(raw_folder, lakehouse):
     assert inferred[:-2] == [data_type.replace("bigint", "int") for data_type in GROWTH_RATES.column_types.values()]
 
 
+def test_records_that_do_not_fit_bronze_are_kept_as_they_came(lakehouse, tmp_path):
+    # The spoilt records are made up for the test.
+    (tmp_path / GROWTH_RATES.file_name).write_text("Org. Code,YTD Activity\nA,1\nB,\nC,*\nD,4,surplus\nE\n")
+    misfits = ingest_datasets(str(tmp_path), lakehouse.bronze, [GROWTH_RATES])
+    stored = lakehouse.bronze.table(GROWTH_RATES.name).drop("_source_file", "_ingested_at")
+    assert_rows(stored, [("A", 1), ("B", None), ("C", None), ("D", 4), ("E", None)])
+    assert_rows(
+        misfits,
+        [
+            (GROWTH_RATES.name, "C,*", '{"Org. Code":"C","YTD Activity":null}'),
+            (GROWTH_RATES.name, "D,4,surplus", '{"Org. Code":"D","YTD Activity":4}'),
+            (GROWTH_RATES.name, "E", '{"Org. Code":"E","YTD Activity":null}'),
+        ],
+    )
+
+
 @pytest.mark.parametrize("table", SUMMARY_SQL)
 def test_gold_is_right_when_built_from_stored_silver(spark, refreshed, tiny_tables, table):
     assert_matches_sql(spark.table(f"{PREFIX}gold.{table}"), SUMMARY_SQL[table], tiny_tables)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triagelake.operators.deliveries import parse_summary_blocks
 from triagelake.plans import batch_refresh, inventory, live_refresh
 from triagelake.plans.bronze import stored_datasets
 from triagelake.plans.gold import REPORT_TABLES, build_report_tables
@@ -14,7 +15,7 @@ from triagelake.plans.silver import run_quality_gate
 from triagelake.queries import dashboard, gold, identity, ingestion, live, models, quality
 from triagelake.session import build_session
 from triagelake.sources.broker import stream_topic
-from triagelake.sources.csv_files import stream_delivered_files
+from triagelake.sources.csv_files import stream_delivered_lines
 from triagelake.sources.datasets import MESSAGE_COLUMNS, MONTHLY_SUMMARY, schema_of
 from triagelake.sources.lakehouse import LAYER_NAMES, Lakehouse, stream_files
 from triagelake.sources.tables import Source, StoredSilver
@@ -61,7 +62,7 @@ def build_reports(options: Namespace) -> None:
 def merge_files(options: Namespace) -> None:
     """Merge the monthly files that were delivered since the last run into the Silver summary."""
     lakehouse = _lakehouse(options)
-    merge_deliveries(stream_delivered_files(lakehouse.spark, options.inbox), lakehouse)
+    merge_deliveries(stream_delivered_lines(lakehouse.spark, options.inbox), lakehouse, parse_summary_blocks)
     _show(inventory.layer_row_counts(lakehouse.silver, [MONTHLY_SUMMARY.name]), options)
 
 

@@ -1,6 +1,6 @@
-"""Delivered monthly CSV files, one row per file, whose columns drift in order, spelling and number."""
+"""Delivered monthly CSV files, whose columns drift in order, spelling and number."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.functions import csv_text
@@ -10,7 +10,9 @@ from triagelake.functions.names import standard_name, unique_name_array
 from triagelake.functions.numbers import integer, number
 from triagelake.functions.text import is_footer_code, normalised_label
 from triagelake.operators.cleaning import parse_report_date
+from triagelake.operators.joins import attach_summary
 from triagelake.sources.datasets import MONTHLY_SUMMARY, SUMMARY_COUNTS
+from triagelake.sources.scratch import materialise
 
 LINES_PER_BLOCK = 1000
 
@@ -19,34 +21,51 @@ _CELL_TYPES = (*_NUMERIC_TYPES, "date", "string")
 
 
 def _with_headers(files: DataFrame) -> DataFrame:
-    with_line = files.withColumn("header_line", csv_text.header_line("content"))
-    return with_line.withColumn("headers", csv_text.cells(F.col("header_line")))
+    return (
+        files.withColumn("header_line", csv_text.header_line("content"))
+        .withColumn("headers", csv_text.cells(F.col("header_line")))
+        .withColumn("width", F.array_size("headers"))
+    )
+
+
+def _with_positions(files: DataFrame) -> DataFrame:
+    """Add the headers and ``positions``: where each summary column stands among them, or 0."""
+    columns = F.lit(list(MONTHLY_SUMMARY.column_types))
+    return (
+        _with_headers(files)
+        .withColumn("names", computed_once(F.transform("headers", normalised_label)))
+        .withColumn("positions", F.transform(columns, lambda column: F.array_position("names", column).cast("int")))
+    )
 
 
-def _data_lines(headed_files: DataFrame, *carried: Column | str) -> DataFrame:
-    """Every non-empty line below a header, with its number, its cells and ``reason`` if it is unusable.
+def _data_lines(headed_files: DataFrame, *carried: str) -> DataFrame:
+    """`_with_cells` for the lines of whole files.
 
     Files differ greatly in size, so their lines are dealt out in blocks before they are parsed. What a line
     needs to know about its file travels with the block, which saves a join that a large file would skew.
     """
-    split = headed_files.select(
-        "file_id", *carried, F.array_size("headers").alias("width"), csv_text.lines("content").alias("lines")
-    )
-    about_file = split.columns[:-1]
+    about_file = ["file_id", *carried, "width"]
     block_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(block_starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
     line_no = F.col("block_no") * LINES_PER_BLOCK + F.col("offset") + 1
+    return _with_cells(
+        headed_files.select(*about_file, csv_text.lines("content").alias("lines"))
+        .select(*about_file, F.posexplode(blocks).alias("block_no", "block"))
+        .repartition("file_id", "block_no")
+        .select(*about_file, "block_no", F.posexplode("block").alias("offset", "line"))
+        .select(*about_file, line_no.alias("line_no"), "line")
+    )
+
+
+def _with_cells(numbered_lines: DataFrame) -> DataFrame:
+    """Every non-empty line below a header, with its cells and ``reason`` if it is unusable."""
     reason = (
         F.when(F.isnull("width"), "broken_header")
         .when(F.isnull("cells"), "broken_quoting")
         .when(F.size("cells") != F.col("width"), "wrong_cell_count")
     )
     return (
-        split.select(*about_file, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition("file_id", "block_no")
-        .select(*about_file, "block_no", F.posexplode("block").alias("offset", "line"))
-        .select(*about_file, line_no.alias("line_no"), "line")
-        .where((F.col("line_no") > 1) & (F.col("line") != ""))
+        numbered_lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
         .withColumn("cells", computed_once(csv_text.cells(F.col("line"))))
         .withColumn("reason", reason)
     )
@@ -59,21 +78,35 @@ def parse_summary_lines(files: DataFrame) -> DataFrame:
     itself. A line that cannot be read has a ``reason`` and no figures. Empty lines, copies of the
     header and footers are skipped.
     """
-    columns = MONTHLY_SUMMARY.column_types
-    named = _with_headers(files).withColumn("names", computed_once(F.transform("headers", normalised_label)))
-    positions = F.transform(F.lit(list(columns)), lambda column: F.array_position("names", column).cast("int"))
-    lines = _data_lines(
-        named, F.col("file_name").alias("source_file"), "delivered_at", "header_line", positions.alias("positions")
+    return _summary_rows(_data_lines(_with_positions(files), "file_name", "delivered_at", "header_line", "positions"))
+
+
+def parse_summary_blocks(lines: DataFrame) -> DataFrame:
+    """`parse_summary_lines` for files of any size, given as the lines of their blocks in the order of reading.
+
+    A block's lines get consecutive ids, so one row per block is enough to turn those into line numbers and
+    to hand the header on. No task sees more of a file than one block.
+    """
+    block, in_file = ["file_id", "block"], Window.partitionBy("file_id").orderBy("block")
+    stored = materialise(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    blocks = stored.groupBy(*block).agg(
+        (F.sum(F.count("*")).over(in_file) - F.max("line_id")).alias("id_to_number"),
+        F.first(F.min_by("line", "line_id")).over(in_file).alias("content"),
     )
+    layouts = _with_positions(blocks).select(*block, "id_to_number", "header_line", "width", "positions")
+    numbered = attach_summary(stored, layouts, block).withColumn("line_no", F.col("line_id") + F.col("id_to_number"))
+    return _summary_rows(_with_cells(numbered))
+
 
+def _summary_rows(lines: DataFrame) -> DataFrame:
     def text(index: int) -> Column:
         cell = F.get("cells", F.col("positions")[index] - 1)
         return F.when(F.isnull("reason") & (cell != ""), cell)
 
-    texts = (text(index).alias(column) for index, column in enumerate(columns))
+    texts = (text(index).alias(column) for index, column in enumerate(MONTHLY_SUMMARY.column_types))
     return parse_report_date(
         lines.where(F.col("line") != F.col("header_line"))
-        .select("file_id", "line_no", "source_file", "delivered_at", "line", "reason", *texts)
+        .select("file_id", "line_no", F.col("file_name").alias("source_file"), "delivered_at", "line", "reason", *texts)
         .where(~is_footer_code("org_code"))
         .withColumns({count: integer(F.col(count)) for count in SUMMARY_COUNTS})
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from triagelake.operators.reshape import stack
-from triagelake.plans.bronze import ingest_datasets, stored_datasets
+from triagelake.plans.bronze import MISFIT_RECORDS_TABLE, ingest_datasets, stored_datasets
 from triagelake.plans.gold import SUMMARY_TABLES, build_summary_tables, clear_summary_tables
 from triagelake.plans.inventory import layer_row_counts
 from triagelake.plans.run_log import run_stages
@@ -38,7 +38,8 @@ def refresh_batch(
     def load_bronze() -> int:
         for layer in (bronze, silver, gold):
             layer.create_schema()
-        ingest_datasets(raw_folder, bronze)
+        misfits = ingest_datasets(raw_folder, bronze)
+        lakehouse.audit.replace(MISFIT_RECORDS_TABLE, misfits)
         return _total_rows(bronze, _DATASET_TABLES)
 
     def check_bronze() -> None:

@@ -2,32 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from triagelake.functions.names import quoted
 from triagelake.operators.cleaning import LOAD_TIME_COLUMN, SOURCE_FILE_COLUMN
 from triagelake.operators.deliveries import accepted_lines, parse_summary_lines, rejected_lines
-from triagelake.session import run_together
+from triagelake.operators.reshape import stack
+from triagelake.session import local_rows, run_together
 from triagelake.sources.csv_files import read_csv
 from triagelake.sources.datasets import DATASETS, Dataset
 from triagelake.sources.lakehouse import Lakehouse, Layer
 
 STACKED_TABLE = "monthly_files_stacked"
 QUARANTINED_LINES_TABLE = "quarantined_summary_lines"
+MISFIT_RECORDS_TABLE = "misfit_records"
+
+_MISFIT_COLUMNS = dict.fromkeys(("dataset", "record", "stored_as"), "string")
 
 
 def ingest_datasets(
     raw_folder: str, bronze: Layer, datasets: Sequence[Dataset] = DATASETS, infer_types: bool = False
-) -> None:
-    """Replace each dataset's Bronze table from its CSV file, keeping headers, repeats and footers."""
+) -> DataFrame:
+    """Replace each dataset's Bronze table from its CSV file, keeping headers, repeats and footers.
+
+    Returns the records that did not fit their table, such as one with a marker among its counts, each beside the
+    row that was stored for it. They are counted during the load, so only a file that has any is read again.
+    """
+    record = F.col("_misfit")
 
-    def ingest(dataset: Dataset) -> None:
+    def ingest(dataset: Dataset) -> DataFrame | None:
         location = f"{raw_folder.rstrip('/')}/{dataset.file_name}"
-        rows = read_csv(bronze.spark, location, None if infer_types else dataset.column_types)
+        rows = read_csv(bronze.spark, location, None if infer_types else dataset.column_types, misfit_column="_misfit")
         lineage = {SOURCE_FILE_COLUMN: F.lit(dataset.file_name), LOAD_TIME_COLUMN: F.current_timestamp()}
-        bronze.replace(dataset.name, rows.withColumns(lineage))
-
-    run_together(bronze.spark, ingest, datasets)
+        loaded = Observation()
+        counted = rows.observe(loaded, F.count(record).alias("misfits"))
+        bronze.replace(dataset.name, counted.drop(record).withColumns(lineage))
+        if not loaded.get["misfits"]:
+            return None
+        stored_as = F.to_json(F.struct(*map(quoted, rows.drop(record).columns)), {"ignoreNullFields": "false"})
+        return rows.where(record.isNotNull()).select(F.lit(dataset.name), record, stored_as).toDF(*_MISFIT_COLUMNS)
+
+    misfits = [found for found in run_together(bronze.spark, ingest, datasets) if found is not None]
+    return stack(misfits) if misfits else local_rows(bronze.spark, [], _MISFIT_COLUMNS)
 
 
 def stored_datasets(bronze: Layer) -> dict[Dataset, DataFrame]:

@@ -24,8 +24,6 @@ _DIALECT = {
 # it would make a quoted empty cell null too.
 _NULL_CELL = "\x00null\x00"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def write_csv(rows: DataFrame, location: str) -> bool:
     """Replace a CSV dataset, every part of which starts with the header.
@@ -44,13 +42,15 @@ def read_csv(
     location: str,
     column_types: Mapping[str, str] | None = None,
     multiline: bool | None = None,
+    misfit_column: str | None = None,
     max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts with one layout, keeping the headers as they are spelt.
 
     ``column_types`` gives types by standard column name; other columns stay text, and a cell that does
     not fit its declared type, such as a marker among counts, is null. Without it Spark infers the types
-    in an extra pass.
+    in an extra pass. ``misfit_column`` names a further column for the text of each record that has such a
+    cell, or another number of cells than the header.
 
     Spark cannot split a file with line breaks inside cells among tasks, so it is read that way only if it has
     to be, and is first cut into parts if it is too large for one task. Pass ``multiline`` to skip the scan that
@@ -64,9 +64,11 @@ def read_csv(
         location = cut_into_parts(spark, location, len(headers))
         reader = reader.option("recursiveFileLookup", True)
     if column_types is None:
-        return reader.csv(location, inferSchema=True).toDF(*headers)
-    types = [column_types.get(name, "string") for name in standard_names(headers)]
-    return reader.csv(location, schema=schema_of(dict(zip(headers, types))))
+        types = [data_type for _, data_type in reader.csv(location, inferSchema=True).dtypes]
+    else:
+        types = [column_types.get(name, "string") for name in standard_names(headers)]
+    columns = dict(zip(headers, types)) | ({misfit_column: "string"} if misfit_column else {})
+    return reader.csv(location, schema=schema_of(columns), columnNameOfCorruptRecord=misfit_column)
 
 
 def _has_larger_file(spark: SparkSession, location: str, size: int) -> bool:
@@ -78,11 +80,13 @@ def _has_open_quotes(spark: SparkSession, location: str) -> bool:
     return not spark.read.text(location).where(quotes.bitwiseAND(1) == 1).isEmpty()
 
 
-def stream_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the CSV files dropped in a folder as deliveries: id, name, time and content, one row each."""
-    return stream_files(spark, folder, _BINARY_FILE_SCHEMA, "binaryFile").select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.col("content").cast("string").alias("content"),
+def stream_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lines of the CSV files dropped in a folder, each with its file and the block that it lies in."""
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return stream_files(spark, folder, "value string", "text", lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        file_name.alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )

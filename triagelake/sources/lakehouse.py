@@ -177,7 +177,7 @@ class Lakehouse:
 
 
 def stream_files(
-    spark: SparkSession, location: str, schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession, location: str, schema: StructType | str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Stream the files of a folder, or a single file.
 
@@ -186,4 +186,4 @@ def stream_files(
     if storage.is_file(spark, location):
         # The file source takes a folder or a pattern, so a file is given as a pattern matching only itself.
         location = f"{location[:-1]}[{location[-1]}]"
-    return spark.readStream.schema(schema).format(file_format).option("maxFileAge", "36500d").load(location)
+    return spark.readStream.schema(schema).format(file_format).options(maxFileAge="36500d", **options).load(location)

@@ -1,48 +1,66 @@
 """Merging delivered monthly files into the Silver summary, instead of reloading all of it."""
 
-from functools import partial
-from operator import call
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from triagelake.operators.deliveries import parse_summary_lines, rejected_lines
-from triagelake.session import run_together
-from triagelake.sources.datasets import MONTHLY_SUMMARY
-from triagelake.sources.lakehouse import Lakehouse
-from triagelake.streaming.runner import append_available, apply_available
+from triagelake.operators.deliveries import accepted_lines, parse_summary_lines, rejected_lines
+from triagelake.sources.datasets import MONTHLY_SUMMARY, schema_of
+from triagelake.sources.lakehouse import Lakehouse, Layer
+from triagelake.sources.scratch import materialise
+from triagelake.streaming.runner import apply_available
 from triagelake.streaming.upsert import replacing, upsert
 
 REJECTED_LINES_TABLE = "rejected_summary_lines"
 SUMMARY_KEY = ("org_code", "report_date")
 
+_DELIVERY_ORDER = {"delivered_at": "timestamp", "file_id": "bigint", "line_no": "bigint"}
+_MERGED_COLUMNS = MONTHLY_SUMMARY.column_types | {
+    "report_date": "date",
+    "source_file": "string",
+    "ingested_at": "timestamp",
+    "delivery": f"struct<{schema_of(_DELIVERY_ORDER)}>",
+}
+_REJECTED_SCHEMA = "file_id bigint, source_file string, line_no bigint, reason string, line string, batch_id bigint"
 
-def merge_deliveries(files: DataFrame, lakehouse: Lakehouse) -> DataFrame:
+
+def merge_deliveries(
+    deliveries: DataFrame, lakehouse: Lakehouse, parse: Callable[[DataFrame], DataFrame] = parse_summary_lines
+) -> DataFrame:
     """Apply a stream of delivered files to the stored Silver summary, and return the table.
 
+    The stream has a row per file, or a row per line if ``parse`` is `parse_summary_blocks`.
+
     Per trust and date the line delivered last wins, and replaces every stored row of that key. A merged
     row remembers its ``delivery``, so neither the order in which files arrive nor a file sent twice matters.
     A file deletes nothing that it omits.
     """
     silver, table, day_column = lakehouse.silver, MONTHLY_SUMMARY.name, MONTHLY_SUMMARY.partition_column
+    stored_only = {name: data_type for name, data_type in silver.read(table).dtypes if name not in _MERGED_COLUMNS}
     no_key = F.when(F.isnull("org_code"), "no_org_code").when(F.isnull("report_date"), "no_report_date")
-    lines = parse_summary_lines(files).withColumn("reason", F.coalesce("reason", no_key))
-    usable = lines.where(F.isnull("reason")).select(
-        *MONTHLY_SUMMARY.column_types,
-        "source_file",
-        F.current_timestamp().alias("ingested_at"),
-        F.struct("delivered_at", "file_id", "line_no").alias("delivery"),
-    )
-    stored_only = [field for field in silver.read(table).schema if field.name not in usable.columns]
-    usable = usable.withColumns({field.name: F.lit(None).cast(field.dataType) for field in stored_only})
+    judged = {"reason": F.coalesce("reason", no_key), "line_no": F.col("line_no").cast("bigint")}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(_last_delivered(batch), batch_id, silver, table, _unless_superseded, day_column)
+        lines = materialise(parse(batch).withColumns(judged))
+        _set_aside(rejected_lines(lines), batch_id, lakehouse.audit)
+        usable = (
+            accepted_lines(lines, "source_file", *_DELIVERY_ORDER)
+            .withColumns({"ingested_at": F.current_timestamp(), "delivery": F.struct(*_DELIVERY_ORDER)})
+            .withColumns({name: F.lit(None).cast(data_type) for name, data_type in stored_only.items()})
+            .select(*_MERGED_COLUMNS, *stored_only)
+        )
+        upsert(_last_delivered(usable), batch_id, silver, table, _unless_superseded, day_column)
+
+    apply_available(deliveries, silver, table, apply)
+    lakehouse.audit.register(REJECTED_LINES_TABLE, StructType.fromDDL(_REJECTED_SCHEMA), "batch_id")
+    return silver.register(table, StructType.fromDDL(schema_of(_MERGED_COLUMNS | stored_only)), day_column)
+
 
-    merging = partial(apply_available, usable, silver, table, apply)
-    rejecting = partial(append_available, rejected_lines(lines), lakehouse.audit, REJECTED_LINES_TABLE)
-    run_together(lakehouse.spark, call, [merging, rejecting])
-    return silver.register(table, usable.schema, day_column)
+def _set_aside(rejected: DataFrame, batch_id: int, audit: Layer) -> None:
+    """Each batch has a partition of its own, so one that is given again after a crash repeats no line."""
+    rejected.write.save(f"{audit.folder(REJECTED_LINES_TABLE)}/batch_id={batch_id}", audit.table_format, "overwrite")
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:
