@@ -35,7 +35,7 @@ def cells(line: Column) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a record goes on after this line. A quote that does not begin its cell, as in ``5" nail``, is text."""
-    return line.contains('"') & line.rlike(_OPEN_LINE)
+    return line.rlike(_OPEN_LINE)
 
 
 def _unquoted(cell: Column) -> Column:

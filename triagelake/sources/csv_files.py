@@ -10,7 +10,8 @@ from triagelake.sources.csv_parts import cut_into_parts
 from triagelake.sources.datasets import schema_of
 from triagelake.sources.lakehouse import stream_files
 
-MAX_UNSPLIT_BYTES = 1024 * 1024 * 1024
+# Cutting a file into parts is several times the work of reading it, so it pays only for one of many blocks.
+MAX_UNSPLIT_BYTES = 2 * 1024**3
 
 _DIALECT = {
     "header": True,

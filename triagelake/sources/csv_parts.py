@@ -44,20 +44,28 @@ def cut_into_parts(spark: SparkSession, location: str, width: int) -> str:
     return folder
 
 
-def _cuts(lines: DataFrame) -> DataFrame:
-    """Per block: ``cut``, the first line that ends a record, and ``earlier_cut``, that of the last block with one."""
+def _telling_lines(lines: DataFrame) -> DataFrame:
+    """The lines that can decide a cut: those with quotes, and the first other one of each block that is not blank."""
     line = F.col("value")
-    each_line = lines.where(~F.trim(line).isin("", "\r")).select(
-        *_BLOCK,
-        F.struct("line_id", F.when(line.endswith("\r"), "\r").otherwise("").alias("line_end")).alias("line"),
-        ends_inside_quotes(line).alias("opens"),
-        ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+    has_quotes, crlf = line.contains('"'), line.endswith("\r")
+    return (
+        lines.where(~F.trim(line).isin("", "\r"))
+        .groupBy(*_BLOCK, F.when(has_quotes, F.col("line_id")).alias("quoted_line"))
+        .agg(
+            F.struct(F.min("line_id").alias("id"), F.min_by(crlf, "line_id").alias("crlf")).alias("line"),
+            F.bool_or(has_quotes & ends_inside_quotes(line)).alias("opens"),
+            F.bool_or(~has_quotes | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
+        )
     )
+
+
+def _cuts(lines: DataFrame) -> DataFrame:
+    """Per block: ``cut``, the first line that ends a record, and ``earlier_cut``, that of the last block with one."""
     blocks = (
-        _chained(each_line, Window.partitionBy(*_BLOCK).orderBy("line.line_id"))
+        _chained(_telling_lines(lines), Window.partitionBy(*_BLOCK).orderBy("line.id"))
         .groupBy(*_BLOCK)
         .agg(
-            *(F.max_by(outcome, "line.line_id").alias(outcome) for outcome in ("opens", "stays_open")),
+            *(F.max_by(outcome, "line.id").alias(outcome) for outcome in ("opens", "stays_open")),
             F.min(F.when(~F.col("opens"), F.col("line"))).alias("cut_from_outside"),
             F.min(F.when(~F.col("stays_open"), F.col("line"))).alias("cut_from_inside"),
         )
@@ -66,7 +74,7 @@ def _cuts(lines: DataFrame) -> DataFrame:
     cut = F.when(F.lag("opens").over(in_file), F.col("cut_from_inside")).otherwise(F.col("cut_from_outside"))
     return (
         _chained(blocks, in_file)
-        .select(*_BLOCK, cut["line_id"].alias("cut"), cut["line_end"].alias("line_end"))
+        .select(*_BLOCK, cut["id"].alias("cut"), F.when(cut["crlf"], "\r").otherwise("").alias("line_end"))
         .withColumn("earlier_cut", F.last("cut", True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
     )
 
