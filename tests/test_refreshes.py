@@ -1,5 +1,6 @@
 """The batch and live refreshes from end to end, run from the command line as a scheduler would."""
 
+from itertools import groupby
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,7 +14,7 @@ from triagelake.plans import batch_refresh, live_refresh, run_log
 from triagelake.plans.bronze import ingest_datasets
 from triagelake.plans.silver import GateFailed
 from triagelake.queries import common_sql, dashboard, dashboard_sql, gold, gold_sql, live, live_sql
-from triagelake.sources.datasets import DATASETS, GROWTH_RATES
+from triagelake.sources.datasets import DATASETS, GROWTH_RATES, REPORT_ERAS
 from triagelake.sources.lakehouse import Lakehouse
 
 SUMMARY_SQL = {
@@ -87,6 +88,15 @@ def test_records_that_do_not_fit_bronze_are_kept_as_they_came(lakehouse, tmp_pat
     )
 
 
+@pytest.mark.parametrize("report", REPORT_ERAS)
+def test_each_sheet_lies_in_one_run_of_a_silver_file(refreshed, root, report):
+    files = list(root.glob(f"silver/{REPORT_ERAS[report].name}/*.parquet"))
+    assert files
+    for file in files:
+        runs = [sheet for sheet, _ in groupby(pq.read_table(file)["sheet"].to_pylist())]
+        assert len(runs) == len(set(runs)) > 1
+
+
 @pytest.mark.parametrize("table", SUMMARY_SQL)
 def test_gold_is_right_when_built_from_stored_silver(spark, refreshed, tiny_tables, table):
     assert_matches_sql(spark.table(f"{PREFIX}gold.{table}"), SUMMARY_SQL[table], tiny_tables)
@@ -174,6 +184,9 @@ def test_the_run_log_records_failures_and_what_a_resumed_run_reuses(lakehouse):
     notices = lakehouse.audit.read(run_log.FAILURE_NOTICES_TABLE).join(history, "run_id", "left_semi")
     assert_rows(notices.select("job_name", "status", "error"), [("job", "Failed", "OSError: disk full")])
 
+    for table in (run_log.RUN_LOG_TABLE, run_log.FAILURE_NOTICES_TABLE):
+        assert_rows(lakehouse.spark.table(f"audit.{table}"), records(lakehouse.audit.read(table)))
+
     run_log.run_stages("job", stages, lakehouse.audit, resume=True)
     assert ran == ["first", "second", "second", "third", "first", "second", "third"]
 

@@ -16,7 +16,7 @@ from triagelake.functions.evaluation import computed_once
 from triagelake.functions.measures import total
 from triagelake.functions.names import standard_names
 from triagelake.functions.text import is_footer_code
-from triagelake.operators.reshape import clustered
+from triagelake.operators.reshape import clustered, in_runs
 from triagelake.sources.datasets import Dataset
 
 SOURCE_FILE_COLUMN = "_source_file"
@@ -102,7 +102,7 @@ def clean_and_count(raw: DataFrame, dataset: Dataset, counts: Observation) -> Da
         F.count_if(kept).alias("rows_out"),
         F.count_if(kept & _lacks_date(flagged)).alias("null_dates"),
     )
-    return counted.where(kept).drop("_is_header", "_copies")
+    return in_runs(counted.where(kept).drop("_is_header", "_copies"), dataset.filter_column)
 
 
 def _is_footer(rows: DataFrame, dataset: Dataset) -> Column:

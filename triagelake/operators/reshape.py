@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 
@@ -20,3 +21,11 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 def clustered(rows: DataFrame, partition_column: str | None) -> DataFrame:
     """Gather the rows of each partition so that they make few files. Spark splits one too large for a task."""
     return rows.hint("rebalance", partition_column) if partition_column else rows
+
+
+def in_runs(rows: DataFrame, column: str | None) -> DataFrame:
+    """Put equal values together within each file, without a shuffle, so that a filter on them skips whole pages.
+
+    Their order does not matter, and Spark sorts a hash much faster than text.
+    """
+    return rows.sortWithinPartitions(F.hash(column)) if column else rows

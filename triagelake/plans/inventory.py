@@ -11,16 +11,18 @@ from triagelake.functions.measures import total
 from triagelake.functions.names import quoted
 from triagelake.operators.cleaning import LOAD_TIME_COLUMN, SOURCE_FILE_COLUMN
 from triagelake.operators.reshape import stack
+from triagelake.session import local_rows
 from triagelake.sources import storage
 from triagelake.sources.datasets import DATASETS, Dataset
 from triagelake.sources.lakehouse import Layer
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, 0 for an empty one."""
-    return stack(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
+    """``table_name`` and ``row_count`` of each table, 0 for an empty one. One stage scans all of them."""
+    spark = next(iter(tables.values())).sparkSession
+    names = local_rows(spark, [(name,) for name in tables], {"table_name": "string"})
+    marks = (rows.select(F.lit(name).alias("table_name"), F.lit(True).alias("mark")) for name, rows in tables.items())
+    return stack([names, *marks]).groupBy("table_name").agg(F.count("mark").alias("row_count"))
 
 
 def layer_row_counts(layer: Layer, tables: Iterable[str]) -> DataFrame:

@@ -43,7 +43,7 @@ def run_stages(job_name: str, stages: Mapping[str, Callable[[], int | None]], au
     run = (job_name, uuid.uuid4().hex, datetime.now(UTC))
 
     def log(*outcomes: Outcome) -> None:
-        audit.append(RUN_LOG_TABLE, local_rows(audit.spark, [run + outcome for outcome in outcomes], _LOG_COLUMNS))
+        _record(audit, RUN_LOG_TABLE, [run + outcome for outcome in outcomes], _LOG_COLUMNS)
 
     names = list(stages)
     reusable = _completed_by_unfinished_run(job_name, names, audit) if resume else set()
@@ -59,7 +59,7 @@ def run_stages(job_name: str, stages: Mapping[str, Callable[[], int | None]], au
         except Exception as error:
             log(Outcome(name, FAILED), *(Outcome(later, SKIPPED) for later in names[index + 1 :]))
             notice = (*run, name, "Failed", f"{type(error).__name__}: {error}")
-            audit.append(FAILURE_NOTICES_TABLE, local_rows(audit.spark, [notice], _NOTICE_COLUMNS))
+            _record(audit, FAILURE_NOTICES_TABLE, [notice], _NOTICE_COLUMNS)
             raise StageFailed(f"{job_name} run {run[1]} failed in stage {name}") from error
         log(Outcome(name, SUCCEEDED, rows_stored))
     return run[1]
@@ -70,6 +70,13 @@ def run_history(job_name: str, audit: Layer) -> DataFrame:
     return _log_entries(job_name, audit).where(F.col("status") != STARTED)
 
 
+def _record(audit: Layer, table: str, entries: list[tuple], column_types: Mapping[str, str]) -> None:
+    """Append entries to a table, where a reader who asks for it by name finds them at once."""
+    rows = local_rows(audit.spark, entries, column_types)
+    audit.append(table, rows)
+    audit.register(table, rows.schema)
+
+
 def _log_entries(job_name: str, audit: Layer) -> DataFrame:
     if not audit.holds(RUN_LOG_TABLE):
         return local_rows(audit.spark, [], _LOG_COLUMNS)

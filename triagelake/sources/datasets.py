@@ -9,7 +9,10 @@ from triagelake.functions.names import quoted
 
 @dataclass(frozen=True)
 class Dataset:
-    """One combined statistics file, and the table of the same name in Bronze and Silver."""
+    """One combined statistics file, and the table of the same name in Bronze and Silver.
+
+    In Silver, ``partition_column`` names the folders, and rows equal in ``filter_column`` lie together in each file.
+    """
 
     name: str
     file_name: str
@@ -19,6 +22,7 @@ class Dataset:
     region_column: str = "region"
     has_footers: bool = False
     partition_column: str | None = None
+    filter_column: str | None = None
 
 
 def _typed(data_type: str, *columns: str) -> dict[str, str]:
@@ -63,13 +67,14 @@ ACTIVITY = Dataset(
     code_column="organisation_code",
     name_column="organisation",
     region_column="parent_organisation",
+    filter_column="sheet",
 )
 PERFORMANCE = Dataset(
     "ecds_performance",
     "ECDS_Performance.csv",
     _typed("string", "sheet", "region", "org_name", "org_code", *_METRIC_COLUMNS),
 )
-SUPPLEMENTARY = Dataset("ecds_supplementary", "ECDS_Supplementary.csv", PERFORMANCE.column_types)
+SUPPLEMENTARY = Dataset("ecds_supplementary", "ECDS_Supplementary.csv", PERFORMANCE.column_types, filter_column="sheet")
 
 DATASETS = (MONTHLY_SUMMARY, PROVIDERS, GROWTH_RATES, ACTIVITY, PERFORMANCE, SUPPLEMENTARY)
 
