@@ -3,8 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, records
 from triagelake.session import session_settings
 from triagelake.sources.csv_files import read_csv, write_csv
 
@@ -32,7 +33,7 @@ def test_a_marker_makes_an_inferred_column_text_and_a_declared_cell_null(spark,
     file.write_text("\ufeffDay,Count,Small Count\r\n2025-10-01,7,12\r\n2025-11-01,8,*\r\n", encoding="utf-8")
     assert read_csv(spark, str(file)).dtypes == [("Day", "date"), ("Count", "int"), ("Small Count", "string")]
     declared = read_csv(spark, str(file), {"day": "date", "small_count": "bigint"})
-    assert_rows(declared, [(date(2025, 10, 1), "7", 12), (date(2025, 11, 1), "8", None)])
+    assert_rows(declared, [(date(2025, 10, 1), 7, 12), (date(2025, 11, 1), 8, None)])
 
 
 def test_a_file_without_line_breaks_in_cells_is_split_among_tasks(spark, tmp_path):
@@ -42,3 +43,48 @@ def test_a_file_without_line_breaks_in_cells_is_split_among_tasks(spark, tmp_pat
         rows = read_csv(spark, str(file), {})
         assert rows.rdd.getNumPartitions() > 1
         assert_rows(rows, [('a, "quoted" name',)] * 1000)
+
+
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        ('a,b\r1,"x\ry"\r2,z\r', [(1, "x\ry"), (2, "z")]),
+        ('a,b\r\n1,"x\r\ny\nz"\r\n', [(1, "x\r\ny\nz")]),
+        ('a,b,c\n5" x,"l1\nl2",6" y\n', [('5" x', "l1\nl2", '6" y')]),
+        ('\nid,"first\nname"\n1,"\n"\n2,without a line end', [(1, "\n"), (2, "without a line end")]),
+    ],
+    ids=["carriage returns only", "CRLF", "an even number of quotes per line", "a header of two lines"],
+)
+def test_records_of_several_lines(spark, tmp_path, content, rows):
+    (tmp_path / "file.csv").write_bytes(content.encode())
+    assert_rows(read_csv(spark, str(tmp_path / "file.csv"), {}), rows)
+
+
+def test_only_the_part_with_a_line_break_in_a_cell_goes_to_one_task(spark, tmp_path):
+    odd_records = {"plain.csv": "x", "stray.csv": '5" nail', "two lines 100%.csv": '"a\nb"'}
+    for name, record in odd_records.items():
+        (tmp_path / name).write_text(f"name\n{record}\n" + "another name\n" * 2000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = read_csv(spark, str(tmp_path), {}, file_column="file").withColumn("task", F.spark_partition_id())
+        found = sorted(records(rows.groupBy("file").agg(F.count("*"), F.count_distinct("task") > 1)))
+    assert [row[1:] for row in found] == [(2001, True), (2001, True), (2001, False)]
+
+
+@pytest.mark.parametrize("extra", ["", ",,Over 4H"], ids=["distinct headers", "blank and repeated headers"])
+def test_a_part_with_its_columns_in_another_order_is_refused(spark, tmp_path, extra):
+    types = {"over_4h": "bigint", "wait_12h_plus": "bigint"}
+    for name in ("a.csv", "b [copy].csv"):
+        (tmp_path / name).write_text(f"Over 4H,Wait 12H Plus{extra}\n100,1\n")
+    assert [row[:2] for row in read_csv(spark, str(tmp_path), types).collect()] == [(100, 1)] * 2
+
+    (tmp_path / "c.csv").write_text(f"Wait 12H Plus,Over 4H{extra}\n2,200\n")
+    with pytest.raises(Exception, match="does not conform"):
+        read_csv(spark, str(tmp_path), types).collect()
+
+
+def test_undeclared_columns_are_typed_from_all_their_cells(spark, tmp_path):
+    lines = ["Code,Small,Large,Share (Est.),Day,Marked,Unused", "007, 1,1,1,2025-10-01,3,", '8,"",4000000000,2.5,,*,']
+    (tmp_path / "file.csv").write_text("\n".join(lines))
+    rows = read_csv(spark, str(tmp_path / "file.csv"), {"code": "string"})
+    assert [data_type for _, data_type in rows.dtypes] == "string int bigint double date string string".split()
+    assert_rows(rows, [("007", 1, 1, 1.0, date(2025, 10, 1), "3", None), ("8", None, 4 * 10**9, 2.5, None, "*", None)])

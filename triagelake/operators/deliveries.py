@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.functions import csv_text
-from triagelake.functions.dates import readable_date
+from triagelake.functions.cell_types import cell_type, column_type
 from triagelake.functions.evaluation import computed_once
 from triagelake.functions.names import standard_name, unique_name_array
-from triagelake.functions.numbers import integer, number
+from triagelake.functions.numbers import integer
 from triagelake.functions.text import is_footer_code, normalised_label
 from triagelake.operators.cleaning import parse_report_date
 from triagelake.operators.joins import attach_summary
@@ -16,9 +16,6 @@ from triagelake.sources.scratch import materialise
 
 LINES_PER_BLOCK = 1000
 
-_NUMERIC_TYPES = ("int", "bigint", "double")
-_CELL_TYPES = (*_NUMERIC_TYPES, "date", "string")
-
 
 def _with_headers(files: DataFrame) -> DataFrame:
     return (
@@ -140,14 +137,11 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         _data_lines(_with_headers(files))
         .where(F.isnull("reason"))
         .select("file_id", F.posexplode("cells").alias("index", "cell"))
-        .select("file_id", "index", _cell_type(F.trim("cell")).alias("cell_type"))
+        .select("file_id", "index", cell_type("cell").alias("cell_type"))
     )
     headers = _with_headers(files).select("file_id", F.posexplode("headers").alias("index", "raw_header"))
-    narrowest, widest = F.min("cell_type"), F.max("cell_type")
-    compatible = (widest < len(_NUMERIC_TYPES)) | (narrowest == widest)
     found = cells.groupBy("file_id", "index").agg(
-        F.count("cell_type").alias("filled_cells"),
-        F.when(compatible, F.get(F.lit(list(_CELL_TYPES)), widest)).alias("inferred_type"),
+        F.count("cell_type").alias("filled_cells"), column_type("cell_type").alias("inferred_type")
     )
     return headers.join(found, ["file_id", "index"], "left").select(
         "file_id",
@@ -156,19 +150,3 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         F.zeroifnull("filled_cells").alias("filled_cells"),
         F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
     )
-
-
-def _cell_type(cell: Column) -> Column:
-    """The index in ``_CELL_TYPES`` of the first type that a trimmed cell fits; null if it is empty.
-
-    Text that starts with a letter is settled at once, without trying the patterns of the other types.
-    """
-    return (
-        F.when(cell == "", None)
-        .when(cell >= "A", _CELL_TYPES.index("string"))
-        .when(integer(cell, "int").isNotNull(), _CELL_TYPES.index("int"))
-        .when(integer(cell, "bigint").isNotNull(), _CELL_TYPES.index("bigint"))
-        .when(number(cell).isNotNull(), _CELL_TYPES.index("double"))
-        .when(readable_date(cell).cast("string") == cell, _CELL_TYPES.index("date"))
-        .otherwise(_CELL_TYPES.index("string"))
-    )

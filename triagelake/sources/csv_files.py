@@ -1,18 +1,22 @@
 """CSV files that give back exactly what was written: outer spaces, quotes, and empty text versus null."""
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from triagelake.functions.cell_types import cell_type, column_type
+from triagelake.functions.csv_text import ends_inside_quotes
 from triagelake.functions.names import quoted, standard_names
-from triagelake.sources.csv_parts import cut_into_parts
+from triagelake.session import run_together
+from triagelake.sources import storage
 from triagelake.sources.datasets import schema_of
 from triagelake.sources.lakehouse import stream_files
 
-# Cutting a file into parts is several times the work of reading it, so it pays only for one of many blocks.
-MAX_UNSPLIT_BYTES = 2 * 1024**3
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -44,41 +48,81 @@ def read_csv(
     column_types: Mapping[str, str] | None = None,
     multiline: bool | None = None,
     misfit_column: str | None = None,
-    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
+    file_column: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of parts with one layout, keeping the headers as they are spelt.
+    """Read a CSV file, or a folder of parts, keeping the headers as they are spelt. A part with others is an error.
 
-    ``column_types`` gives types by standard column name; other columns stay text, and a cell that does
-    not fit its declared type, such as a marker among counts, is null. Without it Spark infers the types
-    in an extra pass. ``misfit_column`` names a further column for the text of each record that has such a
-    cell, or another number of cells than the header.
+    ``column_types`` gives types by standard column name, and a cell that does not fit its declared type, such as a
+    marker among counts, is null. If there are other columns, an extra pass gives each the narrowest type that fits
+    all its cells. Without ``column_types`` Spark infers all types. ``misfit_column`` names a further column for the
+    text of each record that has an unfit cell or another number of cells than the header, and ``file_column`` one
+    for the file of each row.
 
-    Spark cannot split a file with line breaks inside cells among tasks, so it is read that way only if it has
-    to be, and is first cut into parts if it is too large for one task. Pass ``multiline`` to skip the scan that
-    looks for such cells.
+    Spark cannot split a file with line breaks inside cells among tasks, so only the files that have any are read
+    that way. Pass ``multiline`` to decide for all of them and skip the scan that looks for such cells.
     """
-    if multiline is None:
-        multiline = _has_open_quotes(spark, location)
-    reader = spark.read.options(**_DIALECT, nullValue=_NULL_CELL, multiLine=multiline)
-    headers = reader.csv(location).columns
-    if multiline and _has_larger_file(spark, location, max_unsplit_bytes):
-        location = cut_into_parts(spark, location, len(headers))
-        reader = reader.option("recursiveFileLookup", True)
+    unsplit = _files_with_open_quotes(spark, location) if multiline is None else []
+    any_multiline = bool(multiline or unsplit)
+    headers = _reader(spark, any_multiline).csv(location).columns
     if column_types is None:
-        types = [data_type for _, data_type in reader.csv(location, inferSchema=True).dtypes]
+        declared = dict(_reader(spark, any_multiline).csv(location, inferSchema=True).dtypes)
     else:
-        types = [column_types.get(name, "string") for name in standard_names(headers)]
-    columns = dict(zip(headers, types)) | ({misfit_column: "string"} if misfit_column else {})
-    return reader.csv(location, schema=schema_of(columns), columnNameOfCorruptRecord=misfit_column)
+        named = zip(headers, standard_names(headers))
+        declared = {header: column_types[name] for header, name in named if name in column_types}
+    schema = schema_of({name: declared.get(name, "string") for name in [*headers, misfit_column] if name})
+
+    # Spark compares each part's header as it reads, but cannot once it has numbered blank or repeated ones.
+    numbered = any(header.endswith(str(position)) for position, header in enumerate(headers))
+    if numbered:
+        _require_one_header(spark, location)
+
+    file = F.col("_metadata.file_path")
+
+    def read(chosen: Column, whole_files: bool, line_end: str | None = None) -> DataFrame:
+        options = {"enforceSchema": numbered, "columnNameOfCorruptRecord": misfit_column, "lineSep": line_end}
+        rows = _reader(spark, whole_files).csv(location, schema, **options).where(chosen)
+        return rows.withColumn(file_column, file) if file_column else rows
+
+    # Unless it is told a file's line end, Spark turns that into a line feed inside cells too.
+    by_line_end = defaultdict(list)
+    for name, line_end in zip(unsplit, run_together(spark, partial(_line_end, spark), unsplit)):
+        by_line_end[line_end].append(name)
+    whole = (read(file.isin(names), True, line_end) for line_end, names in by_line_end.items())
+    rows = reduce(DataFrame.union, whole, read(~file.isin(unsplit), bool(multiline)))
+    return _with_found_types(rows, [header for header in headers if header not in declared])
+
+
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, nullValue=_NULL_CELL, multiLine=multiline)
+
+
+def _files_with_open_quotes(spark: SparkSession, location: str) -> list[str]:
+    """At most the files that Spark has already listed for the scan."""
+    line = F.col("value")
+    open_lines = spark.read.text(location).where(line.contains('"') & ends_inside_quotes(line))
+    return [file for (file,) in open_lines.select("_metadata.file_path").distinct().collect()]
+
+
+def _line_end(spark: SparkSession, file: str) -> str | None:
+    """What ends a file's header; None if that is too long to tell."""
+    header = re.match(rb'(?:[^"\r\n]|"[^"]*+")*+(\r\n|\r|\n)', storage.first_bytes(spark, unquote(file), 1024**2))
+    return header and header[1].decode()
+
 
+def _require_one_header(spark: SparkSession, location: str) -> None:
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(_reader(spark, False).csv(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file))).columns)
 
-def _has_larger_file(spark: SparkSession, location: str, size: int) -> bool:
-    return not spark.read.load(location, "binaryFile").where(F.col("length") > size).isEmpty()
+    if len(set(run_together(spark, header, spark.read.text(location).inputFiles())) - {()}) > 1:
+        raise ValueError(f"the header of a part of {location} does not conform to that of the others")
 
 
-def _has_open_quotes(spark: SparkSession, location: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(location).where(quotes.bitwiseAND(1) == 1).isEmpty()
+def _with_found_types(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
+    if not headers:
+        return rows
+    cells = rows.select(*(cell_type(quoted(header)).alias(f"cell_{place}") for place, header in enumerate(headers)))
+    found = zip(headers, cells.agg(*map(column_type, cells.columns)).first())
+    return rows.withColumns({name: F.trim(quoted(name)).try_cast(kind) for name, kind in found if kind != "string"})
 
 
 def stream_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:

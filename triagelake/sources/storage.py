@@ -1,5 +1,6 @@
-"""Read-only questions about folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach. Nothing here deletes or overwrites anything."""
 
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +36,39 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The start of a file, decompressed if its name asks for that."""
+    file_system, path = locate(spark, file)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+    with closing(codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def loose_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files that lie directly in a folder."""
+    file_system, pattern = locate(spark, f"{folder}/[^_.]*.*")
+    return [status.getPath().toString() for status in file_system.globStatus(pattern) or () if status.isFile()]
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, path = locate(spark, location)
+    file_system.createNewFile(path)
+
+
+def create_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = locate(spark, location)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is still free."""
+    file_system, path = locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def folder_size(spark: SparkSession, location: str) -> FolderSize:
     """Everything stored under a folder, bookkeeping files included."""
     file_system, path = locate(spark, location)
