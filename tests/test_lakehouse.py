@@ -3,11 +3,13 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from triagelake.plans.live_refresh import SNAPSHOT_TABLE, publish_snapshot
 from triagelake.session import run_together, session_settings
-from triagelake.sources.lakehouse import Lakehouse
+from triagelake.sources import storage
+from triagelake.sources.lakehouse import Lakehouse, MissingTable
 from triagelake.sources.scratch import materialise, scratch_folder
 from triagelake.streaming.runner import append_available
 
@@ -26,6 +28,76 @@ def test_no_table_can_be_the_layer_root_or_lie_outside_it(frame, lakehouse, name
         lakehouse.gold.replace(name, frame([(1,)], "value int"))
 
 
+def test_a_write_that_fails_leaves_the_old_table(spark, frame, lakehouse, tmp_path):
+    lakehouse.gold.replace("totals", frame([("old",)], "word string"))
+    failing = spark.range(1000).where(F.assert_true(F.col("id") != 999, "disk full").isNull())
+    with pytest.raises(Exception, match="disk full"):
+        lakehouse.gold.replace("totals", failing)
+    another_process = Lakehouse.under(spark, str(tmp_path / "lake"), "unregistered_")
+    for stored in (spark.table("gold.totals"), another_process.gold.table("totals")):
+        assert_rows(stored, [("old",)])
+    assert_rows(lakehouse.gold.replace("totals", spark.range(2)), [(0,), (1,)])
+
+
+def test_a_swap_that_fails_puts_the_old_table_back(spark, lakehouse, monkeypatch):
+    def move_unless_staged(spark, source, target, move=storage.move):
+        if "_staging" in source:
+            raise OSError("storage went away")
+        move(spark, source, target)
+
+    lakehouse.gold.replace("totals", spark.range(1))
+    monkeypatch.setattr(storage, "move", move_unless_staged)
+    with pytest.raises(OSError):
+        lakehouse.gold.replace("totals", spark.range(5))
+    assert_rows(spark.table("gold.totals"), [(0,)])
+
+
+def test_a_withdrawn_table_is_unreadable_until_it_is_replaced(spark, lakehouse):
+    gold = lakehouse.gold
+    for table in ("totals", "unrelated"):
+        gold.replace(table, spark.range(1))
+    for table in ("totals", "totals", "never_built"):
+        gold.withdraw(table)
+    assert not spark.catalog.tableExists("gold.totals") and gold.table("unrelated").count() == 1
+    for read in (gold.table, gold.read):
+        with pytest.raises(MissingTable, match="gold.totals"):
+            read("totals")
+    gold.replace("totals", spark.range(2))
+    assert gold.read("totals").count() == 2
+
+
+def test_lakehouses_do_not_read_each_others_tables(spark, lakehouse, tmp_path):
+    lakehouse.gold.replace("totals", spark.range(1))
+    scratch = Lakehouse.scratch(spark)
+    scratch.gold.replace("totals", spark.range(2))
+    assert spark.table("gold.totals").count() == 1
+
+    namesake = Lakehouse.under(spark, str(tmp_path / "other"))
+    namesake.gold.replace("totals", spark.range(3))
+    assert [each.gold.table("totals").count() for each in (lakehouse, scratch, namesake)] == [1, 2, 3]
+
+
+def test_a_scratch_lakehouse_yields_its_schema(spark, tmp_path):
+    scratch = Lakehouse.under(spark, scratch_folder(spark, "lakehouse"), "yielded_").gold
+    scratch.replace("totals", spark.range(1))
+    Lakehouse.under(spark, str(tmp_path), "yielded_").gold.replace("totals", spark.range(2))
+    with pytest.raises(ValueError, match="belongs to the lakehouse"):
+        scratch.replace("totals", spark.range(3))
+    assert spark.table("yielded_gold.totals").count() == 2
+
+
+def test_a_batch_is_appended_once_and_never_beside_unpartitioned_rows(spark, lakehouse):
+    for batch_id in (0, 1, 1):
+        lakehouse.silver.append_batch("events", spark.range(2), batch_id)
+    assert lakehouse.silver.read("events").count() == 4
+    with pytest.raises(ValueError, match="a stream appends"):
+        lakehouse.silver.replace("events", spark.range(1))
+
+    lakehouse.silver.replace("flat", spark.range(1))
+    with pytest.raises(ValueError, match="without partitions"):
+        lakehouse.silver.append_batch("flat", spark.range(2), 0)
+
+
 def test_blank_and_nested_locations_are_refused(spark, lakehouse, tmp_path):
     with pytest.raises(ValueError, match="lakehouse is blank"):
         Lakehouse.under(spark, " ")

@@ -27,7 +27,9 @@ SUMMARY_TABLES: Recipes = {
     "trust_performance_ranking": lambda silver: trusts.performance_ranking(silver.dated(PROVIDERS)),
     "regional_summary": lambda silver: trusts.regional_summary(silver.cleaned(PROVIDERS)),
     "nel_ytd_growth_rates": lambda silver: growth.region_benchmark(silver.cleaned(GROWTH_RATES)),
-    "ecds_demographic_summary": lambda silver: demographics.category_summary(silver.breakdown_rows()),
+    "ecds_demographic_summary": lambda silver: demographics.category_summary(
+        silver.breakdown_rows(DEMOGRAPHIC_BREAKDOWNS)
+    ),
     "ecds_org_summary": lambda silver: organisations.lifetime_totals(silver.breakdown_rows([ORGANISATION_BREAKDOWN])),
     "ecds_performance": lambda silver: performance.spread(silver.cleaned(PERFORMANCE)),
 }
@@ -63,17 +65,19 @@ def build_report_tables(silver: CleanedTables, gold: Layer) -> None:
 
 
 def clear_summary_tables(gold: Layer) -> None:
-    """Withdraw the eight summary tables from the catalog, so that no reader mixes old ones with new ones.
-
-    Their files go when each table's own folder is overwritten. Nothing else in the layer is touched.
-    """
+    """Withdraw the eight summary tables, so that no reader mixes old ones with new ones. Nothing else is touched."""
     for table in SUMMARY_TABLES:
-        gold.unregister(table)
+        gold.withdraw(table)
+
+
+def build_summary_tables(silver: CleanedTables, gold: Layer, tables: Collection[str] = tuple(SUMMARY_TABLES)) -> None:
+    """Replace the eight summary tables, or some of them, whatever their folders held."""
+    _build({table: SUMMARY_TABLES[table] for table in tables}, silver, gold)
 
 
-def build_summary_tables(silver: CleanedTables, gold: Layer) -> None:
-    """Replace the eight summary tables, whatever their folders held."""
-    _build(SUMMARY_TABLES, silver, gold)
+def build_dashboard_tables(silver: CleanedTables, gold: Layer) -> None:
+    """Replace all that the statistics dashboard reads: the summary tables and the monthly trust figures."""
+    _build({**SUMMARY_TABLES, "trust_kpis_monthly": DIRECT_REPORT_TABLES["trust_kpis_monthly"]}, silver, gold)
 
 
 def _build(recipes: Recipes, silver: CleanedTables, gold: Layer) -> None:

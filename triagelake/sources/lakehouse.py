@@ -4,17 +4,29 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from triagelake.sources import storage
-from triagelake.sources.scratch import scratch_folder
+from triagelake.sources.scratch import is_scratch_folder, scratch_folder
 
 LAYER_NAMES = ("bronze", "silver", "gold", "audit")
 
+# The column, and so the folders, by which a stream's micro-batches are appended to a table.
+BATCH_COLUMN = "batch_id"
+
+# A backlog of files is taken in batches of this size, so that a failure repeats only one of them.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 _PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
+_WITHDRAWN_MARKER = "_WITHDRAWN"
+
+
+class MissingTable(LookupError):
+    """A table has not been built, or has been cleared."""
 
 
 def _plain(name: str) -> str:
@@ -56,66 +68,149 @@ class Layer:
         return f"{self.root}/_checkpoints/{_plain(table)}"
 
     def holds(self, table: str) -> bool:
-        """Whether the table has a folder, whatever the catalog says."""
-        return storage.exists(self.spark, self.folder(table))
+        """Whether the table has a folder and is not withdrawn, whatever the catalog says."""
+        folder = self.folder(table)
+        return storage.exists(self.spark, folder) and not storage.exists(self.spark, f"{folder}/{_WITHDRAWN_MARKER}")
 
     def create_schema(self) -> None:
-        if not self.spark.catalog.databaseExists(self.schema):
+        """A scratch lakehouse gives its schema up to any other, and never takes one from it."""
+        location = _schema_location(self.spark, self.schema)
+        if location is None:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {{root}}", root=self.root + "/")
+        elif is_scratch_folder(location) and not is_scratch_folder(self.root):
+            self.spark.sql(f"ALTER SCHEMA {self.schema} SET LOCATION {{root}}", root=self.root + "/")
+        elif is_scratch_folder(self.root) and not is_scratch_folder(location):
+            raise ValueError(f"the schema {self.schema} belongs to the lakehouse at {location}")
 
     def table(self, table: str) -> DataFrame:
-        """Read a table by its catalog name, or from its folder in a process whose catalog does not know it."""
-        name = self.full_name(table)
-        return self.spark.table(name) if self.spark.catalog.tableExists(name) else self.read(table)
+        """Read a table by its catalog name if this layer registered that name, and else from its folder."""
+        return self.spark.table(self.full_name(table)) if self._owns_name(table) else self.read(table)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table from its folder."""
+        if not self.holds(table):
+            raise MissingTable(f"{self.full_name(table)} has not been built under {self.root}, or has been cleared")
         return self.spark.read.load(self.folder(table), self.table_format, schema)
 
     def read_stream(self, table: str, schema: StructType | str) -> DataFrame:
-        return stream_files(self.spark, self.folder(table), schema, self.table_format)
+        return stream_files(self.spark, self.folder(table), schema, self.table_format, recursiveFileLookup="true")
 
     def replace(self, table: str, rows: DataFrame, partition_column: str | None = None) -> DataFrame:
-        """Overwrite one table, whatever its folder or columns were, and return it as stored."""
-        if storage.exists(self.spark, f"{self.folder(table)}/_spark_metadata"):
+        """Replace one table, whatever its folder or columns were, and return it as stored.
+
+        The old table stays readable until all new rows are written, and is then kept under ``_replaced``. So is the
+        progress of a stream that merged into it, which therefore takes its input again.
+        """
+        folder = self.folder(table)
+        if any(storage.exists(self.spark, f"{folder}/{trace}") for trace in ("_spark_metadata", f"{BATCH_COLUMN}=0")):
             raise ValueError(f"a stream appends to {self.full_name(table)}, and would not write its rows again")
-        self.unregister(table)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.save(self.folder(table), self.table_format, "overwrite", partition_column)
+        self._check_name(table)
+        staged = self._stage(table, rows, partition_column)
+        previous = self.archive(table)
+        try:
+            storage.move(self.spark, staged, folder)
+        except Exception:
+            if previous:
+                storage.move(self.spark, previous, folder)
+            raise
         stored = self.register(table, rows.schema, partition_column)
         if partition_column and stored.isEmpty():
             # No rows make no partitions, and without any file the folder would not tell the table's columns.
             self.append(table, stored)
         return stored
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.save(self.folder(table), self.table_format, "append")
+    def archive(self, table: str) -> str | None:
+        """Make room for a new version: keep the table and its stream's progress under ``_replaced``, and say where."""
+        kept = f"{self.root}/_replaced/{_version_name(table)}"
+        if storage.exists(self.spark, self.checkpoint_folder(table)):
+            storage.move(self.spark, self.checkpoint_folder(table), f"{kept}-checkpoint")
+        if not storage.exists(self.spark, self.folder(table)):
+            return None
+        storage.move(self.spark, self.folder(table), kept)
+        return kept
+
+    def append(self, table: str, rows: DataFrame, partition_column: str | None = None) -> None:
+        rows.write.save(self.folder(table), self.table_format, "append", partition_column)
+
+    def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Append a micro-batch as a folder that appears whole, and only once if the batch is given again."""
+        self.require_partitioned(table)
+        staged, target = self._stage(table, rows), f"{self.folder(table)}/{BATCH_COLUMN}={batch_id}"
+        if not storage.exists(self.spark, target):
+            storage.move(self.spark, staged, target)
+
+    def register_batches(self, table: str, schema: StructType) -> DataFrame:
+        """`register` a table of `append_batch`, even before its first batch, and read it without the batch column."""
+        storage.create_folder(self.spark, self.folder(table))
+        with_batch = StructType([*schema]).add(BATCH_COLUMN, "long")
+        return self.register(table, with_batch, BATCH_COLUMN).drop(BATCH_COLUMN)
+
+    def has_unpartitioned_rows(self, table: str) -> bool:
+        loose = storage.loose_files(self.spark, self.folder(table))
+        return bool(loose) and not self.spark.read.load(loose, self.table_format).isEmpty()
+
+    def require_partitioned(self, table: str) -> None:
+        """Refuse a table with rows outside partition folders: readers would lose them beside the first such folder."""
+        if self.has_unpartitioned_rows(table):
+            raise ValueError(f"{self.full_name(table)} was written without partitions, so none can be added to it")
 
     def register(
         self, table: str, schema: StructType, partition_column: str | None = None, location: str | None = None
     ) -> DataFrame:
         """Point a catalog name at files, by default those in the table's folder, and read it by that name."""
         self.create_schema()
-        self.unregister(table)
         name = self.full_name(table)
+        if self._check_name(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         partitioning = f"PARTITIONED BY ({_plain(partition_column)})" if partition_column else ""
         columns = schema.toNullable().toDDL().replace("{", "{{").replace("}", "}}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING {self.table_format} {partitioning} LOCATION {{location}}",
+            f"CREATE TABLE {name} ({columns}) USING {self.table_format} {partitioning} "
+            "LOCATION {location} COMMENT {owner}",
             location=location or self.folder(table),
+            owner=self._signature,
         )
         if partition_column and self.holds(table):
             self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name).select(*schema.names) if partition_column else self.spark.table(name)
 
-    def unregister(self, table: str) -> None:
-        """Drop a catalog entry if there is one. Files stay where they are."""
+    def withdraw(self, table: str) -> None:
+        """Make a table unreadable, by name or from its folder, until it is replaced. Its files stay where they are."""
+        if self.holds(table):
+            storage.create_marker(self.spark, f"{self.folder(table)}/{_WITHDRAWN_MARKER}")
+        if self._owns_name(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+
+    @property
+    def _signature(self) -> str:
+        return f"A table of the layer at {self.root}"
+
+    def _owns_name(self, table: str) -> bool:
+        catalog, name = self.spark.catalog, self.full_name(table)
+        return catalog.tableExists(name) and catalog.getTable(name).description == self._signature
+
+    def _check_name(self, table: str) -> bool:
+        """Whether the name is taken. One that cannot be dropped safely is refused."""
         name = self.full_name(table)
         if not self.spark.catalog.tableExists(name):
-            return
+            return False
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; dropping it could destroy someone's data")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return True
+
+    def _stage(self, table: str, rows: DataFrame, partition_column: str | None = None) -> str:
+        staged = f"{self.root}/_staging/{_version_name(table)}"
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.save(staged, self.table_format, partitionBy=partition_column)
+        return staged
+
+
+def _version_name(table: str) -> str:
+    return f"{table}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def _schema_location(spark: SparkSession, schema: str) -> str | None:
+    return spark.catalog.getDatabase(schema).locationUri if spark.catalog.databaseExists(schema) else None
 
 
 def _require_apart(*layers: Layer) -> None:
@@ -169,10 +264,12 @@ class Lakehouse:
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
         """A new, empty lakehouse in the shared folder.
 
-        In a catalog that other sessions see it takes schemas of its own, so no published name moves.
+        It takes schemas of its own where other sessions see the catalog or anything else has the plain ones, so no
+        published name moves.
         """
         private_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        prefix = "" if private_catalog else f"scratch_{uuid.uuid4().hex[:12]}_"
+        taken = filter(None, (_schema_location(spark, name) for name in LAYER_NAMES))
+        prefix = "" if private_catalog and all(map(is_scratch_folder, taken)) else f"scratch_{uuid.uuid4().hex[:12]}_"
         return cls.under(spark, scratch_folder(spark, "lakehouse"), prefix)
 
 
@@ -186,4 +283,6 @@ def stream_files(
     if storage.is_file(spark, location):
         # The file source takes a folder or a pattern, so a file is given as a pattern matching only itself.
         location = f"{location[:-1]}[{location[-1]}]"
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     return spark.readStream.schema(schema).format(file_format).options(maxFileAge="36500d", **options).load(location)

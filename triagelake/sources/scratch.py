@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from functools import cache
@@ -20,6 +21,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/triagelake-{purpose}-{uuid.uuid4().hex}"
 
 
+def is_scratch_folder(location: str) -> bool:
+    """Whether a location lies in a folder that `scratch_folder` named."""
+    return re.search("/triagelake-[a-z-]+-[0-9a-f]{32}", location) is not None
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage."""
     spark = rows.sparkSession
