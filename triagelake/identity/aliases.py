@@ -21,7 +21,7 @@ def code_names(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
     large tables that matching needs, and it normalises each spelling once rather than each row.
     """
     spellings = stack(
-        drop_header_rows(raw).select(
+        drop_header_rows(raw, dataset).select(
             F.col(dataset.code_column).alias("code"),
             F.col(dataset.name_column).alias("name"),
             F.lit(dataset == PROVIDERS).alias("is_provider"),

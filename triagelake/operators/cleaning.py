@@ -28,23 +28,24 @@ def standardise_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*standard_names(rows.columns))
 
 
-def flag_header_rows(raw: DataFrame) -> DataFrame:
+def flag_header_rows(raw: DataFrame, dataset: Dataset | None = None) -> DataFrame:
     """Standardise the column names and add ``_is_header``.
 
-    In a header row every text cell is its column's header, raw or standardised, in any case.
+    In a header row every text cell is its column's header, raw or standardised, in any case. Given a dataset, only
+    its declared columns count, because a header stacked in from an older file says nothing about newer ones.
     """
     rows = standardise_columns(raw)
     echoes = [
         F.lower(name).isin(*sorted({name, header.lower()}))
         for name, (header, data_type) in zip(rows.columns, raw.dtypes)
-        if data_type == "string" and header != SOURCE_FILE_COLUMN
+        if data_type == "string" and header != SOURCE_FILE_COLUMN and (not dataset or name in dataset.column_types)
     ]
     return rows.withColumn("_is_header", reduce(and_, echoes).eqNullSafe(True) if echoes else F.lit(False))
 
 
-def drop_header_rows(raw: DataFrame) -> DataFrame:
+def drop_header_rows(raw: DataFrame, dataset: Dataset | None = None) -> DataFrame:
     """Standardise the column names and drop the headers that stacking files left among the data."""
-    return flag_header_rows(raw).where(~F.col("_is_header")).drop("_is_header")
+    return flag_header_rows(raw, dataset).where(~F.col("_is_header")).drop("_is_header")
 
 
 def parse_report_date(rows: DataFrame) -> DataFrame:
@@ -54,15 +55,15 @@ def parse_report_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("report_date", computed_once(readable_date(F.col("report_date").cast("string"))))
 
 
-def conform(raw: DataFrame) -> DataFrame:
+def conform(raw: DataFrame, dataset: Dataset | None = None) -> DataFrame:
     """The cleaning steps that every dataset shares and that need no shuffle."""
-    return parse_report_date(drop_header_rows(raw))
+    return parse_report_date(drop_header_rows(raw, dataset))
 
 
 def clean(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """A dataset's Silver rows. Repeats are judged once the date is parsed, with nulls equal."""
-    rows = conform(raw)
-    return rows.where(~_is_footer(rows, dataset)).distinct()
+    """A dataset's Silver rows. Repeats are judged once the date is parsed, with nulls equal and lineage aside."""
+    rows = conform(raw, dataset)
+    return _merge_repeats(rows.where(~_is_footer(rows, dataset)), raw).drop("_copies")
 
 
 def dated_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -89,8 +90,8 @@ def clean_and_count(raw: DataFrame, dataset: Dataset, counts: Observation) -> Da
     Every row is counted after the last shuffle, in the stage that writes. Spark reports that stage once per
     partition, so the counts stay exact when lost executors make it repeat earlier work.
     """
-    flagged = parse_report_date(flag_header_rows(raw))
-    distinct = flagged.groupBy(*flagged.columns).agg(F.count("*").alias("_copies"))
+    flagged = parse_report_date(flag_header_rows(raw, dataset))
+    distinct = _merge_repeats(flagged, raw)
     header, copies, footer = F.col("_is_header"), F.col("_copies"), _is_footer(flagged, dataset)
     kept = ~header & ~footer
     counted = clustered(distinct, dataset.partition_column).observe(
@@ -105,6 +106,21 @@ def clean_and_count(raw: DataFrame, dataset: Dataset, counts: Observation) -> Da
     return in_runs(counted.where(kept).drop("_is_header", "_copies"), dataset.filter_column)
 
 
+def _merge_repeats(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each row once, with its number of ``_copies`` and the lineage of its first load.
+
+    Choosing a lineage needs a sort, which a table from a single load is spared.
+    """
+    copies = F.count("*").alias("_copies")
+    names = dict(zip(raw.columns, standard_names(raw.columns)))
+    lineage = [header for header in (LOAD_TIME_COLUMN, SOURCE_FILE_COLUMN) if header in names]
+    if not lineage or len(raw.select(*lineage).distinct().take(2)) < 2:
+        return rows.groupBy(*rows.columns).agg(copies)
+    lineage = [names[header] for header in lineage]
+    merged = rows.groupBy(*rows.drop(*lineage).columns).agg(copies, F.min(F.struct(*lineage)).alias("_first"))
+    return merged.select("*", "_first.*").select(*rows.columns, "_copies")
+
+
 def _is_footer(rows: DataFrame, dataset: Dataset) -> Column:
     """In a dataset with footers, a line without any code belongs to no trust either."""
     if not dataset.has_footers or dataset.code_column not in rows.columns:

@@ -1,15 +1,16 @@
 """The batch side in one call: from the six published CSV files to the dashboard's summary tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from triagelake.operators.reshape import stack
 from triagelake.plans.bronze import MISFIT_RECORDS_TABLE, ingest_datasets, stored_datasets
 from triagelake.plans.gold import SUMMARY_TABLES, build_summary_tables, clear_summary_tables
 from triagelake.plans.inventory import layer_row_counts
 from triagelake.plans.run_log import run_stages
 from triagelake.plans.silver import clean_datasets, require_passed, run_quality_gate
+from triagelake.session import local_rows
 from triagelake.sources.datasets import DATASETS
 from triagelake.sources.lakehouse import Lakehouse, Layer
 from triagelake.sources.sheet_catalog import PUBLISHED_SHEETS, Sheet
@@ -26,28 +27,37 @@ def refresh_batch(
     sheets: Sequence[Sheet] = PUBLISHED_SHEETS,
     resume: bool = False,
     max_failing_percent: float | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Refresh Bronze, Silver and Gold, each from what the stage before stored, and count every table's rows.
 
     A failure stops the run with `StageFailed`, before Gold is touched if it comes earlier. ``resume`` then
     carries on from the last good layer. With ``max_failing_percent``, Bronze must pass the quality gate
-    before Silver is touched.
+    before Silver is touched. ``multiline=False`` promises that no cell holds a line break, which saves a scan.
     """
     bronze, silver, gold = lakehouse.bronze, lakehouse.silver, lakehouse.gold
+    tables = {bronze: _DATASET_TABLES, silver: _DATASET_TABLES, gold: SUMMARY_TABLES}
+
+    @cache
+    def read_back(layer: Layer) -> list[Row]:
+        return layer_row_counts(layer, tables[layer]).collect()
+
+    def total_rows(layer: Layer) -> int:
+        return sum(table.row_count for table in read_back(layer))
 
     def load_bronze() -> int:
         for layer in (bronze, silver, gold):
             layer.create_schema()
-        misfits = ingest_datasets(raw_folder, bronze)
+        misfits = ingest_datasets(raw_folder, bronze, multiline=multiline)
         lakehouse.audit.replace(MISFIT_RECORDS_TABLE, misfits)
-        return _total_rows(bronze, _DATASET_TABLES)
+        return total_rows(bronze)
 
     def check_bronze() -> None:
         require_passed(run_quality_gate(stored_datasets(bronze), lakehouse.audit, max_failing_percent))
 
     def clean_silver() -> int:
         clean_datasets(stored_datasets(bronze), lakehouse)
-        return _total_rows(silver, _DATASET_TABLES)
+        return total_rows(silver)
 
     def clear_gold() -> int:
         clear_summary_tables(gold)
@@ -55,14 +65,10 @@ def refresh_batch(
 
     def build_gold() -> int:
         build_summary_tables(StoredSilver(silver, sheets), gold)
-        return _total_rows(gold, SUMMARY_TABLES)
+        return total_rows(gold)
 
     gate = {} if max_failing_percent is None else {"gate": check_bronze}
     stages = {"bronze": load_bronze, **gate, "silver": clean_silver, "clear_gold": clear_gold, "gold": build_gold}
     run_stages(JOB_NAME, stages, lakehouse.audit, resume)
-    stored = ((bronze, _DATASET_TABLES), (silver, _DATASET_TABLES), (gold, SUMMARY_TABLES))
-    return stack(layer_row_counts(layer, tables) for layer, tables in stored)
-
-
-def _total_rows(layer: Layer, tables: Iterable[str]) -> int:
-    return stack(layer.table(table).select() for table in tables).count()
+    counts = [table for layer in tables for table in read_back(layer)]
+    return local_rows(lakehouse.spark, counts, {"layer": "string", "table_name": "string", "row_count": "bigint"})

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from triagelake.functions.names import quoted
@@ -13,6 +13,7 @@ from triagelake.session import local_rows, run_together
 from triagelake.sources.csv_files import read_csv
 from triagelake.sources.datasets import DATASETS, Dataset
 from triagelake.sources.lakehouse import Lakehouse, Layer
+from triagelake.sources.scratch import materialise
 
 STACKED_TABLE = "monthly_files_stacked"
 QUARANTINED_LINES_TABLE = "quarantined_summary_lines"
@@ -22,31 +23,43 @@ _MISFIT_COLUMNS = dict.fromkeys(("dataset", "record", "stored_as"), "string")
 
 
 def ingest_datasets(
-    raw_folder: str, bronze: Layer, datasets: Sequence[Dataset] = DATASETS, infer_types: bool = False
+    raw_folder: str,
+    bronze: Layer,
+    datasets: Sequence[Dataset] = DATASETS,
+    infer_types: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Replace each dataset's Bronze table from its CSV file, keeping headers, repeats and footers.
 
+    A column that the registry does not declare gets the type of its cells. ``multiline`` is as in `read_csv`.
+
     Returns the records that did not fit their table, such as one with a marker among its counts, each beside the
-    row that was stored for it. They are counted during the load, so only a file that has any is read again.
+    row that was stored for it. They are noticed during the load, so only a file that has any is read again.
     """
-    record = F.col("_misfit")
+    record, file = F.col("_misfit"), F.col("_file")
 
     def ingest(dataset: Dataset) -> DataFrame | None:
         location = f"{raw_folder.rstrip('/')}/{dataset.file_name}"
-        rows = read_csv(bronze.spark, location, None if infer_types else dataset.column_types, misfit_column="_misfit")
-        lineage = {SOURCE_FILE_COLUMN: F.lit(dataset.file_name), LOAD_TIME_COLUMN: F.current_timestamp()}
+        column_types = None if infer_types else dataset.column_types
+        rows = read_csv(bronze.spark, location, column_types, multiline, misfit_column="_misfit", file_column="_file")
         loaded = Observation()
-        counted = rows.observe(loaded, F.count(record).alias("misfits"))
-        bronze.replace(dataset.name, counted.drop(record).withColumns(lineage))
-        if not loaded.get["misfits"]:
+        watched = rows.observe(loaded, F.collect_set(F.when(record.isNotNull(), file)).alias("files"))
+        bronze.replace(dataset.name, with_lineage(watched.drop(record, file), F.lit(dataset.file_name)))
+        if not (files := list(loaded.get["files"])):
             return None
-        stored_as = F.to_json(F.struct(*map(quoted, rows.drop(record).columns)), {"ignoreNullFields": "false"})
-        return rows.where(record.isNotNull()).select(F.lit(dataset.name), record, stored_as).toDF(*_MISFIT_COLUMNS)
+        stored_as = F.to_json(F.struct(*map(quoted, rows.drop(record, file).columns)), {"ignoreNullFields": "false"})
+        found = rows.where(file.isin(files) & record.isNotNull())
+        return found.select(F.lit(dataset.name), record, stored_as).toDF(*_MISFIT_COLUMNS)
 
     misfits = [found for found in run_together(bronze.spark, ingest, datasets) if found is not None]
     return stack(misfits) if misfits else local_rows(bronze.spark, [], _MISFIT_COLUMNS)
 
 
+def with_lineage(rows: DataFrame, source_file: Column) -> DataFrame:
+    """Add the file that each row came from and the time of this load."""
+    return rows.withColumns({SOURCE_FILE_COLUMN: source_file, LOAD_TIME_COLUMN: F.current_timestamp()})
+
+
 def stored_datasets(bronze: Layer) -> dict[Dataset, DataFrame]:
     """The Bronze table of every dataset."""
     return {dataset: bronze.read(dataset.name) for dataset in DATASETS}
@@ -54,7 +67,7 @@ def stored_datasets(bronze: Layer) -> dict[Dataset, DataFrame]:
 
 def stack_deliveries(files: DataFrame, lakehouse: Lakehouse) -> DataFrame:
     """Replace the stacked table with every readable line of the delivered files, and quarantine the rest."""
-    lines = parse_summary_lines(files)
+    lines = materialise(parse_summary_lines(files).withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
     outputs = [
         (lakehouse.bronze, STACKED_TABLE, accepted_lines(lines, "file_id", "line_no", "source_file")),
         (lakehouse.audit, QUARANTINED_LINES_TABLE, rejected_lines(lines)),

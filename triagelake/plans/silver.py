@@ -22,13 +22,18 @@ class GateFailed(RuntimeError):
     """Too many rows failed a check. The report and the rows have been stored."""
 
 
+def store_cleaned(raw: DataFrame, dataset: Dataset, silver: Layer, counts: Observation | None = None) -> DataFrame:
+    """Replace a dataset's Silver table. It is laid out as the dataset asks, for merges and for filters."""
+    rows = clean_and_count(raw, dataset, counts or Observation())
+    return silver.replace(dataset.name, rows, dataset.partition_column)
+
+
 def clean_datasets(tables: Mapping[Dataset, DataFrame], lakehouse: Lakehouse) -> DataFrame:
     """Replace each dataset's Silver table and store a report of what cleaning dropped, in one pass per table."""
 
     def clean(dataset: Dataset) -> tuple:
         observed = Observation()
-        rows = clean_and_count(tables[dataset], dataset, observed)
-        lakehouse.silver.replace(dataset.name, rows, dataset.partition_column)
+        store_cleaned(tables[dataset], dataset, lakehouse.silver, observed)
         counts = observed.get
         return dataset.name, *(counts[name] for name in _COUNTS)
 

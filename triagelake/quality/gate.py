@@ -85,7 +85,7 @@ def check_report(tables: Mapping[Dataset, DataFrame], failures: DataFrame, max_f
 def date_repairs(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Every unreadable date with its number of rows, and the date that its period label gives instead."""
     spoilt = stack(
-        flag_header_rows(raw)
+        flag_header_rows(raw, dataset)
         .where(_has_unreadable_date() & ~F.col("_is_header"))
         .select(F.lit(dataset.name).alias("dataset"), F.col("report_date").alias("raw_date"), "period_label")
         for dataset, raw in tables.items()

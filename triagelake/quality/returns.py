@@ -13,7 +13,7 @@ from triagelake.operators.cleaning import conform
 from triagelake.operators.reshape import stack
 from triagelake.reports.growth import trust_rows
 from triagelake.reports.trusts import dated_returns, is_monthly, monthly_shares
-from triagelake.sources.datasets import GROWTH_RATES, SUMMARY_COUNTS, Dataset
+from triagelake.sources.datasets import MONTHLY_SUMMARY, GROWTH_RATES, SUMMARY_COUNTS, Dataset
 
 
 def footer_totals(raw_summary: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def footer_totals(raw_summary: DataFrame) -> DataFrame:
         for count in SUMMARY_COUNTS
     )
     return (
-        conform(raw_summary)
+        conform(raw_summary, MONTHLY_SUMMARY)
         .where(F.isnotnull("report_date") & F.isnotnull("org_code"))
         .distinct()
         .groupBy("report_date")

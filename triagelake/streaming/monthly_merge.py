@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triagelake.operators.deliveries import accepted_lines, parse_summary_lines, rejected_lines
+from triagelake.operators.reshape import clustered
 from triagelake.sources.datasets import MONTHLY_SUMMARY, schema_of
 from triagelake.sources.lakehouse import Lakehouse, Layer
 from triagelake.sources.scratch import materialise
@@ -23,7 +24,7 @@ _MERGED_COLUMNS = MONTHLY_SUMMARY.column_types | {
     "ingested_at": "timestamp",
     "delivery": f"struct<{schema_of(_DELIVERY_ORDER)}>",
 }
-_REJECTED_SCHEMA = "file_id bigint, source_file string, line_no bigint, reason string, line string, batch_id bigint"
+_REJECTED_SCHEMA = "file_id bigint, source_file string, line_no bigint, reason string, line string"
 
 
 def merge_deliveries(
@@ -35,9 +36,11 @@ def merge_deliveries(
 
     Per trust and date the line delivered last wins, and replaces every stored row of that key. A merged
     row remembers its ``delivery``, so neither the order in which files arrive nor a file sent twice matters.
-    A file deletes nothing that it omits.
+    A file deletes nothing that it omits. Once the summary has been rebuilt, all files are applied again.
     """
     silver, table, day_column = lakehouse.silver, MONTHLY_SUMMARY.name, MONTHLY_SUMMARY.partition_column
+    if silver.has_unpartitioned_rows(table):
+        silver.replace(table, clustered(silver.read(table), day_column), day_column)
     stored_only = {name: data_type for name, data_type in silver.read(table).dtypes if name not in _MERGED_COLUMNS}
     no_key = F.when(F.isnull("org_code"), "no_org_code").when(F.isnull("report_date"), "no_report_date")
     judged = {"reason": F.coalesce("reason", no_key), "line_no": F.col("line_no").cast("bigint")}
@@ -54,13 +57,15 @@ def merge_deliveries(
         upsert(_last_delivered(usable), batch_id, silver, table, _unless_superseded, day_column)
 
     apply_available(deliveries, silver, table, apply)
-    lakehouse.audit.register(REJECTED_LINES_TABLE, StructType.fromDDL(_REJECTED_SCHEMA), "batch_id")
+    lakehouse.audit.register_batches(REJECTED_LINES_TABLE, StructType.fromDDL(_REJECTED_SCHEMA))
     return silver.register(table, StructType.fromDDL(schema_of(_MERGED_COLUMNS | stored_only)), day_column)
 
 
 def _set_aside(rejected: DataFrame, batch_id: int, audit: Layer) -> None:
-    """Each batch has a partition of its own, so one that is given again after a crash repeats no line."""
-    rejected.write.save(f"{audit.folder(REJECTED_LINES_TABLE)}/batch_id={batch_id}", audit.table_format, "overwrite")
+    """A merge that starts over judges every line again, so its rejects start over too."""
+    if batch_id == 0:
+        audit.archive(REJECTED_LINES_TABLE)
+    audit.append_batch(REJECTED_LINES_TABLE, rejected, batch_id)
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:

@@ -31,12 +31,19 @@ def upsert(
     # Adaptive execution splits hot keys and days, but the stream's own session has it off. So every plan here
     # starts from the stored rows, in the layer's session, even when there are none.
     if layer.holds(table):
+        if day_column:
+            layer.require_partitioned(table)
         merged = _saved_merge(changes, batch_id, layer, table, merge, day_column)
     else:
         merged = local_rows(layer.spark, [], dict(changes.dtypes)).unionByName(changes)
     if merged is not None:
-        writer = clustered(merged, day_column).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(layer.folder(table), layer.table_format, "overwrite", day_column)
+        overwrite_days(merged, layer, table, day_column)
+
+
+def overwrite_days(rows: DataFrame, layer: Layer, table: str, day_column: str | None) -> None:
+    """Put rows in place of the partitions that they fall in, or of the whole table if it has none."""
+    writer = clustered(rows, day_column).write.option("partitionOverwriteMode", "dynamic")
+    writer.save(layer.folder(table), layer.table_format, "overwrite", day_column)
 
 
 def _saved_merge(
@@ -51,7 +58,7 @@ def _saved_merge(
     if not (storage.exists(spark, saved) and storage.exists(spark, f"{pending}/_SUCCESS")):
         changes.persist()
         try:
-            stored = _touched(reader.load(layer.folder(table)), changes, day_column)
+            stored = touched_days(reader.load(layer.folder(table)), changes, day_column)
             merged = merge(stored, changes).withColumn("batch_id", F.lit(batch_id))
             writer = merged.write.option("partitionOverwriteMode", "static")
             writer.save(pending, layer.table_format, "overwrite", "batch_id")
@@ -60,8 +67,8 @@ def _saved_merge(
     return reader.load(saved) if storage.exists(spark, saved) else None
 
 
-def _touched(stored: DataFrame, changes: DataFrame, day_column: str | None) -> DataFrame:
-    """The calendar bounds the list of days, and as literals they prune the scan to their folders."""
+def touched_days(stored: DataFrame, changes: DataFrame, day_column: str | None) -> DataFrame:
+    """The stored rows of the days that have changes. The calendar bounds those, and as literals they prune the scan."""
     if day_column is None:
         return stored
     days = [day for (day,) in changes.select(day_column).distinct().collect()]
