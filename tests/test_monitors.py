@@ -76,3 +76,17 @@ def test_a_batch_given_again_repairs_a_half_replaced_table(frame, lakehouse, tmp
     apply(2)
 
     assert_rows(lakehouse.gold.read("totals"), [("a", 1, FIRST), (None, 2, FIRST), ("b", 2, FIRST), ("a", 1, SECOND)])
+
+
+def test_hours_and_shifts_keep_no_state(spark, lakehouse, tiny_tables, tmp_path):
+    live.left_before_rates(spark, tiny_tables, lakehouse)
+    assert_matches_sql(live.events_over_time(spark, tiny_tables, lakehouse), live_sql.EVENTS_OVER_TIME, tiny_tables)
+    (checkpoint,) = tmp_path.glob("lake/gold/_checkpoints/*")
+    assert not (checkpoint / "state").exists()
+
+
+def test_a_table_without_day_folders_is_refused(frame, lakehouse):
+    rows = frame([("a", FIRST)], "key string, day date")
+    lakehouse.gold.replace("totals", rows)
+    with pytest.raises(ValueError, match="without partitions"):
+        upsert(rows, 0, lakehouse.gold, "totals", replacing(["key"]), "day")

@@ -12,8 +12,8 @@ from triagelake.queries import live
 from triagelake.queries.common_sql import VALID_EVENTS
 from triagelake.session import session_settings
 from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, EVENTS_TABLE
+from triagelake.sources.lakehouse import Layer, stream_files
 from triagelake.streaming.repeats import thin_repeats
-from triagelake.streaming.runner import start_appending
 from triagelake.streaming.silver_events import (
     REJECTED_EVENTS_TABLE,
     RunReport,
@@ -63,40 +63,63 @@ def test_runs_remember_ids_and_the_cutoff_and_account_for_every_row(inbox, lakeh
     )
 
 
-def test_a_late_row_that_silver_already_dropped_is_still_set_aside(inbox, lakehouse):
-    inbox.deliver([event("first", "11:00:00")])
-    refresh_silver_events(inbox.stream, lakehouse)
-    inbox.deliver([event("late", "10:00:00"), event("on time", "11:00:00")])
-    start_silver_events(inbox.stream, lakehouse.silver).awaitTermination()
+def file_by_file(spark, inbox):
+    return stream_files(spark, str(inbox.folder), inbox.stream.schema, maxFilesPerTrigger="1")
 
-    refresh_silver_events(inbox.stream, lakehouse)
 
-    assert_rows(lakehouse.silver.table(EVENTS_TABLE).select("event_id"), [("first",), ("on time",)])
-    assert_rows(lakehouse.audit.table(REJECTED_EVENTS_TABLE).select("event_id", "reason"), [("late", "late")])
+def outcome(lakehouse) -> tuple[list, list]:
+    admitted = lakehouse.silver.table(EVENTS_TABLE).select("event_id")
+    set_aside = lakehouse.audit.table(REJECTED_EVENTS_TABLE).select("event_id", "reason")
+    return sorted(event_id for (event_id,) in records(admitted)), sorted(records(set_aside))
+
+
+@pytest.mark.parametrize("forget_ids", [False, True], ids=["remembering ids", "forgetting ids"])
+@pytest.mark.parametrize("many_batches", [False, True], ids=["one batch", "a batch per file"])
+def test_the_split_into_batches_changes_nothing(spark, inbox, lakehouse, many_batches, forget_ids):
+    def run(*files: list[dict]) -> RunReport:
+        for events in files:
+            inbox.deliver(events)
+        # Spark keeps the progress of only so many batches, and no count may depend on it.
+        with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+            stream = file_by_file(spark, inbox) if many_batches else inbox.stream
+            return refresh_silver_events(stream, lakehouse, forget_ids)
+
+    first = run([event("a", "11:00:00")], [event("x", "soon")], [event("b", "09:00:00"), event("a", "10:55:00")])
+    assert first == RunReport(None, rows_read=4, invalid_rows=1, late_rows=0, added_rows=2)
+    second = run([event("c", "15:00:00"), event("a", "11:00:00")], [event("d", "10:51:00"), event("e", "10:50:00")] * 2)
+    assert second == RunReport(utc("2026-07-01 10:50"), rows_read=6, invalid_rows=0, late_rows=2, added_rows=2)
+    assert outcome(lakehouse) == (list("abcd"), [("e", "late"), ("e", "late"), ("x", "bad_arrival_time")])
+
+
+def test_the_two_kinds_of_stream_refuse_to_share_a_table(inbox, lakehouse):
+    inbox.deliver([event("first", "11:00:00")])
+    refresh_silver_events(inbox.stream, lakehouse)
+    with pytest.raises(ValueError, match="another job appends"):
+        start_silver_events(inbox.stream, lakehouse.silver)
 
 
 @pytest.mark.parametrize("crashing_table", [REJECTED_EVENTS_TABLE, EVENTS_TABLE])
-def test_after_a_crash_every_row_is_either_in_silver_or_set_aside(inbox, lakehouse, monkeypatch, crashing_table):
-    def start_and_crash(stream, layer, table, *options):
-        if table == crashing_table:
-            stream = stream.withColumn("gender", F.raise_error("event_id").cast("string"))
-        return start_appending(stream, layer, table, *options)
+def test_after_a_crash_every_row_is_either_in_silver_or_set_aside(spark, inbox, lakehouse, monkeypatch, crashing_table):
+    def append_or_crash(layer, table, rows, batch_id, append=Layer.append_batch):
+        if (table, batch_id) == (crashing_table, 2):
+            raise OSError("storage went away")
+        append(layer, table, rows, batch_id)
 
+    stream = file_by_file(spark, inbox)
     inbox.deliver([event("first", "10:00:00")])
-    refresh_silver_events(inbox.stream, lakehouse)
+    refresh_silver_events(stream, lakehouse)
 
-    inbox.deliver([event("late", "09:00:00"), event("on time", "10:30:00"), event("newest", "11:30:00")])
+    inbox.deliver([event("newest", "11:30:00")])
+    inbox.deliver([event("late", "09:00:00"), event("on time", "10:30:00")])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr("triagelake.streaming.silver_events.start_appending", start_and_crash)
-        refresh_silver_events(inbox.stream, lakehouse)
+        patched.setattr(Layer, "append_batch", append_or_crash)
+        refresh_silver_events(stream, lakehouse)
 
     inbox.deliver([event("borderline", "11:00:00")])
-    refresh_silver_events(inbox.stream, lakehouse)
+    report = refresh_silver_events(stream, lakehouse)
 
-    admitted = records(lakehouse.silver.table(EVENTS_TABLE).select("event_id"))
-    set_aside = records(lakehouse.audit.table(REJECTED_EVENTS_TABLE).select("event_id"))
-    assert sorted(admitted + set_aside) == [("borderline",), ("first",), ("late",), ("newest",), ("on time",)]
-    assert ("late",) in set_aside and ("on time",) in admitted
+    assert report == RunReport(utc("2026-07-01 09:50"), rows_read=4, invalid_rows=0, late_rows=1, added_rows=3)
+    assert outcome(lakehouse) == (["borderline", "first", "newest", "on time"], [("late", "late")])
 
 
 def test_an_endless_stream_forgets_old_ids_but_not_recent_ones(spark, inbox, lakehouse):

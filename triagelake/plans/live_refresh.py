@@ -1,5 +1,7 @@
 """The live side in one call: from broker messages to the snapshot that the live dashboard reads."""
 
+from operator import call
+
 from pyspark.sql import DataFrame
 
 from triagelake.plans.inventory import row_counts
@@ -39,7 +41,7 @@ def refresh_live(
         return refresh_silver_events(_captured(bronze), lakehouse, forget_ids).added_rows
 
     def publish() -> None:
-        publish_snapshot(silver.table(EVENTS_TABLE), gold)
+        publish_snapshot(StoredSilver(silver).events(), gold)
 
     run_stages(JOB_NAME, {"bronze": capture, "silver": deduplicate, "gold": publish}, audit, resume=False)
     return row_counts(
@@ -61,12 +63,12 @@ def refresh_monitors(lakehouse: Lakehouse) -> DataFrame:
     captured, gold = _captured(lakehouse.bronze), lakehouse.gold
     statuses = latest_status(StoredSilver(lakehouse.silver).cleaned(PROVIDERS))
     jobs = {
-        monitors.EVENTS_OVER_TIME_TABLE: lambda: monitors.refresh_events_over_time(captured, gold),
         monitors.SHARP_RISES_TABLE: lambda: monitors.refresh_sharp_rises(captured, gold),
         monitors.TRUST_BOARD_TABLE: lambda: monitors.refresh_trust_board(captured, statuses, gold),
         monitors.DAILY_ESTIMATES_TABLE: lambda: monitors.refresh_daily_estimates(captured, gold),
     }
-    return row_counts(dict(run_together(gold.spark, lambda table: (table, jobs[table]()), jobs)))
+    run_together(gold.spark, call, jobs.values())
+    return row_counts({table: gold.table(table) for table in (monitors.EVENTS_OVER_TIME_TABLE, *jobs)})
 
 
 def _captured(bronze: Layer) -> DataFrame:

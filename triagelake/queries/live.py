@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from triagelake.operators.events import LEFT_BEFORE_TREATMENT
 from triagelake.plans import live_refresh
 from triagelake.reports import live, trusts
-from triagelake.sources.datasets import EVENTS_TABLE, MESSAGES_TABLE, PROVIDERS
+from triagelake.sources.datasets import CLEANED_EVENT_COLUMNS, EVENTS_TABLE, MESSAGES_TABLE, PROVIDERS
 from triagelake.sources.lakehouse import Lakehouse
-from triagelake.sources.tables import Source, SourceTables, cleaned_tables
+from triagelake.sources.tables import Source, SourceTables
 from triagelake.streaming import capture, monitors
 from triagelake.streaming.silver_events import refresh_silver_events
 
@@ -37,7 +37,7 @@ def silver_events(spark: SparkSession, source: str, lakehouse: Lakehouse | None
     """Stream the captured events into Silver, with real timestamps and each event once."""
     lakehouse = lakehouse or Lakehouse.scratch(spark)
     refresh_silver_events(SourceTables(spark, source).stream(EVENTS_TABLE), lakehouse)
-    return lakehouse.silver.table(EVENTS_TABLE)
+    return lakehouse.silver.table(EVENTS_TABLE).select(*CLEANED_EVENT_COLUMNS)
 
 
 def snapshot(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
@@ -48,22 +48,22 @@ def snapshot(spark: SparkSession, source: str, lakehouse: Lakehouse | None = Non
 
 def freshness(spark: SparkSession, source: Source) -> DataFrame:
     """How fresh the live table is."""
-    return live.freshness(cleaned_tables(spark, source).events(["arrival_time", "ingested_at"]))
+    return live.freshness(_published(spark, source, ["arrival_time", "ingested_at"]))
 
 
 def recent_events(spark: SparkSession, source: Source, count: int = 100) -> DataFrame:
     """The most recent arrivals, newest first."""
-    return live.most_recent(cleaned_tables(spark, source).events(), count)
+    return live.most_recent(_published(spark, source), count)
 
 
 def disposition_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Events by outcome, so that patients leaving before treatment stand out."""
-    return live.counts_by(cleaned_tables(spark, source).events(["disposition"]), "disposition")
+    return live.counts_by(_published(spark, source, ["disposition"]), "disposition")
 
 
 def attendance_type_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Events by type of department."""
-    return live.counts_by(cleaned_tables(spark, source).events(["attendance_type"]), "attendance_type")
+    return live.counts_by(_published(spark, source, ["attendance_type"]), "attendance_type")
 
 
 def incident_slice(
@@ -73,12 +73,12 @@ def incident_slice(
     dispositions: Collection[str] = ("Admitted", LEFT_BEFORE_TREATMENT),
 ) -> DataFrame:
     """The events of chosen hospitals and outcomes, for drilling down during an incident."""
-    return live.narrowed(cleaned_tables(spark, source).events(), org_names, dispositions)
+    return live.narrowed(_published(spark, source), org_names, dispositions)
 
 
 def demand_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Arrivals by age band, weekday and hour, to see which demand falls outside office hours."""
-    return live.demand_by_hour(cleaned_tables(spark, source).events(["arrival_time", "age_band"]))
+    return live.demand_by_hour(_published(spark, source, ["arrival_time", "age_band"]))
 
 
 def events_over_time(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
@@ -110,3 +110,12 @@ def daily_estimates(spark: SparkSession, source: str, lakehouse: Lakehouse | Non
     """Keep estimates of distinct arrivals per day and outcome current, without remembering event ids."""
     gold = (lakehouse or Lakehouse.scratch(spark)).gold
     return monitors.refresh_daily_estimates(SourceTables(spark, source).stream(EVENTS_TABLE), gold)
+
+
+def _published(
+    spark: SparkSession, source: Source, columns: Collection[str] = tuple(CLEANED_EVENT_COLUMNS)
+) -> DataFrame:
+    """Some columns of a lakehouse's frozen snapshot, or of the one that a folder's events would give."""
+    if isinstance(source, Lakehouse):
+        return source.gold.table(live_refresh.SNAPSHOT_TABLE).select(*columns)
+    return SourceTables(spark, source).events(columns)

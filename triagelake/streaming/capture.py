@@ -11,8 +11,8 @@ from triagelake.operators.messages import decode_messages
 from triagelake.operators.reshape import stack
 from triagelake.session import run_together
 from triagelake.sources.datasets import EVENT_FIELDS, EVENTS_TABLE
-from triagelake.sources.lakehouse import Lakehouse
-from triagelake.streaming.runner import append_available
+from triagelake.sources.lakehouse import Lakehouse, Layer
+from triagelake.streaming.runner import append_available, apply_available, cached
 
 REJECTED_MESSAGES_TABLE = "rejected_messages"
 QUARANTINE_TABLE = "quarantined_messages"
@@ -24,16 +24,19 @@ def capture_messages(messages: DataFrame, lakehouse: Lakehouse, history: DataFra
     Bronze takes events as sent, redeliveries and unreadable times included. ``history`` is a stream of events
     captured elsewhere to copy in as well; once given, it must be given on every run.
     """
-    decoded = decode_messages(messages)
-    accepted = decoded.where(F.isnull("reason")).select(
-        "message_id", *EVENT_FIELDS, F.current_timestamp().alias("ingested_at")
+    bronze, audit = lakehouse.bronze, lakehouse.audit
+    decoded = decode_messages(messages).withColumns(
+        {"ingested_at": F.current_timestamp(), "body": F.when(F.isnotnull("reason"), F.col("body"))}
     )
-    feeds = [
-        (accepted if history is None else stack([accepted, history]), lakehouse.bronze, EVENTS_TABLE),
-        (_refused(decoded), lakehouse.audit, REJECTED_MESSAGES_TABLE),
-    ]
-    bronze_events, _ = run_together(lakehouse.spark, lambda feed: append_available(*feed), feeds)
-    return bronze_events
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            outputs = [(bronze, EVENTS_TABLE, _accepted(rows)), (audit, REJECTED_MESSAGES_TABLE, _refused(rows))]
+            run_together(lakehouse.spark, lambda output: Layer.append_batch(*output, batch_id), outputs)
+
+    apply_available(decoded if history is None else stack([decoded, history]), bronze, EVENTS_TABLE, store)
+    audit.register_batches(REJECTED_MESSAGES_TABLE, _refused(decoded).schema)
+    return bronze.register_batches(EVENTS_TABLE, _accepted(decoded).schema)
 
 
 def quarantine_messages(messages: DataFrame, lakehouse: Lakehouse) -> DataFrame:
@@ -42,5 +45,9 @@ def quarantine_messages(messages: DataFrame, lakehouse: Lakehouse) -> DataFrame:
     return append_available(_refused(judged), lakehouse.audit, QUARANTINE_TABLE)
 
 
+def _accepted(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.isnull("reason")).select("message_id", *EVENT_FIELDS, "ingested_at")
+
+
 def _refused(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reason")).select("message_id", "enqueued_at", "reason", "body")

@@ -1,7 +1,8 @@
 """Gold tables that are kept current straight from the Bronze events.
 
-There is no watermark here: a late row still counts, and its hour or shift is revised. Running totals live in
-Spark's state, and each batch writes only the totals that it changed.
+There is no watermark here: a late row still counts, and its hour or shift is revised. Hours and shifts are
+recounted from one table of sightings, day by day. Only the trust board, which counts across days, remembers ids in
+Spark's state. Each batch writes only what it changed.
 """
 
 from collections.abc import Sequence
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from triagelake.functions.dates import SECONDS_PER_HOUR, utc_date
 from triagelake.functions.sketches import estimated_distinct
 from triagelake.operators.events import SHIFT_HOURS, left_before_treatment, shift_start, valid_events
-from triagelake.operators.reshape import stack
+from triagelake.operators.reshape import clustered, stack
+from triagelake.session import local_rows, run_together
 from triagelake.sources.lakehouse import Layer
+from triagelake.sources.scratch import materialise
 from triagelake.streaming.repeats import distinct_rows
 from triagelake.streaming.runner import apply_available
-from triagelake.streaming.upsert import replacing, upsert
+from triagelake.streaming.upsert import overwrite_days, replacing, touched_days, upsert
 
+SIGHTINGS_TABLE = "live_sightings"
 EVENTS_OVER_TIME_TABLE = "live_events_over_time"
 LEFT_BEFORE_RATES_TABLE = "live_left_before_rates"
 SHARP_RISES_TABLE = "live_left_before_rises"
@@ -26,31 +30,59 @@ TRUST_BOARD_TABLE = "live_trust_board"
 DAILY_ESTIMATES_TABLE = "live_daily_estimates"
 
 
-def refresh_events_over_time(captured: DataFrame, gold: Layer, window: str = "1 hour") -> DataFrame:
-    """Distinct events per tumbling window of arrival time."""
-    sightings = (
-        valid_events(captured)
-        .select("event_id", F.window("arrival_time", window))
-        .select("event_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+def refresh_counts(captured: DataFrame, gold: Layer) -> dict[str, DataFrame]:
+    """Add the new rows to the sightings, and recount the hours and shifts of the days that they fall on.
+
+    The stream keeps no state. Only distinct ids are counted, so a batch that is appended twice does no harm.
+    """
+    recounts = {EVENTS_OVER_TIME_TABLE: _hourly_counts, LEFT_BEFORE_RATES_TABLE: _left_before_rates}
+
+    def apply(batch: DataFrame, _: int) -> None:
+        # In the layer's session, unlike the stream's, adaptive execution splits a day that is too large for a task.
+        new = local_rows(gold.spark, [], dict(batch.dtypes)).union(materialise(batch))
+        gold.append(SIGHTINGS_TABLE, clustered(new, "day"), "day")
+        seen = touched_days(gold.read(SIGHTINGS_TABLE, batch.schema), new, "day")
+        run_together(gold.spark, lambda table: overwrite_days(recounts[table](seen), gold, table, "day"), recounts)
+
+    sightings = valid_events(captured).select(
+        "event_id",
+        "org_code",
+        "arrival_time",
+        left_before_treatment().alias("left_before"),
+        utc_date("arrival_time").alias("day"),
     )
-    counts = distinct_rows(sightings).groupBy("window_start", "window_end").agg(F.count("*").alias("events"))
-    return _keep_current(counts, gold, EVENTS_OVER_TIME_TABLE, ["window_start"], utc_date("window_start"))
+    apply_available(sightings, gold, SIGHTINGS_TABLE, apply)
+    return {name: gold.register(name, count(sightings).schema, "day").drop("day") for name, count in recounts.items()}
+
+
+def refresh_events_over_time(captured: DataFrame, gold: Layer) -> DataFrame:
+    """Distinct events per UTC hour of arrival."""
+    return refresh_counts(captured, gold)[EVENTS_OVER_TIME_TABLE]
 
 
 def refresh_left_before_rates(captured: DataFrame, gold: Layer) -> DataFrame:
     """Per trust and shift, the share of distinct events in which the patient left before treatment."""
-    # An event is counted once as an arrival, and once more as a leaver if any of its copies says so.
-    roles = F.when(left_before_treatment(), F.lit([False, True])).otherwise(F.lit([False]))
-    sightings = valid_events(captured).select(
-        "event_id", "org_code", shift_start().alias("shift_start"), F.explode(roles).alias("as_leaver")
+    return refresh_counts(captured, gold)[LEFT_BEFORE_RATES_TABLE]
+
+
+def _hourly_counts(sightings: DataFrame) -> DataFrame:
+    return (
+        sightings.groupBy("day", F.window("arrival_time", "1 hour"))
+        .agg(F.count_distinct("event_id").alias("events"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events", "day")
     )
-    rates = (
-        distinct_rows(sightings)
-        .groupBy("org_code", "shift_start")
-        .agg(F.count_if(~F.col("as_leaver")).alias("events"), F.count_if("as_leaver").alias("left_before"))
+
+
+def _left_before_rates(sightings: DataFrame) -> DataFrame:
+    """A patient counts as having left if any copy of the event says so."""
+    return (
+        sightings.groupBy("day", "org_code", shift_start().alias("shift_start"), "event_id")
+        .agg(F.bool_or("left_before").alias("left_before"))
+        .groupBy("day", "org_code", "shift_start")
+        .agg(F.count("*").alias("events"), F.count_if("left_before").alias("left_before"))
         .withColumn("left_rate", F.col("left_before") / F.col("events"))
+        .select("org_code", "shift_start", "events", "left_before", "left_rate", "day")
     )
-    return _keep_current(rates, gold, LEFT_BEFORE_RATES_TABLE, ["org_code", "shift_start"], utc_date("shift_start"))
 
 
 def sharp_rises(rates: DataFrame, min_leavers: int = 2, factor: int = 2) -> DataFrame:

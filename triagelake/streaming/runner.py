@@ -1,15 +1,14 @@
 """Starting streaming queries that feed a table of a layer."""
 
-from collections.abc import Callable, Mapping
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triagelake.session import session_settings, single_machine_defaults
 from triagelake.sources import storage
-from triagelake.sources.lakehouse import Layer
+from triagelake.sources.lakehouse import BATCH_COLUMN, Layer
 
 # Remembered event ids soon outgrow an executor's heap, so state goes to RocksDB unless the session says
 # otherwise. Counting its rows would cost a second lookup for every new id.
@@ -34,6 +33,8 @@ def start_appending(
     The query stops when the available input is done, or keeps running if given an interval such as
     ``every="20 seconds"``.
     """
+    if storage.exists(layer.spark, f"{layer.folder(table)}/{BATCH_COLUMN}=0"):
+        raise ValueError(f"another job appends batches to {layer.full_name(table)}, and this one would hide them")
     writer = stream.writeStream.format(layer.table_format).option("path", layer.folder(table))
     return _start(writer, layer, table, every, settings or {})
 
@@ -52,22 +53,14 @@ def apply_available(stream: DataFrame, layer: Layer, table: str, apply: Callable
     _start(stream.writeStream.outputMode("update").foreachBatch(apply), layer, table, None, {}).awaitTermination()
 
 
-def observed_total(query: StreamingQuery, observation: str, metric: str) -> int:
-    """The sum of an observed count over the batches of a finished run."""
-    batches = (progress.observedMetrics for progress in query.recentProgress)
-    return sum(observed[observation][metric] for observed in batches if observation in observed)
-
-
-def committed_watermark(layer: Layer, table: str) -> datetime | None:
-    """The watermark that the stream feeding a table will start its next run with, if it has one yet.
-
-    A stopped query reports nothing, so this is read from the commits in its checkpoint.
-    """
-    commits = f"{layer.checkpoint_folder(table)}/commits"
-    if not storage.exists(layer.spark, commits):
-        return None
-    (millis,) = layer.spark.read.json(commits, "nextBatchWatermarkMs bigint").agg(F.max("nextBatchWatermarkMs")).first()
-    return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis) if millis else None
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for the length of a block, so that several outputs read its input once."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def _start(

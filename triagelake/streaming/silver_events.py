@@ -1,33 +1,35 @@
 """From Bronze events to Silver: real timestamps, each event once, and ten minutes' grace for late rows.
 
-A run's cutoff is the newest arrival of all earlier runs less the grace. Rows at or before it are late.
+`refresh_silver_events` is the scheduled job, which accounts for every row. `start_silver_events` is for a stream that
+never stops, and leaves lateness to Spark's watermark. A Silver table is fed by one or the other.
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from triagelake.functions.dates import readable_time
 from triagelake.functions.evaluation import computed_once
+from triagelake.functions.measures import total
 from triagelake.operators.events import ALLOWED_LATENESS_SECONDS, event_defect, valid_events
-from triagelake.sources.datasets import EVENTS_TABLE
-from triagelake.sources.lakehouse import Lakehouse, Layer
+from triagelake.session import local_rows, run_together
+from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, CLEANED_EVENT_COLUMNS, EVENTS_TABLE, schema_of
+from triagelake.sources.lakehouse import BATCH_COLUMN, Lakehouse, Layer
 from triagelake.streaming.repeats import thin_repeats
-from triagelake.streaming.runner import committed_watermark, observed_total, start_appending
+from triagelake.streaming.runner import apply_available, cached, start_appending
 
 REJECTED_EVENTS_TABLE = "rejected_events"
+BATCH_COUNTS_TABLE = "event_batch_counts"
+FINISHED_RUNS_TABLE = "event_runs"
 
-_GRACE = f"{ALLOWED_LATENESS_SECONDS} seconds"
-
-# With a single stateful operator, Spark judges lateness by the current watermark instead of the one before.
-# The cutoff then holds from the first batch of the next run, and no empty batch is needed to advance it.
-_EXACT_CUTOFF = {
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_GRACE = timedelta(seconds=ALLOWED_LATENESS_SECONDS)
+_COUNTS = ("rows_read", "invalid_rows", "late_rows", "added_rows")
+_RUN_COLUMNS = {"last_batch": "bigint", "newest_millis": "bigint"}
+_BATCH_COLUMNS = dict.fromkeys((*_COUNTS, "newest_millis", BATCH_COLUMN), "bigint")
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class RunReport:
 
 
 def deduplicated(captured: DataFrame, forget_ids: bool = False) -> DataFrame:
-    """The valid, on-time events of a stream, one per id.
+    """The valid events of a stream that its watermark lets through, one per id.
 
     By default every id is remembered for ever, which is exact but lets state grow. With ``forget_ids`` an id
     is forgotten once its grace has passed; a copy that claims a much later arrival then counts again.
@@ -57,7 +59,7 @@ def deduplicated(captured: DataFrame, forget_ids: bool = False) -> DataFrame:
     # Such a time is lifted just above it, and put back afterwards.
     arrival, earliest = F.col("arrival_time"), F.timestamp_millis(F.lit(1))
     lifted = {"_lifted": F.when(arrival < earliest, arrival), "arrival_time": F.greatest(arrival, earliest)}
-    events = thinned.withColumns(lifted).withWatermark("arrival_time", _GRACE)
+    events = thinned.withColumns(lifted).withWatermark("arrival_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
     once = events.dropDuplicatesWithinWatermark(["event_id"]) if forget_ids else events.dropDuplicates(["event_id"])
     return once.withColumn("arrival_time", F.coalesce("_lifted", arrival)).drop("_lifted")
 
@@ -66,50 +68,90 @@ def start_silver_events(
     captured: DataFrame, silver: Layer, forget_ids: bool = False, every: str | None = None
 ) -> StreamingQuery:
     """Start appending new events to Silver. For a query that never stops, give ``every`` and ``forget_ids``."""
-    events = deduplicated(captured, forget_ids).observe("admitted", F.count("*").alias("rows"))
-    return start_appending(events, silver, EVENTS_TABLE, every, _EXACT_CUTOFF)
+    no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return start_appending(deduplicated(captured, forget_ids), silver, EVENTS_TABLE, every, no_empty_batches)
 
 
 def refresh_silver_events(captured: DataFrame, lakehouse: Lakehouse, forget_ids: bool = False) -> RunReport:
-    """Run once over the new rows: set invalid and late rows aside, and append new events to Silver.
+    """Read the new rows once: append new events to Silver, and set invalid and late rows aside.
 
-    Two queries read the same rows, each in one batch, so capture must not append to Bronze meanwhile. Rows are
-    set aside first, so wherever a run crashes, none is dropped without a record. Both queries count in the
-    stage that writes, so the report stays exact when tasks are retried.
-    """
-    cutoff = committed_watermark(lakehouse.audit, REJECTED_EVENTS_TABLE)
-    rejected = _rejected(captured, cutoff)
-    screening = start_appending(rejected, lakehouse.audit, REJECTED_EVENTS_TABLE)
-    screening.awaitTermination()
-
-    admitting = start_silver_events(captured, lakehouse.silver, forget_ids)
-    admitting.awaitTermination()
-
-    lakehouse.silver.register(EVENTS_TABLE, valid_events(captured).schema)
-    lakehouse.audit.register(REJECTED_EVENTS_TABLE, rejected.schema)
-    return RunReport(
-        cutoff,
-        rows_read=observed_total(screening, "screened", "rows"),
-        invalid_rows=observed_total(screening, "screened", "invalid"),
-        late_rows=observed_total(screening, "screened", "late"),
-        added_rows=observed_total(admitting, "admitted", "rows"),
-    )
+    The cutoff is the newest arrival of all finished runs less the grace, and rows at or before it are late. It holds
+    for the whole run, so the split into batches changes nothing. After a crash the next call finishes the same run.
 
-
-def _rejected(captured: DataFrame, cutoff: datetime | None) -> DataFrame:
-    """The watermark here drops nothing. It follows Silver's, and carries the cutoff to the next run."""
+    Every id is remembered in the stream's state. With ``forget_ids`` there is no state: an id is looked up among the
+    Silver events of the last minutes only, and a copy that claims a much later arrival counts again.
+    """
+    spark, silver, audit = lakehouse.spark, lakehouse.silver, lakehouse.audit
+    finished = _stored(audit, FINISHED_RUNS_TABLE, _RUN_COLUMNS)
+    last_batch, newest = finished.agg(F.coalesce(F.max("last_batch"), F.lit(-1)), F.max("newest_millis")).first()
+    cutoff = None if newest is None else datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=newest) - _GRACE
+    judged = _judged(captured, cutoff)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch if not forget_ids else _unless_recent(batch, batch_id, silver, cutoff)) as rows:
+            outputs = [
+                (silver, EVENTS_TABLE, _admitted(rows), batch_id),
+                (audit, REJECTED_EVENTS_TABLE, _rejected(rows), batch_id),
+                (audit, BATCH_COUNTS_TABLE, _counts(rows), batch_id),
+            ]
+            run_together(spark, lambda output: Layer.append_batch(*output), outputs)
+
+    apply_available(judged if forget_ids else judged.dropDuplicates(["event_id", "_pass"]), silver, EVENTS_TABLE, store)
+    silver.register_batches(EVENTS_TABLE, StructType.fromDDL(schema_of(CLEANED_EVENT_COLUMNS)))
+    audit.register_batches(REJECTED_EVENTS_TABLE, _rejected(judged).schema)
+
+    batches = _stored(audit, BATCH_COUNTS_TABLE, _BATCH_COLUMNS).where(F.col(BATCH_COLUMN) > last_batch)
+    last_batch, newest, *counts = batches.agg(F.max(BATCH_COLUMN), F.max("newest_millis"), *map(total, _COUNTS)).first()
+    if last_batch is not None:
+        audit.append(FINISHED_RUNS_TABLE, local_rows(spark, [(last_batch, newest)], _RUN_COLUMNS))
+    return RunReport(cutoff, *counts)
+
+
+def _judged(captured: DataFrame, cutoff: datetime | None) -> DataFrame:
+    """The rows with their ``_arrival`` and the ``reason`` to reject them, thinned and tallied.
+
+    Rejects and tallies carry a unique ``_pass``, which takes them through the deduplication beside the events.
+    """
     arrival, reason = F.col("_arrival"), F.col("reason")
     valid_arrival = F.when(F.isnotnull("event_id"), readable_time(F.col("arrival_time")))
-    return (
-        captured.withColumn("_arrival", computed_once(valid_arrival))
-        .withWatermark("_arrival", _GRACE)
+    rows = (
+        captured.select(*CAPTURED_EVENT_COLUMNS, computed_once(valid_arrival).alias("_arrival"))
         .withColumn("reason", F.when(arrival.isNull(), event_defect()).when(arrival <= F.lit(cutoff), "late"))
-        .observe(
-            "screened",
-            F.count("*").alias("rows"),
-            F.count_if(reason != "late").alias("invalid"),
-            F.count_if(reason == "late").alias("late"),
-        )
-        .where(reason.isNotNull())
-        .drop("_arrival")
+        .withColumn("_pass", F.when(reason.isNotNull(), F.uuid()))
+    )
+    thinned = thin_repeats(rows, ["event_id", "_pass"], keep_greatest="_arrival", tally_column="_tally")
+    is_tally = F.isnotnull("_tally")
+    return thinned.withColumns(
+        {"reason": F.when(~is_tally, reason), "_pass": F.when(is_tally, F.uuid()).otherwise(F.col("_pass"))}
+    )
+
+
+def _unless_recent(batch: DataFrame, batch_id: int, silver: Layer, cutoff: datetime | None) -> DataFrame:
+    """A batch without its repeats, and without the events that Silver took within their grace of the cutoff."""
+    recent = F.lit(True) if cutoff is None else F.col("arrival_time") > F.lit(cutoff - _GRACE)
+    known = _stored(silver, EVENTS_TABLE, CLEANED_EVENT_COLUMNS | {BATCH_COLUMN: "bigint"})
+    known = known.where((F.col(BATCH_COLUMN) < batch_id) & recent).select(F.col("event_id").alias("_known"))
+    is_known = (F.coalesce("_pass", "event_id") == F.col("_known")) & F.isnull("_pass")
+    return batch.dropDuplicates(["event_id", "_pass"]).join(known, is_known, "left_anti")
+
+
+def _admitted(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnull("_pass")).withColumn("arrival_time", F.col("_arrival")).select(*CLEANED_EVENT_COLUMNS)
+
+
+def _rejected(judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnotnull("reason")).select(*CAPTURED_EVENT_COLUMNS, "reason")
+
+
+def _counts(judged: DataFrame) -> DataFrame:
+    return judged.agg(
+        total("_tally").alias("rows_read"),
+        F.count_if(F.col("reason") != "late").alias("invalid_rows"),
+        F.count_if(F.col("reason") == "late").alias("late_rows"),
+        F.count_if(F.isnull("_pass")).alias("added_rows"),
+        F.unix_millis(F.max("_arrival")).alias("newest_millis"),
     )
+
+
+def _stored(layer: Layer, table: str, columns: dict[str, str]) -> DataFrame:
+    return layer.read(table, schema_of(columns)) if layer.holds(table) else local_rows(layer.spark, [], columns)
