@@ -18,8 +18,11 @@ REASONS = {
         f'{{"attendance_type": {value}}}': "wrong_type"
         for value in ('"2"', '""', "1.5", "2.0", "2e0", "2147483648", "1" + "0" * 50, "true", "[2]", "{}")
     },
+    '{"attendance_type": {"a": 1, "a": 2}}': "wrong_type",
     **dict.fromkeys(["{}", f"\n {GOOD}\r\n", '{"attendance_type": null}', '{"attendance_type": -2147483648}']),
     **dict.fromkeys(['{"malformed": "x", "items": 1}', '{"attendance_type": "x", "attendance_type": 1}']),
+    **dict.fromkeys([f'{{"n": {"9" * 1200}}}', f'{{"{"n" * 60_000}": 1}}', f'{{"n": {"[" * 2000}{"]" * 2000}}}']),
+    **dict.fromkeys(['{"n": [NaN]}', '{"n": 1.5} x', '[{"n": 1.5}]', '{"n": ' + "[" * 100_000], "not_an_object"),
 }
 
 
@@ -36,6 +39,8 @@ def test_fields_match_by_exact_name_and_keep_their_text(frame):
         '{"event_id": 17}': ("17", None),
         '{"event_id": { "a" : [1, true, null] }}': ('{"a":[1,true,null]}', None),
         '{"event_id": ""}': ("", None),
+        '{"event_id": 1e999, "attendance_type": -0}': ("1e999", 0),
+        '{"event_id": 0.1000000000000000000001, "attendance_type": 2}': ("0.1000000000000000000001", 2),
     }
     decoded = decode_messages(frame([(body,) for body in fields], "body string"))
     assert_rows(decoded.select("body", "event_id", "attendance_type"), [(body, *row) for body, row in fields.items()])
@@ -50,7 +55,7 @@ def test_capture_resumes_without_losing_or_repeating_a_message(spark, lakehouse,
 
     captured = spark.table("bronze.ae_events_stream").where("ingested_at IS NOT NULL")
     assert_rows(captured.select("message_id", "event_id"), [(1, "a"), (3, None), (4, "a"), (5, "b")])
-    assert_rows(lakehouse.audit.table(REJECTED_MESSAGES_TABLE), [(2, ENQUEUED, "not_an_object", "{")])
+    assert_rows(lakehouse.audit.table(REJECTED_MESSAGES_TABLE), [(2, ENQUEUED, "not_an_object", "{", 0)])
     reasons = [(2, "not_an_object"), (3, "no_event_id"), (5, "bad_arrival_time")]
     assert_rows(quarantined.select("message_id", "reason"), reasons)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.functions.evaluation import computed_once
+from triagelake.functions.json_text import simplified_object
 from triagelake.functions.text import is_blank
 from triagelake.sources.datasets import EVENT_FIELDS, schema_of
 
@@ -27,7 +28,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     if the body is exactly one value.
     """
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "body", F.lit(',{"event_id":"'), seal, F.lit('"}]}'))
+    body = simplified_object(F.col("body"), EVENT_FIELDS, ["attendance_type"])
+    sealed = F.concat(F.lit('{"items":['), body, F.lit(',{"event_id":"'), seal, F.lit('"}]}'))
     envelope = computed_once(F.from_json(sealed, _ENVELOPE_SCHEMA, _STANDARD_JSON))
     opened = messages.withColumn("envelope", envelope).select(*messages.columns, "envelope.*")
 
