@@ -76,6 +76,28 @@ def test_each_way_of_spoiling_a_name(frame):
     )
 
 
+def test_ties_are_ambiguous_and_poor_fits_weak(frame):
+    providers = [
+        ("A", "bolton_general_hospital"),
+        ("B", "boston_general_hospital"),
+        ("C", "boston_eye_clinic"),
+        ("D", "royal_trust"),
+        ("E1", "elmstead_north_clinic"),
+        ("E2", "elmstead_south_clinic"),
+        ("F", "foxley_north_clinic"),
+        ("F", "foxley_south_clinic"),
+    ]
+    expected = {
+        "boton_general_hospital": ("A", 2, "ambiguous"),
+        "boton_eye_clinic": ("C", 1, "proposed"),
+        "royal_zedbury_childrens_eye_infirmary": ("D", 1, "weak"),
+        "elmstead_north_south_clinic": ("E1", 2, "ambiguous"),
+        "foxley_north_south_clinic": ("F", 1, "proposed"),
+    }
+    found = proposals(frame, providers, list(expected)).select("detail_name", "provider_code", "candidates", "status")
+    assert_rows(found, [(name, *proposal) for name, proposal in expected.items()])
+
+
 def test_spoilt_provider_names_lead_back_to_their_provider(spark, frame, sample_tables):
     known = aliases.code_names(SourceTables(spark, sample_tables).raw([PROVIDERS]))
     providers = sorted(records(aliases.provider_names(known).dropna()))

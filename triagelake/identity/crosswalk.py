@@ -23,7 +23,7 @@ def code_crosswalk(aliases: DataFrame, common_above: int = COMMON_NAME_PROVIDERS
     matched_by = (
         F.when(same_code, "code").when(candidates == 1, "name").when(candidates > 1, "ambiguous").otherwise("none")
     )
-    return codes.join(_name_candidates(aliases, common_above), "detail_code", "left").select(
+    return codes.join(name_candidates(aliases, common_above), "detail_code", "left").select(
         "detail_code",
         F.when(same_code, F.col("detail_code")).when(candidates == 1, F.col("candidate")).alias("provider_code"),
         matched_by.alias("matched_by"),
@@ -31,7 +31,7 @@ def code_crosswalk(aliases: DataFrame, common_above: int = COMMON_NAME_PROVIDERS
     )
 
 
-def _name_candidates(aliases: DataFrame, common_above: int) -> DataFrame:
+def name_candidates(aliases: DataFrame, common_above: int = COMMON_NAME_PROVIDERS) -> DataFrame:
     """Per detail code, the exact number of providers that share a name with it, and one of them.
 
     Pairing codes through a common name, such as a placeholder, would square its rows. So codes with the

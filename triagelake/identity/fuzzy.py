@@ -3,7 +3,8 @@
 Matching has two steps:
 
 1. Every word is put right against the words of the providers' names. A word may have been cut off, or have one
-   letter wrong, missing, added or swapped with its neighbour.
+   letter wrong, missing, added or swapped with its neighbour. Where several words fit equally well, the name is
+   also read with a wildcard that stands for all of them.
 2. With abbreviations spelt out, and plurals and filler words ignored, the corrected name fits a provider's name
    if the two are equal, or if one is the other without its last words or without any one word.
 
@@ -12,10 +13,11 @@ providers to one row per form, and looks forms up by an equi-join. Work therefor
 of names, and a form that a third of all providers share costs one row like any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.identity.aliases import detail_names, provider_names
+from triagelake.identity.crosswalk import name_candidates
 from triagelake.operators.joins import join_groups
 from triagelake.session import local_rows
 from triagelake.sources.scratch import materialise
@@ -35,28 +37,37 @@ FILLER_WORDS = ("and", "foundation", "of", "the", "trust")
 # Fewer letters than this are no recognisable start of a word.
 SHORTEST_START = 3
 
+# Names that are less alike than this share little more than a word.
+MIN_SIMILARITY = 0.3
+
 
 def propose_providers(aliases: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The provider that fits best, for every name of the codes that the crosswalk could not link.
 
-    An equal name fits best, then the one that has the most in common. ``status`` is ``proposed`` for a single
-    provider, ``ambiguous`` if ``candidates`` providers fit, of which one is shown, and else ``none``.
-    ``similarity`` goes from 0 to 1 by edit distance, once abbreviations are spelt out.
+    An equal name fits best, then the one that has the most words in common. ``similarity`` goes from 0 to 1 by edit
+    distance, once abbreviations are spelt out. ``status`` is ``ambiguous`` if ``candidates`` providers fit equally
+    well, of which one is shown; ``proposed`` for a single one, or ``weak`` below `MIN_SIMILARITY`; and else ``none``.
     """
     unlinked = crosswalk.where(F.col("matched_by") == "none").select("detail_code")
     wanted = materialise(detail_names(aliases).dropna().join(unlinked, "detail_code", "left_semi"))
     known = provider_names(aliases).dropna()
-    fits = _best_fits(_corrected(wanted.select("name").distinct(), known), known)
-
-    candidates = F.zeroifnull("fit.candidates")
+    fits = _best_fits(*_readings(wanted.select("name").distinct(), known))
+
+    candidates, similarity = F.zeroifnull("candidates"), _similarity("name", "provider.name")
+    status = (
+        F.when(candidates > 1, "ambiguous")
+        .when(candidates == 0, "none")
+        .when(similarity < MIN_SIMILARITY, "weak")
+        .otherwise("proposed")
+    )
     return join_groups(wanted, fits, ["name"]).select(
         "detail_code",
         F.col("name").alias("detail_name"),
-        "fit.provider.provider_code",
-        F.col("fit.provider.name").alias("provider_name"),
-        _similarity("name", "fit.provider.name").alias("similarity"),
+        "provider.provider_code",
+        F.col("provider.name").alias("provider_name"),
+        similarity.alias("similarity"),
         candidates.alias("candidates"),
-        F.when(candidates == 1, "proposed").when(candidates > 1, "ambiguous").otherwise("none").alias("status"),
+        status.alias("status"),
     )
 
 
@@ -75,30 +86,60 @@ def _spelt_out(words: Column) -> Column:
     return F.flatten(F.transform(singular, lambda word: F.coalesce(expansions[word], F.array(word))))
 
 
-def _corrected(names: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``words``, each replaced by the known word that needs the fewest alterations, the commonest first."""
+def _readings(names: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wanted and the known names, each with the ``words`` of every way to read it."""
     words = names.select("name", F.posexplode(F.split("name", "_")).alias("position", "word"))
-    listed = local_rows(names.sparkSession, [(word,) for word in (*ABBREVIATIONS, *FILLER_WORDS)], {"word": "string"})
+    corrections = materialise(_corrections(words.select("word").distinct(), known))
+    placed = F.struct("position", F.coalesce("correction", "word").alias("word"), "wildcards")
+    corrected = (
+        join_groups(words, corrections, ["word"])
+        .groupBy("name")
+        .agg(F.array_sort(F.collect_list(placed)).alias("placed"))
+        .select("name", F.col("placed.word").alias("words"), "placed")
+    )
+    open_wanted = corrected.select("name", "words", F.inline("placed")).withColumn("wildcard", F.explode("wildcards"))
+
+    spelt = known.select("provider_code", "name", F.split("name", "_").alias("words"))
+    in_use = corrections.select(F.explode("wildcards").alias("wildcard")).distinct()
+    open_known = (
+        _word_forms(spelt.select("*", F.posexplode("words").alias("position", "word")), cut_off=True)
+        .withColumn("wildcard", _wildcard("altered"))
+        .join(in_use, "wildcard", "left_semi")
+    )
+    opened = F.transform("words", lambda word, at: F.when(at == F.col("position"), F.col("wildcard")).otherwise(word))
+    return (
+        corrected.drop("placed").union(open_wanted.select("name", opened)),
+        spelt.union(open_known.select("provider_code", "name", opened)),
+    )
+
+
+def _corrections(words: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ``word`` the commonest ``correction`` of those with the fewest alterations, and ``wildcards`` if they tie."""
+    listed = local_rows(words.sparkSession, [(word,) for word in (*ABBREVIATIONS, *FILLER_WORDS)], {"word": "string"})
     vocabulary = known.select(F.explode(F.split("name", "_")).alias("word")).union(listed).groupBy("word").count()
+    preference = F.struct((-F.col("count")).alias("rarity"), "word")
     meanings = (
         _word_forms(vocabulary, cut_off=True)
-        .groupBy("form")
-        .agg(F.min(F.struct("altered", (-F.col("count")).alias("rarity"), "word")).alias("meant"))
+        .groupBy("form", F.col("altered").alias("meant_altered"))
+        .agg(F.min(preference).alias("commonest"), F.max(preference).alias("rarest"))
     )
-    precedence = F.struct(F.col("altered") + F.col("meant.altered"), "meant.rarity", "meant.word")
-    corrections = (
-        join_groups(_word_forms(words.select("word").distinct(), cut_off=False), meanings, ["form"], "inner")
-        .groupBy("word")
-        .agg(F.min(precedence)["word"].alias("correction"))
-    )
-    placed = F.struct("position", F.coalesce("correction", "word").alias("word"))
+    # The window holds a few rows for each letter of the word.
+    fewest_first = Window.partitionBy("word").orderBy(F.col("altered") + F.col("meant_altered"))
+    wildcards = F.when(F.min("commonest") != F.max("rarest"), F.collect_set(_wildcard("meant_altered")))
     return (
-        join_groups(words, corrections, ["word"])
-        .groupBy("name")
-        .agg(F.array_sort(F.collect_list(placed))["word"].alias("words"))
+        join_groups(_word_forms(words, cut_off=False), meanings, ["form"], "inner")
+        .withColumn("rank", F.rank().over(fewest_first))
+        .where(F.col("rank") == 1)
+        .groupBy("word")
+        .agg(F.min("commonest")["word"].alias("correction"), wildcards.alias("wildcards"))
     )
 
 
+def _wildcard(altered: str) -> Column:
+    """Stands for all known words that leave ``form`` with this many alterations."""
+    return F.concat_ws("?", "form", altered)
+
+
 def _word_forms(words: DataFrame, cut_off: bool) -> DataFrame:
     """Each ``word`` as it is and without any one letter, and with ``cut_off`` also without its end."""
     word, place = F.col("word"), F.col("place")
@@ -112,32 +153,35 @@ def _word_forms(words: DataFrame, cut_off: bool) -> DataFrame:
     )
 
 
-def _best_fits(corrected: DataFrame, known: DataFrame) -> DataFrame:
-    """Per ``name`` that fits any provider, its best ``fit``."""
-    providers = (
-        _name_forms(known, F.split("name", "_"))
-        .groupBy("form", F.col("is_whole").alias("provider_is_whole"))
-        .agg(
-            F.count_distinct("provider_code").alias("candidates"),
-            F.min(F.struct("provider_code", "name")).alias("provider"),
-        )
-    )
+def _best_fits(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ``name`` that fits any provider: how many ``candidates`` fit it best, and one such ``provider``."""
     is_whole, provider_is_whole = F.col("is_whole"), F.col("provider_is_whole")
-    precedence = F.struct(~(is_whole & provider_is_whole), -F.length("form"), "candidates", "provider")
-    return (
-        join_groups(_name_forms(corrected, F.col("words")), providers, ["form"], "inner")
+    offered = _name_forms(known).select("provider_code", "name", "form", is_whole.alias("provider_is_whole"))
+    offered = materialise(offered.withColumn("fit", F.concat_ws("/", "form", "provider_is_whole")))
+    providers = offered.groupBy("form", "provider_is_whole", "fit").agg(
+        F.min(F.struct("provider_code", "name")).alias("provider")
+    )
+    # The window holds a few rows for each reading and word of the name.
+    best_first = Window.partitionBy("name").orderBy(~(is_whole & provider_is_whole), -F.size("kept"))
+    best = materialise(
+        join_groups(_name_forms(wanted), providers, ["form"], "inner")
         .where(is_whole | provider_is_whole)
-        .groupBy("name")
-        .agg(F.min(precedence).alias("fit"))
+        .select("name", "fit", "provider", F.rank().over(best_first).alias("rank"))
+        .where(F.col("rank") == 1)
     )
+    # Counting the providers of a name's best fits is the same task as counting those of a code's names.
+    fits = best.select("name", "fit", F.lit(False)).union(offered.select("provider_code", "fit", F.lit(True)))
+    counts = name_candidates(fits.distinct().toDF("code", "name", "is_provider"))
+    shown = best.groupBy("name").agg(F.min("provider").alias("provider"))
+    return shown.join(counts.select(F.col("detail_code").alias("name"), "candidates"), "name")
 
 
-def _name_forms(names: DataFrame, written_words: Column) -> DataFrame:
+def _name_forms(names: DataFrame) -> DataFrame:
     """Each name whole, without its last words and without any one word, run together to ignore spacing."""
     words, place = F.col("words"), F.col("place")
     without_one = F.concat(F.slice(words, 1, place - 1), F.slice(words, place + 1, F.size(words)))
     return (
-        names.withColumn("words", _spelt_out(written_words))
+        names.withColumn("words", _spelt_out(words))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.size(words))))
         .withColumn("kept", F.explode(F.array(F.slice(words, 1, place), without_one)))
         .withColumns({"form": F.array_join("kept", ""), "is_whole": F.size("kept") == F.size(words)})
