@@ -12,9 +12,19 @@ from triagelake import cli
 from triagelake.operators.eras import BREAKDOWN_KEYS
 from triagelake.plans import batch_refresh, live_refresh, run_log
 from triagelake.plans.bronze import ingest_datasets
-from triagelake.plans.silver import GateFailed
-from triagelake.queries import common_sql, dashboard, dashboard_sql, gold, gold_sql, live, live_sql
-from triagelake.sources.datasets import DATASETS, GROWTH_RATES, REPORT_ERAS
+from triagelake.plans.silver import GateFailed, clean_datasets
+from triagelake.queries import (
+    common_sql,
+    dashboard,
+    dashboard_sql,
+    gold,
+    gold_sql,
+    ingestion,
+    ingestion_sql,
+    live,
+    live_sql,
+)
+from triagelake.sources.datasets import DATASETS, GROWTH_RATES, MONTHLY_SUMMARY, REPORT_ERAS
 from triagelake.sources.lakehouse import Lakehouse
 
 SUMMARY_SQL = {
@@ -27,6 +37,9 @@ SUMMARY_SQL = {
     "ecds_org_summary": gold_sql.ORG_LIFETIME,
     "ecds_performance": gold_sql.PERFORMANCE_SPREAD,
 }
+MEASURES_ON_GOLD = """
+    headline_cards trend_with_target biggest_improvers rag_status performance_gap red_streaks demographic_shares
+""".split()
 PREFIX = "team_"
 
 
@@ -107,9 +120,52 @@ def test_a_rebuild_clears_its_own_folders_only(refreshed, root):
 
 
 def test_reports_read_silver_without_cleaning_again(spark, refreshed, command, tiny_tables, tmp_path):
-    assert all("/silver/" in file for file in dashboard.headline_cards(spark, refreshed).inputFiles())
-    assert command("run-query", "dashboard.headline_cards", "--output", tmp_path / "cards") == 0
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "cards")), dashboard_sql.HEADLINE_CARDS, tiny_tables)
+    assert all("/silver/" in file for file in dashboard.seasonal_profile(spark, refreshed).inputFiles())
+    assert command("run-query", "dashboard.seasonal_profile", "--output", tmp_path / "seasons") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "seasons")), dashboard_sql.SEASONAL_PROFILE, tiny_tables)
+
+
+@pytest.mark.parametrize("name", MEASURES_ON_GOLD)
+def test_measures_that_are_defined_on_gold_read_it(spark, refreshed, tiny_tables, name):
+    measure = getattr(dashboard, name)(spark, refreshed)
+    assert not any("/silver/" in file for file in measure.inputFiles())
+    assert_matches_sql(measure, getattr(dashboard_sql, name.upper()), tiny_tables)
+
+
+def test_a_new_count_column_reaches_the_national_trend(spark, empty_tables, lakehouse, tmp_path):
+    raw = write_published_files(empty_tables, tmp_path)
+    header = ",".join(MONTHLY_SUMMARY.column_types)
+    returns = [f"2026-01-01,January,{code},Name,North,1,1,1,1,1,1,1,{added}" for code, added in ("A5", "B7")]
+    (tmp_path / MONTHLY_SUMMARY.file_name).write_text("\n".join([f"{header},Booked Appointments", *returns]))
+    assert cli.main(["refresh-batch", "--raw", raw, "--lakehouse", f"{tmp_path}/lake", "--single-line-records"]) == 0
+    assert_rows(lakehouse.gold.table("national_monthly_trend").select("booked_appointments"), [(12,)])
+
+
+def test_merges_survive_an_inventory_and_a_rebuild(spark, lakehouse, tiny_tables):
+    rejected = []
+    for rebuild in (ingestion.catalog_inventory, ingestion.clean_monthly_summary):
+        rebuild(spark, tiny_tables, lakehouse)
+        merged = ingestion.merge_monthly_files(spark, tiny_tables, lakehouse)
+        assert_matches_sql(merged, ingestion_sql.MERGE_MONTHLY_FILES, tiny_tables)
+        rejected.append(lakehouse.audit.table("rejected_summary_lines").count())
+    assert rejected[0] == rejected[1] > 0
+
+
+def test_workbooks_delivered_twice_change_no_silver_or_gold_row(spark, raw_folder, lakehouse, tiny_tables, tmp_path):
+    def deliver() -> list[list[tuple]]:
+        assert cli.main(["deliver-workbooks", "--workbooks", tiny_tables, "--lakehouse", f"{tmp_path}/lake"]) == 0
+        return [records(spark.table(name)) for name in names]
+
+    names = ("silver.ecds_activity", "gold.ecds_demographic_summary", "gold.ecds_org_summary")
+    ingest_datasets(raw_folder, lakehouse.bronze, list(REPORT_ERAS.values()))
+    clean_datasets({dataset: lakehouse.bronze.table(dataset.name) for dataset in REPORT_ERAS.values()}, lakehouse)
+    once = deliver()
+    deliver()
+    for name, rows in zip(names, once):
+        assert_rows(spark.table(name), rows)
+    summary = f"SELECT * EXCLUDE (count_before) FROM ({ingestion_sql.DELIVER_WORKBOOKS})"
+    assert_matches_sql(spark.table(names[1]), summary, tiny_tables)
+    assert lakehouse.bronze.table("ecds_activity").select("_ingested_at").distinct().count() == 3
 
 
 def test_report_tables_get_a_layer_of_their_own(spark, refreshed, command, tiny_tables, tmp_path):
@@ -126,7 +182,7 @@ def test_listed_sizes_are_those_of_the_files(spark, lakehouse, tiny_tables, tmp_
         return folder.name, table.num_rows, table.num_columns, len(files), sum(file.stat().st_size for file in files)
 
     sizes = gold.report_table_sizes(spark, tiny_tables, lakehouse)
-    assert_rows(sizes, [measured(folder) for folder in (tmp_path / "lake" / "gold").iterdir()])
+    assert_rows(sizes, [measured(folder) for folder in (tmp_path / "lake" / "gold").glob("[!_]*")])
 
 
 def test_the_gate_tells_a_scheduler_when_a_check_fails(refreshed, command):

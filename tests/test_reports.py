@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_rows, physical_plan, records, run_sql
-from triagelake.queries import dashboard, dashboard_sql, live, quality, quality_sql
+from triagelake.plans.gold import SUMMARY_TABLES
+from triagelake.queries import dashboard, dashboard_sql, identity, live, quality, quality_sql
 from triagelake.reports import growth, national, performance, trusts
 from triagelake.session import session_settings
 from triagelake.sources.datasets import GROWTH_RATES, MONTHLY_SUMMARY, PERFORMANCE, PROVIDERS
@@ -125,6 +126,15 @@ def test_each_era_is_scanned_once_for_the_chosen_sheets_and_columns(spark, tiny_
     assert older.endswith("struct<sheet:string,report_date:string,metric:string>")
 
 
+def test_patient_reports_read_no_organisation_sheet(spark, tiny_tables):
+    summary = scans(spark, lambda: SUMMARY_TABLES["ecds_demographic_summary"](SourceTables(spark, tiny_tables)))
+    by_trust = scans(spark, lambda: identity.trust_patient_mix(spark, tiny_tables))
+    over_time = scans(spark, lambda: dashboard.demographic_mix_over_time(spark, tiny_tables))
+    for read in map("".join, (summary, by_trust, over_time)):
+        assert "Age T1" in read and "Summary" not in read
+    assert "UTC" not in "".join(over_time)
+
+
 def test_filters_and_projections_reach_the_files(spark, tiny_tables):
     (providers,) = scans(spark, lambda: dashboard.worst_performers(spark, tiny_tables))
     assert "EqualTo(period_type,Monthly)" in providers

@@ -3,14 +3,15 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.operators.deliveries import parse_summary_blocks
-from triagelake.plans import batch_refresh, inventory, live_refresh
+from triagelake.plans import batch_refresh, dashboards, inventory, live_refresh, workbook_delivery
 from triagelake.plans.bronze import stored_datasets
-from triagelake.plans.gold import REPORT_TABLES, build_report_tables
+from triagelake.plans.gold import REPORT_TABLES, build_dashboard_tables, build_report_tables
 from triagelake.plans.silver import run_quality_gate
 from triagelake.queries import dashboard, gold, identity, ingestion, live, models, quality
 from triagelake.session import build_session
@@ -18,7 +19,7 @@ from triagelake.sources.broker import stream_topic
 from triagelake.sources.csv_files import stream_delivered_lines
 from triagelake.sources.datasets import MESSAGE_COLUMNS, MONTHLY_SUMMARY, schema_of
 from triagelake.sources.lakehouse import LAYER_NAMES, Lakehouse, stream_files
-from triagelake.sources.tables import Source, StoredSilver
+from triagelake.sources.tables import Source, SourceTables, StoredSilver
 from triagelake.streaming.monthly_merge import merge_deliveries
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -38,7 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def refresh_batch(options: Namespace) -> None:
     """Load the six CSV files into Bronze, clean them into Silver and rebuild the Gold summary tables."""
     counts = batch_refresh.refresh_batch(
-        options.raw, _lakehouse(options), resume=options.resume, max_failing_percent=options.max_failing_percent
+        options.raw,
+        _lakehouse(options),
+        resume=options.resume,
+        max_failing_percent=options.max_failing_percent,
+        multiline=False if options.single_line_records else None,
     )
     _show(counts, options)
 
@@ -66,6 +71,29 @@ def merge_files(options: Namespace) -> None:
     _show(inventory.layer_row_counts(lakehouse.silver, [MONTHLY_SUMMARY.name]), options)
 
 
+def deliver_workbooks(options: Namespace) -> None:
+    """Add newly published workbooks to the detailed report, and bring its two Gold summaries up to date."""
+    lakehouse = _lakehouse(options)
+    tables = SourceTables(lakehouse.spark, options.workbooks)
+    workbook_delivery.deliver_workbooks(tables.read("workbook_sheets"), tables.read("workbook_rows"), lakehouse)
+    _show(inventory.layer_row_counts(lakehouse.gold, workbook_delivery.DETAILED_SUMMARIES), options)
+
+
+def statistics_page(options: Namespace) -> None:
+    """Show every tile of the statistics dashboard from the stored Gold tables."""
+    lakehouse = _lakehouse(options)
+    if options.rebuild:
+        build_dashboard_tables(StoredSilver(lakehouse.silver), lakehouse.gold)
+    slicers = {name: getattr(options, name) for name in ("first_day", "last_day", "min_attendances", "breakdowns")}
+    chosen = {name: value for name, value in slicers.items() if value is not None}
+    _show(dashboards.statistics_page(lakehouse.gold, **chosen), options)
+
+
+def live_page(options: Namespace) -> None:
+    """Show every tile of the live dashboard from the published snapshot."""
+    _show(dashboards.live_page(_lakehouse(options).gold, options.hospitals, options.dispositions), options)
+
+
 def refresh_live(options: Namespace) -> None:
     """Capture new arrival messages, deduplicate them and republish the live snapshot."""
     lakehouse = _lakehouse(options)
@@ -88,7 +116,7 @@ def list_queries(options: Namespace) -> None:
 
 
 def run_query(options: Namespace) -> None:
-    """Run a ready-made query on a folder of raw Parquet tables, or a report on the Silver layer."""
+    """Run a ready-made query on a folder of raw Parquet tables, or a report on a lakehouse."""
     query = QUERIES[options.name]
     parameters = inspect.signature(query).parameters
     if not options.tables and not (options.lakehouse and parameters["source"].annotation == Source):
@@ -136,12 +164,25 @@ def _parser() -> ArgumentParser:
     batch.add_argument("--raw", required=True, help="the folder of the six published CSV files")
     batch.add_argument("--resume", action="store_true", help="reuse the stages that a failed run completed")
     batch.add_argument("--max-failing-percent", type=float, help="stop after Bronze if more rows fail any check")
+    batch.add_argument("--single-line-records", action="store_true", help="no cell has a line break; saves a scan")
 
     check = add_job(check_bronze)
     check.add_argument("--max-failing-percent", type=float, default=1, help="the share of rows that may fail a check")
 
     add_job(build_reports).add_argument("--reports", required=True, help="the location of the report tables")
     add_job(merge_files).add_argument("--inbox", required=True, help="the folder that monthly files are put in")
+    add_job(deliver_workbooks).add_argument("--workbooks", required=True, help="the folder of the workbook tables")
+
+    page = add_job(statistics_page)
+    page.add_argument("--rebuild", action="store_true", help="first rebuild the dashboard's tables from Silver")
+    page.add_argument("--first-day", type=date.fromisoformat, help="where the trend starts")
+    page.add_argument("--last-day", type=date.fromisoformat, help="where the trend ends")
+    page.add_argument("--min-attendances", type=int, help="the size from which a trust can be among the worst")
+    page.add_argument("--breakdowns", nargs="+", help="the breakdown types of the patient mix")
+
+    arrivals = add_job(live_page)
+    arrivals.add_argument("--hospitals", nargs="+", help="show only these hospitals")
+    arrivals.add_argument("--dispositions", nargs="+", help="show only these outcomes")
 
     feed = add_job(refresh_live)
     origin = feed.add_mutually_exclusive_group(required=True)

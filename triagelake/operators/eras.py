@@ -15,6 +15,9 @@ MAJOR_DEPARTMENTS = "Type 1 & 2"
 URGENT_TREATMENT_CENTRES = "UTC"
 ALL_DEPARTMENTS = "All Types"
 
+# What the title of a major-department sheet holds, in any case.
+_MAJOR_MARK = "t1"
+
 # What identifies a row of a wide breakdown table.
 BREAKDOWN_KEYS = ("source_report", "basis", "period_label", "report_date", "org_region", "org_name", "org_code")
 
@@ -23,12 +26,17 @@ def department_basis(sheet: Column | str) -> Column:
     """The departments that a sheet counts, as its name tells; null for a null sheet."""
     name = F.lower(sheet)
     return (
-        F.when(name.contains("t1"), MAJOR_DEPARTMENTS)
+        F.when(name.contains(_MAJOR_MARK), MAJOR_DEPARTMENTS)
         .when(name.contains("utc"), URGENT_TREATMENT_CENTRES)
         .when(F.isnotnull(sheet), ALL_DEPARTMENTS)
     )
 
 
+def counts_major_departments(sheet: Sheet) -> bool:
+    """Whether `department_basis` gives `MAJOR_DEPARTMENTS` for a sheet."""
+    return _MAJOR_MARK in sheet.sheet.lower()
+
+
 def breakdowns_by_sheet(sheets: Sequence[Sheet], report: str) -> dict[str, str]:
     """The breakdown type that each sheet of one report feeds."""
     return {sheet.sheet: sheet.breakdown_type for sheet in sheets if sheet.source_report == report}

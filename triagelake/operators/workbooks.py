@@ -37,11 +37,12 @@ def flatten_headers(sheets: DataFrame) -> DataFrame:
     )
 
 
-def combine_long(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+def combine_long(sheets: DataFrame, rows: DataFrame, *carried: str) -> DataFrame:
     """One row per filled cell under a labelled column, whatever the layout of its sheet.
 
     Rows without an organisation code, such as notes and repeated header lines, are left out. Headers
     are flattened once per sheet, and rows are joined to them before they fan out into cells.
+    ``carried`` names further columns of the sheets to pass on.
     """
     code_index = ORGANISATION_CELLS.index("org_code")
     code = F.get("cells", code_index)
@@ -52,6 +53,7 @@ def combine_long(sheets: DataFrame, rows: DataFrame) -> DataFrame:
         "report_date",
         F.get("child_labels", code_index).alias("code_label"),
         _flat_headers().alias("headers"),
+        *carried,
     )
     metric = F.get("headers", F.col("index"))
     return (
@@ -70,5 +72,6 @@ def combine_long(sheets: DataFrame, rows: DataFrame) -> DataFrame:
             "report_date",
             metric.alias("metric"),
             "value",
+            *carried,
         )
     )

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triagelake.plans import dashboards, gold
 from triagelake.reports import demographics, growth, national, organisations, performance, trusts
 from triagelake.sources.datasets import (
     FIRST_PUBLISHED_DAY,
@@ -14,22 +15,28 @@ from triagelake.sources.datasets import (
     PERFORMANCE,
     PROVIDERS,
 )
+from triagelake.sources.lakehouse import Lakehouse
 from triagelake.sources.sheet_catalog import DEMOGRAPHIC_BREAKDOWNS, ORGANISATION_BREAKDOWN
-from triagelake.sources.tables import Source, cleaned_tables
+from triagelake.sources.tables import Source, SourceTables, cleaned_tables
+
+
+def whole_page(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Rebuild the dashboard's Gold tables, and serve all its tiles from them."""
+    layer = (lakehouse or Lakehouse.scratch(spark)).gold
+    gold.build_dashboard_tables(SourceTables(spark, source), layer)
+    return dashboards.statistics_page(layer)
 
 
 def headline_cards(spark: SparkSession, source: Source) -> DataFrame:
     """Attendances, trusts tracked, share over four hours, average improvement and twelve-hour waits."""
-    tables = cleaned_tables(spark, source)
-    periods = trusts.trust_periods(tables.dated(PROVIDERS))
-    return national.headline(tables.cleaned(MONTHLY_SUMMARY), periods)
+    return national.headline(_national_counts(spark, source), trusts.trust_periods(_trust_shares(spark, source)))
 
 
 def trend_with_target(
     spark: SparkSession, source: Source, first_day: date = FIRST_PUBLISHED_DAY, last_day: date = LAST_PUBLISHED_DAY
 ) -> DataFrame:
     """National four-hour performance and twelve-hour waits per month, against the 95 percent target."""
-    return national.trend_against_target(cleaned_tables(spark, source).cleaned(MONTHLY_SUMMARY), first_day, last_day)
+    return national.trend_against_target(_national_counts(spark, source), first_day, last_day)
 
 
 def seasonal_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,22 +56,22 @@ def worst_performers(spark: SparkSession, source: Source) -> DataFrame:
 
 def biggest_improvers(spark: SparkSession, source: Source) -> DataFrame:
     """The ten trusts whose four-hour performance rose most from month to month."""
-    return trusts.biggest_improvers(cleaned_tables(spark, source).dated(PROVIDERS))
+    return trusts.biggest_improvers(_trust_shares(spark, source))
 
 
 def rag_status(spark: SparkSession, source: Source) -> DataFrame:
     """Red, amber or green for every trust in every period."""
-    return trusts.rag_status(cleaned_tables(spark, source).dated(PROVIDERS))
+    return trusts.rag_status(_trust_shares(spark, source))
 
 
 def performance_gap(spark: SparkSession, source: Source) -> DataFrame:
     """How far apart the weak and the strong trusts are in each period, which the national share hides."""
-    return trusts.performance_gap(cleaned_tables(spark, source).dated(PROVIDERS))
+    return trusts.performance_gap(_trust_shares(spark, source))
 
 
 def red_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of red months of each trust, which tell lasting failure from a bad month."""
-    return trusts.red_streaks(cleaned_tables(spark, source).dated(PROVIDERS))
+    return trusts.red_streaks(_trust_shares(spark, source))
 
 
 def peer_learning_pairs(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,13 +94,17 @@ def demographic_shares(
     spark: SparkSession, source: Source, breakdowns: Collection[str] = DEMOGRAPHIC_BREAKDOWNS
 ) -> DataFrame:
     """Who attends: each category's share and rank within the chosen breakdowns."""
-    summary = demographics.category_summary(cleaned_tables(spark, source).breakdown_rows(breakdowns))
+    if isinstance(source, Lakehouse):
+        summary = source.gold.table("ecds_demographic_summary")
+    else:
+        summary = demographics.category_summary(SourceTables(spark, source).breakdown_rows(breakdowns))
     return demographics.category_shares(summary, breakdowns)
 
 
 def demographic_mix_over_time(spark: SparkSession, source: Source) -> DataFrame:
     """How the patient mix of the major departments changes from month to month, across both eras."""
-    return demographics.mix_over_time(cleaned_tables(spark, source).breakdown_rows())
+    rows = cleaned_tables(spark, source).breakdown_rows(DEMOGRAPHIC_BREAKDOWNS, major_only=True)
+    return demographics.mix_over_time(rows)
 
 
 def admission_rates(spark: SparkSession, source: Source) -> DataFrame:
@@ -120,3 +131,17 @@ def performance_outliers(spark: SparkSession, source: Source) -> DataFrame:
 def performance_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated low, typical and high values of each performance metric."""
     return performance.estimated_quantiles(cleaned_tables(spark, source).cleaned(PERFORMANCE))
+
+
+def _national_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows that add up to the national counts of each date: the published trend, or the cleaned returns."""
+    if isinstance(source, Lakehouse):
+        return source.gold.table("national_monthly_trend")
+    return SourceTables(spark, source).cleaned(MONTHLY_SUMMARY)
+
+
+def _trust_shares(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows with each trust's share in each period: the published ranking, or the dated returns."""
+    if isinstance(source, Lakehouse):
+        return source.gold.table("trust_performance_ranking")
+    return SourceTables(spark, source).dated(PROVIDERS)

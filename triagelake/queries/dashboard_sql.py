@@ -11,8 +11,14 @@ from triagelake.queries.common_sql import (
     rag,
     ratio,
     sum_or_zero,
+    union_all,
+)
+from triagelake.queries.gold_sql import (
+    DEMOGRAPHIC_SUMMARY,
+    REGION_GROWTH_BENCHMARK,
+    REGIONAL_SUMMARY,
+    TRUST_PERFORMANCE_RANKING,
 )
-from triagelake.queries.gold_sql import DEMOGRAPHIC_SUMMARY, REGION_GROWTH_BENCHMARK, TRUST_PERFORMANCE_RANKING
 
 MONTHLY_RANKING = f"(SELECT * FROM ({TRUST_PERFORMANCE_RANKING}) WHERE period_type = 'Monthly')"
 
@@ -205,3 +211,25 @@ FROM numbers JOIN quartiles USING (metric, report_date) WHERE side IS NOT NULL""
 
 SORTED_PERFORMANCE_VALUES = f"""
 SELECT metric, list(value ORDER BY value) AS numbers FROM {PERFORMANCE_NUMBERS} WHERE value IS NOT NULL GROUP BY 1"""
+
+
+def _tile(name: str, query: str, item: str, measures: str, band: str = "NULL") -> str:
+    names = measures.split()
+    return f"""
+SELECT '{name}' AS tile, ({item})::VARCHAR AS item, unnest({names}) AS measure,
+    unnest([{", ".join(f"{measure}::DOUBLE" for measure in names)}]) AS value, {band}::VARCHAR AS rag
+FROM ({query})"""
+
+
+_CARDS = "total_attendances trusts_tracked pct_over_4h avg_improvement waits_over_12h"
+
+WHOLE_PAGE = union_all(
+    [
+        _tile("kpi_headline", HEADLINE_CARDS, "NULL", _CARDS),
+        _tile("trend_with_target", TREND_WITH_TARGET, "report_date", "pct_within_4h gap_to_target waits_over_12h"),
+        _tile("trust_bottom10", WORST_PERFORMERS, "org_code", "position pct_within_4h", "rag"),
+        _tile("gold_regional_summary", REGIONAL_SUMMARY, "region", "total_attendances avg_pct_within_4h"),
+        _tile("demographic_share", DEMOGRAPHIC_SHARES, "breakdown_type || ':' || category", "total_value share"),
+        _tile("trust_biggest_improvers", BIGGEST_IMPROVERS, "org_code", "position avg_change"),
+    ]
+)

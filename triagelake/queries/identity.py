@@ -6,6 +6,7 @@ from triagelake.identity import aliases, crosswalk, fuzzy
 from triagelake.reports import demographics
 from triagelake.sources.datasets import ACTIVITY, PROVIDERS, SUPPLEMENTARY
 from triagelake.sources.lakehouse import Lakehouse
+from triagelake.sources.sheet_catalog import DEMOGRAPHIC_BREAKDOWNS
 from triagelake.sources.tables import SourceTables
 
 CROSSWALK_TABLE = "org_code_crosswalk"
@@ -32,7 +33,7 @@ def trust_patient_mix(spark: SparkSession, source: str) -> DataFrame:
     """Each provider's patient mix beside its performance, so that choosing a trust can filter both charts."""
     tables = SourceTables(spark, source)
     links = crosswalk.code_crosswalk(_code_names(tables))
-    return demographics.trust_drilldown(tables.breakdown_rows(), links, tables.dated(PROVIDERS))
+    return demographics.trust_drilldown(tables.breakdown_rows(DEMOGRAPHIC_BREAKDOWNS), links, tables.dated(PROVIDERS))
 
 
 def _code_names(tables: SourceTables) -> DataFrame:

@@ -1,19 +1,21 @@
 """From delivered files and raw tables to combined, cleaned and catalogued ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triagelake.operators import deliveries, workbooks
-from triagelake.operators.cleaning import clean
 from triagelake.operators.events import first_captures, valid_events
-from triagelake.operators.reshape import clustered, stack
-from triagelake.plans import bronze, inventory, silver
+from triagelake.operators.reshape import stack
+from triagelake.plans import bronze, gold, inventory, silver, workbook_delivery
 from triagelake.reports import national
 from triagelake.session import run_together
 from triagelake.sources.csv_files import read_csv, write_csv
-from triagelake.sources.datasets import DATASETS, DELIVERIES_TABLE, EVENTS_TABLE, MONTHLY_SUMMARY
+from triagelake.sources.datasets import DATASETS, DELIVERIES_TABLE, EVENTS_TABLE, MONTHLY_SUMMARY, REPORT_ERAS, Dataset
 from triagelake.sources.lakehouse import Lakehouse
-from triagelake.sources.scratch import scratch_folder
-from triagelake.sources.tables import SourceTables
+from triagelake.sources.scratch import materialise, scratch_folder
+from triagelake.sources.tables import SourceTables, StoredSilver
 from triagelake.streaming.monthly_merge import merge_deliveries
 
 COMBINED_WORKBOOKS_FILE = "workbooks_combined.csv"
@@ -27,8 +29,7 @@ def clean_datasets(spark: SparkSession, source: str, lakehouse: Lakehouse | None
 def clean_monthly_summary(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Replace the Silver monthly summary, and return it row by row."""
     layer = (lakehouse or Lakehouse.scratch(spark)).silver
-    rows = clustered(SourceTables(spark, source).cleaned(MONTHLY_SUMMARY), MONTHLY_SUMMARY.partition_column)
-    return layer.replace(MONTHLY_SUMMARY.name, rows, MONTHLY_SUMMARY.partition_column)
+    return silver.store_cleaned(SourceTables(spark, source).read(MONTHLY_SUMMARY.name), MONTHLY_SUMMARY, layer)
 
 
 def summary_long_form(spark: SparkSession, source: str) -> DataFrame:
@@ -75,10 +76,36 @@ def combine_workbooks(spark: SparkSession, source: str, raw_folder: str | None =
     return read_csv(spark, location, dict(combined.dtypes), multiline)
 
 
+def deliver_workbooks(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Carry the workbooks through to the demographic summary, and show each category's count before and after.
+
+    A detailed report that the lakehouse lacks is loaded first.
+    """
+    lakehouse, tables = lakehouse or Lakehouse.scratch(spark), SourceTables(spark, source)
+    summary, category = "ecds_demographic_summary", ["breakdown_type", "category"]
+
+    def load(dataset: Dataset) -> None:
+        raw = bronze.with_lineage(tables.read(dataset.name), F.lit(dataset.file_name))
+        silver.store_cleaned(lakehouse.bronze.replace(dataset.name, raw), dataset, lakehouse.silver)
+
+    layers = (lakehouse.bronze, lakehouse.silver)
+    missing = [era for era in REPORT_ERAS.values() if not all(layer.holds(era.name) for layer in layers)]
+    run_together(spark, load, missing)
+    if missing or not lakehouse.gold.holds(summary):
+        cleaned = StoredSilver(lakehouse.silver, tables.sheets)
+        gold.build_summary_tables(cleaned, lakehouse.gold, workbook_delivery.DETAILED_SUMMARIES)
+    before = materialise(lakehouse.gold.table(summary).select(*category, F.col("value_count").alias("count_before")))
+
+    tabs, rows = tables.read("workbook_sheets"), tables.read("workbook_rows")
+    workbook_delivery.deliver_workbooks(tabs, rows, lakehouse, tables.sheets)
+    return before.join(lakehouse.gold.table(summary), category, "right").fillna({"count_before": 0})
+
+
 def catalog_inventory(spark: SparkSession, source: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Register the seven Bronze and seven Silver tables, and list their columns, types and row counts.
 
-    The raw tables serve as Bronze where they lie, without a copy.
+    The raw tables serve as Bronze where they lie, without a copy. Silver gets no partitions here, because the catalog
+    would list their column last; a later merge adds them.
     """
     lakehouse, tables = lakehouse or Lakehouse.scratch(spark), SourceTables(spark, source)
     datasets = {dataset.name: dataset for dataset in DATASETS}
@@ -87,8 +114,10 @@ def catalog_inventory(spark: SparkSession, source: str, lakehouse: Lakehouse | N
     def register(name: str) -> None:
         raw = tables.read(name)
         lakehouse.bronze.register(name, raw.schema, location=tables.location(name))
-        cleaned = clean(raw, datasets[name]) if name in datasets else first_captures(valid_events(raw))
-        lakehouse.silver.replace(name, cleaned)
+        if name in datasets:
+            silver.store_cleaned(raw, replace(datasets[name], partition_column=None), lakehouse.silver)
+        else:
+            lakehouse.silver.replace(name, first_captures(valid_events(raw)))
 
     run_together(spark, register, names)
     return stack(inventory.column_listing(layer, names) for layer in (lakehouse.bronze, lakehouse.silver))

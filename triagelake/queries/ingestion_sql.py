@@ -14,6 +14,7 @@ from triagelake.queries.common_sql import (
     trimmed,
     union_all,
 )
+from triagelake.queries.gold_sql import DEMOGRAPHIC_SUMMARY
 
 CLEAN_DATASETS = union_all(
     f"""
@@ -135,6 +136,19 @@ FROM workbook_rows JOIN workbook_sheets USING (sheet_id) JOIN ({_WORKBOOK_HEADER
 WHERE {trimmed("cells[3]")} <> '' AND cells[3] IS DISTINCT FROM child_labels[3]
     AND position >= 4 AND cells[position] IS NOT NULL"""
 
+DELIVER_WORKBOOKS = f"""
+SELECT breakdown_type, category, coalesce(earlier.value_count, 0) AS count_before, later.value_count, later.total_value,
+    later.avg_value
+FROM (
+    WITH ecds_activity AS (
+        SELECT * FROM main.ecds_activity
+        UNION ALL BY NAME
+        SELECT sheet, org_region AS parent_organisation, org_name AS organisation, org_code AS organisation_code,
+            period_label, report_date::VARCHAR AS report_date, metric, value
+        FROM ({COMBINE_WORKBOOKS}))
+    {DEMOGRAPHIC_SUMMARY}
+) later LEFT JOIN ({DEMOGRAPHIC_SUMMARY}) earlier USING (breakdown_type, category)"""
+
 
 def _listing(layer: str, table: str, rows: str) -> str:
     return f"""

@@ -34,10 +34,12 @@ def counts_by(events: DataFrame, column: str) -> DataFrame:
     return counts.withColumn("share", F.col("events") / counts.agg(F.sum("events")).scalar())
 
 
-def narrowed(events: DataFrame, org_names: Collection[str], dispositions: Collection[str]) -> DataFrame:
-    """The events of the chosen hospitals with one of the chosen outcomes, matched exactly."""
-    chosen = F.col("org_name").isin(list(org_names)) & F.col("disposition").isin(list(dispositions))
-    return events.where(chosen).select(*EVENT_FIELDS)
+def narrowed(events: DataFrame, org_names: Collection[str] | None, dispositions: Collection[str] | None) -> DataFrame:
+    """The events of the chosen hospitals with one of the chosen outcomes, matched exactly. None chooses all."""
+    for column, chosen in (("org_name", org_names), ("disposition", dispositions)):
+        if chosen is not None:
+            events = events.where(F.col(column).isin(list(chosen)))
+    return events.select(*EVENT_FIELDS)
 
 
 def demand_by_hour(events: DataFrame) -> DataFrame:

@@ -59,12 +59,17 @@ class CleanedTables(ABC):
         """
         return self.cleaned(dataset).where(F.isnotnull("report_date"))
 
-    def breakdown_rows(self, breakdowns: Collection[str] | None = None, repeats_ok: bool = False) -> DataFrame:
+    def breakdown_rows(
+        self, breakdowns: Collection[str] | None = None, repeats_ok: bool = False, major_only: bool = False
+    ) -> DataFrame:
         """Both eras of the detailed report as one long table, for some breakdown types or all.
 
-        With ``repeats_ok`` exact repeats may remain, as in `dated`.
+        With ``repeats_ok`` exact repeats may remain, as in `dated`. ``major_only`` reads only the sheets of the major
+        departments.
         """
         sheets = [sheet for sheet in self.sheets if breakdowns is None or sheet.breakdown_type in breakdowns]
+        if major_only:
+            sheets = list(filter(eras.counts_major_departments, sheets))
         reports = {
             report: self._cleaned_sheets(dataset, eras.breakdowns_by_sheet(sheets, report), repeats_ok)
             for report, dataset in REPORT_ERAS.items()
