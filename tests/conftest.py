@@ -45,12 +45,12 @@ def lakehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def tiny_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,9 @@ def odd_tables(sample_tables, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_tables(tiny_tables, tmp_path_factory):
     return write_empty_tables(tiny_tables, tmp_path_factory.mktemp("empty"))
+
+
+def _sample_folder(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
