@@ -68,6 +68,11 @@ def join_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(side) if size.get["bytes"] <= MAX_BROADCAST_BYTES else side.hint("merge")
 
 
+def growing_side(rows: DataFrame) -> DataFrame:
+    """`join_side` for rows that grow in step with the corpus. They are never broadcast, so every size gets one plan."""
+    return stored(rows).hint("merge")
+
+
 def sample_per_group(rows: DataFrame, group: Sequence[str], value: str, size: int) -> DataFrame:
     """At most ``size`` different values of each group, the same ones however the rows are partitioned.
 

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.llm.batches import binaries, enumerate_runs, map_texts, offsets_of, ragged
-from triagelake.llm.frames import document_key, join_side, let, spare_names, stored
+from triagelake.llm.exact_dedup import content_hash
+from triagelake.llm.frames import document_key, growing_side, let, spare_names, stored
 from triagelake.llm.words import run_hashes, split_words
 
 WINDOW_WORDS = 50
@@ -70,11 +71,21 @@ def remove_repeated_passages(
     if window_words < cover.period:
         raise ValueError(f"windows of {window_words} words need a cover with at most that period")
     key, ranges = spare_names(docs, "document", "ranges")
-    texts = docs.where(F.isnotnull("doc_id")).select("doc_id", "text")
-    suspects = texts.join(join_side(_shared_anchors(texts, window_words, cover)), "doc_id")
-    repeated = _repeated_ranges(suspects, window_words, cover).toDF(key, ranges)
+    texts = docs.where(F.isnotnull("doc_id")).select(document_key().alias("document"), "text")
+    anchored = stored(
+        map_texts(
+            texts.withColumn("digest", content_hash(F.col("text"))),
+            partial(_anchors, window_words, cover),
+            "n_words int, anchors array<bigint>",
+            keep=["document", "digest"],
+        ).where(F.col("n_words") >= window_words)
+    )
+    copies = stored(_later_copies(anchored))
+    shared = _shared_anchors(anchored).join(copies.hint("merge"), "document", "left_anti")
+    partly = _repeated_ranges(texts.join(growing_side(shared), "document"), window_words, cover)
+    repeated = copies.union(partly).toDF(key, ranges)
     return map_texts(
-        docs.withColumn(key, document_key()).join(join_side(repeated), key, "left"),
+        docs.withColumn(key, document_key()).join(growing_side(repeated), key, "left"),
         _cut,
         "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>",
         keep,
@@ -82,33 +93,44 @@ def remove_repeated_passages(
     )
 
 
-def _shared_anchors(texts: DataFrame, window_words: int, cover: DifferenceCover) -> DataFrame:
-    """``doc_id`` and the ``numbers`` of its anchors that occur a second time."""
-    hashed = stored(map_texts(texts, partial(_anchors, window_words, cover), "anchors array<bigint>"))
-    anchors = hashed.select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
-    shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    hits = anchors.join(join_side(shared), "anchor", "left_semi")
-    return hits.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
+def _later_copies(anchored: DataFrame) -> DataFrame:
+    """Each ``document`` whose whole text an earlier one has, with the one range that it loses. None needs a search."""
+    texts = anchored.select("document", "document.doc_id", "digest", "n_words")
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end")))
+    return _after_the_first(texts, ["digest"]).select("document", everything.alias("ranges"))
+
+
+def _shared_anchors(anchored: DataFrame) -> DataFrame:
+    """Each ``document`` with the ``numbers`` of its anchors that a different text has too."""
+    anchors = anchored.select("document.*", F.posexplode("anchors").alias("number", "anchor"))
+    shared = anchors.groupBy("anchor").agg((F.min("text_hash") < F.max("text_hash")).alias("is_shared"))
+    hits = anchors.join(growing_side(shared.where("is_shared").select("anchor")), "anchor", "left_semi")
+    numbers = hits.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers"))
+    return numbers.select(F.struct("doc_id", "text_hash").alias("document"), "numbers")
+
+
+def _after_the_first(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys also occur under a smaller ``doc_id``."""
+    firsts = (
+        rows.groupBy(keys)
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where(F.col("first_id") < F.col("last_id"))
+        .drop("last_id")
+    )
+    return rows.join(growing_side(firsts), keys).where(F.col("doc_id") > F.col("first_id"))
 
 
 def _repeated_ranges(suspects: DataFrame, window_words: int, cover: DifferenceCover) -> DataFrame:
     """The key of each document that loses words, and the ranges that it loses."""
     windows = map_texts(
-        suspects.withColumn("document", document_key()),
+        suspects,
         partial(_extend, window_words, cover),
         "windows array<struct<start: int, high: bigint, low: bigint>>",
         keep=["document"],
         arguments=["numbers"],
     ).select("document.*", F.inline("windows"))
-    firsts = (
-        windows.groupBy("high", "low")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where(F.col("first_id") < F.col("last_id"))
-        .drop("last_id")
-    )
     return (
-        windows.join(join_side(firsts), ["high", "low"])
-        .where(F.col("doc_id") > F.col("first_id"))
+        _after_the_first(windows, ["high", "low"])
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))
         .select(F.struct("doc_id", "text_hash"), let(F.col("starts"), partial(_merge_windows, window_words)))
@@ -124,13 +146,14 @@ def _merge_windows(window_words: int, starts: Column) -> Column:
     )
 
 
-def _anchors(window_words: int, cover: DifferenceCover, texts: pa.Array) -> list[pa.Array]:
+def _anchors(window_words: int, cover: DifferenceCover, texts: pa.Array) -> list:
     """An anchor is as long as it can be and still fit a window after the longest step to the cover."""
     words = split_words(texts)
     anchor_words = window_words - cover.period + 1
     counts = cover.count_below(words.counts - anchor_words + 1) * (words.counts >= window_words)
     text, number = enumerate_runs(counts)
-    return [ragged(run_hashes(words, words.first[text] + cover.positions(number), anchor_words), offsets_of(counts))]
+    anchors = run_hashes(words, words.first[text] + cover.positions(number), anchor_words)
+    return [words.counts, ragged(anchors, offsets_of(counts))]
 
 
 def _extend(window_words: int, cover: DifferenceCover, texts: pa.Array, numbers: pa.ListArray) -> list[pa.Array]:
