@@ -6,6 +6,7 @@ window. Each hit is then extended to the whole window and compared word for word
 """
 
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,8 @@ from triagelake.llm.frames import ascii_lower, column, document_key, join_side,
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
 
-# A word, once A to Z are lower-cased: digits, letters and anything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-# A gram is one long: its hash above its position. The minimum then names the leftmost smallest hash and its place.
-_POSITION_BITS = 30
-_POSITION_MASK = (1 << _POSITION_BITS) - 1
+# A word: ASCII letters and digits, and anything beyond ASCII. Java matches a listed class much faster than ranges.
+WORD_PATTERN = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 class _Winnowing(NamedTuple):
@@ -30,19 +27,28 @@ class _Winnowing(NamedTuple):
     span_words: int
     gram_words: int
 
-    def grams(self, words: Column) -> Column:
-        def gram(start: Column) -> Column:
-            return F.shiftleft(F.xxhash64(F.slice(words, start + 1, self.gram_words)), _POSITION_BITS).bitwiseOR(start)
+    def fingerprints(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each ``fingerprint`` of a row's ``words``, once, with its position ``at`` and the row's key.
 
-        return F.transform(_starts(words, self.gram_words), gram)
+        Every span becomes a row beside the word before it, so that all runs as generated code, as lambdas do not.
+        """
+        size = F.size("words")
+        padded = F.array_prepend("words", "")
+        shifts = [F.slice(padded, shift + 1, size - self.span_words + 1) for shift in range(self.span_words + 1)]
+        spans = rows.select(key, F.posexplode(F.when(size >= self.span_words, F.arrays_zip(*shifts))))
 
-    def fingerprints(self, words: Column) -> Column:
-        width = self.span_words - self.gram_words + 1
+        words = {f"word_{shift}": F.xxhash64(F.col("col")[str(shift)]) for shift in range(len(shifts))}
+        runs = zip(*(list(words)[shift:] for shift in range(self.gram_words)))
+        grams = {f"gram_{shift}": F.xxhash64(*run) for shift, run in enumerate(runs)}
+        kept, kept_before = _leftmost_smallest(list(grams)[1:], 0), _leftmost_smallest(list(grams)[:-1], -1)
+        is_new = (F.col("pos") == 0) | (kept.at != kept_before.at)
+        return spans.withColumns(words).withColumns(grams).select(key, F.inline(F.when(is_new, F.array(kept))))
 
-        def minima(grams: Column) -> Column:
-            return F.transform(_starts(grams, width), lambda start: F.array_min(F.slice(grams, start + 1, width)))
 
-        return F.array_distinct(let(self.grams(words), minima))
+def _leftmost_smallest(grams: list[str], shift: int) -> Column:
+    smallest = reduce(F.least, map(F.col, grams))
+    offset = F.coalesce(*(F.when(F.col(gram) == smallest, place) for place, gram in enumerate(grams, shift)))
+    return F.struct(smallest.alias("fingerprint"), (F.col("pos") + offset).alias("at"))
 
 
 def words_of(text: Column) -> Column:
@@ -133,21 +139,15 @@ def _winnowings(windows: DataFrame, window_words: int, gram_words: int) -> list[
 
 def _candidates(texts: DataFrame, tiers: list[tuple[_Winnowing, DataFrame]]) -> DataFrame:
     """``document`` and the ``spans`` of it that line up with a window at a shared fingerprint."""
-    fingerprint = F.shiftright("gram", _POSITION_BITS).alias("fingerprint")
-    position = F.col("gram").bitwiseAND(_POSITION_MASK).cast("int")
+    words = texts.select("document", words_of(F.col("text")).alias("words"))
 
-    # A window's smallest gram is also the smallest of a run of grams inside it, so any text with the window keeps it.
-    smallest = (
-        served.select(F.array_min(winnowing.grams(F.col("words"))).alias("gram"), F.size("words").alias("length"))
-        for winnowing, served in tiers
-    )
-    wanted = reduce(DataFrame.union, smallest).select(fingerprint, position.alias("offset"), "length").distinct()
+    def hits(winnowing: _Winnowing, served: DataFrame) -> DataFrame:
+        openings = served.select(F.size("words"), F.slice("words", 1, winnowing.span_words)).toDF("length", "words")
+        wanted = winnowing.fingerprints(openings, "length").withColumnRenamed("at", "offset").distinct()
+        return winnowing.fingerprints(words, "document").join(join_side(wanted), "fingerprint")
 
-    kept = let(words_of(F.col("text")), lambda words: F.concat(*(tier.fingerprints(words) for tier, _ in tiers)))
-    found = texts.select("document", F.explode(kept).alias("gram"))
     return (
-        found.select("document", fingerprint, position.alias("at"))
-        .join(join_side(wanted), "fingerprint")
+        reduce(DataFrame.union, starmap(hits, tiers))
         .withColumn("start", F.col("at") - F.col("offset"))
         .where(F.col("start") >= 0)
         .groupBy("document")

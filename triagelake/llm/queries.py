@@ -105,7 +105,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
-    n_words = F.size(decontamination.words_of(whole_text())).cast("bigint")
+    n_words = F.regexp_count(whole_text(), F.lit(decontamination.WORD_PATTERN)).cast("bigint")
     docs = documents(spark, folder).withColumn("n_words", n_words)
     items = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
     return decontamination.mark_contamination(docs, benchmark(spark, folder)).select(
