@@ -59,24 +59,33 @@ def test_only_texts_without_letters_are_undetermined(corpus, model, unseen_words
     rows = [*ODD_ROWS, (1, " ".join(unseen_words["fr"][:100] * 700)), (2, "x" * 100_000)]
     found = records(language_id.identify_languages(corpus(rows), model, keep=["text", "score"]))
     assert len(found) == len(rows)
-    for text, lang, score, segments in found:
+    for text, lang, certainty, score, segments in found:
         if any(map(str.isalpha, text or "")):
-            assert lang in model.languages and 0.25 <= score <= 1
+            assert lang in model.languages and 0.25 <= score <= certainty <= 1
         else:
-            assert (lang, score, segments) == ("und", 0, [])
+            assert (lang, certainty, score, segments) == ("und", 0, 0, [])
 
 
-def test_the_filter_drops_letterless_and_jumbled_texts(corpus, model, unseen_words):
+def test_the_filter_drops_letterless_and_foreign_texts_but_not_mixed_ones(corpus, model, unseen_words):
     german, spanish = (" ".join(unseen_words[lang][:50]) for lang in ("de", "es"))
-    jumbled = " ".join(word for words in unseen_words.values() for word in words[:30])
-    docs = corpus([(1, german), (1, german), (None, spanish), (3, jumbled), (4, None), (5, "12 !")])
+    mixed = " ".join(word for lang in ("de", "en", "fr") for word in unseen_words[lang][:30])
+    known = [(1, german), (1, german), (None, spanish), (3, mixed)]
+    docs = corpus([*known, (4, None), (5, "12 !"), (6, "这是 一个 没有 人 学过 的 句子")])
     kept = language_id.keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(1, german), (1, german), (None, spanish)])
+    assert_rows(kept.select("doc_id", "text"), known)
     assert language_id.keep_identified(docs, model, languages=["es"]).count() == 1
     assert language_id.identify_languages(corpus([]), model).isEmpty()
 
 
+def test_a_line_found_under_several_languages_teaches_nothing(frame):
+    def weights(shared_line):
+        rows = [(f"{shared_line}\n{word} {word}", word) for word in ("left", "right")]
+        return language_id.train_language_model(frame(rows, "text string, lang string")).field.weights
+
+    assert weights("").any() and np.array_equal(weights("All rights reserved"), weights(""))
+
+
 def test_with_nothing_to_learn_from_no_language_is_named(frame, corpus):
     unusable = frame([("words", None), (None, "en"), ("42", "de")], "text string, lang string")
     blank = language_id.train_language_model(unusable)

@@ -5,6 +5,7 @@ switch. Corpora label documents rather than words, so training text is made by s
 different languages. Fitting takes a bounded sample; labelling reads every word and needs no shuffle.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +24,7 @@ UNDETERMINED = "und"
 EXCERPTS_PER_LANGUAGE = 400
 EXCERPT_CHARACTERS = 1200
 MAX_LANGUAGES = 200
-MIN_SCORE = 0.5
+MIN_CERTAINTY = 0.5
 
 _SLICE_BYTES_TIMES_LANGUAGES = 12 * 1024 * 1024
 _MEAN_RUN_WORDS = 20
@@ -53,9 +54,8 @@ def train_language_model(
     """
     spare = F.greatest(F.length("text") - excerpt_characters, F.lit(0))
     start = F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1
-    excerpts = (
-        labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        .select(F.col("lang").cast("string"), F.substring(readable_text(), start, excerpt_characters).alias("excerpt"))
+    excerpts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
+        F.col("lang").cast("string"), F.substring(readable_text(), start, excerpt_characters).alias("excerpt")
     )
     sample = sample_per_group(excerpts, ["lang"], "excerpt", excerpts_per_language)
     rows = sample.orderBy("lang", "draw").take(MAX_LANGUAGES * excerpts_per_language + 1)
@@ -67,26 +67,27 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns in ``keep`` with ``lang_pred``, its ``score`` and the ``segments`` of each text.
+    """The columns in ``keep`` with ``lang_pred``, its ``score``, and the ``certainty`` and ``segments`` of a text.
 
     The score is the expected share of words in the predicted language; a tie goes to the language that sorts first.
-    A segment is a run of words with one label: its ``lang``, and its ``start`` and ``end`` among the words that have
-    a letter. A text without letters is `UNDETERMINED` with score 0. Only the text is read, so ids and repeated rows
-    play no part.
+    Certainty is the mean probability of each word's own best label: high for a mix of learnt languages, and low for
+    a foreign script. A segment is a run of words with one label: its ``lang``, and its ``start`` and ``end`` among the
+    words that have a letter. A text without letters is `UNDETERMINED` with both figures 0. Only the text is read, so
+    ids and repeated rows play no part.
     """
-    added = "lang_pred string, score double, segments array<struct<lang: string, start: bigint, end: bigint>>"
+    added = "lang_pred string, certainty double, score double, segments array<struct<lang string, start int, end int>>"
     return map_texts(docs, partial(_label, model), added, keep, slice_bytes=_slice_bytes(model))
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_certainty: float = MIN_CERTAINTY, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that have letters and score at least ``min_score``, in one of ``languages`` if given."""
-    predicted, score = spare_names(docs, "predicted", "score")
-    added = f"{predicted} string, {score} double"
+    """The rows, unchanged, with letters and at least ``min_certainty``, mainly in one of ``languages`` if given."""
+    predicted, certainty = spare_names(docs, "predicted", "certainty")
+    added = f"{predicted} string, {certainty} double"
     rows = map_texts(docs, lambda texts: _label(model, texts)[:2], added, docs.columns, slice_bytes=_slice_bytes(model))
     wanted = F.lit(True) if languages is None else F.col(predicted).isin(list(languages))
-    return rows.where((F.col(score) > 0) & (F.col(score) >= min_score) & wanted).drop(predicted, score)
+    return rows.where((F.col(certainty) > 0) & (F.col(certainty) >= min_certainty) & wanted).drop(predicted, certainty)
 
 
 def _slice_bytes(model: LanguageModel) -> int:
@@ -94,11 +95,17 @@ def _slice_bytes(model: LanguageModel) -> int:
 
 
 def _code_switched(excerpts: Sequence[tuple[str, int]]) -> list[tuple[chain_crf.Sentences, np.ndarray]]:
-    """Training batches: the excerpts cut into runs of random length, shuffled and joined into sentences."""
+    """Training batches: the excerpts cut into runs of random length, shuffled and joined into sentences.
+
+    A line that turns up under several languages is boilerplate, of which its document's label says nothing.
+    """
     random = np.random.default_rng(0)
+    labelled_lines = {(line, label) for excerpt, label in excerpts for line in excerpt.splitlines()}
+    n_labels = Counter(line for line, _ in labelled_lines)
     runs = []
     for excerpt, label in excerpts:
-        words = [word for word in excerpt.split() if any(map(str.isalpha, word.lower()))]
+        own_text = " ".join(line for line in excerpt.splitlines() if n_labels[line] == 1)
+        words = [word for word in own_text.split() if any(map(str.isalpha, word.lower()))]
         runs += [(run, label) for run in batched(words, int(random.geometric(1 / _MEAN_RUN_WORDS)))]
     stream = [(word, runs[index][1]) for index in random.permutation(len(runs)) for word in runs[index][0]]
     sentences = list(batched(stream, _SENTENCE_WORDS))
@@ -116,12 +123,18 @@ def _label(model: LanguageModel, texts: pa.Array) -> list:
     marginals = model.field.marginals(sentences)
     offsets, has_words = offsets_of(sentences.lengths), sentences.lengths > 0
     first_words = offsets[:-1][has_words]
-    shares = np.zeros((len(texts), len(model.languages)))
-    shares[has_words] = np.add.reduceat(marginals, first_words, dtype=float) / sentences.lengths[has_words, None]
+
+    def mean_per_text(by_word: np.ndarray) -> np.ndarray:
+        means = np.zeros((len(texts), by_word.shape[1]))
+        means[has_words] = np.add.reduceat(by_word, first_words, dtype=float) / sentences.lengths[has_words, None]
+        return means
+
+    shares = mean_per_text(marginals)
     names = pa.array([*model.languages, UNDETERMINED])
     predicted = names.take(np.where(has_words, shares.argmax(axis=1), len(model.languages)))
 
     labels = marginals.argmax(axis=1)
+    certainty = mean_per_text(np.take_along_axis(marginals, labels[:, None], axis=1)).ravel()
     opens = labels != np.roll(labels, 1)
     opens[first_words] = True
     starts = np.flatnonzero(opens)
@@ -129,4 +142,4 @@ def _label(model: LanguageModel, texts: pa.Array) -> list:
     origins = np.repeat(offsets[:-1], np.diff(segment_offsets))
     fields = [names.take(labels[starts]), starts - origins, np.append(starts, len(labels))[1:] - origins]
     segments = ragged(pa.StructArray.from_arrays(fields, ["lang", "start", "end"]), segment_offsets)
-    return [predicted, shares.max(axis=1).round(4), segments]
+    return [predicted, certainty.round(4), shares.max(axis=1).round(4), segments]
