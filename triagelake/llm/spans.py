@@ -38,14 +38,25 @@ def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with ``[kind]`` in place of each span. Overlapping spans become one, named after the first."""
 
-    def skip(done: Column, span: Column) -> Column:
-        before = F.substring(text, done.end + 1, span.start - done.end)
-        masked = F.when(span.start >= done.end, F.concat(done.text, before, F.lit("["), span.kind, F.lit("]")))
-        return F.struct(F.coalesce(masked, done.text).alias("text"), F.greatest(done.end, span.end).alias("end"))
-
     def start_first(span: Column) -> Column:
         return F.struct(*(span[field].alias(field) for field in ("start", "end", "kind")))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    walked = F.aggregate(F.sort_array(F.transform(spans, start_first)), nothing, skip)
-    return let(walked, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+    def join(merged: Column, span: Column) -> Column:
+        last = F.try_element_at(merged, F.lit(-1))
+        longer = last.withField("end", F.greatest(last.end, span.end))
+        grown = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
+        return F.when(span.start < last.end, grown).otherwise(F.array_append(merged, span))
+
+    def assemble(parts: Column) -> Column:
+        def kept(number: Column, end: Column) -> Column:
+            start = F.coalesce(F.get(parts.merged, number - 1).end, F.lit(0))
+            return F.concat_ws("", F.slice(parts.characters, start + 1, end - start))
+
+        masked = F.transform(parts.merged, lambda span, at: F.format_string("%s[%s]", kept(at, span.start), span.kind))
+        return F.concat_ws("", masked, kept(F.size(parts.merged), F.size(parts.characters)))
+
+    ordered = F.sort_array(F.transform(spans, start_first))
+    disjoint = F.aggregate(ordered, F.array().cast("array<struct<start: int, end: int, kind: string>>"), join)
+    # A position in a string is found by counting from its start, and one in an array at once.
+    parts = F.struct(F.split(text, "").alias("characters"), disjoint.alias("merged"))
+    return F.when(F.size(spans) > 0, let(parts, assemble)).otherwise(text)
