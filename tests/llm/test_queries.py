@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import arrow_table, assert_matches_sql, physical_plan, records
 from triagelake.llm import queries, queries_sql
+from triagelake.llm.__main__ import main
 
 
 @pytest.fixture
@@ -34,6 +35,11 @@ def test_native_queries_run_no_python(spark, tiny_tables, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(query(spark, tiny_tables)))
 
 
+def test_a_query_runs_from_the_command_line(spark, tiny_tables, tmp_path):
+    main(["exact-copies", "--tables", tiny_tables, "--output", f"{tmp_path}/copies"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copies"), queries_sql.EXACT_COPIES, tiny_tables)
+
+
 def test_span_reports(spark, one_document):
     # The credential and the contact details are made up for the test.
     folder = one_document(f"é 10.0.0.1 token={'ab' * 16} jo@example.org")
