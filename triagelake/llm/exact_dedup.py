@@ -32,7 +32,7 @@ def mark_copies(
     and text all count in ``group_size`` and get the same marks; `drop_copies` leaves one of them.
     """
     digest, content, winner, size = spare_names(docs, "digest", "content", "winner", "size")
-    rows, repeated = _hash_rows(docs, digest, content, ignore_ascii_case, hashed)
+    rows, repeated = _hash_rows(docs.withColumn(content, _content(ignore_ascii_case)), digest, hashed(F.col(content)))
     choose = {"smallest": F.min, "largest": F.max}[keep]
     groups = stored(
         rows.join(repeated, digest, "left_semi")
@@ -59,8 +59,8 @@ def drop_copies(
     hashed: Callable[[Column], Column] = content_hash,
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of `mark_copies`. The other columns break a tie between equal ids."""
-    digest, content = spare_names(docs, "digest", "content")
-    rows, repeated = _hash_rows(docs, digest, content, ignore_ascii_case, hashed)
+    (digest,), content = spare_names(docs, "digest"), _content(ignore_ascii_case)
+    rows, repeated = _hash_rows(docs, digest, hashed(content))
     original = [column(name) for name in docs.columns]
     choose, null_loses = {"smallest": (F.min_by, F.isnull), "largest": (F.max_by, F.isnotnull)}[keep]
     precedence = F.struct(null_loses("doc_id"), "doc_id", F.xxhash64(F.struct(*original).cast("string")))
@@ -72,11 +72,12 @@ def drop_copies(
     return rows.join(repeated, digest, "left_anti").select(*original).union(winners.select("winner.*"))
 
 
-def _hash_rows(
-    docs: DataFrame, digest: str, content: str, ignore_ascii_case: bool, hashed: Callable[[Column], Column]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with their content and its hash, and the hashes that occur more than once."""
-    rows = docs.withColumn(content, ascii_lower(whole_text()) if ignore_ascii_case else whole_text())
+def _content(ignore_ascii_case: bool) -> Column:
+    return ascii_lower(whole_text()) if ignore_ascii_case else whole_text()
+
+
+def _hash_rows(docs: DataFrame, digest: str, hash_value: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows with their hash, and the hashes that occur more than once."""
     # A key that cannot be null keeps joins from adding a filter that would hash every text a second time.
-    rows = rows.withColumn(digest, F.coalesce(hashed(F.col(content)), F.lit(b"")))
+    rows = docs.withColumn(digest, F.coalesce(hash_value, F.lit(b"")))
     return rows, join_side(rows.groupBy(digest).count().where(F.col("count") > 1).select(digest))
