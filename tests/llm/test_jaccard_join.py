@@ -76,6 +76,14 @@ def test_links_that_no_scout_sees_are_found(corpus, monkeypatch):
     assert 100 < len(set(assert_like_brute_force(corpus, rows, 1, 70).values())) < 380
 
 
+def test_links_are_counted_across_groups_and_copies(corpus, monkeypatch):
+    monkeypatch.setattr(token_groups, "GROUP_MEMBERS", 8)
+    rows = [*((seed, " ".join(edited(prose(1, 200), seed % 90, seed % 9))) for seed in range(130)), *ODD_ROWS]
+    sets, _ = brute_force(rows)
+    similar = [sum(4 * len(one & other) >= 3 * len(one | other) for other in sets) - 1 if one else 0 for one in sets]
+    assert_rows(jaccard_join.count_links(corpus(rows)), [(row[0], count) for row, count in zip(rows, similar)])
+
+
 def test_one_row_of_each_group_stays(corpus):
     base = prose(1, 200)
     copies = [(number, " ".join(edited(base, number, 1))) for number in (5, 3, 3, 4, 4)]

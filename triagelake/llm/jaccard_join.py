@@ -10,12 +10,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.llm.batches import binaries, enumerate_runs, map_texts, offsets_of, ragged
-from triagelake.llm.frames import column, document_key, join_side, spare_names, stored
-from triagelake.llm.token_groups import similar_set_components
+from triagelake.llm.frames import column, document_key, growing_side, join_side, spare_names, stored
+from triagelake.llm.token_groups import similar_set_components, similar_set_weights
 from triagelake.llm.words import mix, run_hashes, split_words
 
 SHINGLE_WORDS = 5
@@ -66,31 +66,54 @@ def drop_near_duplicates(
     return untouched.union(once.toDF("document", "row").select("row.*"))
 
 
+def count_links(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity_percent: int = SIMILARITY_PERCENT
+) -> DataFrame:
+    """``doc_id`` and ``n_links``, the number of other rows that it links with in `near_duplicate_groups`.
+
+    Equal sets are counted by multiplication. Different ones must each be compared, so unlike grouping this takes
+    quadratic time in a crowd of near copies.
+    """
+    rows, sets = _token_sets(docs, shingle_words, similarity_percent)
+    weighed = sets.join(growing_side(similar_set_weights(sets, similarity_percent)), "set_no", "left")
+    counts = weighed.select("digest", (F.col("weight") - 1 + F.zeroifnull("linked_weight")).alias("n_links"))
+    return rows.join(counts, "digest", "left").select("document.doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
 def _join(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Every row's ``document``, ``n_shingles`` and set ``digest``, and the ``winner`` of each digest that may link."""
+    rows, sets = _token_sets(docs, shingle_words, percent)
+    linked = similar_set_components(sets, percent)
+    labelled = sets.join(join_side(linked), "set_no", "left").withColumn("component", F.coalesce("component", "set_no"))
+    winners = join_side(labelled.groupBy("component").agg(_first_document().alias("winner")))
+    return rows, join_side(labelled.join(winners, "component").select("digest", "winner"))
+
+
+def _first_document() -> Column:
+    return F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
+
+
+def _token_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of `_join`, and each distinct set that may link, with its first ``document`` and ``weight`` in rows."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
     texts = docs.select("doc_id", "text", document_key().alias("document"))
     rows = stored(
         map_texts(
-            texts.join(join_side(_private_tokens(texts, shingle_words, percent)), "doc_id", "left"),
+            texts.join(growing_side(_private_tokens(texts, shingle_words, percent)), "doc_id", "left"),
             partial(_describe, shingle_words, percent),
             "n_shingles bigint, digest binary, tokens array<bigint>",
             keep=["document"],
             arguments=["private"],
         )
     )
-    first = F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
     sets = stored(
         rows.where(F.size("tokens") > 0)
         .groupBy("digest")
-        .agg(first.alias("document"), F.first("tokens").alias("tokens"))
+        .agg(_first_document().alias("document"), F.first("tokens").alias("tokens"), F.count("*").alias("weight"))
         .withColumn("set_no", F.monotonically_increasing_id())
     )
-    linked = similar_set_components(sets.select("set_no", "tokens"), percent)
-    labelled = sets.join(join_side(linked), "set_no", "left").withColumn("component", F.coalesce("component", "set_no"))
-    winners = join_side(labelled.groupBy("component").agg(first.alias("winner")))
-    return rows, join_side(labelled.join(winners, "component").select("digest", "winner"))
+    return rows, sets
 
 
 def _private_tokens(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:

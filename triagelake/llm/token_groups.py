@@ -10,7 +10,7 @@ A crowd of near copies is not compared pair by pair. The first group of each fam
 group. The remaining groups then meet only where the scouts have not already put both into one component.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagelake.llm.frames import join_side, stored
+from triagelake.llm.frames import growing_side, join_side, stored
 from triagelake.operators.components import connected_components
 
 GROUP_TOKENS = 32768
@@ -55,6 +55,19 @@ def similar_set_components(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(components.union(late_links)).toDF("set_no", "component")
 
 
+def similar_set_weights(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_no`` and the total ``linked_weight`` of the other sets that it links with, for sets with a ``weight``.
+
+    A set without links gets no row. No pair is emitted, but every link has to be seen, so there are no scouts here and
+    the work grows with the square of a crowd.
+    """
+    members = stored(_members(sets, percent).join(sets.select("set_no", "weight"), "set_no"))
+    dealt = _deal_into_groups(members.withColumn("label", F.lit(_UNSETTLED).cast("bigint")))
+    meetings = _meetings(dealt, stored(_neighbouring_families(members)), "weight")
+    weights = meetings.mapInArrow(partial(_meet_all, partial(_weigh, percent)), "set_no bigint, weight bigint")
+    return weights.groupBy("set_no").agg(F.sum("weight").alias("linked_weight"))
+
+
 def _members(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough tokens to link, with those ``tokens`` rarest first, and their ``family``.
 
@@ -66,7 +79,7 @@ def _members(sets: DataFrame, percent: int) -> DataFrame:
     )
     shared = postings.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     ranked = (
-        postings.join(join_side(shared), "token")
+        postings.join(growing_side(shared), "token")
         .groupBy("set_no", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked"))
     )
@@ -123,9 +136,15 @@ def _label_crowds(members: DataFrame, components: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets of the groups that have to meet."""
+    forests = partial(_meet_all, partial(_span, percent))
+    return _meetings(members, neighbours).mapInArrow(forests, "set_no bigint, other_set_no bigint")
+
+
+def _meetings(members: DataFrame, neighbours: DataFrame, *carried: str) -> DataFrame:
+    """A row for each two groups that have to meet: the ``queries`` of one, the other's ``members`` and their union."""
     groups = stored(
         members.groupBy(*_GROUP)
-        .agg(F.collect_list(F.struct("set_no", "size", "tokens")).alias("members"))
+        .agg(F.collect_list(F.struct("set_no", "size", "tokens", *carried)).alias("members"))
         .withColumn("token_union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
     )
     sides = join_side(groups.groupBy(*_SIDE).agg(F.max("part").alias("last_part")))
@@ -144,15 +163,12 @@ def _links(members: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame
         .where(F.array(*_GROUP) <= F.array(*other_group))
         .join(groups.toDF(*other_group, "members", "token_union"), other_group)
     )
-    return meetings.select("queries", "members", "token_union").mapInArrow(
-        partial(_meet_all, percent), "set_no bigint, other_set_no bigint"
-    )
+    return meetings.select("queries", "members", "token_union")
 
 
 class _Projection(NamedTuple):
     """Sets seen through a token union: which set (``rows``) has which of its tokens (``columns``)."""
 
-    numbers: np.ndarray
     sizes: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
@@ -164,26 +180,27 @@ class _Projection(NamedTuple):
 
 
 def _project(sets: pa.StructArray, union: np.ndarray) -> _Projection:
-    numbers, sizes, lists = sets.flatten()
+    lists = sets.field("tokens")
     tokens = lists.flatten().to_numpy()
     columns = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
     found = union[columns] == tokens
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return _Projection(numbers.to_numpy(), sizes.to_numpy().astype(np.int64), rows[found], columns[found])
+    return _Projection(sets.field("size").to_numpy().astype(np.int64), rows[found], columns[found])
 
 
-def _meet_all(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet_all(meet: Callable[..., Iterable[tuple]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of numbers that ``meet`` makes of each meeting."""
     for batch in batches:
-        links = [
-            link
+        found = [
+            pair
             for queries, members, union in zip(*batch.columns)
-            for link in _meet(queries.values, members.values, union.values.to_numpy(), percent)
+            for pair in meet(queries.values, members.values, union.values.to_numpy())
         ]
-        yield pa.RecordBatch.from_arrays(list(np.array(links, np.int64).reshape(-1, 2).T), ["set_no", "other_set_no"])
+        yield pa.RecordBatch.from_arrays(list(np.array(found, np.int64).reshape(-1, 2).T), ["first", "second"])
 
 
-def _meet(queries: pa.StructArray, members: pa.StructArray, union: np.ndarray, percent: int) -> Iterator[tuple]:
-    """A spanning forest of the links between some query sets and one group."""
+def _search(percent: int, queries: pa.StructArray, members: pa.StructArray, union: np.ndarray) -> Iterator[tuple]:
+    """The place of each query that passes the group's bound, and which members it is similar to."""
     asking = _project(queries, union)
     bounds = np.bincount(asking.rows, minlength=len(queries))
     qualified = np.flatnonzero(100 * bounds >= percent * asking.sizes)
@@ -191,10 +208,30 @@ def _meet(queries: pa.StructArray, members: pa.StructArray, union: np.ndarray, p
         return
     opened = _project(members, union)
     query_bits, member_bits = asking.bitmaps(len(union)), opened.bitmaps(len(union))
-    root = np.arange(len(members))
     for query in qualified:
         common = np.bitwise_count(member_bits & query_bits[query]).sum(axis=1, dtype=np.int64)
-        similar = 100 * common >= percent * (asking.sizes[query] + opened.sizes - common)
+        yield query, 100 * common >= percent * (asking.sizes[query] + opened.sizes - common)
+
+
+def _span(percent: int, queries: pa.StructArray, members: pa.StructArray, union: np.ndarray) -> Iterator[tuple]:
+    """A spanning forest of the links between some queries and one group."""
+    asking, numbers = (sets.field("set_no").to_numpy() for sets in (queries, members))
+    root = np.arange(len(members))
+    for query, similar in _search(percent, queries, members, union):
         reached = np.bincount(root[similar], minlength=len(members)) > 0
         root[reached[root]] = reached.argmax()
-        yield from ((asking.numbers[query], number) for number in opened.numbers[reached])
+        yield from ((asking[query], number) for number in numbers[reached])
+
+
+def _weigh(percent: int, queries: pa.StructArray, members: pa.StructArray, union: np.ndarray) -> Iterator[tuple]:
+    """Each set of a meeting with the weight that it links with on the other side."""
+    linked = np.zeros((len(queries), len(members)), bool)
+    for query, similar in _search(percent, queries, members, union):
+        linked[query] = similar
+    sides = [(queries, linked, members), (members, linked.T, queries)]
+    if queries.field("set_no").equals(members.field("set_no")):
+        np.fill_diagonal(linked, False)
+        sides.pop()
+    for own, links, others in sides:
+        weights = links @ others.field("weight").to_numpy()
+        yield from zip(own.field("set_no").to_numpy()[weights > 0], weights[weights > 0])
