@@ -11,9 +11,9 @@ from triagelake.llm.frames import stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and texts in which no language that ``lang`` teaches holds half of the words.
+    """Drop texts without letters, and texts whose words fit none of the languages that ``lang`` teaches.
 
-    A row's own ``lang`` may be null. If all are, only texts without letters go.
+    A mix of those languages stays. A row's own ``lang`` may be null. If all are, only texts without letters go.
     """
     model = language_id.train_language_model(docs.where(~queries.is_held_out()))
     return language_id.keep_identified(docs, model)
