@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from triagelake.llm.frames import column, whole_text
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 6 * 1024 * 1024
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(
@@ -28,9 +31,10 @@ def map_texts(
     """The columns in ``keep`` and those of the schema ``added``, one row per document.
 
     ``compute`` gets Arrow arrays, the texts and then one per column in ``arguments``, and returns one array or list
-    per added column. A task holds at most ``slice_bytes`` of text, plus one document, in ``compute`` at a time.
+    per added column. A task holds about ``slice_bytes`` of text, plus one document, in ``compute`` at a time.
     ``text`` is a string or binary column without nulls to read instead of the documents' text.
     """
+    prefer_small_batches(docs.sparkSession)
     new_fields = StructType.fromDDL(added)
     new_types = to_arrow_schema(new_fields).types
     carried = docs.select(*map(column, keep)).drop(*new_fields.names).schema
@@ -47,16 +51,26 @@ def map_texts(
     return docs.select(*(value.alias(f"input_{place}") for place, value in enumerate(inputs))).mapInArrow(run, schema)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Make `BATCH_BYTES` the session's size of an Arrow batch, unless it has chosen one.
+
+    Each task keeps several copies of a batch outside the heap. The setting has to stay, since results are lazy.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def readable_text() -> Column:
     """The text as Python can decode it: never null, and with U+FFFD for bytes that are no UTF-8."""
     return F.make_valid_utf8(whole_text())
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Batches cut between rows by the size of their first column, because Spark sizes them mainly by row count."""
+    """Batches cut between rows into even parts, with about ``slice_bytes`` in their first column."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch.column(0)).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(starts // slice_bytes, prepend=-1))
+        offsets = offsets_of(pc.binary_length(batch.column(0)).to_numpy())
+        parts = offsets[:-1] * round(offsets[-1] / slice_bytes) // (offsets[-1] + 1)
+        cuts = np.flatnonzero(np.diff(parts, prepend=-1))
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, end - first)
 

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from triagelake.llm.batches import binaries, map_texts, ragged, raw_bytes
+from triagelake.llm.batches import BATCH_BYTES, binaries, map_texts, ragged, raw_bytes
 from triagelake.llm.bpe_automaton import compile_merges
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# Larger than usual, because a word is encoded once per slice.
-SLICE_BYTES = 6 * 1024 * 1024
+# A whole batch, because a word is encoded once per slice.
+SLICE_BYTES = BATCH_BYTES
 
 _ID_TYPE = np.dtype("<u4")
 _SUPPORTED_NORMALIZERS = [
