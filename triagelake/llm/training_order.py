@@ -18,11 +18,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.llm.batches import binaries, offsets_of, readable_text, text_slices
+from triagelake.llm.batches import binaries, offsets_of, prefer_small_batches, readable_text, text_slices
 from triagelake.llm.bpe import SLICE_BYTES, WordTokenizer
+from triagelake.llm.frames import let
 from triagelake.llm.words import mix
 from triagelake.session import local_rows
 
@@ -33,8 +34,7 @@ END_OF_TEXT = "<|endoftext|>"
 _FEISTEL_STEPS = 8
 _END_MARK = "END\n"
 _NO_ID = np.iinfo(np.int64).min
-_RECORDS_PER_BATCH = 1024
-_SEQUENCES = "slot bigint, shard int, byte_offset bigint, sequence bigint, doc_id bigint, n_tokens int, token_ids binary"
+_COLUMNS = "slot bigint, shard int, byte_offset bigint, sequence bigint, doc_id bigint, n_tokens int, token_ids binary"
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class ShardLayout:
     def record(self) -> np.dtype:
         """One record: the ids, the sequence's number before shuffling, its first document and unpadded length."""
         ids = ("token_ids", f"<u{self.id_bytes}", (self.sequence_tokens,))
-        return np.dtype([ids, ("sequence", "<i8"), ("doc_id", "<i8"), ("n_tokens", "<i4"), ("end_mark", "S4")])
+        return np.dtype([ids, ("sequence", ">i8"), ("doc_id", ">i8"), ("n_tokens", ">i4"), ("end_mark", "S4")])
 
     def locate(self, slot: int) -> tuple[int, int]:
         """The shard and the byte offset at which reading resumes with this slot."""
@@ -97,6 +97,7 @@ def write_training_shards(
     """
     if min(sequence_tokens, shard_sequences) < 1:
         raise ValueError("sequences and shards cannot be empty")
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(readable_text().alias("text"), F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"))
     id_bytes = 2 if len(tokenizer.automaton.labels) <= 2**16 else 4
     layout = ShardLayout(0, sequence_tokens, shard_sequences, id_bytes, tokenizer.special_ids[separator])
@@ -135,10 +136,36 @@ def read_training_shards(spark: SparkSession, folder: str, from_slot: int = 0) -
     """
     layout = read_layout(spark, folder)
     if from_slot >= layout.n_sequences:
-        return spark.createDataFrame([], _SEQUENCES)
-    files = spark.read.load(f"{folder}/shards", "binaryFile").select(F.col("shard").cast("int"), "content")
-    unread = files.where(F.col("shard") >= layout.locate(from_slot)[0])
-    return unread.mapInArrow(partial(_unpack, layout, from_slot), _SEQUENCES)
+        return spark.createDataFrame([], _COLUMNS)
+    stride = layout.record.itemsize
+
+    def records(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(content), F.lit(stride))
+        return F.transform(starts, lambda start: F.substring(content, start, stride))
+
+    def field(name: str) -> Column:
+        data_type, offset = layout.record.fields[name]
+        return F.substring("record", offset + 1, data_type.itemsize)
+
+    def number(name: str) -> Column:
+        return F.conv(F.hex(field(name)), 16, -10).cast("bigint")
+
+    place = F.col("place").cast("bigint")
+    return (
+        spark.read.load(f"{folder}/shards", "binaryFile")
+        .where(F.col("shard") >= layout.locate(from_slot)[0])
+        .select(F.col("shard").cast("int"), F.posexplode(let(F.col("content"), records)).alias("place", "record"))
+        .select(
+            (F.col("shard").cast("bigint") * layout.shard_sequences + place).alias("slot"),
+            "shard",
+            (place * stride).alias("byte_offset"),
+            number("sequence").alias("sequence"),
+            F.nullif(number("doc_id"), F.lit(_NO_ID)).alias("doc_id"),
+            number("n_tokens").cast("int").alias("n_tokens"),
+            field("token_ids").alias("token_ids"),
+        )
+        .where(F.col("slot") >= from_slot)
+    )
 
 
 def _count(
@@ -193,23 +220,3 @@ def _pack(tokenizer: WordTokenizer, layout: ShardLayout, batches: Iterable[pa.Re
         finished, unfinished = np.split(records, [len(stream) // length])
         yield finished
     yield unfinished
-
-
-def _unpack(layout: ShardLayout, from_slot: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-            in_file = np.frombuffer(content.as_buffer(), layout.record)
-            first_slot = shard * layout.shard_sequences
-            for begin in range(max(0, from_slot - first_slot), len(in_file), _RECORDS_PER_BATCH):
-                records = in_file[begin : begin + _RECORDS_PER_BATCH]
-                places = begin + np.arange(len(records))
-                columns = {
-                    "slot": first_slot + places,
-                    "shard": np.full(len(records), shard, np.int32),
-                    "byte_offset": places * layout.record.itemsize,
-                    "sequence": records["sequence"].copy(),
-                    "doc_id": pa.array(records["doc_id"].copy(), mask=records["doc_id"] == _NO_ID),
-                    "n_tokens": records["n_tokens"].copy(),
-                    "token_ids": binaries(records["token_ids"], layout.sequence_tokens * np.arange(len(records) + 1)),
-                }
-                yield pa.record_batch(columns)
