@@ -20,7 +20,7 @@ def simplified_object(body: Column, text_fields: Collection[str], integer_fields
 
     An unusual one loses its unknown fields, and every other value becomes a string that holds its compact JSON text,
     except strings, nulls and short integers in ``integer_fields``. A body that is no standard JSON object stays as it
-    is, and so does one nested beyond Python's recursion limit, which is several thousand levels.
+    is, and so does one nested beyond Python's recursion limit.
     """
     known, integers = {*text_fields, *integer_fields}, set(integer_fields)
 
