@@ -88,13 +88,11 @@ def refresh_silver_events(captured: DataFrame, lakehouse: Lakehouse, forget_ids:
     judged = _judged(captured, cutoff)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch if not forget_ids else _unless_recent(batch, batch_id, silver, cutoff)) as rows:
-            outputs = [
-                (silver, EVENTS_TABLE, _admitted(rows), batch_id),
-                (audit, REJECTED_EVENTS_TABLE, _rejected(rows), batch_id),
-                (audit, BATCH_COUNTS_TABLE, _counts(rows), batch_id),
-            ]
-            run_together(spark, lambda output: Layer.append_batch(*output), outputs)
+        with cached(_unless_recent(batch, batch_id, silver, cutoff) if forget_ids else batch) as rows:
+            # The first write alone fills the cache, so no two jobs update the stream's state at once.
+            silver.append_batch(EVENTS_TABLE, _admitted(rows), batch_id)
+            accounts = {REJECTED_EVENTS_TABLE: _rejected(rows), BATCH_COUNTS_TABLE: _counts(rows)}
+            run_together(spark, lambda table: audit.append_batch(table, accounts[table], batch_id), accounts)
 
     apply_available(judged if forget_ids else judged.dropDuplicates(["event_id", "_pass"]), silver, EVENTS_TABLE, store)
     silver.register_batches(EVENTS_TABLE, StructType.fromDDL(schema_of(CLEANED_EVENT_COLUMNS)))
