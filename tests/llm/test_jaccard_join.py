@@ -1,5 +1,6 @@
 """The token-group join against comparing all pairs."""
 
+import re
 from itertools import combinations
 
 import pytest
@@ -70,6 +71,21 @@ def test_crowds_that_fill_many_groups_lose_no_link(corpus, monkeypatch, shingle_
     assert 1 < len(set(components.values())) < 200
 
 
+def test_copies_that_link_only_with_their_original_are_not_compared_pair_by_pair(corpus, monkeypatch):
+    def counted(*arguments, meetings=token_groups._meetings):
+        rows = meetings(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    counts, base = [], prose(1, 200)
+    monkeypatch.setattr(token_groups, "GROUP_MEMBERS", 8)
+    monkeypatch.setattr(token_groups, "_meetings", counted)
+    copies = [re.sub(r"edit\d+", "edit", " ".join(edited(base, seed, 5))) for seed in range(1600)]
+    groups = jaccard_join.near_duplicate_groups(corpus(list(enumerate([*copies, " ".join(base)]))))
+    assert_rows(groups.select("component_id").distinct(), [(0,)])
+    assert sum(counts) < 20 * len(copies) / token_groups.GROUP_MEMBERS
+
+
 def test_links_that_no_scout_sees_are_found(corpus, monkeypatch):
     monkeypatch.setattr(token_groups, "GROUP_MEMBERS", 4)
     rows = [(seed, " ".join(prose(seed, 14, 19))) for seed in range(400)]

@@ -12,6 +12,7 @@ group. The remaining groups then meet only where the scouts have not already put
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ _UNSETTLED = -1
 _WAITING = -2
 
 _SIDE = ["family", "label"]
-_GROUP = [*_SIDE, "part"]
+_TILE_GROUPS = 16
 
 
 def similar_set_components(sets: DataFrame, percent: int) -> DataFrame:
@@ -96,7 +97,8 @@ def _members(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("indexed", prefix_length(2 * percent, 100 + percent))
         .where(F.col("probed") > 0)
         .withColumn("family", F.xxhash64(F.array_min(typical.token), F.col("indexed") > 0))
-        .select("set_no", "size", F.col("ranked.token").alias("tokens"), "probed", "indexed", "family")
+        .withColumn("typicality", F.aggregate("ranked.holders", F.lit(0.0), add) / F.col("size"))
+        .select("set_no", "size", F.col("ranked.token").alias("tokens"), "probed", "indexed", "family", "typicality")
     )
 
 
@@ -113,9 +115,9 @@ def _neighbouring_families(members: DataFrame) -> DataFrame:
 
 
 def _deal_into_groups(members: DataFrame) -> DataFrame:
-    """Add the ``part`` that splits the members of a family and label. Part 0 gets the one that shares the most."""
+    """Add the ``part`` that splits the members of a family and label. Part 0 gets the most typical one."""
     weight = F.greatest(F.size("tokens") / GROUP_TOKENS, F.lit(1 / GROUP_MEMBERS))
-    centre = F.max_by("set_no", F.size("tokens") / F.col("size"))
+    centre = F.max_by("set_no", "typicality")
     crowded = (
         members.groupBy(*_SIDE)
         .agg(F.ceil(F.sum(F.least(weight, F.lit(0.5)))).alias("parts"), centre.alias("centre"))
@@ -141,29 +143,36 @@ def _links(members: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame
 
 
 def _meetings(members: DataFrame, neighbours: DataFrame, *carried: str) -> DataFrame:
-    """A row for each two groups that have to meet: the ``queries`` of one, the other's ``members`` and their union."""
-    groups = stored(
-        members.groupBy(*_GROUP)
+    """A row for each two groups that have to meet: the ``queries`` of one, the other's ``members`` and their union.
+
+    The side with more groups asks. Each of its groups is sent once to every tile of the other side, so a join key
+    never matches more than a tile, and a scout stays a single row beside all the groups that it meets.
+    """
+    side, other = F.col("side"), F.col("other")
+    groups = growing_side(
+        members.groupBy(F.struct(*_SIDE).alias("side"), "part")
         .agg(F.collect_list(F.struct("set_no", "size", "tokens", *carried)).alias("members"))
         .withColumn("token_union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
     )
-    sides = join_side(groups.groupBy(*_SIDE).agg(F.max("part").alias("last_part")))
-    other_group = [f"other_{name}" for name in _GROUP]
-
-    def parts(last: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(last)))
-
-    meetings = (
-        neighbours.join(sides, "family")
-        .join(sides.toDF("other_family", "other_label", "other_last_part"), "other_family")
-        .where((F.col("label") != F.col("other_label")) | (F.col("label") == _UNSETTLED))
-        .withColumn("part", parts("last_part"))
-        .join(groups.select(*_GROUP, F.col("members").alias("queries")), _GROUP)
-        .withColumn("other_part", parts("other_last_part"))
-        .where(F.array(*_GROUP) <= F.array(*other_group))
-        .join(groups.toDF(*other_group, "members", "token_union"), other_group)
+    extents = groups.groupBy(side).agg(F.max("part").alias("last_part"))
+    extents = join_side(extents.select("side.family", F.struct("last_part", side).alias("extent")))
+    larger, smaller = F.greatest("extent", "other_extent"), F.least("extent", "other_extent")
+    pairs = (
+        neighbours.join(extents, "family")
+        .join(extents.toDF("other_family", "other_extent"), "other_family")
+        .select(larger.side.alias("side"), smaller.side.alias("other"), smaller.last_part.alias("last_part"))
+        .where((side.label != other.label) | (side.label == _UNSETTLED))
+        .distinct()
+    )
+    opened = groups.toDF("other", "other_part", "members", "token_union")
+    return (
+        groups.select(side, "part", F.col("members").alias("queries"))
+        .join(pairs, "side")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.floor(F.col("last_part") / _TILE_GROUPS))))
+        .join(opened.withColumn("tile", F.floor(F.col("other_part") / _TILE_GROUPS)), ["other", "tile"])
+        .where((side != other) | (F.col("part") <= F.col("other_part")))
+        .select("queries", "members", "token_union")
     )
-    return meetings.select("queries", "members", "token_union")
 
 
 class _Projection(NamedTuple):
