@@ -13,7 +13,11 @@ from triagelake.sources.scratch import materialise
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A reader decodes thousands of rows at once. Where rows hold long arrays, only the row group bounds that.
+_STORING_DEFAULTS = {
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _BYTES_PER_ROW = 16
 _BYTES_PER_CELL = 8
 
@@ -52,7 +56,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, read them back, and let Spark free the shuffle files that made them."""
-    with session_settings(rows.sparkSession, {}, _FREE_SHUFFLES_EARLY):
+    with session_settings(rows.sparkSession, {}, _STORING_DEFAULTS):
         return materialise(rows)
 
 
