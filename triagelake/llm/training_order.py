@@ -108,11 +108,14 @@ def write_training_shards(
     numbers = {partition: range(first, first + count) for (partition, count), first in zip(counts, firsts)}
     layout = replace(layout, n_sequences=firsts[-1])
 
+    n_shards = max(1, math.ceil(layout.n_sequences / shard_sequences))
+    n_ranges = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
     # The text format writes a string's bytes as they are, with Spark's commit protocol and on any file system.
     (
         texts.mapInArrow(partial(_place, tokenizer, layout, numbers, key), "slot bigint, record binary")
         .withColumn("shard", F.expr(f"int(slot div {shard_sequences})"))
-        .repartitionById(max(1, math.ceil(layout.n_sequences / shard_sequences)), "shard")
+        .repartitionById(n_ranges, F.expr(f"int(bigint(shard) * {n_ranges} div {n_shards})"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("record").cast("string"))
         .write.option("maxRecordsPerFile", 0)
