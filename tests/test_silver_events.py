@@ -91,6 +91,18 @@ def test_the_split_into_batches_changes_nothing(spark, inbox, lakehouse, many_ba
     assert outcome(lakehouse) == (list("abcd"), [("e", "late"), ("e", "late"), ("x", "bad_arrival_time")])
 
 
+def test_a_table_that_lost_its_checkpoint_is_refused_until_it_is_archived(inbox, lakehouse, tmp_path):
+    inbox.deliver([event("early", "09:00:00"), event("newest", "11:00:00"), event("x", "soon")])
+    first = refresh_silver_events(inbox.stream, lakehouse)
+    (tmp_path / "lake" / "silver" / "_checkpoints").rename(tmp_path / "lost")
+    with pytest.raises(ValueError, match="checkpoint"):
+        refresh_silver_events(inbox.stream, lakehouse)
+
+    lakehouse.silver.archive(EVENTS_TABLE)
+    assert refresh_silver_events(inbox.stream, lakehouse) == first
+    assert outcome(lakehouse) == (["early", "newest"], [("x", "bad_arrival_time")])
+
+
 def test_the_two_kinds_of_stream_refuse_to_share_a_table(inbox, lakehouse):
     inbox.deliver([event("first", "11:00:00")])
     refresh_silver_events(inbox.stream, lakehouse)

@@ -84,7 +84,8 @@ class Layer:
 
     def table(self, table: str) -> DataFrame:
         """Read a table by its catalog name if this layer registered that name, and else from its folder."""
-        return self.spark.table(self.full_name(table)) if self._owns_name(table) else self.read(table)
+        is_own = self._registrar(table) == self._signature
+        return self.spark.table(self.full_name(table)) if is_own else self.read(table)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table from its folder."""
@@ -102,7 +103,7 @@ class Layer:
         progress of a stream that merged into it, which therefore takes its input again.
         """
         folder = self.folder(table)
-        if any(storage.exists(self.spark, f"{folder}/{trace}") for trace in ("_spark_metadata", f"{BATCH_COLUMN}=0")):
+        if self.has_batches(table) or storage.exists(self.spark, f"{folder}/_spark_metadata"):
             raise ValueError(f"a stream appends to {self.full_name(table)}, and would not write its rows again")
         self._check_name(table)
         staged = self._stage(table, rows, partition_column)
@@ -145,14 +146,19 @@ class Layer:
         with_batch = StructType([*schema]).add(BATCH_COLUMN, "long")
         return self.register(table, with_batch, BATCH_COLUMN).drop(BATCH_COLUMN)
 
+    def has_batches(self, table: str) -> bool:
+        """Whether a stream has appended to the table by `append_batch`."""
+        return storage.exists(self.spark, f"{self.folder(table)}/{BATCH_COLUMN}=0")
+
     def has_unpartitioned_rows(self, table: str) -> bool:
+        """Whether any rows lie directly in the table's folder."""
         loose = storage.loose_files(self.spark, self.folder(table))
         return bool(loose) and not self.spark.read.load(loose, self.table_format).isEmpty()
 
     def require_partitioned(self, table: str) -> None:
         """Refuse a table with rows outside partition folders: readers would lose them beside the first such folder."""
         if self.has_unpartitioned_rows(table):
-            raise ValueError(f"{self.full_name(table)} was written without partitions, so none can be added to it")
+            raise ValueError(f"{self.full_name(table)} was written without partitions; archive it to add any")
 
     def register(
         self, table: str, schema: StructType, partition_column: str | None = None, location: str | None = None
@@ -178,16 +184,17 @@ class Layer:
         """Make a table unreadable, by name or from its folder, until it is replaced. Its files stay where they are."""
         if self.holds(table):
             storage.create_marker(self.spark, f"{self.folder(table)}/{_WITHDRAWN_MARKER}")
-        if self._owns_name(table):
+        if self._check_name(table) and self._registrar(table) in (self._signature, None):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
 
     @property
     def _signature(self) -> str:
         return f"A table of the layer at {self.root}"
 
-    def _owns_name(self, table: str) -> bool:
+    def _registrar(self, table: str) -> str | None:
+        """The signature of the layer that registered the name, if any did."""
         catalog, name = self.spark.catalog, self.full_name(table)
-        return catalog.tableExists(name) and catalog.getTable(name).description == self._signature
+        return catalog.getTable(name).description if catalog.tableExists(name) else None
 
     def _check_name(self, table: str) -> bool:
         """Whether the name is taken. One that cannot be dropped safely is refused."""

@@ -12,7 +12,7 @@ from triagelake.operators.reshape import stack
 from triagelake.session import run_together
 from triagelake.sources.datasets import EVENT_FIELDS, EVENTS_TABLE
 from triagelake.sources.lakehouse import Lakehouse, Layer
-from triagelake.streaming.runner import append_available, apply_available, cached
+from triagelake.streaming.runner import append_available, apply_available, cached, start_accounts_over
 
 REJECTED_MESSAGES_TABLE = "rejected_messages"
 QUARANTINE_TABLE = "quarantined_messages"
@@ -34,6 +34,7 @@ def capture_messages(messages: DataFrame, lakehouse: Lakehouse, history: DataFra
             outputs = [(bronze, EVENTS_TABLE, _accepted(rows)), (audit, REJECTED_MESSAGES_TABLE, _refused(rows))]
             run_together(lakehouse.spark, lambda output: Layer.append_batch(*output, batch_id), outputs)
 
+    start_accounts_over(bronze, EVENTS_TABLE, audit, REJECTED_MESSAGES_TABLE)
     apply_available(decoded if history is None else stack([decoded, history]), bronze, EVENTS_TABLE, store)
     audit.register_batches(REJECTED_MESSAGES_TABLE, _refused(decoded).schema)
     return bronze.register_batches(EVENTS_TABLE, _accepted(decoded).schema)

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from triagelake.operators.deliveries import accepted_lines, parse_summary_lines, rejected_lines
 from triagelake.operators.reshape import clustered
 from triagelake.sources.datasets import MONTHLY_SUMMARY, schema_of
-from triagelake.sources.lakehouse import Lakehouse, Layer
+from triagelake.sources.lakehouse import Lakehouse
 from triagelake.sources.scratch import materialise
-from triagelake.streaming.runner import apply_available
+from triagelake.streaming.runner import apply_available, start_accounts_over
 from triagelake.streaming.upsert import replacing, upsert
 
 REJECTED_LINES_TABLE = "rejected_summary_lines"
@@ -47,7 +47,7 @@ def merge_deliveries(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = materialise(parse(batch).withColumns(judged))
-        _set_aside(rejected_lines(lines), batch_id, lakehouse.audit)
+        lakehouse.audit.append_batch(REJECTED_LINES_TABLE, rejected_lines(lines), batch_id)
         usable = (
             accepted_lines(lines, "source_file", *_DELIVERY_ORDER)
             .withColumns({"ingested_at": F.current_timestamp(), "delivery": F.struct(*_DELIVERY_ORDER)})
@@ -56,18 +56,12 @@ def merge_deliveries(
         )
         upsert(_last_delivered(usable), batch_id, silver, table, _unless_superseded, day_column)
 
+    start_accounts_over(silver, table, lakehouse.audit, REJECTED_LINES_TABLE)
     apply_available(deliveries, silver, table, apply)
     lakehouse.audit.register_batches(REJECTED_LINES_TABLE, StructType.fromDDL(_REJECTED_SCHEMA))
     return silver.register(table, StructType.fromDDL(schema_of(_MERGED_COLUMNS | stored_only)), day_column)
 
 
-def _set_aside(rejected: DataFrame, batch_id: int, audit: Layer) -> None:
-    """A merge that starts over judges every line again, so its rejects start over too."""
-    if batch_id == 0:
-        audit.archive(REJECTED_LINES_TABLE)
-    audit.append_batch(REJECTED_LINES_TABLE, rejected, batch_id)
-
-
 def _last_delivered(lines: DataFrame) -> DataFrame:
     last = F.max_by(F.struct(*lines.columns), "delivery")
     return lines.groupBy(*SUMMARY_KEY).agg(last.alias("last")).select("last.*")

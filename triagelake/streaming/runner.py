@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triagelake.session import session_settings, single_machine_defaults
 from triagelake.sources import storage
-from triagelake.sources.lakehouse import BATCH_COLUMN, Layer
+from triagelake.sources.lakehouse import Layer
 
 # Remembered event ids soon outgrow an executor's heap, so state goes to RocksDB unless the session says
 # otherwise. Counting its rows would cost a second lookup for every new id.
@@ -33,7 +33,7 @@ def start_appending(
     The query stops when the available input is done, or keeps running if given an interval such as
     ``every="20 seconds"``.
     """
-    if storage.exists(layer.spark, f"{layer.folder(table)}/{BATCH_COLUMN}=0"):
+    if layer.has_batches(table):
         raise ValueError(f"another job appends batches to {layer.full_name(table)}, and this one would hide them")
     writer = stream.writeStream.format(layer.table_format).option("path", layer.folder(table))
     return _start(writer, layer, table, every, settings or {})
@@ -53,6 +53,19 @@ def apply_available(stream: DataFrame, layer: Layer, table: str, apply: Callable
     _start(stream.writeStream.outputMode("update").foreachBatch(apply), layer, table, None, {}).awaitTermination()
 
 
+def start_accounts_over(layer: Layer, table: str, audit: Layer, *accounts: str) -> None:
+    """Archive the audit tables of an earlier stream if the one that feeds ``table`` starts from the beginning.
+
+    It numbers its batches from 0 again, and they would pass for batches that are already stored.
+    """
+    if storage.exists(layer.spark, layer.checkpoint_folder(table)):
+        return
+    if layer.has_batches(table):
+        raise ValueError(f"the checkpoint of {layer.full_name(table)} is gone; archive the table to fill it again")
+    for account in accounts:
+        audit.archive(account)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch for the length of a block, so that several outputs read its input once."""

@@ -20,7 +20,7 @@ from triagelake.session import local_rows, run_together
 from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, CLEANED_EVENT_COLUMNS, EVENTS_TABLE, schema_of
 from triagelake.sources.lakehouse import BATCH_COLUMN, Lakehouse, Layer
 from triagelake.streaming.repeats import thin_repeats
-from triagelake.streaming.runner import apply_available, cached, start_appending
+from triagelake.streaming.runner import apply_available, cached, start_accounts_over, start_appending
 
 REJECTED_EVENTS_TABLE = "rejected_events"
 BATCH_COUNTS_TABLE = "event_batch_counts"
@@ -82,6 +82,7 @@ def refresh_silver_events(captured: DataFrame, lakehouse: Lakehouse, forget_ids:
     Silver events of the last minutes only, and a copy that claims a much later arrival counts again.
     """
     spark, silver, audit = lakehouse.spark, lakehouse.silver, lakehouse.audit
+    start_accounts_over(silver, EVENTS_TABLE, audit, REJECTED_EVENTS_TABLE, BATCH_COUNTS_TABLE, FINISHED_RUNS_TABLE)
     finished = _stored(audit, FINISHED_RUNS_TABLE, _RUN_COLUMNS)
     last_batch, newest = finished.agg(F.coalesce(F.max("last_batch"), F.lit(-1)), F.max("newest_millis")).first()
     cutoff = None if newest is None else datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=newest) - _GRACE
