@@ -66,13 +66,18 @@ def readable_text() -> Column:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Batches cut between rows into even parts, with about ``slice_bytes`` in their first column."""
+    """Batches cut between rows into even parts, with about ``slice_bytes`` in their first column.
+
+    At the end, freed memory goes back to the system. Workers outlive their task, and would hold on to its peak.
+    """
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch.column(0)).to_numpy())
         parts = offsets[:-1] * round(offsets[-1] / slice_bytes) // (offsets[-1] + 1)
         cuts = np.flatnonzero(np.diff(parts, prepend=-1))
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, end - first)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

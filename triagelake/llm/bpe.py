@@ -18,14 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from triagelake.llm.batches import BATCH_BYTES, binaries, map_texts, ragged, raw_bytes
+from triagelake.llm.batches import binaries, map_texts, ragged, raw_bytes
 from triagelake.llm.bpe_automaton import compile_merges
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# A whole batch, because a word is encoded once per slice.
-SLICE_BYTES = BATCH_BYTES
-
 _ID_TYPE = np.dtype("<u4")
 _SUPPORTED_NORMALIZERS = [
     {"type": "NFC"},
@@ -119,7 +116,7 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, keep: Sequence[str] = ("do
     Nothing is cut or padded, and a null or blank text has no tokens. Ids and repeated rows play no part.
     """
     added = "n_tokens bigint, token_ids binary"
-    return map_texts(docs, lambda texts: _packed(tokenizer.encode(texts)), added, keep, slice_bytes=SLICE_BYTES)
+    return map_texts(docs, lambda texts: _packed(tokenizer.encode(texts)), added, keep)
 
 
 def decode(rows: DataFrame, tokenizer: WordTokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -131,7 +128,7 @@ def decode(rows: DataFrame, tokenizer: WordTokenizer, keep: Sequence[str] = ("do
 def round_trip(docs: DataFrame, tokenizer: WordTokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """`encode` and then `decode` with the columns of both, in one Python worker instead of two."""
     added = "n_tokens bigint, token_ids binary, decoded string"
-    return map_texts(docs, partial(_there_and_back, tokenizer), added, keep, slice_bytes=SLICE_BYTES)
+    return map_texts(docs, partial(_there_and_back, tokenizer), added, keep)
 
 
 def _there_and_back(tokenizer: WordTokenizer, texts: pa.Array) -> list[pa.Array]:

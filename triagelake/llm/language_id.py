@@ -26,7 +26,7 @@ EXCERPT_CHARACTERS = 1200
 MAX_LANGUAGES = 200
 MIN_CERTAINTY = 0.5
 
-_SLICE_BYTES_TIMES_LANGUAGES = 12 * 1024 * 1024
+_SLICE_BYTES_TIMES_LANGUAGES = 6 * 1024 * 1024
 _MEAN_RUN_WORDS = 20
 _SENTENCE_WORDS = 48
 _MIN_BATCHES = 24

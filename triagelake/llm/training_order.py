@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.llm.batches import binaries, offsets_of, prefer_small_batches, readable_text, text_slices
-from triagelake.llm.bpe import SLICE_BYTES, WordTokenizer
+from triagelake.llm.batches import BATCH_BYTES, binaries, offsets_of, prefer_small_batches, readable_text, text_slices
+from triagelake.llm.bpe import WordTokenizer
 from triagelake.llm.frames import let
 from triagelake.llm.words import mix
 from triagelake.session import local_rows
@@ -31,6 +31,9 @@ SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8192
 END_OF_TEXT = "<|endoftext|>"
 
+# A whole batch at a time, because a word is encoded once per slice and this job does little else.
+SLICE_BYTES = BATCH_BYTES
+
 _FEISTEL_STEPS = 8
 _END_MARK = "END\n"
 _NO_ID = np.iinfo(np.int64).min
