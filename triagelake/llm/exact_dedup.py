@@ -2,6 +2,7 @@
 
 The first shuffle carries hashes alone. Only rows whose hash occurs twice are then grouped by their bytes, and copies
 meet in a partial aggregate before that shuffle, so a text that fills a third of the corpus costs one row per task.
+The hash is left out of that grouping: Spark would reuse the join's partitions, and could then not split a hot one.
 """
 
 from collections.abc import Callable
@@ -36,8 +37,9 @@ def mark_copies(
     choose = {"smallest": F.min, "largest": F.max}[keep]
     groups = stored(
         rows.join(repeated, digest, "left_semi")
-        .groupBy(digest, content)
+        .groupBy(content)
         .agg(choose("doc_id").alias(winner), F.count("*").alias(size))
+        .withColumn(digest, hashed(F.col(content)))
     )
 
     # Once the bytes have shown that no two texts share a hash, they need not travel through the last join.
@@ -66,7 +68,7 @@ def drop_copies(
     precedence = F.struct(null_loses("doc_id"), "doc_id", F.xxhash64(F.struct(*original).cast("string")))
     winners = (
         rows.join(repeated, digest, "left_semi")
-        .groupBy(digest, content)
+        .groupBy(content)
         .agg(choose(F.struct(*original), precedence).alias("winner"))
     )
     return rows.join(repeated, digest, "left_anti").select(*original).union(winners.select("winner.*"))
