@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ _BYTES_PER_ROW = 16
 _BYTES_PER_CELL = 8
 
 
+class MeasuredSide(NamedTuple):
+    """Stored ``rows`` that carry the hint for their join, and what was measured to choose it."""
+
+    rows: DataFrame
+    n_rows: int
+    is_broadcast: bool
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -66,10 +75,16 @@ def join_side(rows: DataFrame) -> DataFrame:
     Within `MAX_BROADCAST_BYTES` they are broadcast. Beyond that the join is a sort-merge join with a shuffle on
     either side, the shape in which adaptive execution splits hot keys.
     """
+    return measured_side(rows).rows
+
+
+def measured_side(rows: DataFrame) -> MeasuredSide:
+    """`join_side` with its measurements."""
     size = Observation()
     row_bytes = sum(map(_cell_bytes, rows.schema), F.lit(_BYTES_PER_ROW).cast("bigint"))
-    side = stored(rows.observe(size, total(row_bytes).alias("bytes")))
-    return F.broadcast(side) if size.get["bytes"] <= MAX_BROADCAST_BYTES else side.hint("merge")
+    side = stored(rows.observe(size, total(row_bytes).alias("bytes"), F.count("*").alias("rows")))
+    is_small = size.get["bytes"] <= MAX_BROADCAST_BYTES
+    return MeasuredSide(F.broadcast(side) if is_small else side.hint("merge"), size.get["rows"], is_small)
 
 
 def growing_side(rows: DataFrame) -> DataFrame:
