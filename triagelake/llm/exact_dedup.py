@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.llm.frames import ascii_lower, column, join_side, spare_names, stored, whole_text
+from triagelake.llm.shortlist import Shortlist
 
 Keep = Literal["smallest", "largest"]
 
@@ -36,7 +37,7 @@ def mark_copies(
     rows, repeated = _hash_rows(docs.withColumn(content, _content(ignore_ascii_case)), digest, hashed(F.col(content)))
     choose = {"smallest": F.min, "largest": F.max}[keep]
     groups = stored(
-        rows.join(repeated, digest, "left_semi")
+        repeated.listed(rows)
         .groupBy(content)
         .agg(choose("doc_id").alias(winner), F.count("*").alias(size))
         .withColumn(digest, hashed(F.col(content)))
@@ -66,20 +67,16 @@ def drop_copies(
     original = [column(name) for name in docs.columns]
     choose, null_loses = {"smallest": (F.min_by, F.isnull), "largest": (F.max_by, F.isnotnull)}[keep]
     precedence = F.struct(null_loses("doc_id"), "doc_id", F.xxhash64(F.struct(*original).cast("string")))
-    winners = (
-        rows.join(repeated, digest, "left_semi")
-        .groupBy(content)
-        .agg(choose(F.struct(*original), precedence).alias("winner"))
-    )
-    return rows.join(repeated, digest, "left_anti").select(*original).union(winners.select("winner.*"))
+    winners = repeated.listed(rows).groupBy(content).agg(choose(F.struct(*original), precedence).alias("winner"))
+    return repeated.unlisted(rows).select(*original).union(winners.select("winner.*"))
 
 
 def _content(ignore_ascii_case: bool) -> Column:
     return ascii_lower(whole_text()) if ignore_ascii_case else whole_text()
 
 
-def _hash_rows(docs: DataFrame, digest: str, hash_value: Column) -> tuple[DataFrame, DataFrame]:
+def _hash_rows(docs: DataFrame, digest: str, hash_value: Column) -> tuple[DataFrame, Shortlist]:
     """The rows with their hash, and the hashes that occur more than once."""
     # A key that cannot be null keeps joins from adding a filter that would hash every text a second time.
     rows = docs.withColumn(digest, F.coalesce(hash_value, F.lit(b"")))
-    return rows, join_side(rows.groupBy(digest).count().where(F.col("count") > 1).select(digest))
+    return rows, Shortlist(rows.groupBy(digest).count().where(F.col("count") > 1).select(digest), digest)
