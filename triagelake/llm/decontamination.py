@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.llm.frames import ascii_lower, column, document_key, join_side, let, spare_names, stored, whole_text
+from triagelake.llm.shortlist import Shortlist
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
@@ -85,7 +86,7 @@ def drop_contaminated(
     """The rows, unchanged, in which `mark_contamination` finds no window."""
     (key,) = spare_names(docs, "document")
     contaminated = _hits(docs, benchmark, window_words, gram_words).select(F.col("document").alias(key))
-    return docs.join(join_side(contaminated), document_key() == F.col(key), "left_anti")
+    return Shortlist(contaminated, key).unlisted(docs.withColumn(key, document_key())).drop(key)
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
@@ -102,9 +103,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
             inside, lambda span: span.withField("passage", _passage(F.slice(words, span.start + 1, span.length)))
         )
 
-    extended = texts.join(join_side(candidates), "document").select(
-        "document", F.inline(let(words_of(F.col("text")), passages))
-    )
+    suspects = Shortlist(candidates, "document").join(texts)
+    extended = suspects.select("document", F.inline(let(words_of(F.col("text")), passages)))
     items = join_side(windows.select("item_id", _passage(F.col("words")).alias("passage")))
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
     return (
@@ -144,7 +144,7 @@ def _candidates(texts: DataFrame, tiers: list[tuple[_Winnowing, DataFrame]]) ->
     def hits(winnowing: _Winnowing, served: DataFrame) -> DataFrame:
         openings = served.select(F.size("words"), F.slice("words", 1, winnowing.span_words)).toDF("length", "words")
         wanted = winnowing.fingerprints(openings, "length").withColumnRenamed("at", "offset").distinct()
-        return winnowing.fingerprints(words, "document").join(join_side(wanted), "fingerprint")
+        return Shortlist(wanted, "fingerprint").join(winnowing.fingerprints(words, "document"))
 
     return (
         reduce(DataFrame.union, starmap(hits, tiers))
