@@ -100,7 +100,7 @@ def test_links_are_counted_across_groups_and_copies(corpus, monkeypatch):
     assert_rows(jaccard_join.count_links(corpus(rows)), [(row[0], count) for row, count in zip(rows, similar)])
 
 
-def test_one_row_of_each_group_stays(corpus):
+def test_one_row_of_each_group_stays(corpus, either_join):
     base = prose(1, 200)
     copies = [(number, " ".join(edited(base, number, 1))) for number in (5, 3, 3, 4, 4)]
     rows = [*copies, (None, " ".join(base)), *ODD_ROWS]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from triagelake.llm.batches import binaries, enumerate_runs, map_texts, offsets_of, ragged
 from triagelake.llm.frames import column, document_key, growing_side, join_side, spare_names, stored
+from triagelake.llm.shortlist import Shortlist
 from triagelake.llm.token_groups import similar_set_components, similar_set_weights
 from triagelake.llm.words import mix, run_hashes, split_words
 
@@ -56,13 +57,13 @@ def drop_near_duplicates(
         .count()
         .where(~F.col(stays) | (F.col("count") > 1))
     )
-    is_judged = document_key() == F.col(key)
-    untouched = docs.join(join_side(verdicts.select(key)), is_judged, "left_anti")
+    keyed = docs.withColumn(key, document_key())
+    untouched = Shortlist(verdicts.select(key), key).unlisted(keyed).drop(key)
     repeated_winners = verdicts.where(stays).select(key)
     if repeated_winners.isEmpty():
         return untouched
     row = F.struct(*map(column, docs.columns))
-    once = docs.join(join_side(repeated_winners), is_judged).groupBy(key).agg(F.min_by(row, row.cast("string")))
+    once = Shortlist(repeated_winners, key).listed(keyed).groupBy(key).agg(F.min_by(row, row.cast("string")))
     return untouched.union(once.toDF("document", "row").select("row.*"))
 
 
