@@ -6,7 +6,8 @@ Matching has two steps:
    letter wrong, missing, added or swapped with its neighbour. Where several words fit equally well, the name is
    also read with a wildcard that stands for all of them.
 2. With abbreviations spelt out, and plurals and filler words ignored, the corrected name fits a provider's name
-   if the two are equal, or if one is the other without its last words or without any one word.
+   if the two are equal, or if one is the other without its last words or without any one word. The words may
+   come in another order, though such a fit loses to one in the same order.
 
 Names are never compared pair by pair. Each step lists the forms that an alteration can leave, reduces the
 providers to one row per form, and looks forms up by an equi-join. Work therefore grows in step with the number
@@ -28,6 +29,7 @@ ABBREVIATIONS = {
     "gen": "general",
     "hosp": "hospital",
     "miu": "minor injury unit",
+    "st": "saint",
     "univ": "university",
     "utc": "urgent treatment centre",
     "wic": "walk in centre",
@@ -42,14 +44,19 @@ MIN_SIMILARITY = 0.3
 
 
 def propose_providers(aliases: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The provider that fits best, for every name of the codes that the crosswalk could not link.
+    """The provider that fits best, for every name of the codes that the crosswalk could not link."""
+    unlinked = crosswalk.where(F.col("matched_by") == "none").select("detail_code")
+    wanted = materialise(detail_names(aliases).dropna().join(unlinked, "detail_code", "left_semi"))
+    return match_names(wanted, aliases).withColumnRenamed("name", "detail_name")
+
+
+def match_names(wanted: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Rows with a normalised ``name``, each beside the provider that fits it best.
 
     An equal name fits best, then the one that has the most words in common. ``similarity`` goes from 0 to 1 by edit
     distance, once abbreviations are spelt out. ``status`` is ``ambiguous`` if ``candidates`` providers fit equally
     well, of which one is shown; ``proposed`` for a single one, or ``weak`` below `MIN_SIMILARITY`; and else ``none``.
     """
-    unlinked = crosswalk.where(F.col("matched_by") == "none").select("detail_code")
-    wanted = materialise(detail_names(aliases).dropna().join(unlinked, "detail_code", "left_semi"))
     known = provider_names(aliases).dropna()
     fits = _best_fits(*_readings(wanted.select("name").distinct(), known))
 
@@ -61,8 +68,7 @@ def propose_providers(aliases: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .otherwise("proposed")
     )
     return join_groups(wanted, fits, ["name"]).select(
-        "detail_code",
-        F.col("name").alias("detail_name"),
+        *wanted.columns,
         "provider.provider_code",
         F.col("provider.name").alias("provider_name"),
         similarity.alias("similarity"),
@@ -72,8 +78,14 @@ def propose_providers(aliases: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def _similarity(*names: str) -> Column:
-    one, other = (F.array_join(_spelt_out(F.split(name, "_")), "_") for name in names)
-    return F.round(1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other)), 6)
+    """The better of the figures for the words as they stand and for the words sorted."""
+
+    def alike(*word_lists: Column) -> Column:
+        one, other = (F.array_join(words, "_") for words in word_lists)
+        return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))
+
+    spelt = [_spelt_out(F.split(name, "_")) for name in names]
+    return F.round(F.greatest(alike(*spelt), alike(*map(F.sort_array, spelt))), 6)
 
 
 def _spelt_out(words: Column) -> Column:
@@ -81,7 +93,8 @@ def _spelt_out(words: Column) -> Column:
     expansions = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit([long.split() for long in ABBREVIATIONS.values()]))
     telling = F.filter(words, lambda word: ~word.isin(*FILLER_WORDS))
     singular = F.transform(
-        F.when(F.size(telling) > 0, telling).otherwise(words), lambda word: F.regexp_replace(word, r"\Bs$", "")
+        F.when(F.size(telling) > 0, telling).otherwise(words),
+        lambda word: F.regexp_replace(F.regexp_replace(word, r"\Bies$", "y"), r"\Bs$", ""),
     )
     return F.flatten(F.transform(singular, lambda word: F.coalesce(expansions[word], F.array(word))))
 
@@ -89,7 +102,8 @@ def _spelt_out(words: Column) -> Column:
 def _readings(names: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The wanted and the known names, each with the ``words`` of every way to read it."""
     words = names.select("name", F.posexplode(F.split("name", "_")).alias("position", "word"))
-    corrections = materialise(_corrections(words.select("word").distinct(), known))
+    spelt = known.select("provider_code", "name", F.explode(_spellings("name")).alias("words"))
+    corrections = materialise(_corrections(words.select("word").distinct(), spelt))
     placed = F.struct("position", F.coalesce("correction", "word").alias("word"), "wildcards")
     corrected = (
         join_groups(words, corrections, ["word"])
@@ -99,7 +113,6 @@ def _readings(names: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]
     )
     open_wanted = corrected.select("name", "words", F.inline("placed")).withColumn("wildcard", F.explode("wildcards"))
 
-    spelt = known.select("provider_code", "name", F.split("name", "_").alias("words"))
     in_use = corrections.select(F.explode("wildcards").alias("wildcard")).distinct()
     open_known = (
         _word_forms(spelt.select("*", F.posexplode("words").alias("position", "word")), cut_off=True)
@@ -113,10 +126,16 @@ def _readings(names: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]
     )
 
 
+def _spellings(name: str) -> Column:
+    """A name's words, and again with the pieces rejoined that an accent or hyphen left: ``h_pital``, ``walk_in``."""
+    rejoined = (F.regexp_replace(name, piece, "$1") for piece in ("(?<![^_])([^_])_", "_([^_]{1,2})(?![^_])"))
+    return F.transform(F.array_distinct(F.array(name, *rejoined)), lambda spelling: F.split(spelling, "_"))
+
+
 def _corrections(words: DataFrame, known: DataFrame) -> DataFrame:
     """Per ``word`` the commonest ``correction`` of those with the fewest alterations, and ``wildcards`` if they tie."""
     listed = local_rows(words.sparkSession, [(word,) for word in (*ABBREVIATIONS, *FILLER_WORDS)], {"word": "string"})
-    vocabulary = known.select(F.explode(F.split("name", "_")).alias("word")).union(listed).groupBy("word").count()
+    vocabulary = known.select(F.explode("words").alias("word")).union(listed).groupBy("word").count()
     preference = F.struct((-F.col("count")).alias("rarity"), "word")
     meanings = (
         _word_forms(vocabulary, cut_off=True)
@@ -162,7 +181,7 @@ def _best_fits(wanted: DataFrame, known: DataFrame) -> DataFrame:
         F.min(F.struct("provider_code", "name")).alias("provider")
     )
     # The window holds a few rows for each reading and word of the name.
-    best_first = Window.partitionBy("name").orderBy(~(is_whole & provider_is_whole), -F.size("kept"))
+    best_first = Window.partitionBy("name").orderBy(~(is_whole & provider_is_whole), -F.size("kept"), "in_any_order")
     best = materialise(
         join_groups(_name_forms(wanted), providers, ["form"], "inner")
         .where(is_whole | provider_is_whole)
@@ -177,12 +196,17 @@ def _best_fits(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _name_forms(names: DataFrame) -> DataFrame:
-    """Each name whole, without its last words and without any one word, run together to ignore spacing."""
+    """Each name whole, without its last words and without any one word.
+
+    Each of these comes run together, to ignore spacing, and as a sorted list, to ignore order.
+    """
     words, place = F.col("words"), F.col("place")
     without_one = F.concat(F.slice(words, 1, place - 1), F.slice(words, place + 1, F.size(words)))
+    form = F.when(F.col("in_any_order"), F.sort_array("kept").cast("string")).otherwise(F.array_join("kept", ""))
     return (
         names.withColumn("words", _spelt_out(words))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.size(words))))
         .withColumn("kept", F.explode(F.array(F.slice(words, 1, place), without_one)))
-        .withColumns({"form": F.array_join("kept", ""), "is_whole": F.size("kept") == F.size(words)})
+        .withColumn("in_any_order", F.explode(F.lit([False, True])))
+        .withColumns({"form": form, "is_whole": F.size("kept") == F.size(words)})
     )
