@@ -14,6 +14,7 @@ from triagelake.sources.lakehouse import Lakehouse
 OPEN_QUERIES = {
     "dashboard.performance_quantiles",
     "gold.report_table_sizes",
+    "identity.cover_sheet_providers",
     "identity.proposed_providers",
     "live.daily_estimates",
     "live.silver_events",

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triagelake.identity import aliases, crosswalk, fuzzy
+from triagelake.identity import aliases, cover_sheets, crosswalk, fuzzy
 from triagelake.reports import demographics
-from triagelake.sources.datasets import ACTIVITY, PROVIDERS, SUPPLEMENTARY
+from triagelake.sources.datasets import ACTIVITY, COVER_SHEETS_TABLE, PROVIDERS, SUPPLEMENTARY
 from triagelake.sources.lakehouse import Lakehouse
 from triagelake.sources.sheet_catalog import DEMOGRAPHIC_BREAKDOWNS
 from triagelake.sources.tables import SourceTables
@@ -29,6 +29,14 @@ def proposed_providers(spark: SparkSession, source: str) -> DataFrame:
     return fuzzy.propose_providers(code_names, crosswalk.code_crosswalk(code_names))
 
 
+def cover_sheet_providers(spark: SparkSession, source: str) -> DataFrame:
+    """The provider behind each hand-typed cover sheet, and the sheets whose name and code contradict each other."""
+    tables = SourceTables(spark, source)
+    code_names = _code_names(tables)
+    links = crosswalk.code_crosswalk(code_names)
+    return cover_sheets.link_cover_sheets(tables.read(COVER_SHEETS_TABLE), code_names, links)
+
+
 def trust_patient_mix(spark: SparkSession, source: str) -> DataFrame:
     """Each provider's patient mix beside its performance, so that choosing a trust can filter both charts."""
     tables = SourceTables(spark, source)

@@ -90,6 +90,7 @@ REPORT_ERAS = {NEWER_REPORT: ACTIVITY, OLDER_REPORT: SUPPLEMENTARY}
 FIRST_PUBLISHED_DAY = date(2023, 4, 1)
 LAST_PUBLISHED_DAY = date(2026, 3, 31)
 
+COVER_SHEETS_TABLE = "detail_cover_sheets"
 DELIVERIES_TABLE = "monthly_csv_files"
 EVENTS_TABLE = "ae_events_stream"
 MESSAGES_TABLE = "ae_event_messages"
