@@ -4,7 +4,8 @@ import csv
 import math
 import uuid
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -84,6 +85,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffling_at_most(spark: SparkSession, most_bytes: float) -> Iterator[None]:
+    """Fails if the shuffle files that a block leaves are larger than this."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    yield
+    shuffled = sum(size for file, size in sizes().items() if file not in before)
+    assert shuffled <= most_bytes, f"{shuffled} bytes were shuffled, at most {most_bytes} should be"
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

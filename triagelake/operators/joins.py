@@ -13,6 +13,10 @@ from triagelake.sources.scratch import materialise
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_CELL = 16
 
+# A filter is a table of at most this many 64-bit words. A key sets some bits in one of them.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on keys the way ``groupBy`` compares them, with null equal to null.
@@ -25,6 +29,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def possible_matches(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling them, all rows whose keys are listed and a few others. Null equals null.
+
+    The list is broadcast as a Bloom filter of bounded size. By its arithmetic it passes about 2 in 100 other rows for
+    six million keys, and half of them for thirty million. Keys of unequal types hash apart, so then all rows pass.
+    """
+    return _join_filter(rows, listed, keys, "left_semi")
+
+
+def certain_misses(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `possible_matches` leaves out."""
+    return _join_filter(rows, listed, keys, "left_anti")
+
+
 def attach_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -45,3 +63,16 @@ def attach_summary(
     stored = materialise(summary.observe(size, total(reduce(add, cell_bytes)).alias("bytes")))
     side = F.broadcast(stored) if size.get["bytes"] <= max_broadcast_bytes else stored.hint("merge")
     return join_groups(rows, side, keys, how)
+
+
+def _join_filter(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    if rows.select(*keys).dtypes != listed.select(*keys).dtypes:
+        return rows.where(F.lit(how == "left_semi"))
+    key = F.xxhash64(*keys)
+    word = key.bitwiseAND(_FILTER_WORDS - 1)
+    places = (F.shiftrightunsigned(key, 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda one, other: one.bitwiseOR(other), masks)
+    words = listed.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    all_set = (word == F.col("_filter_word")) & (bits.bitwiseAND(F.bitwise_not("_filter_bits")) == 0)
+    return rows.join(F.broadcast(words), all_set, how)

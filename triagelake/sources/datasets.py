@@ -11,7 +11,8 @@ from triagelake.functions.names import quoted
 class Dataset:
     """One combined statistics file, and the table of the same name in Bronze and Silver.
 
-    In Silver, ``partition_column`` names the folders, and rows equal in ``filter_column`` lie together in each file.
+    In Silver, ``partition_column`` names the folders, and rows that cleaning has shuffled are put back in runs of equal
+    ``filter_column``.
     """
 
     name: str
