@@ -88,3 +88,10 @@ def test_undeclared_columns_are_typed_from_all_their_cells(spark, tmp_path):
     rows = read_csv(spark, str(tmp_path / "file.csv"), {"code": "string"})
     assert [data_type for _, data_type in rows.dtypes] == "string int bigint double date string string".split()
     assert_rows(rows, [("007", 1, 1, 1.0, date(2025, 10, 1), "3", None), ("8", None, 4 * 10**9, 2.5, None, "*", None)])
+
+
+def test_compressed_parts_give_back_every_value(spark, frame, tmp_path):
+    rows, location = list(enumerate(TEXTS + LINE_BREAKS)), tmp_path / "file.csv"
+    assert write_csv(frame(rows, "number bigint, text string"), str(location), "gzip")
+    assert {part.suffix for part in location.glob("part-*")} == {".gz"}
+    assert_rows(read_csv(spark, str(location), {"number": "bigint", "text": "string"}), rows)

@@ -29,16 +29,20 @@ _DIALECT = {
 # it would make a quoted empty cell null too.
 _NULL_CELL = "\x00null\x00"
 
+# One task has to read all of a compressed part, so no part gets more rows than this.
+COMPRESSED_PART_ROWS = 1_000_000
 
-def write_csv(rows: DataFrame, location: str) -> bool:
-    """Replace a CSV dataset, every part of which starts with the header.
+
+def write_csv(rows: DataFrame, location: str, compression: str | None = None) -> bool:
+    """Replace a CSV dataset, every part of which starts with the header. ``compression`` is a codec such as ``gzip``.
 
     Returns whether a cell holds a line break, which is the ``multiline`` of `read_csv`.
     """
     written = Observation()
     text = F.concat_ws("", *(quoted(name) for name, data_type in rows.dtypes if data_type == "string"))
     observed = rows.observe(written, F.count_if(text.contains("\n") | text.contains("\r")).alias("multiline_rows"))
-    observed.write.options(**_DIALECT).csv(location, mode="overwrite")
+    packing = {"compression": compression, "maxRecordsPerFile": COMPRESSED_PART_ROWS} if compression else {}
+    observed.write.options(**_DIALECT, **packing).csv(location, mode="overwrite")
     return written.get["multiline_rows"] > 0
 
 
