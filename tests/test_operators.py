@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, physical_plan, records
+from tests.support import assert_rows, physical_plan, records, shuffling_at_most
 from triagelake.operators.components import connected_components
 from triagelake.operators.joins import attach_summary
 from triagelake.operators.metrics import widen
@@ -110,3 +110,17 @@ def test_too_many_metrics_are_refused_and_not_dropped(spark, frame):
     cells = frame([("age", "A", f"metric {number}", "1") for number in range(4)], CELLS)
     with session_settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError, match="more than 3"):
         widen(cells, "kind", ["age"], ["org"])
+
+
+def test_an_inner_join_with_a_large_summary_shuffles_only_rows_that_may_match(spark, frame):
+    rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("key"), F.md5(F.col("id").cast("string")))
+    listed = {None, *range(1, 50_000, 100)}
+    with shuffling_at_most(spark, 200_000):
+        summary = frame([(key,) for key in listed], "key bigint")
+        joined = attach_summary(rows, summary, ["key"], "inner", max_broadcast_bytes=10)
+        assert_rows(joined, [row for row in records(rows) if row[0] in listed])
+
+
+def test_keys_of_unequal_types_still_match_a_large_summary(spark, frame):
+    joined = attach_summary(spark.range(100), frame([(7,), (200,)], "id int"), ["id"], "inner", max_broadcast_bytes=10)
+    assert_rows(joined, [(7,)])

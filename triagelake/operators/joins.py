@@ -53,7 +53,8 @@ def attach_summary(
     """`join_groups` for a large table, which is not shuffled at all if the summary is small.
 
     The summary is computed and measured first, uncompressed. Within ``max_broadcast_bytes`` it is broadcast;
-    beyond that the join is a shuffle join whose hot keys adaptive execution splits.
+    beyond that the join is a shuffle join whose hot keys adaptive execution splits. An inner join then shuffles only
+    the `possible_matches`.
     """
     cell_bytes = (
         F.coalesce(F.octet_length(F.col(column).cast("string")), F.lit(0)).cast("bigint") + _BYTES_PER_CELL
@@ -61,8 +62,10 @@ def attach_summary(
     )
     size = Observation()
     stored = materialise(summary.observe(size, total(reduce(add, cell_bytes)).alias("bytes")))
-    side = F.broadcast(stored) if size.get["bytes"] <= max_broadcast_bytes else stored.hint("merge")
-    return join_groups(rows, side, keys, how)
+    if size.get["bytes"] <= max_broadcast_bytes:
+        return join_groups(rows, F.broadcast(stored), keys, how)
+    shuffled = possible_matches(rows, stored, keys) if how == "inner" else rows
+    return join_groups(shuffled, stored.hint("merge"), keys, how)
 
 
 def _join_filter(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
