@@ -63,3 +63,17 @@ def test_odd_rows_are_cleaned_alike_in_a_small_and_a_large_table(spark, frame, r
         found = records(cleaned)
     assert len(found) == DISTINCT + len(expected)
     assert sorted(repr(row) for row in found if row[0] is None) == expected
+
+
+def test_a_further_load_shuffles_only_its_repeats_and_keeps_the_first_lineage(spark, raw, lakehouse):
+    def loaded(rows, second):
+        loaded_at = F.timestamp_seconds(F.lit(second))
+        return rows.withColumns({"_source_file": F.lit(str(second)), "_ingested_at": loaded_at})
+
+    again = raw.where(F.col("org_name").startswith("00"))
+    revised = again.withColumn("value", F.lit("3"))
+    expected = [("1", DISTINCT), ("2", revised.distinct().count())]
+    with shuffling_at_most(spark, HASHES_ONLY):
+        both_loads = loaded(again.union(revised), 2).union(loaded(raw, 1))
+        stored = silver.store_cleaned(both_loads, SUPPLEMENTARY, lakehouse.silver)
+    assert_rows(stored.groupBy("source_file").count(), expected)
