@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import assert_rows, records
+from tests.support import assert_rows, records, shuffling_at_most
 from triagelake.identity import aliases, crosswalk, fuzzy
 from triagelake.queries import identity
 from triagelake.sources.datasets import PROVIDERS
@@ -118,3 +118,14 @@ def test_every_unlinked_name_of_the_sample_gets_a_provider(spark, sample_tables)
     assert found
     for detail_name, provider_name in found:
         assert max(detail_name.split("_"), key=len) in provider_name
+
+
+def test_shortened_names_that_fit_no_whole_one_are_not_shuffled(spark, frame):
+    chance = random.Random(8)
+    words = ["".join(chance.choices("bcdfghklmnpr", k=9)) for _ in range(60)]
+    names = ["_".join(chance.sample(words, 8)) for _ in range(3000)]
+    known = frame([(f"P{number}", name, True) for number, name in enumerate(names)], ALIASES)
+    wanted = [(names[0], "P0"), (names[1].partition("_")[2], "P1"), (f"{names[2]}_annexe", "P2")]
+    with shuffling_at_most(spark, 1000 * len(names)):
+        matched = fuzzy.match_names(frame([row[:1] for row in wanted], "name string"), known)
+        assert_rows(matched.select("name", "provider_code"), wanted)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from triagelake.identity.aliases import detail_names, provider_names
 from triagelake.identity.crosswalk import name_candidates
-from triagelake.operators.joins import join_groups
+from triagelake.operators.joins import join_groups, possible_matches
 from triagelake.session import local_rows
 from triagelake.sources.scratch import materialise
 
@@ -174,8 +174,11 @@ def _word_forms(words: DataFrame, cut_off: bool) -> DataFrame:
 
 def _best_fits(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Per ``name`` that fits any provider: how many ``candidates`` fit it best, and one such ``provider``."""
+    wanted, known = (
+        materialise(readings.distinct().withColumn("words", _spelt_out(F.col("words")))) for readings in (wanted, known)
+    )
     is_whole, provider_is_whole = F.col("is_whole"), F.col("provider_is_whole")
-    offered = _name_forms(known).select("provider_code", "name", "form", is_whole.alias("provider_is_whole"))
+    offered = _usable_forms(known, wanted).select("provider_code", "name", "form", is_whole.alias("provider_is_whole"))
     offered = materialise(offered.withColumn("fit", F.concat_ws("/", "form", "provider_is_whole")))
     providers = offered.groupBy("form", "provider_is_whole", "fit").agg(
         F.min(F.struct("provider_code", "name")).alias("provider")
@@ -183,30 +186,37 @@ def _best_fits(wanted: DataFrame, known: DataFrame) -> DataFrame:
     # The window holds a few rows for each reading and word of the name.
     best_first = Window.partitionBy("name").orderBy(~(is_whole & provider_is_whole), -F.size("kept"), "in_any_order")
     best = materialise(
-        join_groups(_name_forms(wanted), providers, ["form"], "inner")
+        join_groups(_usable_forms(wanted, known), providers, ["form"], "inner")
         .where(is_whole | provider_is_whole)
         .select("name", "fit", "provider", F.rank().over(best_first).alias("rank"))
         .where(F.col("rank") == 1)
     )
     # Counting the providers of a name's best fits is the same task as counting those of a code's names.
-    fits = best.select("name", "fit", F.lit(False)).union(offered.select("provider_code", "fit", F.lit(True)))
+    rivals = possible_matches(offered, best, ["fit"])
+    fits = best.select("name", "fit", F.lit(False)).union(rivals.select("provider_code", "fit", F.lit(True)))
     counts = name_candidates(fits.distinct().toDF("code", "name", "is_provider"))
     shown = best.groupBy("name").agg(F.min("provider").alias("provider"))
     return shown.join(counts.select(F.col("detail_code").alias("name"), "candidates"), "name")
 
 
-def _name_forms(names: DataFrame) -> DataFrame:
+def _usable_forms(names: DataFrame, others: DataFrame) -> DataFrame:
     """Each name whole, without its last words and without any one word.
 
-    Each of these comes run together, to ignore spacing, and as a sorted list, to ignore order.
+    A shortened name fits only a whole one of the ``others``, so most are dropped before they are stored or shuffled.
     """
     words, place = F.col("words"), F.col("place")
     without_one = F.concat(F.slice(words, 1, place - 1), F.slice(words, place + 1, F.size(words)))
-    form = F.when(F.col("in_any_order"), F.sort_array("kept").cast("string")).otherwise(F.array_join("kept", ""))
-    return (
-        names.withColumn("words", _spelt_out(words))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.size(words))))
+    shortened = (
+        names.withColumn("place", F.explode(F.sequence(F.lit(1), F.size(words))))
         .withColumn("kept", F.explode(F.array(F.slice(words, 1, place), without_one)))
-        .withColumn("in_any_order", F.explode(F.lit([False, True])))
-        .withColumns({"form": form, "is_whole": F.size("kept") == F.size(words)})
+        .where(F.size("kept") < F.size(words))
     )
+    whole, other_whole = (_name_forms(side.withColumn("kept", words)) for side in (names, others))
+    return whole.unionByName(possible_matches(_name_forms(shortened.drop("place")), other_whole, ["form"]))
+
+
+def _name_forms(names: DataFrame) -> DataFrame:
+    """The ``kept`` words of each name run together, to ignore spacing, and as a sorted list, to ignore order."""
+    form = F.when(F.col("in_any_order"), F.sort_array("kept").cast("string")).otherwise(F.array_join("kept", ""))
+    both_ways = names.withColumn("in_any_order", F.explode(F.lit([False, True])))
+    return both_ways.withColumns({"form": form, "is_whole": F.size("kept") == F.size("words")})
