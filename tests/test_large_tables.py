@@ -77,3 +77,11 @@ def test_a_further_load_shuffles_only_its_repeats_and_keeps_the_first_lineage(sp
         both_loads = loaded(again.union(revised), 2).union(loaded(raw, 1))
         stored = silver.store_cleaned(both_loads, SUPPLEMENTARY, lakehouse.silver)
     assert_rows(stored.groupBy("source_file").count(), expected)
+
+
+def test_the_inventory_shuffles_only_redelivered_events(spark, folder, lakehouse):
+    with shuffling_at_most(spark, 2 * HASHES_ONLY):
+        listing = ingestion.catalog_inventory(spark, folder, lakehouse)
+    assert_matches_sql(listing, ingestion_sql.CATALOG_INVENTORY, folder)
+    kept = lakehouse.silver.table(EVENTS_TABLE).agg(F.count("*"), F.max(F.unix_seconds("ingested_at")))
+    assert_rows(kept, [(DISTINCT, DISTINCT - 1)])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions.dates import SECONDS_PER_HOUR, readable_time
 from triagelake.functions.evaluation import computed_once
+from triagelake.operators.grouping import split_recurring
 from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, EVENT_FIELDS
 
 ALLOWED_LATENESS_SECONDS = 600
@@ -42,6 +43,12 @@ def first_captures(events: DataFrame, columns: Collection[str] = tuple(CAPTURED_
     return events.groupBy("event_id").agg(first.alias("first")).select("event_id", "first.*").select(*columns)
 
 
+def distinct_events(captured: DataFrame, columns: Collection[str] = tuple(CAPTURED_EVENT_COLUMNS)) -> DataFrame:
+    """The `first_captures` of a stored table's `valid_events`. Only rows whose id may recur are sorted and shuffled."""
+    doubtful, unique = split_recurring(captured, ["event_id"], captured.count())
+    return first_captures(valid_events(doubtful), columns).union(valid_events(unique).select(*columns))
+
+
 def left_before_treatment() -> Column:
     """True where the patient gave up waiting; never null."""
     return F.col("disposition").eqNullSafe(LEFT_BEFORE_TREATMENT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagelake.operators import deliveries, workbooks
-from triagelake.operators.events import first_captures, valid_events
+from triagelake.operators.events import distinct_events
 from triagelake.operators.reshape import stack
 from triagelake.plans import bronze, gold, inventory, silver, workbook_delivery
 from triagelake.reports import national
@@ -117,7 +117,7 @@ def catalog_inventory(spark: SparkSession, source: str, lakehouse: Lakehouse | N
         if name in datasets:
             silver.store_cleaned(raw, replace(datasets[name], partition_column=None), lakehouse.silver)
         else:
-            lakehouse.silver.replace(name, first_captures(valid_events(raw)))
+            lakehouse.silver.replace(name, distinct_events(raw))
 
     run_together(spark, register, names)
     return stack(inventory.column_listing(layer, names) for layer in (lakehouse.bronze, lakehouse.silver))

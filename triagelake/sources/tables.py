@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagelake.operators import cleaning, eras
-from triagelake.operators.events import first_captures, valid_events
+from triagelake.operators.events import distinct_events
 from triagelake.sources import storage
 from triagelake.sources.datasets import (
     CAPTURED_EVENT_COLUMNS,
@@ -110,7 +110,7 @@ class SourceTables(CleanedTables):
         return cleaning.clean(self.read(dataset.name), dataset)
 
     def events(self, columns: Collection[str] = tuple(CLEANED_EVENT_COLUMNS)) -> DataFrame:
-        return first_captures(valid_events(self.read(EVENTS_TABLE)), columns)
+        return distinct_events(self.read(EVENTS_TABLE), columns)
 
     def dated(self, dataset: Dataset) -> DataFrame:
         return cleaning.dated_rows(self.read(dataset.name), dataset)
