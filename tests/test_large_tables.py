@@ -85,3 +85,11 @@ def test_the_inventory_shuffles_only_redelivered_events(spark, folder, lakehouse
     assert_matches_sql(listing, ingestion_sql.CATALOG_INVENTORY, folder)
     kept = lakehouse.silver.table(EVENTS_TABLE).agg(F.count("*"), F.max(F.unix_seconds("ingested_at")))
     assert_rows(kept, [(DISTINCT, DISTINCT - 1)])
+
+
+def test_rows_that_are_not_shuffled_are_accounted_for(spark, frame, raw, lakehouse):
+    header = tuple(SUPPLEMENTARY.column_types)
+    odd = frame([header, header, tuple(map(str.upper, header)), {"report_date": "n/a"}], SUPPLEMENTARY.column_types)
+    with shuffling_at_most(spark, HASHES_ONLY):
+        account = silver.clean_datasets({SUPPLEMENTARY: raw.union(odd)}, lakehouse)
+    assert_rows(account, [(SUPPLEMENTARY.name, DISTINCT + REPEATS + 4, 3, REPEATS, 0, DISTINCT + 1, 1)])
