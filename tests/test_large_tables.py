@@ -93,3 +93,9 @@ def test_rows_that_are_not_shuffled_are_accounted_for(spark, frame, raw, lakehou
     with shuffling_at_most(spark, HASHES_ONLY):
         account = silver.clean_datasets({SUPPLEMENTARY: raw.union(odd)}, lakehouse)
     assert_rows(account, [(SUPPLEMENTARY.name, DISTINCT + REPEATS + 4, 3, REPEATS, 0, DISTINCT + 1, 1)])
+
+
+def test_a_breakdown_of_raw_tables_shuffles_only_its_repeats(spark, folder):
+    with shuffling_at_most(spark, HASHES_ONLY):
+        cells = SourceTables(spark, folder).breakdown_rows(["age"]).groupBy("sheet").count()
+        assert_rows(cells, [(AGE_SHEET.sheet, DISTINCT)])

@@ -116,8 +116,8 @@ class SourceTables(CleanedTables):
         return cleaning.dated_rows(self.read(dataset.name), dataset)
 
     def _cleaned_sheets(self, dataset: Dataset, sheets: Collection[str], repeats_ok: bool) -> DataFrame:
-        rows = cleaning.sheet_rows(self.read(dataset.name), sheets)
-        return rows if repeats_ok else rows.distinct()
+        raw = self.read(dataset.name)
+        return cleaning.sheet_rows(raw, sheets) if repeats_ok else cleaning.distinct_sheet_rows(raw, sheets)
 
 
 class StoredSilver(CleanedTables):
