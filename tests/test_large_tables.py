@@ -99,3 +99,10 @@ def test_a_breakdown_of_raw_tables_shuffles_only_its_repeats(spark, folder):
     with shuffling_at_most(spark, HASHES_ONLY):
         cells = SourceTables(spark, folder).breakdown_rows(["age"]).groupBy("sheet").count()
         assert_rows(cells, [(AGE_SHEET.sheet, DISTINCT)])
+
+
+def test_a_summary_of_raw_tables_counts_each_row_once_without_shuffling_it(spark, folder, lakehouse):
+    with shuffling_at_most(spark, HASHES_ONLY):
+        gold.build_summary_tables(SourceTables(spark, folder), lakehouse.gold, ["ecds_demographic_summary"])
+    summary = lakehouse.gold.table("ecds_demographic_summary").select("category", "value_count", "total_value")
+    assert_rows(summary, [("attendances", DISTINCT, 2.0 * DISTINCT)])
