@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, records, shuffling_at_most
+from triagelake.operators import grouping
 from triagelake.operators.cleaning import clean
 from triagelake.plans import gold, silver
 from triagelake.queries import ingestion, ingestion_sql
@@ -106,3 +107,30 @@ def test_a_summary_of_raw_tables_counts_each_row_once_without_shuffling_it(spark
         gold.build_summary_tables(SourceTables(spark, folder), lakehouse.gold, ["ecds_demographic_summary"])
     summary = lakehouse.gold.table("ecds_demographic_summary").select("category", "value_count", "total_value")
     assert_rows(summary, [("attendances", DISTINCT, 2.0 * DISTINCT)])
+
+
+def test_looking_for_repeats_shuffles_at_most_five_bytes_a_row(spark):
+    count = 1_000_000
+    rows = spark.range(count + REPEATS, numPartitions=4).select((F.col("id") % count).alias("key"))
+    with shuffling_at_most(spark, 5 * count):
+        doubtful, _ = grouping.split_recurring(rows, ["key"], count + REPEATS)
+    assert doubtful.where(F.col("key") < REPEATS).count() == 2 * REPEATS
+
+
+@pytest.mark.parametrize("at_once", [4_000, 2**21])
+def test_repeats_are_found_however_far_apart_or_frequent(spark, monkeypatch, at_once):
+    monkeypatch.setattr(grouping, "HASHES_AT_ONCE", at_once)
+    nulls, number = 40_000, F.col("id")
+    count = DISTINCT + REPEATS + nulls
+    key = F.when(number < DISTINCT + REPEATS, number % DISTINCT)
+    rows = spark.range(count, numPartitions=2).select(key.alias("key"))
+    doubtful, unique = grouping.split_recurring(rows, ["key"], count)
+    recurs = F.isnull("key") | (F.col("key") < REPEATS)
+    found, by_chance = doubtful.agg(F.count_if(recurs), F.count_if(~recurs)).first()
+    assert found == 2 * REPEATS + nulls and by_chance < 10
+    assert_rows(unique.agg(F.count_if(recurs), F.count("*")), [(0, DISTINCT - REPEATS - by_chance)])
+
+
+def test_a_large_table_may_have_no_rows_on_the_chosen_sheets(raw):
+    doubtful, unique = grouping.split_recurring(raw.where(F.col("sheet") == "Frailty"), raw.columns, raw.count())
+    assert doubtful.isEmpty() and unique.isEmpty()

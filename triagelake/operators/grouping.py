@@ -4,8 +4,11 @@ Published tables compress some fiftyfold and seldom repeat a row. Grouping all t
 their stored size, and spill as much again on either side of the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ SMALL_TABLE_ROWS = 250_000
 # Among a billion rows, one in a thousand shares a hash of this length by chance.
 _HASH_BITS = 40
 
+# A task sorts about this many hashes at a time, however large the table or its own part of it.
+HASHES_AT_ONCE = 2**21
+
+# With this many ranges, a hash's offset within its range fits an int.
+_FEWEST_RANGES = 2 ** (_HASH_BITS - 31)
+
 
 def split_recurring(rows: DataFrame, keys: Sequence[str], table_rows: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``keys`` may recur, and those whose keys certainly do not. Null equals null.
@@ -29,8 +38,44 @@ def split_recurring(rows: DataFrame, keys: Sequence[str], table_rows: int) -> tu
     if table_rows <= SMALL_TABLE_ROWS:
         return rows, rows.limit(0)
     hashed = rows.withColumn("_key_hash", F.shiftrightunsigned(F.xxhash64(*keys), 64 - _HASH_BITS))
-    recurring = materialise(hashed.groupBy("_key_hash").count().where(F.col("count") > 1).drop("count"))
+    recurring = materialise(_recurring_hashes(hashed.select("_key_hash"), table_rows))
     return (
         possible_matches(hashed, recurring, ["_key_hash"]).drop("_key_hash"),
         certain_misses(hashed, recurring, ["_key_hash"]).drop("_key_hash"),
     )
+
+
+def _recurring_hashes(hashes: DataFrame, table_rows: int) -> DataFrame:
+    """Each ``_key_hash`` that comes more than once.
+
+    A plain count would keep a counter for nearly every row, and spill those on both sides of the shuffle.
+    Here the hashes travel packed, in lists of four-byte offsets within a range. A list holds a hash at most twice,
+    so a flood of copies is reduced where it is read, and a larger table gets more ranges and more tasks.
+    """
+    tasks = ceil(table_rows / HASHES_AT_ONCE)
+    width = ceil(2**_HASH_BITS / max(_FEWEST_RANGES, 8 * tasks))
+
+    def by_range(parts: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, copies = np.unique(np.concatenate(parts), return_counts=True)
+        ranges, offsets = np.divmod(distinct.repeat(np.minimum(copies, 2)), width)
+        numbers, starts = np.unique(ranges, return_index=True)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(offsets)).astype(np.int32), offsets.astype(np.int32))
+        return pa.record_batch([numbers, lists], names=["range", "offsets"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            parts.append(batch.column(0).to_numpy())
+            held += len(batch)
+            if held >= HASHES_AT_ONCE:
+                yield by_range(parts)
+                parts, held = [], 0
+        if held:
+            yield by_range(parts)
+
+    def repeated(lists: pa.Table) -> pa.Table:
+        offsets, copies = np.unique(lists["offsets"].combine_chunks().flatten().to_numpy(), return_counts=True)
+        return pa.table({"_key_hash": offsets[copies > 1].astype(np.int64) + lists["range"][0].as_py() * width})
+
+    packed = hashes.mapInArrow(pack, "range bigint, offsets array<int>")
+    return packed.repartition(tasks, "range").groupBy("range").applyInArrow(repeated, "_key_hash bigint")
