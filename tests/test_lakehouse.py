@@ -5,11 +5,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, records
 from triagelake.plans.live_refresh import SNAPSHOT_TABLE, publish_snapshot
 from triagelake.session import run_together, session_settings
 from triagelake.sources import storage
-from triagelake.sources.lakehouse import Lakehouse, MissingTable
+from triagelake.sources.lakehouse import Lakehouse, Layer, MissingTable
 from triagelake.sources.scratch import materialise, scratch_folder
 from triagelake.streaming.runner import append_available
 
@@ -133,6 +133,17 @@ def test_another_file_format_and_an_awkward_root(spark, frame, tmp_path):
     assert list(root.glob("gold/totals/kind=a/*.orc"))
 
 
+@pytest.mark.parametrize("store", [Layer.replace, Layer.append])
+def test_tables_are_packed_tightly_unless_the_session_has_chosen_a_codec(spark, lakehouse, store):
+    silver, rows = lakehouse.silver, spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("code"))
+    store(silver, "packed", rows)
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        store(silver, "chosen", rows)
+    packed, chosen = (storage.folder_size(spark, silver.folder(table)).bytes for table in ("packed", "chosen"))
+    assert packed < 0.7 * chosen
+    assert_rows(silver.read("packed"), records(rows))
+
+
 def test_a_snapshot_stays_frozen_and_can_replace_a_dropped_one(spark, frame, lakehouse):
     lakehouse.silver.append("events", frame([("a",)], "event_id string"))
     publish_snapshot(lakehouse.silver.read("events"), lakehouse.gold)

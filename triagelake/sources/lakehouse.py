@@ -131,7 +131,7 @@ class Layer:
         return kept
 
     def append(self, table: str, rows: DataFrame, partition_column: str | None = None) -> None:
-        rows.write.save(self.folder(table), self.table_format, "append", partition_column)
+        rows.write.save(self.folder(table), self.table_format, "append", partition_column, **self._packing)
 
     def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch as a folder that appears whole, and only once if the batch is given again."""
@@ -191,6 +191,12 @@ class Layer:
     def _signature(self) -> str:
         return f"A table of the layer at {self.root}"
 
+    @property
+    def _packing(self) -> dict[str, str]:
+        """Every version of a table is kept, so Parquet is packed tightly unless the session has chosen a codec."""
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        return {"compression": codec} if self.table_format == "parquet" else {}
+
     def _registrar(self, table: str) -> str | None:
         """The signature of the layer that registered the name, if any did."""
         catalog, name = self.spark.catalog, self.full_name(table)
@@ -208,7 +214,7 @@ class Layer:
     def _stage(self, table: str, rows: DataFrame, partition_column: str | None = None) -> str:
         staged = f"{self.root}/_staging/{_version_name(table)}"
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.save(staged, self.table_format, partitionBy=partition_column)
+        writer.save(staged, self.table_format, partitionBy=partition_column, **self._packing)
         return staged
 
 
