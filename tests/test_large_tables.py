@@ -1,6 +1,7 @@
 """Large tables lose their repeats without being shuffled whole. All rows are made up for the tests."""
 
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from triagelake.operators import grouping
 from triagelake.operators.cleaning import clean
 from triagelake.plans import gold, silver
 from triagelake.queries import ingestion, ingestion_sql
+from triagelake.reports import trusts
 from triagelake.sources.datasets import CAPTURED_EVENT_COLUMNS, DATASETS, EVENTS_TABLE, OLDER_REPORT, SUPPLEMENTARY
 from triagelake.sources.sheet_catalog import SHEET_CATALOG_TABLE, Sheet
 from triagelake.sources.tables import SourceTables
@@ -134,3 +136,21 @@ def test_repeats_are_found_however_far_apart_or_frequent(spark, monkeypatch, at_
 def test_a_large_table_may_have_no_rows_on_the_chosen_sheets(raw):
     doubtful, unique = grouping.split_recurring(raw.where(F.col("sheet") == "Frailty"), raw.columns, raw.count())
     assert doubtful.isEmpty() and unique.isEmpty()
+
+
+def test_a_ranking_shuffles_each_name_once_and_takes_the_greatest_restatement(spark):
+    number, restated = F.col("id") % DISTINCT, F.col("id") >= DISTINCT
+    providers = spark.range(DISTINCT + REPEATS).select(
+        F.lit(trusts.MONTHLY).alias("period_type"),
+        F.lit(date(2025, 5, 1)).alias("report_date"),
+        number.cast("string").alias("org_code"),
+        F.sha2(number.cast("string"), 512).alias("org_name"),
+        F.when(~restated, "North").alias("region"),
+        F.when(restated, 0.9).otherwise(0.8).alias("pct_within_4h"),
+    )
+    name_length = 128
+    with shuffling_at_most(spark, 2 * name_length * DISTINCT):
+        ranking = trusts.performance_ranking(providers)
+        found = ranking.toArrow()
+    expected = [(str(code), "North", *((0.9, 1) if code < REPEATS else (0.8, REPEATS + 1))) for code in range(DISTINCT)]
+    assert_rows(found.select(["org_code", "region", "pct_within_4h", "performance_rank"]), expected)

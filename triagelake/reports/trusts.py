@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions.dates import month_number, month_start
 from triagelake.functions.measures import RED_BELOW, gap_to_target, rag_band, share_within_4h
+from triagelake.operators.grouping import split_recurring
 from triagelake.operators.ordering import exact_quantiles, top_rows, with_descending_rank, with_nearest
 
 MONTHLY = "Monthly"
@@ -37,9 +38,13 @@ def dated_returns(providers: DataFrame) -> DataFrame:
 
 
 def trust_periods(providers: DataFrame) -> DataFrame:
-    """One row per period type, date and trust. Of restated values the greatest stands."""
-    greatest = (F.max(column).alias(column) for column in ("org_name", "region", "pct_within_4h"))
-    return dated_returns(providers).groupBy("org_code", "period_type", "report_date").agg(*greatest)
+    """One row per period type, date and trust. Of restated values the greatest stands.
+
+    Few returns are restated, so in a large table only those that may be are sorted and shuffled.
+    """
+    keys, values = ("org_code", "period_type", "report_date"), ("org_name", "region", "pct_within_4h")
+    restated, single = split_recurring(dated_returns(providers).select(*keys, *values), keys, providers.count())
+    return restated.groupBy(*keys).agg(*(F.max(column).alias(column) for column in values)).union(single)
 
 
 def monthly_shares(providers: DataFrame) -> DataFrame:
